@@ -7,16 +7,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from tillroll.functions.orders import is_cancelled, order_date
-from tillroll.functions.text import empty_as_null, quoted
+from tillroll.functions.text import quoted
 
 
 def cleaned(rows: DataFrame) -> DataFrame:
     """The rows with null for empty text, in every text column."""
-    texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
-    return rows.withColumns({name: empty_as_null(quoted(name)) for name in texts})
+    return rows.replace("", None)
 
 
 def identified(rows: DataFrame) -> DataFrame:

@@ -9,6 +9,11 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Recording where each column expression was written takes several calls into the JVM per expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Generated code is compiled once and reused, also by the sessions that streams clone.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -3,6 +3,7 @@
 An extract is one UTF-8 file, or a folder of parts that all start with the same header.
 """
 
+import csv
 import uuid
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
@@ -22,6 +23,8 @@ RETIRED_FOLDER = "retired"
 # Spark's defaults take a backslash for an escape, drop NUL characters and ignore a part's own header.
 CSV_OPTIONS = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"', "enforceSchema": "false"}
 
+_MAX_SPLITS_PER_TASK = 4
+
 
 def find_inputs(spark: SparkSession, folder: str, *candidates: Sequence[str]) -> list[str]:
     """For each list of candidate names, the path of the first that the folder holds under exactly that name.
@@ -53,9 +56,8 @@ def text_schema(names: Iterable[str]) -> StructType:
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
     """An extract's column names exactly as written; none if its first line is empty."""
-    lines = spark.read.text(literal_path(path))
-    first = lines.select(csv_text.split_fields(csv_text.header_line(F.col("value")))).first()
-    return first[0] if first else []
+    first = spark.read.text(literal_path(path)).first()
+    return next(csv.reader([first.value.removeprefix(csv_text.BYTE_ORDER_MARK)])) if first else []
 
 
 def read_csv(spark: SparkSession, path: str, multi_line: bool | None = None) -> DataFrame:
@@ -64,8 +66,8 @@ def read_csv(spark: SparkSession, path: str, multi_line: bool | None = None) ->
     Short records are padded, long ones are cut and empty lines are skipped. A file without a header has no columns
     and no rows; one with an empty or repeated name is refused.
 
-    Large files are always read by many tasks. Records that span lines need a slower way, and a pass over the text
-    finds out whether there are any. Set `multi_line` if you know, to save that pass.
+    A large file is always read by many tasks, but more slowly if its records span lines. A pass over the text finds
+    out whether they do. Set `multi_line` if you know, to save that pass.
     """
     header = read_header(spark, path)
     if not header:
@@ -73,21 +75,29 @@ def read_csv(spark: SparkSession, path: str, multi_line: bool | None = None) ->
     if "" in header or len(set(header)) < len(header):
         raise LoadError(f"The header of {path} has an empty or repeated name: {header}.")
     if multi_line is None:
-        multi_line = _has_irregular_lines(spark, path)
-    if multi_line or len({name.lower() for name in header}) < len(header):
+        multi_line = _needs_multi_line_mode(spark, path)
+    differ_only_in_case = len({name.lower() for name in header}) < len(header)
+    if differ_only_in_case or (multi_line and not _suits_multi_line_mode(spark, path)):
         return _read_across_lines(spark, path, header)
-    return spark.read.schema(text_schema(header)).options(**CSV_OPTIONS).csv(literal_path(path))
+    return spark.read.schema(text_schema(header)).options(multiLine=multi_line, **CSV_OPTIONS).csv(literal_path(path))
 
 
-def _has_irregular_lines(spark: SparkSession, path: str) -> bool:
-    """Whether a record spans lines or is only white space, both of which Spark's line-by-line reader would lose."""
+def _needs_multi_line_mode(spark: SparkSession, path: str) -> bool:
+    """Whether a record spans lines or is only white space, both of which Spark loses when it reads line by line."""
     line = F.col("value")
     is_blank = (line < "!") & line.rlike(r"\A[\x00- ]+\z")
     return not spark.read.text(literal_path(path)).where(csv_text.leaves_field_open(line) | is_blank).isEmpty()
 
 
+def _suits_multi_line_mode(spark: SparkSession, path: str) -> bool:
+    """Spark's multi-line mode reads each file in one task, and misreads carriage returns in quotes and mixed line ends."""
+    split_size = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    unsuited = (F.col("_metadata.file_size") > _MAX_SPLITS_PER_TASK * split_size) | F.col("value").contains("\r")
+    return spark.read.text(literal_path(path), lineSep="\n").where(unsuited).isEmpty()
+
+
 def _read_across_lines(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
-    """Read records that may span lines. Spark's own multi-line mode would read each whole file in one task."""
+    """Read records that may span lines, from files of any size and with any line ends."""
     text = F.when(F.col("starts_file"), csv_text.without_mark(F.col("text"))).otherwise(F.col("text"))
     lines = _closed_pieces(spark, path).select("starts_file", F.posexplode(csv_text.split_lines(text)))
     lines = lines.select(
