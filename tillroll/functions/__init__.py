@@ -1 +1 @@
-"""Column expressions that give meaning to untyped text. All are built-in Spark functions, and none fails on bad input."""
+"""Column expressions that give meaning to untyped text. All are built into Spark, and none fails on bad input."""

@@ -52,10 +52,9 @@ def leaves_field_open(line: Column) -> Column:
     return line.contains('"') & line.rlike(rf'\A{BYTE_ORDER_MARK}?+(?:{_FIELD}[,\r])*+"{_QUOTED_TEXT}\z')
 
 
-def closes_field(line: Column) -> Column:
-    """Whether a line that starts inside a quoted field ends its record."""
-    ends_field = line.contains('"') & line.rlike(rf'\A{_QUOTED_TEXT}"(?:[,\r]|\z)')
-    return ends_field & ~leaves_field_open(F.concat(F.lit('"'), line))
+def keeps_field_open(line: Column) -> Column:
+    """Whether a line that starts inside a quoted field also ends inside one."""
+    return ~line.contains('"') | leaves_field_open(F.concat(F.lit('"'), line))
 
 
 def split_fields(line: Column) -> Column:
@@ -100,5 +99,6 @@ def fits(header: Column, columns: Sequence[str]) -> Column:
 
 
 def _unquoted(field: Column) -> Column:
-    inner = F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+    """A field without its quotes. Any text after the closing quote is kept as it is."""
+    inside, after = (F.regexp_extract(field, rf'\A"({_QUOTED_TEXT})"?+([^,]*+)', group) for group in (1, 2))
+    return F.when(field.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(field)

@@ -7,6 +7,15 @@ from pyspark.sql import functions as F
 
 _SECONDS_PER_DAY = 24 * 60 * 60
 
+# Other ways in which senders write a day, the likeliest first, each with its rewriting as year-month-day.
+_TIME = r"(?:[ T]\d\d?:\d\d(?::\d\d)?)?"
+_SLASHED = rf"\A *(\d\d?)/(\d\d?)/(?:20)?(\d\d){_TIME} *\z"
+LOOSE_LAYOUTS = {
+    "day_first": (_SLASHED, "20$3-$2-$1"),
+    "year_first": (rf"\A *20(\d\d)-(\d\d)-(\d\d){_TIME} *\z", "20$1-$2-$3"),
+    "month_first": (_SLASHED, "20$3-$1-$2"),
+}
+
 
 def to_date(text: Column | str) -> Column:
     """The day that the text spells exactly as dd/MM/yy, from 2000 to 2099; null for other text and impossible days."""
@@ -15,6 +24,12 @@ def to_date(text: Column | str) -> Column:
     return F.when(F.rlike(text, F.lit(r"\A\d\d/\d\d/\d\d\z")), iso.try_cast("date"))
 
 
+def to_loose_date(text: Column | str, layout: str) -> Column:
+    """The day that the text spells in one of the `LOOSE_LAYOUTS`, or null."""
+    pattern, iso = LOOSE_LAYOUTS[layout]
+    return F.when(F.rlike(text, F.lit(pattern)), F.regexp_replace(text, pattern, iso).try_cast("date"))
+
+
 def month_label(day: Column | str) -> Column:
     """A date's month as yyyy-MM."""
     return F.date_format(day, "yyyy-MM")

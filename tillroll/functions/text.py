@@ -23,7 +23,7 @@ def folded(text: Column | str) -> Column:
 
 
 def normal_id(text: Column | str) -> Column:
-    """An id without the outer spaces, trailing '.0' and leading zeros that spreadsheets add; null if nothing is left."""
+    """An id without the outer spaces, trailing '.0' and leading zeros that exports add; null if nothing is left."""
     return empty_as_null(F.regexp_replace(F.trim(text), r"\A0+|\.0\z", ""))
 
 

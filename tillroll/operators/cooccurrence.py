@@ -50,8 +50,8 @@ def _with_wide_baskets(narrow_counts: DataFrame, wide: DataFrame, top: int, min_
 
     scanned = spread_join(to_scan, contents, "basket", many_to_many=True).where(F.col("item") != F.col("other"))
     headroom = to_probe.groupBy("item").agg(F.count("*").alias("headroom"))
-    needed = bars.join(headroom, "item", "left").select("item", (F.col("shared") - F.zeroifnull("headroom")).alias("needed"))
-    hopeful = spread_join(_plus_one_each(narrow_counts, scanned), needed, "item", "left")
+    needed = bars.join(headroom, "item", "left").withColumn("needed", F.col("shared") - F.zeroifnull("headroom"))
+    hopeful = spread_join(_plus_one_each(narrow_counts, scanned), needed.select("item", "needed"), "item", "left")
     hopeful = materialize(hopeful.where(F.col("shared") >= F.zeroifnull("needed")).drop("needed"))
 
     probes = spread_join(hopeful.select("item", "other"), to_probe, "item", many_to_many=True)

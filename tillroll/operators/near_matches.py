@@ -40,7 +40,8 @@ def near_matches(rows: DataFrame, small_block: int = _SMALL_BLOCK, short_text: i
     candidates = candidates.where(F.col("number") < F.col("other_number")).select("number", "other_number").distinct()
 
     named = texts.select("number", "block", "text")
-    compared = candidates.join(named, "number").join(named.toDF("other_number", "block", "other_text"), ["other_number", "block"])
+    others = named.toDF("other_number", "block", "other_text")
+    compared = candidates.join(named, "number").join(others, ["other_number", "block"])
     edits = F.levenshtein("text", "other_text", MAX_EDITS)
     return compared.select("block", "text", "other_text", edits.alias("edits")).where(F.col("edits") >= 0)
 
@@ -53,7 +54,7 @@ def _deletion_keys(texts: DataFrame) -> DataFrame:
 
 
 def _segment_keys(texts: DataFrame) -> DataFrame:
-    """One key for each third of a text of the same or a slightly smaller length, at each place it could have moved to."""
+    """One key for each third of a text of the same or a slightly smaller length, wherever it could have moved to."""
     segments = MAX_EDITS + 1
     options = (
         texts.withColumn("length", _each(F.length("text") - MAX_EDITS, F.length("text")))

@@ -2,10 +2,12 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillroll.operators.skew import split_hot
 from tillroll.scratch import materialize
 
 SLICE = "_slice"
@@ -13,61 +15,97 @@ SLICE = "_slice"
 
 @dataclass(frozen=True)
 class OrderedRows:
-    """Rows in order within their groups, cut into consecutive slices.
+    """Rows in order within their groups. The order is ascending, nulls first, and keys must not be null.
 
-    A plain window sorts each whole group in one task. Here a window covers one slice of a group, and what the
-    earlier slices contribute is carried in from a summary that has one row per slice. Keys must not be null.
+    A plain window sorts each group in one task, which suits the `whole` groups. The `sliced` ones are cut into
+    consecutive slices, numbered in `SLICE`. There a window covers one slice, and what the earlier slices contribute
+    is carried in from a summary that has one row per slice.
     """
 
-    sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
+    whole: DataFrame | None = None
+    sliced: DataFrame | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedRows":
-        """Cut the rows into slices of similar size. The order is ascending, nulls first; no keys means one group."""
-        sliced = rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id())
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
+        """For many groups, most of them small: only the hot ones are sliced."""
+        ordinary, hot = split_hot(rows, keys)
+        sliced = None if hot is None else cls.in_slices(hot, keys, order).sliced
+        return cls(keys, order, whole=ordinary.withColumn(SLICE, F.lit(0)), sliced=sliced)
+
+    @classmethod
+    def in_slices(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
+        """For a few large groups, or a single one if there are no keys: all rows are cut into even slices."""
+        # The partition that a row comes from breaks ties, so that a long run of equal rows is cut too.
+        ranges = rows.withColumn(SLICE, F.spark_partition_id()).repartitionByRange(*keys, *order, SLICE)
         # Range bounds come from a sample, so the slices are stored before anything reads them twice.
-        return cls(materialize(sliced), keys, order)
+        return cls(keys, order, sliced=materialize(ranges.withColumn(SLICE, F.spark_partition_id())))
 
     def rows(self) -> DataFrame:
         """The rows with the columns that were added so far."""
-        return self.sliced.drop(SLICE)
+        if self.whole is None or self.sliced is None:
+            return (self.sliced if self.whole is None else self.whole).drop(SLICE)
+        return self.whole.unionByName(self.sliced).drop(SLICE)
 
-    def where(self, condition: Column) -> "OrderedRows":
+    def where(self, condition: Column) -> Self:
         """Keep the rows that meet the condition, in the slices that they are in."""
-        return replace(self, sliced=self.sliced.where(condition))
+        return self._changed(lambda rows: rows.where(condition), lambda rows: rows.where(condition))
 
-    def with_running_sums(self, **values: Column) -> "OrderedRows":
+    def with_running_sums(self, **values: Column) -> Self:
         """Add each value's sum over the group's rows up to and including this one. A sum of ones numbers the rows."""
-        carried = self._carried(
-            {name: F.sum(value) for name, value in values.items()}, F.sum, self._earlier_slices(F.asc)
-        )
         so_far = self._own_slice(F.asc).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return self._combined(
-            carried,
-            {name: F.sum(value).over(so_far) + F.coalesce(_carry(name), F.lit(0)) for name, value in values.items()},
+        return self._with_windows(
+            within={name: F.sum(value).over(so_far) for name, value in values.items()},
+            summaries={name: F.sum(value) for name, value in values.items()},
+            carry=lambda summary: F.sum(summary).over(self._earlier_slices(F.asc)),
+            merge=lambda own, carried: F.coalesce(own + carried, own, carried),
         )
 
-    def with_previous(self, **values: Column) -> "OrderedRows":
+    def with_previous(self, **values: Column) -> Self:
         """Add each value as it was on the nearest earlier row of the group where it is not null."""
         return self._with_nearest(values, F.asc, F.max_by)
 
-    def with_next(self, **values: Column) -> "OrderedRows":
+    def with_next(self, **values: Column) -> Self:
         """Add each value as it is on the nearest later row of the group where it is not null."""
         return self._with_nearest(values, F.desc, F.min_by)
 
-    def _with_nearest(self, values: Mapping[str, Column], direction: Callable, at_edge: Callable) -> "OrderedRows":
+    def _with_nearest(self, values: Mapping[str, Column], direction: Callable, at_edge: Callable) -> Self:
         place = F.struct(*self.order)
-        carried = self._carried(
-            {name: at_edge(value, F.when(value.isNotNull(), place)) for name, value in values.items()},
-            _last_known,
-            self._earlier_slices(direction),
-        )
         before = self._own_slice(direction).rowsBetween(Window.unboundedPreceding, -1)
-        return self._combined(
-            carried,
-            {name: F.coalesce(_last_known(value).over(before), _carry(name)) for name, value in values.items()},
+        return self._with_windows(
+            within={name: _last_known(value).over(before) for name, value in values.items()},
+            summaries={name: at_edge(value, F.when(value.isNotNull(), place)) for name, value in values.items()},
+            carry=lambda summary: _last_known(summary).over(self._earlier_slices(direction)),
+            merge=F.coalesce,
+        )
+
+    def _with_windows(
+        self,
+        within: dict[str, Column],
+        summaries: Mapping[str, Column],
+        carry: Callable[[Column], Column],
+        merge: Callable[[Column, Column], Column],
+    ) -> Self:
+        """Add columns that are worked out `within` a slice, each merged with the `carry` of other slices' summaries."""
+        place = [*self.keys, SLICE]
+        carried = {name: f"_carried_{name}" for name in within}
+
+        def across_slices(rows: DataFrame) -> DataFrame:
+            slices = rows.groupBy(*place).agg(*(summary.alias(carried[name]) for name, summary in summaries.items()))
+            slices = slices.withColumns({column: carry(F.col(column)) for column in carried.values()})
+            # Only a slice's edge group can go on from another slice, which leaves at most one row per slice.
+            carries = F.broadcast(slices.dropna(how="all", subset=list(carried.values())))
+            merged = {name: merge(own, F.col(carried[name])) for name, own in within.items()}
+            return rows.join(carries, place, "left").withColumns(merged).drop(*carried.values())
+
+        return self._changed(lambda rows: rows.withColumns(within), across_slices)
+
+    def _changed(self, whole: Callable[[DataFrame], DataFrame], sliced: Callable[[DataFrame], DataFrame]) -> Self:
+        return replace(
+            self,
+            whole=None if self.whole is None else whole(self.whole),
+            sliced=None if self.sliced is None else sliced(self.sliced),
         )
 
     def _own_slice(self, direction: Callable) -> WindowSpec:
@@ -76,22 +114,6 @@ class OrderedRows:
     def _earlier_slices(self, direction: Callable) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(direction(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
 
-    def _carried(self, summaries: Mapping[str, Column], combine: Callable, earlier: WindowSpec) -> DataFrame:
-        """What each slice of a group takes over from the slices before it."""
-        per_slice = self.sliced.groupBy(*self.keys, SLICE).agg(
-            *(summary.alias(_carry(name)) for name, summary in summaries.items())
-        )
-        carried = per_slice.withColumns({_carry(name): combine(_carry(name)).over(earlier) for name in summaries})
-        return carried.dropna(how="all", subset=[_carry(name) for name in summaries])
-
-    def _combined(self, carried: DataFrame, columns: Mapping[str, Column]) -> "OrderedRows":
-        joined = self.sliced.join(carried, [*self.keys, SLICE], "left")
-        return replace(self, sliced=joined.withColumns(dict(columns)).drop(*map(_carry, columns)))
-
-
-def _carry(name: str) -> str:
-    return f"_carried_{name}"
-
 
-def _last_known(value: Column | str) -> Column:
+def _last_known(value: Column) -> Column:
     return F.last(value, ignorenulls=True)

@@ -32,7 +32,7 @@ def weighted_pairs(customers: DataFrame, orders: DataFrame, traits: Columns, fac
 
     Use it for facts such as the day or the item, which differ too often for totals per buyer to save anything.
     """
-    return spread_join(cleaned(identified(orders)).select("id", *facts), _buyers(customers, traits), "id")
+    return spread_join(cleaned(identified(orders)).select("id", *facts), customer_copies(customers, traits), "id")
 
 
 def buyer_totals(customers: DataFrame, orders: DataFrame, traits: Columns, facts: Columns = ()) -> DataFrame:
@@ -44,13 +44,9 @@ def buyer_totals(customers: DataFrame, orders: DataFrame, traits: Columns, facts
     sales = cleaned(identified(orders)).groupBy("id", *facts)
     sales = sales.agg(F.count("*").alias("pairs"), F.sum(order_amount()).alias("total"))
     weighted = {name: F.col(name) * F.col("copies") for name in ("pairs", "total")}
-    return sales.join(_buyers(customers, traits), "id").withColumns(weighted).drop("copies")
+    return sales.join(customer_copies(customers, traits), "id").withColumns(weighted).drop("copies")
 
 
-def customer_copies(customers: DataFrame) -> DataFrame:
-    """Each id with the number of customer rows that have it, as `copies`."""
-    return _buyers(customers, ())
-
-
-def _buyers(customers: DataFrame, traits: Columns) -> DataFrame:
+def customer_copies(customers: DataFrame, traits: Columns = ()) -> DataFrame:
+    """Each id and its `traits` with the number of customer rows that have them, as `copies`."""
     return cleaned(identified(customers)).groupBy("id", *traits).agg(F.count("*").alias("copies"))

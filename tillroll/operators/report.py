@@ -16,7 +16,7 @@ from tillroll.functions.text import as_label, quoted
 from tillroll.layout import KEY_MARK
 from tillroll.operators.ordered import OrderedRows
 from tillroll.operators.pairs import buyer_totals
-from tillroll.operators.rows import kept
+from tillroll.operators.rows import kept, select_exact
 from tillroll.scratch import materialize_counted
 
 BY_GENDER = "gender"
@@ -44,10 +44,9 @@ def report_inputs(
     customers: DataFrame, orders: DataFrame, customer_key: str | None = None, order_key: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """What the report reads of two tables that have their senders' header names, under our column names."""
-    gender = F.col("gender") if "gender" in customers.columns else F.lit(None).cast("string")
     return (
-        customers.select(*_required(customers, customer_key, REQUIRED_CUSTOMER_NAMES), gender.alias("gender")),
-        orders.select(*_required(orders, order_key, REQUIRED_ORDER_NAMES)),
+        _report_columns(customers, customer_key, REQUIRED_CUSTOMER_NAMES, optional=["gender"]),
+        _report_columns(orders, order_key, REQUIRED_ORDER_NAMES),
     )
 
 
@@ -66,12 +65,10 @@ def make_report(customers: DataFrame, orders: DataFrame) -> DataFrame:
     return report_from_cells(report_cells(customers, orders))
 
 
-def require_pairs(joined: DataFrame) -> DataFrame:
-    """The rows made from kept pairs, failing if there are none. They are stored, so the join runs only once."""
-    joined, count = materialize_counted(joined)
-    if not count:
+def require_pairs(customers: DataFrame, orders: DataFrame) -> None:
+    """Fail unless there is a kept pair. Only the distinct ids are joined to find out."""
+    if buyer_totals(customers, kept(orders), traits=()).isEmpty():
         raise ReportError(_NO_PAIRS)
-    return joined
 
 
 def report_from_cells(
@@ -84,7 +81,7 @@ def report_from_cells(
     if cell_count <= max(max_cells_per_task, len(AGE_LABELS) + 1):
         return report_bars(cells)
     totals = cells.groupBy(F.col("gender").isNull().alias("is_last"), "gender").agg(F.sum("total").alias("total"))
-    numbered = OrderedRows.of(totals, [], ["is_last", "gender"]).with_running_sums(position=F.lit(1)).rows()
+    numbered = OrderedRows.in_slices(totals, [], ["is_last", "gender"]).with_running_sums(position=F.lit(1)).rows()
     return numbered.select(*_bar(F.lit(BY_GENDER), F.col("position"), as_label(F.col("gender")), F.col("total")))
 
 
@@ -97,19 +94,25 @@ def report_bars(cells: DataFrame, per: Sequence[str] = ()) -> DataFrame:
         F.sum("total").alias("total"), *(_sum_in_bucket("total", label).alias(label) for label in AGE_LABELS)
     )
     in_order = F.sort_array(F.collect_list(F.struct(F.col("gender").isNull(), "gender", "total")))
-    gender_bars = F.transform(in_order, lambda bar: F.struct(as_label(bar.gender).alias("label"), bar.total))
-    age_bars = F.array(
+    by_gender = F.transform(in_order, lambda bar: F.struct(as_label(bar.gender).alias("label"), bar.total))
+    by_age = F.array(
         *(F.struct(F.lit(label).alias("label"), F.sum(quoted(label)).alias("total")) for label in AGE_LABELS)
     )
     has_gender = F.count("gender") > 0
     reports = genders.groupBy(*per).agg(
         chosen_dimension(F.count("*"), F.count("gender")).alias("dimension"),
-        F.when(has_gender, gender_bars).when(F.count("*") > 0, age_bars).alias("bars"),
+        F.when(has_gender, by_gender).when(F.count("*") > 0, by_age).alias("bars"),
     )
     bars = reports.select(*per, "dimension", F.posexplode("bars").alias("index", "bar"))
     return bars.select(*per, *_bar(F.col("dimension"), F.col("index") + 1, F.col("bar.label"), F.col("bar.total")))
 
 
+def age_bars(cells: DataFrame) -> DataFrame:
+    """The five bars by age bucket, whether or not genders are known."""
+    buckets = sum_by_age_bucket(cells, ["total"])
+    return buckets.select(*_bar(F.lit(BY_AGE_BUCKET), F.col("position"), F.col("age_bucket"), F.col("total")))
+
+
 def chosen_dimension(pairs: Column, pairs_with_gender: Column) -> Column:
     """What a report is split by: gender as soon as one pair has one, else age bucket; null without pairs."""
     return F.when(pairs_with_gender > 0, BY_GENDER).when(pairs > 0, BY_AGE_BUCKET)
@@ -144,9 +147,12 @@ def _bar(dimension: Column, position: Column, label: Column, total: Column) -> l
     ]
 
 
-def _required(table: DataFrame, key: str | None, names: Sequence[str]) -> list[Column]:
+def _report_columns(
+    table: DataFrame, key: str | None, required: Sequence[str], optional: Sequence[str] = ()
+) -> DataFrame:
     key = key or key_column(table.columns)
-    missing = [name for name in (key, *names) if name not in table.columns]
+    missing = [name for name in (key, *required) if name not in table.columns]
     if missing:
         raise ReportError(f"The report needs the columns {missing}, but the table has only {table.columns}.")
-    return [F.col(quoted(key)).alias("id"), *(F.col(name).alias(name.lower()) for name in names)]
+    names = [*required, *optional]
+    return select_exact(table, [key, *names]).toDF("id", *map(str.lower, names))

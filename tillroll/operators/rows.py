@@ -3,7 +3,7 @@
 The filters test stored values, before any cleaning, so that they are pushed down to the scan.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +46,17 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def select_exact(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The columns of exactly these names, as text. A column that the rows lack is all null.
+
+    Spark would take `ID` for `Id`, so the columns are picked by their place.
+    """
+    given = rows.columns
+    by_place = rows.toDF(*(f"_{place}" for place in range(len(given))))
+    values = (F.col(f"_{given.index(name)}") if name in given else F.lit(None) for name in names)
+    return by_place.select(*(value.cast("string").alias(name) for value, name in zip(values, names, strict=True)))
+
+
 def from_header_names(rows: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """The columns of a standard header, under the names that our tables give them."""
     return rows.select(*(F.col(quoted(name)).alias(column) for name, column in fields.items()))

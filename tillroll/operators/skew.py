@@ -1,4 +1,4 @@
-"""Finding the keys that hold many rows, and joining without sending such a key to one task."""
+"""Finding the keys that hold many rows, and keeping such a key from going to one task."""
 
 import math
 from collections.abc import Sequence
@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.session import fits_broadcast
+
 # Keys are counted by hash bucket, so a task's counts stay small however many keys there are.
 _BUCKETS = 1 << 16
 _MAX_SHARES = _BUCKETS // 8
@@ -19,11 +21,24 @@ def heavy_keys(rows: DataFrame, key: str, share: float) -> DataFrame:
     A heavy key makes its hash bucket heavy, so only the keys of heavy buckets are counted one by one. There are at
     most 1/share such buckets, which bounds the broadcast.
     """
-    suspects = rows.withColumn("_bucket", _bucket([key])).join(F.broadcast(_heavy_buckets(rows, [key], share)), "_bucket")
+    buckets = F.broadcast(_heavy_buckets(rows, [key], share))
+    suspects = rows.withColumn("_bucket", _bucket([key])).join(buckets, "_bucket")
     counts = suspects.groupBy(key, "all_rows").agg(F.count("*").alias("key_rows"))
     return counts.where(F.col("key_rows") * (1 / share) >= F.col("all_rows")).select(key, "key_rows", "all_rows")
 
 
+def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, and the rows of keys that exceed a task's share, or None if no key does.
+
+    One narrow pass finds the hot keys. The few ordinary keys that share a hash bucket with one go with it.
+    """
+    hot_buckets = list(_ways_by_bucket(rows, keys))
+    if not hot_buckets:
+        return rows, None
+    is_hot = _bucket(keys).isin(hot_buckets)
+    return rows.where(~is_hot), rows.where(is_hot)
+
+
 def spread_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner", many_to_many: bool = False
 ) -> DataFrame:
@@ -37,7 +52,7 @@ def spread_join(
     if how not in ("inner", "left", "left_semi", "left_anti") or (many_to_many and how != "inner"):
         raise ValueError(f"A {how} join would show the repeated rows of a spread key.")
     keys = [on] if isinstance(on, str) else list(on)
-    if _is_broadcast_size(right):
+    if fits_broadcast(right):
         return left.join(right, keys, how)
     left, right = _salted(left, right, keys, "_left_salt")
     if many_to_many:
@@ -56,16 +71,21 @@ def _heavy_buckets(rows: DataFrame, keys: Sequence[str], share: float) -> DataFr
     return counts.where(F.col("bucket_rows") * (1 / share) >= F.col("all_rows"))
 
 
+def _ways_by_bucket(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """Each hot bucket, with the number of tasks' shares that it holds. There are at most `_MAX_SHARES` of them."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = min(_SHARES_PER_PARTITION * partitions, _MAX_SHARES)
+    hot = _heavy_buckets(rows, keys, 1 / shares).collect()
+    return {row["_bucket"]: math.ceil(shares * row.bucket_rows / row.all_rows) for row in hot}
+
+
 def _salted(spread: DataFrame, repeated: DataFrame, keys: Sequence[str], salt: str) -> tuple[DataFrame, DataFrame]:
     """Both sides with a `salt` column to join on, or unchanged if no key of `spread` exceeds a task's share."""
-    spark = spread.sparkSession
-    shares = min(_SHARES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_SHARES)
-    # At most `shares` rows, fixed here so that both sides agree on them.
-    hot = _heavy_buckets(spread, keys, 1 / shares).collect()
+    hot = _ways_by_bucket(spread, keys)
     if not hot:
         return spread, repeated
-    plan = [{"_bucket": row["_bucket"], "_ways": math.ceil(shares * row.bucket_rows / row.all_rows)} for row in hot]
-    ways_by_bucket = F.broadcast(spark.createDataFrame(pa.Table.from_pylist(plan)))
+    plan = pa.table({"_bucket": list(hot), "_ways": list(hot.values())})
+    ways_by_bucket = F.broadcast(spread.sparkSession.createDataFrame(plan))
     ways = F.coalesce("_ways", F.lit(1))
 
     def with_salt(rows: DataFrame, value: Column) -> DataFrame:
@@ -75,9 +95,3 @@ def _salted(spread: DataFrame, repeated: DataFrame, keys: Sequence[str], salt: s
     # The partition number parts equal rows. Unlike a random number, it is the same when a lost task runs again.
     draw = F.xxhash64(F.spark_partition_id(), *spread.columns)
     return with_salt(spread, F.pmod(draw, ways)), with_salt(repeated, F.explode(F.sequence(F.lit(0), ways - 1)))
-
-
-def _is_broadcast_size(rows: DataFrame) -> bool:
-    """Whether the rows pass Spark's own size check for a broadcast, in which case the other side is not shuffled."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit

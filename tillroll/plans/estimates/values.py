@@ -37,7 +37,8 @@ def sampled_total_by_gender(
     strata = materialize(sizes.withColumn("sample_rate", rate))
 
     rated = spread_join(customers.select("id", gender), strata.select("gender", "sample_rate"), "gender")
-    drawn = pairs(rated, kept(orders), [gender, "sample_rate"], ["order_total"]).where(F.rand(seed) < F.col("sample_rate"))
+    offered = pairs(rated, kept(orders), [gender, "sample_rate"], ["order_total"])
+    drawn = offered.where(F.rand(seed) < F.col("sample_rate"))
     sample = drawn.groupBy("gender").agg(F.count("*").alias("drawn"), total_of(order_amount()).alias("total"))
     return strata.join(sample, "gender", "left").select(
         empty_as_null("gender").alias("gender"),

@@ -9,6 +9,7 @@ from tillroll.functions import csv_text
 from tillroll.functions.text import empty_as_null
 from tillroll.layout import CUSTOMERS_FILE, ORDERS_FILES
 from tillroll.operators.rows import with_computed
+from tillroll.scratch import materialize
 
 
 def folder_inputs(files: DataFrame) -> DataFrame:
@@ -35,10 +36,16 @@ def customers_files(files: DataFrame) -> DataFrame:
 
 
 def orders_files(files: DataFrame) -> DataFrame:
-    """Each folder's orders file, with its `header`. The preferred name wins even if that file is empty."""
+    """Each folder's orders file, with its `header`. The preferred name wins even if that file is empty.
+
+    Few folders have several candidates. Their choices are stored, so that Spark learns how few they are and can
+    apply them without shuffling the texts.
+    """
     candidates = files.where(F.col("file_name").isin(*ORDERS_FILES))
-    chosen = folder_inputs(candidates).select(F.col("orders_file_id").alias("file_id"))
-    return with_header(candidates.join(chosen, "file_id", "left_semi"))
+    contested = folder_inputs(candidates).where(F.col("ignored_files") > 0).select("folder_id", "orders_file_id")
+    marked = candidates.join(materialize(contested), "folder_id", "left")
+    is_chosen = F.col("file_id") == F.coalesce("orders_file_id", "file_id")
+    return with_header(marked.where(is_chosen).select(*files.columns))
 
 
 def csv_files(files: DataFrame) -> DataFrame:

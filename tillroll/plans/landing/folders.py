@@ -23,7 +23,7 @@ _FILE_FAULTS = ("not_loaded", "no_key", "missing_column")
 
 def folder_reports(files: DataFrame) -> DataFrame:
     """The bars of each folder's own report. Folders whose run would stop have none."""
-    return report_bars(_folder_cells(files), per=["folder_id"])
+    return report_bars(_folder_cells(*_checked_inputs(files)), per=["folder_id"])
 
 
 def store_folder_reports(files: DataFrame, reports: Table) -> None:
@@ -36,9 +36,9 @@ def folder_outcomes(files: DataFrame) -> DataFrame:
 
     `kept_pairs` is null if the run does not get as far as the join.
     """
-    inputs = _checked_customers(files).unionByName(_checked_orders(files))
-    faults = inputs.groupBy("folder_id").agg(F.min("fault").alias("fault"))
-    joined = _folder_cells(files).groupBy("folder_id")
+    customers, orders = _checked_inputs(files)
+    faults = customers.unionByName(orders).groupBy("folder_id").agg(F.min("fault").alias("fault"))
+    joined = _folder_cells(customers, orders).groupBy("folder_id")
     joined = joined.agg(F.sum("pairs").alias("pairs"), F.count("gender").alias("genders"))
     stopped_by = (
         F.when(F.col("customers_file_id").isNull(), "missing_customers")
@@ -52,9 +52,9 @@ def folder_outcomes(files: DataFrame) -> DataFrame:
     )
 
 
-def _folder_cells(files: DataFrame) -> DataFrame:
-    customers = _sound_records(_checked_customers(files), ["age", "gender"])
-    orders = _sound_records(_checked_orders(files), REQUIRED_ORDER_NAMES)
+def _folder_cells(checked_customers: DataFrame, checked_orders: DataFrame) -> DataFrame:
+    customers = _sound_records(checked_customers, ["age", "gender"])
+    orders = _sound_records(checked_orders, REQUIRED_ORDER_NAMES)
     return report_cells(customers, orders, per=["folder_id"])
 
 
@@ -65,12 +65,12 @@ def _sound_records(checked_files: DataFrame, names: Sequence[str]) -> DataFrame:
     return records.withColumn("id", F.concat(F.col("folder_id").cast("string"), F.lit(":"), "id"))
 
 
-def _checked_customers(files: DataFrame) -> DataFrame:
-    return customers_files(files).withColumn("fault", _first_fault(REQUIRED_CUSTOMER_NAMES))
-
-
-def _checked_orders(files: DataFrame) -> DataFrame:
-    return orders_files(files).withColumn("fault", _first_fault(REQUIRED_ORDER_NAMES))
+def _checked_inputs(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The folders' customers files and their orders files, each with its first `fault`."""
+    return (
+        customers_files(files).withColumn("fault", _first_fault(REQUIRED_CUSTOMER_NAMES)),
+        orders_files(files).withColumn("fault", _first_fault(REQUIRED_ORDER_NAMES)),
+    )
 
 
 def _first_fault(required: Sequence[str]) -> Column:

@@ -58,7 +58,7 @@ def replace_in_turn(files: DataFrame, table: Table, fields: Mapping[str, str]) -
 
     this_load = F.when(is_loaded, F.struct("file_id", "rows_inserted"))
     held = F.coalesce(this_load, F.col("earlier_load"))
-    log = OrderedRows.of(log, [], _LANDING_ORDER).with_previous(earlier_load=this_load).rows()
+    log = OrderedRows.in_slices(log, [], _LANDING_ORDER).with_previous(earlier_load=this_load).rows()
     return log.select(
         "file_id",
         "outcome",

@@ -30,7 +30,8 @@ def fit_log_odds(rows: DataFrame, outcome: Column, features: Sequence[Column]) -
     examples = materialize(examples.union(prior).sortWithinPartitions("label", "values"))
     solver = LogisticRegression(weightCol="count", regParam=1e-4, maxIter=50, tol=1e-5)
     model = solver.fit(examples.withColumn("features", array_to_vector("values")))
-    terms = (feature.cast("double") * float(weight) for feature, weight in zip(features, model.coefficients, strict=True))
+    weights = map(float, model.coefficients)
+    terms = (feature.cast("double") * weight for feature, weight in zip(features, weights, strict=True))
     return sum(terms, start=F.lit(model.intercept))
 
 

@@ -19,17 +19,18 @@ def recommend_items(orders: DataFrame, top: int = 5) -> DataFrame:
     """The `top` items for each buyer, best first, among those that others bought and they did not.
 
     Buyers keep to a few product lines. An item scores by its share of its line's purchases, times the square of the
-    number of items that the buyer owns of that line. Its share of the whole shop's purchases adds a little, and fills the list for buyers
-    who own all of their lines. Fewer rows come only when fewer items are left.
+    number of items that the buyer owns of that line. Its share of the whole shop's purchases adds a little, and fills
+    the list for buyers who own all of their lines. Fewer rows come only when fewer items are left.
 
     Buyers are never scored against the whole catalogue: someone who owns n items of a shelf finds their best new ones
     among its n + `top` best sellers.
     """
     purchases = materialize(itemised(identified(kept(orders))).select("id", "item").distinct())
     offers = spread_join(_places_to_try(purchases, top), _best_sellers(purchases), ["shelf", "place"])
-    offers = offers.select("id", "item", (F.col("interest") * F.col("share")).alias("score"), F.lit(False).alias("owned"))
-    owned = purchases.select("id", "item", F.lit(0.0), F.lit(True))
-    scores = offers.union(owned).groupBy("id", "item").agg(F.sum("score").alias("score"), F.bool_or("owned").alias("owned"))
+    offers = offers.select("id", "item", F.col("interest") * F.col("share"), F.lit(False))
+    owned = purchases.withColumns({"score": F.lit(0.0), "owned": F.lit(True)})
+    candidates = owned.union(offers).groupBy("id", "item")
+    scores = candidates.agg(F.sum("score").alias("score"), F.bool_or("owned").alias("owned"))
 
     rank = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("score"), "item"))
     ranked = scores.where(~F.col("owned")).withColumn("item_rank", rank).where(F.col("item_rank") <= top)
@@ -43,7 +44,7 @@ def _shelves() -> Column:
 def _best_sellers(purchases: DataFrame) -> DataFrame:
     """Each item's `place` on each of its shelves, and its `share` of the shelf's purchases."""
     items = purchases.groupBy("item").agg(F.count("*").alias("buyers")).withColumn("shelf", _shelves())
-    ordered = OrderedRows.of(items.withColumn("rarity", -F.col("buyers")), ["shelf"], ["rarity", "item"])
+    ordered = OrderedRows.in_slices(items.withColumn("rarity", -F.col("buyers")), ["shelf"], ["rarity", "item"])
     totals = ordered.rows().groupBy("shelf").agg(F.sum("buyers").alias("shelf_purchases"))
     placed = spread_join(ordered.with_running_sums(place=F.lit(1)).rows(), totals, "shelf")
     # Shares are discounted on shelves with few purchases, such as those of misspelt lines.

@@ -21,7 +21,8 @@ def repeat_purchase_chance(orders: DataFrame, cutoff: date, horizon: timedelta =
     orders = kept(identified(orders))
     recent, seasonal = (_buyers_at(orders, cutoff - back, horizon) for back in (horizon, max(horizon, _YEAR)))
     log_odds = fit_log_odds(recent.unionByName(seasonal), F.col("bought_again"), _features())
-    return _buyers_at(orders, cutoff, horizon).select("id", "past_orders", "bought_again", chance(log_odds).alias("chance"))
+    buyers = _buyers_at(orders, cutoff, horizon)
+    return buyers.select("id", "past_orders", "bought_again", chance(log_odds).alias("chance"))
 
 
 def _buyers_at(orders: DataFrame, cutoff: date, horizon: timedelta) -> DataFrame:

@@ -11,7 +11,7 @@ from tillroll.functions.numbers import to_number, to_whole_number
 from tillroll.functions.orders import order_amount
 from tillroll.functions.text import as_label
 from tillroll.operators.pairs import pairs
-from tillroll.operators.report import report_bars, report_cells, require_pairs
+from tillroll.operators.report import age_bars, report_cells, require_pairs
 from tillroll.operators.rows import cleaned, kept
 from tillroll.plans.report.totals import order_details
 from tillroll.sources.datasets import read_customers, read_orders
@@ -101,10 +101,13 @@ GENDER_LABELS_SQL = "SELECT id, gender, coalesce(gender, 'nan') AS label FROM cu
 
 def checked_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sums by gender and age bucket that either report is made from. Fails if no pair is kept."""
-    return require_pairs(_cells(spark, data_dir)).withColumn("total", F.col("total").cast("double"))
+    require_pairs(read_customers(spark, data_dir), read_orders(spark, data_dir))
+    return _cells(spark, data_dir).withColumn("total", F.col("total").cast("double"))
 
 
-CHECKED_CELLS_SQL = "SELECT gender, age_bucket, count(*) AS pairs, sum(amount)::DOUBLE AS total FROM kept_pair GROUP BY ALL"
+CHECKED_CELLS_SQL = """
+    SELECT gender, age_bucket, count(*) AS pairs, sum(amount)::DOUBLE AS total FROM kept_pair GROUP BY ALL
+"""
 
 
 def usable_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,10 +120,10 @@ USABLE_DIMENSIONS_SQL = "SELECT count(gender) > 0 AS has_gender, count(age_bucke
 
 def fallback_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars, in their order, that the report would show if no gender were known."""
-    return report_bars(_cells(spark, data_dir).withColumn("gender", F.lit(None).cast("string")))
+    return age_bars(_cells(spark, data_dir))
 
 
-FALLBACK_BARS_SQL = "SELECT * FROM age_bar WHERE EXISTS (SELECT 1 FROM kept_pair)"
+FALLBACK_BARS_SQL = "SELECT * FROM age_bar"
 
 
 def _cells(spark: SparkSession, data_dir: str) -> DataFrame:

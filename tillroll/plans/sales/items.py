@@ -21,7 +21,8 @@ def top_items_by_gender(customers: DataFrame, orders: DataFrame, top: int = 10)
     )
     rank = F.row_number().over(Window.partitionBy("gender").orderBy(F.desc("total"), "item"))
     ranked = totals.withColumn("item_rank", rank).where(F.col("item_rank") <= top)
-    return ranked.select("gender", "item_rank", "item", "kept_pairs", F.col("total").cast("double").alias("order_total"))
+    order_total = F.col("total").cast("double").alias("order_total")
+    return ranked.select("gender", "item_rank", "item", "kept_pairs", order_total)
 
 
 def product_hierarchy(orders: DataFrame) -> DataFrame:
@@ -56,7 +57,8 @@ def rating_summary(orders: DataFrame) -> DataFrame:
     middle = {"lower": place_at(1, 2), "upper": lambda size: place_at(1, 2)(size + 1)}
     medians = values_at_places(counts, "item", "rating", middle, weight=F.col("count"))
     median = ((F.col("lower") + F.col("upper")).cast("double") / 2).alias("median_rating")
-    return means.join(medians, "item", "left").select("item", "kept_orders", "ratings", "mean_rating", median, "stated_rating")
+    summary = means.join(medians, "item", "left")
+    return summary.select("item", "kept_orders", "ratings", "mean_rating", median, "stated_rating")
 
 
 def value_outliers(orders: DataFrame, spreads: int = 3) -> DataFrame:

@@ -16,7 +16,7 @@ CUBE_DIMENSIONS = {"gender": 4, "age_bucket": 2, "order_month": 1}
 
 
 def dashboard_cube(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    """Kept pairs, exact distinct buyers and value for every combination of gender, age bucket and month, with subtotals.
+    """Kept pairs, exact distinct buyers and value by gender, age bucket and month, with every subtotal.
 
     `DataFrame.cube` would forget that the join left each buyer's rows in one partition, and shuffle all eight copies
     of them to count distinct buyers. Making the copies with `explode` keeps that knowledge.
@@ -25,7 +25,8 @@ def dashboard_cube(customers: DataFrame, orders: DataFrame) -> DataFrame:
     totals = buyer_totals(customers, kept(orders), _segment(), [month])
     subsets = totals.withColumn("rolled_up", F.explode(F.lit(list(range(sum(CUBE_DIMENSIONS.values()) + 1)))))
     shown = (
-        F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name)).alias(name) for name, bit in CUBE_DIMENSIONS.items()
+        F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name)).alias(name)
+        for name, bit in CUBE_DIMENSIONS.items()
     )
     return subsets.groupBy("rolled_up", *shown).agg(
         F.sum("pairs").alias("kept_pairs"),

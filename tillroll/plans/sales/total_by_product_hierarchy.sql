@@ -1,7 +1,9 @@
 WITH split AS (
     SELECT
         amount,
-        unnest(regexp_extract(item, '^([^ ()\r\n]+) ([^()\r\n]+) \(([^()\r\n]+)\)$', ['product_line', 'garment', 'colour']))
+        unnest(regexp_extract(
+            item, '^([^ ()\r\n]+) ([^()\r\n]+) \(([^()\r\n]+)\)$', ['product_line', 'garment', 'colour']
+        ))
     FROM kept_sale
 )
 SELECT

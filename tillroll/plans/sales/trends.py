@@ -36,4 +36,5 @@ def rolling_by_gender(customers: DataFrame, orders: DataFrame) -> DataFrame:
 
     sales = weighted_pairs(customers, dated(kept(orders)), ["gender"], ["order_date", "order_total"])
     days = sales.groupBy("gender", "order_date").agg(F.sum(order_amount() * F.col("copies")).alias("total"))
-    return days.select("gender", "order_date", F.col("total").cast("double").alias("day_total"), trailing(7), trailing(28))
+    day_total = F.col("total").cast("double").alias("day_total")
+    return days.select("gender", "order_date", day_total, trailing(7), trailing(28))

@@ -8,9 +8,9 @@ from pyspark.sql.types import StructType
 
 from tillroll.functions.numbers import total_of
 from tillroll.functions.orders import order_amount
-from tillroll.layout import CUSTOMER_COLUMNS, UPDATE_ORDER
+from tillroll.layout import CUSTOMER_COLUMNS
 from tillroll.operators.ordered import OrderedRows
-from tillroll.operators.pairs import buyer_totals
+from tillroll.operators.pairs import customer_copies
 from tillroll.operators.rows import cleaned, identified, kept
 from tillroll.operators.skew import spread_join
 from tillroll.sources.datasets import SCHEMAS
@@ -21,7 +21,7 @@ def customer_versions(entries: DataFrame) -> DataFrame:
     """One row per version of each id, with `version_no`, `valid_from` and the exclusive `valid_to`.
 
     Entries are updates, or rows of the first extract, which have null for their time, delivery and line. Of an id's
-    entries at one instant the last update counts, or else the smallest row. An entry that changes nothing is no version.
+    entries at one instant the last update counts, or else the smallest row. One that changes nothing is no version.
     """
     record = F.struct(*CUSTOMER_COLUMNS[1:])
     last_first = F.struct(F.bitwise_not("delivery_id"), F.bitwise_not("line_no"), record.alias("record"))
@@ -56,22 +56,24 @@ def record_history(history: Table, *entries: DataFrame) -> None:
 def total_by_gender_as_of(customers: DataFrame, updates: DataFrame, orders: DataFrame) -> DataFrame:
     """The kept pairs and their value by the gender that was on record when each order was received.
 
-    An order from before its id's first update pairs with the extract's rows. The later ones are sorted in among the
-    updates and take the gender of the update before them, so orders and updates are never multiplied.
+    Orders are sorted in among their id's updates and take the gender of the update before them, so orders and updates
+    are never multiplied. An order from before its id's first update pairs with the extract's rows.
     """
-    updates = cleaned(identified(updates))
-    first_updates = updates.groupBy("id").agg(F.min("received_at").alias("first_update_at"))
-    orders = kept(identified(orders)).select("id", "received_at", "order_total")
-    orders = spread_join(orders, first_updates, "id", "left")
-    follows_update = (F.col("received_at") >= F.col("first_update_at")).eqNullSafe(True)
+    in_turn = ["received_at", "is_order", "delivery_id", "line_no"]
+    changes = cleaned(identified(updates)).withColumns({"is_order": F.lit(False), "record": F.struct("gender")})
+    sales = kept(identified(orders)).select("id", "received_at", "order_total", F.lit(True).alias("is_order"))
+    events = changes.select("id", *in_turn, "record").unionByName(sales, allowMissingColumns=True)
+    timeline = OrderedRows.of(events, ["id"], in_turn).with_previous(on_record=F.col("record")).rows()
+    totals = timeline.where("is_order").groupBy("id", "on_record")
+    totals = totals.agg(F.count("*").alias("orders"), F.sum(order_amount()).alias("total"))
 
-    changes = updates.groupBy("id", "received_at", F.lit(False).alias("is_order"))
-    changes = changes.agg(F.max_by(F.struct("gender"), F.struct(*UPDATE_ORDER)).alias("record"))
-    sales = orders.where(follows_update).groupBy("id", "received_at", F.lit(True).alias("is_order"))
-    sales = sales.agg(F.count("*").alias("pairs"), F.sum(order_amount()).alias("total"))
-    timeline = OrderedRows.of(changes.unionByName(sales, allowMissingColumns=True), ["id"], ["received_at", "is_order"])
-    as_updated = timeline.with_previous(on_record=F.col("record")).rows().where("is_order")
-
-    as_extracted = buyer_totals(customers, orders.where(~follows_update), ["gender"])
-    totals = as_extracted.select("gender", "pairs", "total").union(as_updated.select("on_record.gender", "pairs", "total"))
-    return totals.groupBy("gender").agg(F.sum("pairs").alias("kept_pairs"), total_of("total").alias("order_total"))
+    is_updated = F.col("on_record").isNotNull()
+    extract = customer_copies(customers, ["gender"]).withColumnRenamed("id", "extract_id")
+    paired = totals.join(extract, (F.col("id") == F.col("extract_id")) & ~is_updated, "left").withColumns(
+        {"gender": F.coalesce("on_record.gender", "gender"), "copies": F.when(is_updated, 1).otherwise(F.col("copies"))}
+    )
+    by_gender = paired.where(F.col("copies").isNotNull()).groupBy("gender")
+    return by_gender.agg(
+        F.sum(F.col("orders") * F.col("copies")).alias("kept_pairs"),
+        total_of(F.col("total") * F.col("copies")).alias("order_total"),
+    )

@@ -1,42 +1,61 @@
-"""Removing order rows that were delivered again."""
+"""Order rows that were delivered again: removing them, and telling where they came from."""
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.numbers import total_of
+from tillroll.functions.orders import is_cancelled, order_amount
 from tillroll.functions.text import null_as_empty
 from tillroll.layout import ORDER_COLUMNS
 from tillroll.operators.rows import cleaned
-from tillroll.operators.skew import spread_join
+from tillroll.operators.skew import split_hot, spread_join
 from tillroll.scratch import materialize
 from tillroll.sources.tables import Table
 
 _log = logging.getLogger(__name__)
 
+_FIRST = "first_delivery_id"
 
-def first_delivered(orders: DataFrame) -> DataFrame:
-    """Of all equal rows, those in the delivery that first brought them. Repeats within that delivery are real purchases."""
-    rows = orders.withColumns({name: null_as_empty(name) for name in ORDER_COLUMNS})
-    groups = rows.groupBy(*ORDER_COLUMNS).agg(
-        F.min_by("delivery_id", F.struct("received_at", "delivery_id")).alias("first_delivery_id"),
-        (F.min("delivery_id") < F.max("delivery_id")).alias("was_resent"),
-    )
-    # Few rows are ever resent. Once Spark knows how few, it can often clean the table without shuffling it again.
-    resent = materialize(groups.where("was_resent").drop("was_resent"))
-    marked = spread_join(rows, resent, ORDER_COLUMNS, "left")
-    is_first = F.col("delivery_id") == F.coalesce("first_delivery_id", "delivery_id")
-    return cleaned(marked.where(is_first).select(*orders.columns))
+
+def with_first_delivery(orders: DataFrame) -> DataFrame:
+    """Every order with `first_delivery_id`: the delivery that first brought a row equal to it in all text columns.
+
+    Ordinary rows are shuffled once, into a window. Rows with very many copies are summed up before any shuffle.
+    """
+    ordinary, hot = split_hot(orders.withColumns({name: null_as_empty(name) for name in ORDER_COLUMNS}), ORDER_COLUMNS)
+    first = F.min_by("delivery_id", F.struct("received_at", "delivery_id"))
+    # With the hash in front, sorting seldom has to compare the texts.
+    marked = ordinary.withColumn(_FIRST, first.over(Window.partitionBy(F.xxhash64(*ORDER_COLUMNS), *ORDER_COLUMNS)))
+    if hot is not None:
+        firsts = materialize(hot.groupBy(*ORDER_COLUMNS).agg(first.alias(_FIRST)))
+        marked = marked.unionByName(spread_join(hot, firsts, ORDER_COLUMNS))
+    return cleaned(marked)
 
 
 def store_without_resends(orders: DataFrame, table: Table) -> int:
-    """Replace the table by the `first_delivered` orders, and give the number of rows dropped.
+    """Replace the table by the orders that no earlier delivery brought, and give the number of rows dropped.
 
-    To clean a table in place, pass `table.read()` as the orders.
+    Repeats within one delivery are real purchases and stay. To clean a table in place, pass `table.read()`.
     """
-    offered = orders.count()
-    remaining = Observation()
-    table.replace(first_delivered(orders).observe(remaining, F.count("*").alias("rows")))
-    dropped = offered - remaining.get["rows"]
-    _log.info("Dropped %d resent rows from %s.", dropped, table)
-    return dropped
+    resent = Observation()
+    marked = with_first_delivery(orders).observe(resent, F.count_if(_is_resent()).alias("rows"))
+    table.replace(marked.where(~_is_resent()).drop(_FIRST))
+    _log.info("Dropped %d resent rows from %s.", resent.get["rows"], table)
+    return resent.get["rows"]
+
+
+def delivery_overlaps(orders: DataFrame) -> DataFrame:
+    """For each delivery and each earlier one whose rows it repeats: how many rows, and their kept value.
+
+    This also shows the files that were sent again only in part.
+    """
+    overlaps = with_first_delivery(orders).where(_is_resent()).groupBy("delivery_id", _FIRST)
+    return overlaps.agg(
+        F.count("*").alias("resent_rows"), total_of(F.when(~is_cancelled(), order_amount())).alias("resent_total")
+    )
+
+
+def _is_resent() -> Column:
+    return F.col("delivery_id") != F.col(_FIRST)

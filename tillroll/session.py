@@ -1,9 +1,10 @@
-"""A Spark session set up for these jobs. They also run in any session of your own."""
+"""Starting a Spark session for these jobs, and reading its settings. The jobs also run in any session of your own."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -36,3 +37,18 @@ def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows pass Spark's own size check for a broadcast join, in which the other side is not shuffled."""
+    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return estimate <= _sql_settings(rows.sparkSession).autoBroadcastJoinThreshold()
+
+
+def bytes_per_task(spark: SparkSession) -> int:
+    """The most that one task reads of a file that Spark can split."""
+    return _sql_settings(spark).filesMaxPartitionBytes()
+
+
+def _sql_settings(spark: SparkSession) -> JavaObject:
+    return spark._jsparkSession.sessionState().conf()

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillroll.errors import LoadError, MissingInputError
+from tillroll.files import child, literal_path, move, names_in
 from tillroll.functions import csv_text
 from tillroll.operators.ordered import SLICE, OrderedRows
-from tillroll.files import child, literal_path, move, names_in
 from tillroll.scratch import materialize
+from tillroll.session import bytes_per_task
 
 RETIRED_FOLDER = "retired"
 
@@ -90,10 +91,9 @@ def _needs_multi_line_mode(spark: SparkSession, path: str) -> bool:
 
 
 def _suits_multi_line_mode(spark: SparkSession, path: str) -> bool:
-    """Spark's multi-line mode reads each file in one task, and misreads carriage returns in quotes and mixed line ends."""
-    split_size = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    unsuited = (F.col("_metadata.file_size") > _MAX_SPLITS_PER_TASK * split_size) | F.col("value").contains("\r")
-    return spark.read.text(literal_path(path), lineSep="\n").where(unsuited).isEmpty()
+    """Spark's multi-line mode reads each file in one task, and misreads quoted carriage returns and mixed line ends."""
+    is_large = F.col("_metadata.file_size") > _MAX_SPLITS_PER_TASK * bytes_per_task(spark)
+    return spark.read.text(literal_path(path), lineSep="\n").where(is_large | F.col("value").contains("\r")).isEmpty()
 
 
 def _read_across_lines(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
@@ -114,33 +114,41 @@ def _read_across_lines(spark: SparkSession, path: str, header: Sequence[str]) ->
 
 
 def _closed_pieces(spark: SparkSession, path: str) -> DataFrame:
-    """The text between line feeds, glued together again wherever a line feed lies inside quotes.
+    """The text between line feeds, glued together again wherever a line feed lies inside quotes."""
+    lines = _lines_with_quote_state(spark, path)
+    in_longer_record = F.col("starts_open") | F.col("ends_open")
+    # Within a record, only the last line can end an open field. Without that line, the count is the same throughout.
+    record = F.col("closers") - (~F.col("ends_open")).cast("int")
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "text")))
+    glued = (
+        lines.where(in_longer_record)
+        .groupBy("file", record)
+        .agg(F.min("line_no").alias("line_no"), F.array_join(in_order["text"], "\n").alias("text"))
+    )
+    pieces = lines.where(~in_longer_record).select("line_no", "text").union(glued.select("line_no", "text"))
+    return pieces.select((F.col("line_no") == 1).alias("starts_file"), "text")
 
-    Lines that open a quoted field and lines that close one take turns within a file. Counting those turns tells of
-    every line whether it is part of a longer record, and of which.
+
+def _lines_with_quote_state(spark: SparkSession, path: str) -> DataFrame:
+    """Each line with whether it `starts_open` and `ends_open` inside quotes, worked out without reading in sequence.
+
+    A line is read both ways: as if it started outside quotes, and inside. If both readings end alike, the line fixes
+    the state. Otherwise it keeps the state or flips it. So the last fixing line and the flips since tell the state.
     """
-    text = F.col("value")
-    opens = csv_text.leaves_field_open(text)
     lines = spark.read.text(literal_path(path), lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias(SLICE),
         F.monotonically_increasing_id().alias("place"),
-        text.alias("text"),
-        opens.alias("opens"),
-        (opens | csv_text.closes_field(text)).alias("is_turn"),
+        F.col("value").alias("text"),
+        csv_text.leaves_field_open(F.col("value")).alias("opens"),
+        csv_text.keeps_field_open(F.col("value")).alias("keeps_open"),
     )
-    ordered = OrderedRows(materialize(lines), ["file"], ["place"])
-    lines = ordered.with_running_sums(line_no=F.lit(1), turns=F.col("is_turn").cast("int")).rows()
-
-    stays_open = F.col("turns") % 2 == 1
-    in_longer_record = stays_open | F.col("is_turn")
-    is_stray = stays_open & F.col("is_turn") & ~F.col("opens")
-    checked = F.when(is_stray, F.raise_error(f"{path} has a quote that closes no field.")).otherwise(F.col("text"))
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", checked.alias("text"))))
-    glued = (
-        lines.where(in_longer_record)
-        .groupBy("file", F.ceil(F.col("turns") / 2))
-        .agg(F.min("line_no").alias("line_no"), F.array_join(in_order["text"], "\n").alias("text"))
+    opens, keeps_open = F.col("opens"), F.col("keeps_open")
+    flip = (opens & ~keeps_open).cast("int")
+    counted = OrderedRows(["file"], ["place"], sliced=materialize(lines)).with_running_sums(
+        line_no=F.lit(1), flips=flip, closers=(~keeps_open).cast("int")
     )
-    pieces = lines.where(~in_longer_record).select("line_no", "text").union(glued.select("line_no", "text"))
-    return pieces.select((F.col("line_no") == 1).alias("starts_file"), "text")
+    fixed = counted.with_previous(fixed_at=F.when(opens == keeps_open, opens.cast("int") + F.col("flips"))).rows()
+    starts_open = (F.zeroifnull("fixed_at") + F.col("flips") - flip) % 2 == 1
+    ends_open = F.when(starts_open, keeps_open).otherwise(opens)
+    return fixed.withColumns({"starts_open": starts_open, "ends_open": ends_open})

@@ -5,16 +5,18 @@ The first load defines a table from its header. No later load alters it.
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from enum import StrEnum
+from typing import Protocol
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tillroll.errors import LoadError
-from tillroll.functions.text import empty_as_null
+from tillroll.errors import LoadError, ReportError
+from tillroll.operators.rows import cleaned, select_exact
 from tillroll.sources.csv_files import read_csv
 from tillroll.sources.tables import Table
 
@@ -28,6 +30,34 @@ class LoadMode(StrEnum):
     REPLACE = "replace"
 
 
+class Staging(Protocol):
+    """A place for staging tables: `CatalogStaging`, or an external `Database`."""
+
+    def load(self, rows: DataFrame, namespace: str, table: str, mode: LoadMode = LoadMode.APPEND) -> int:
+        """Load rows by exact column name, all or nothing, and give the number inserted."""
+
+    def read_table(self, namespace: str, table: str) -> DataFrame:
+        """A table's rows, under the names of the header that defined it."""
+
+
+@dataclass(frozen=True)
+class CatalogStaging:
+    """Staging tables in Spark's own catalog."""
+
+    spark: SparkSession
+
+    def load(self, rows: DataFrame, namespace: str, table: str, mode: LoadMode = LoadMode.APPEND) -> int:
+        """Load the rows as `load_rows` does."""
+        return load_rows(rows, Table(self.spark, namespace, table), mode)
+
+    def read_table(self, namespace: str, table: str) -> DataFrame:
+        """A table's rows, under the names of the header that defined it."""
+        stored = Table(self.spark, namespace, table)
+        if not stored.exists():
+            raise ReportError(f"The catalog has no table {stored}.")
+        return stored.read().toDF(*header_names(stored))
+
+
 def load_csv(path: str, table: Table, mode: LoadMode = LoadMode.APPEND, multi_line: bool | None = None) -> int:
     """Load a CSV extract as `load_rows` does, and give the number of rows inserted."""
     with reporting_failure(str(table)):
@@ -38,14 +68,14 @@ def load_rows(rows: DataFrame, table: Table, mode: LoadMode = LoadMode.APPEND) -
     """Load rows by exact column name, and give the number inserted.
 
     Columns that the rows lack are null, and so is empty text. A load without rows changes nothing, even in replace
-    mode. A load that names an unknown column, or that fails part of the way, raises `LoadError` and leaves the old rows.
+    mode. A load that names an unknown column or fails part of the way raises `LoadError` and leaves the old rows.
     """
     write = table.replace if LoadMode(mode) is LoadMode.REPLACE else table.append
     with reporting_failure(str(table)):
         if rows.isEmpty():
             return 0
         create_staging_table(table, rows.columns)
-        texts = as_text_columns(rows, header_names(table)).toDF(*table.read().columns)
+        texts = cleaned(as_table_columns(rows, header_names(table)).toDF(*table.read().columns))
         inserted = Observation()
         write(texts.observe(inserted, F.count("*").alias("rows")))
         return inserted.get["rows"]
@@ -71,15 +101,13 @@ def header_names(table: Table) -> list[str]:
     return [field.metadata.get(_HEADER_NAME, field.name) for field in table.read().schema]
 
 
-def as_text_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+def as_table_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """The rows as text columns of exactly these names. Rows with any other name, or with one twice, are refused."""
     given = rows.columns
     refused = [name for place, name in enumerate(given) if name not in names or name in given[:place]]
     if refused:
         raise LoadError(f"The columns {refused} are repeated or not among the table's {list(names)}.")
-    by_place = rows.toDF(*(f"_{place}" for place in range(len(given))))
-    values = (F.col(f"_{given.index(name)}") if name in given else F.lit(None) for name in names)
-    return by_place.select(*(empty_as_null(value.cast("string")) for value in values)).toDF(*names)
+    return select_exact(rows, names)
 
 
 @contextmanager

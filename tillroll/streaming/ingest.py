@@ -16,16 +16,23 @@ from tillroll.streaming.runs import StreamRun
 
 
 def ingest_orders(
-    landing_folder: str, orders: Table, run: StreamRun, archive_folder: str | None = None, files_per_batch: int = 10_000
+    landing_folder: str,
+    orders: Table,
+    run: StreamRun,
+    archive_folder: str | None = None,
+    files_per_batch: int = 10_000,
+    multi_line: bool = True,
 ) -> StreamingQuery:
     """Append each orders CSV file of the landing folder to the table exactly once.
 
     The checkpoint remembers consumed files by path, so every delivery needs a name of its own, and must be moved into
     the folder whole. A file with another header than the standard one stops the run. With an `archive_folder`, Spark
     also moves consumed files there, a batch or so later, which keeps the landing folder quick to list.
+
+    Each file is read by one task. If no record spans lines, turn `multi_line` off to have large files split.
     """
     reader = orders.spark.readStream.schema(text_schema(ORDER_HEADER))
-    reader = reader.options(multiLine="true", **CSV_OPTIONS, **file_stream_options(files_per_batch))
+    reader = reader.options(multiLine=multi_line, **CSV_OPTIONS, **file_stream_options(files_per_batch))
     if archive_folder:
         reader = reader.options(cleanSource="archive", sourceArchiveDir=archive_folder)
     rows = cleaned(from_header_names(reader.csv(literal_path(landing_folder)), ORDER_FIELDS))

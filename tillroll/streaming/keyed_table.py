@@ -48,9 +48,9 @@ class KeyedTable:
         """Put the rows in place of all earlier rows with their keys. Null is a key like any other."""
         rows = rows.select(*self._columns)
         if batch_id and batch_id % self._snapshot_every == 0:
-            both = rows.withColumn("_is_new", F.lit(True)).union(self.before(batch_id).withColumn("_is_new", F.lit(False)))
             is_current = F.col("_is_new") == F.max("_is_new").over(Window.partitionBy(*self._keys))
-            rows = both.withColumn("_is_current", is_current).where("_is_current").select(*self._columns)
+            both = self._beside_stored(rows, batch_id).withColumn("_is_current", is_current)
+            rows = both.where("_is_current").select(*self._columns)
         self._changes.replace_partition(rows, BATCH, batch_id)
         self._table.spark.catalog.refreshTable(str(self._changes))
         self._table.spark.sql(f"ALTER VIEW {self._table} AS {self._rows_after(batch_id)}")
@@ -58,12 +58,15 @@ class KeyedTable:
     def plus(self, increments: DataFrame, batch_id: int) -> DataFrame:
         """The sums, for the keys of the increments only, of their other columns and the stored ones."""
         measures = [name for name in increments.columns if name not in self._keys]
-        stored = self.before(batch_id).select(*increments.columns, F.lit(False).alias("_is_new"))
-        sums = increments.withColumn("_is_new", F.lit(True)).union(stored).groupBy(*self._keys).agg(
-            F.bool_or("_is_new").alias("_is_new"), *(F.sum(name).alias(name) for name in measures)
-        )
+        keys = self._beside_stored(increments, batch_id).groupBy(*self._keys)
+        sums = keys.agg(F.bool_or("_is_new").alias("_is_new"), *(F.sum(name).alias(name) for name in measures))
         return sums.where("_is_new").drop("_is_new")
 
+    def _beside_stored(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """A batch's rows and those stored before it, told apart by `_is_new`."""
+        stored = self.before(batch_id).select(*rows.columns, F.lit(False))
+        return rows.withColumn("_is_new", F.lit(True)).union(stored)
+
     def _rows_after(self, batch_id: int) -> str:
         """The query for the table's rows once this batch is stored."""
         snapshot = batch_id - batch_id % self._snapshot_every

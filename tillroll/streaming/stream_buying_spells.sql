@@ -1,5 +1,5 @@
 WITH marked AS (
-    SELECT id, order_date, amount, order_date - lag(order_date) OVER (PARTITION BY id ORDER BY order_date) > 30 AS after_gap
+    SELECT *, order_date - lag(order_date) OVER (PARTITION BY id ORDER BY order_date) > 30 AS after_gap
     FROM kept_sale WHERE id IS NOT NULL AND order_date IS NOT NULL
 )
 SELECT

@@ -25,7 +25,8 @@ from tillroll.streaming.runs import StreamRun
 _REPORT_CELLS = f"gender string, age_bucket string, pairs bigint, total {TOTAL}"
 _DAILY_TOTALS = f"order_date date, age_bucket string, timely_pairs bigint, late_pairs bigint, order_total {TOTAL}"
 _DELIVERY_FIGURES = (
-    "delivery_id bigint, row_count bigint, unmatched_rows bigint, undated_rows bigint, zeroed_rows bigint, alert boolean"
+    "delivery_id bigint, row_count bigint, unmatched_rows bigint, undated_rows bigint, zeroed_rows bigint, "
+    "alert boolean"
 )
 
 
@@ -50,7 +51,7 @@ def keep_report(
 def keep_daily_age_totals(
     customers: DataFrame, orders: DataFrame, totals: Table, run: StreamRun, grace_days: int = 7
 ) -> StreamingQuery:
-    """Keep the value per order day and age bucket. Pairs received over `grace_days` after their day are only counted."""
+    """Keep the value per order day and age bucket. Pairs that come over `grace_days` late are only counted."""
     sums = KeyedTable(totals, StructType.fromDDL(_DAILY_TOTALS), ["order_date", "age_bucket"])
     is_late = F.datediff(utc_day("received_at"), "order_date") > grace_days
     facts = dated(kept(orders)).select("id", "order_date", "order_total", is_late.alias("is_late"))

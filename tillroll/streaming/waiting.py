@@ -55,7 +55,8 @@ def hold_orders(
         unsettled = spread_join(outcomes.before(batch_id).where(F.col("outcome") != KNOWN), news, "id", "left")
         affected = unsettled.where(F.col("arrived_at").isNotNull() | ((F.col("outcome") == WAITING) & is_overdue))
         to_settle = strangers.where("is_order").select(*_TICKET, *_ORDER).union(affected.select(*_TICKET, *_ORDER))
-        outcomes.upsert(_with_outcome(spread_join(to_settle, arrivals.read(), "id", "left"), deadline, is_overdue), batch_id)
+        with_arrivals = spread_join(to_settle, arrivals.read(), "id", "left")
+        outcomes.upsert(_with_outcome(with_arrivals, deadline, is_overdue), batch_id)
 
     order_events = cleaned(kept(identified(orders))).select(*_ORDER, F.lit(True).alias("is_order"))
     update_events = identified(updates).select("id", "received_at", F.lit(False).alias("is_order"))
