@@ -25,6 +25,16 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return value.cohort_retention(read_orders(spark, data_dir))
 
 
+def buyer_flows_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's buyers split into new, retained and returned ones, and how many of them then lapse."""
+    return value.buyer_flows(read_orders(spark, data_dir))
+
+
+def customer_value_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All buyers ranked by value and classed A, B or C, which shows how few of them the total rests on."""
+    return value.value_classes(read_orders(spark, data_dir))
+
+
 def customer_rfm_scores(spark: SparkSession, data_dir: str, as_of: date = SCORING_DAY) -> DataFrame:
     """Each buyer's recency, frequency and value, scored from 1 to 5 against all other buyers."""
     return value.rfm_scores(read_orders(spark, data_dir), as_of)

@@ -2,13 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.customers import age_bucket
 from tillroll.functions.dates import month_label, month_number
 from tillroll.functions.numbers import TOTAL, ratio, total_of
 from tillroll.functions.orders import is_cancelled, order_amount, order_date
+from tillroll.operators.ordered import OrderedRows
 from tillroll.operators.pairs import buyer_totals
 from tillroll.operators.quantiles import place_at, values_at_places
 from tillroll.operators.rows import dated, identified, kept
@@ -53,10 +54,8 @@ def top_by_age_bucket(customers: DataFrame, orders: DataFrame, top: int = 20) ->
 
 def cohort_retention(orders: DataFrame) -> DataFrame:
     """For each month's first-time buyers, how many of them bought in each later month."""
-    active = dated(kept(identified(orders))).select("id", F.trunc("order_date", "month").alias("month"))
-    # Order dates span one century, so a buyer's set holds at most 1,200 months, and a cohort has as many rows.
-    buyers = active.groupBy("id").agg(F.collect_set("month").alias("months"))
-    visits = buyers.withColumn("cohort", F.array_min("months")).select("cohort", F.explode("months").alias("month"))
+    buyers = _active_months(orders).withColumn("cohort", F.array_min("months"))
+    visits = buyers.select("cohort", F.explode("months").alias("month"))
     counts = visits.groupBy("cohort", "month").agg(F.count("*").alias("buyers"))
     cohort_size = F.max("buyers").over(Window.partitionBy("cohort"))
     return counts.select(
@@ -68,6 +67,50 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
     )
 
 
+def buyer_flows(orders: DataFrame) -> DataFrame:
+    """Each month's buyers: those who are new, retained from the month before, or returned after a longer break.
+
+    `lapsing_buyers` are those of them who have no order in the month after.
+    """
+    visits = _active_months(orders).withColumn("month", F.explode("months"))
+
+    def is_active(months_on: int) -> Column:
+        return F.array_contains("months", F.add_months("month", months_on))
+
+    is_new = F.col("month") == F.array_min("months")
+    flows = visits.groupBy("month").agg(
+        F.count("*").alias("buyers"),
+        F.count_if(is_new).alias("new_buyers"),
+        F.count_if(is_active(-1)).alias("retained_buyers"),
+        F.count_if(~is_new & ~is_active(-1)).alias("returned_buyers"),
+        F.count_if(~is_active(1)).alias("lapsing_buyers"),
+    )
+    return flows.select(month_label("month").alias("order_month"), *flows.columns[1:])
+
+
+def value_classes(orders: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
+    """Rank all buyers by kept value, and class them: A bring the first `a_percent` of it, B up to `b_percent`, then C.
+
+    `running_share` is the share of a buyer and all who rank higher. Negative totals count as 0 in it.
+    """
+    buyers = kept(identified(orders)).groupBy("id").agg(F.sum(order_amount()).alias("total"))
+    best_first = OrderedRows.in_slices(buyers.withColumn("shortfall", -F.col("total")), [], ["shortfall", "id"])
+    worth = F.greatest("total", F.lit(0))
+    ranked = best_first.with_running_sums(value_rank=F.lit(1), reached=worth).rows()
+    ranked = ranked.withColumn("all_worth", best_first.rows().agg(F.sum(worth)).scalar())
+
+    def starts_within(percent: int) -> Column:
+        return 100 * (F.col("reached") - worth) < percent * F.col("all_worth")
+
+    return ranked.select(
+        "id",
+        F.col("total").cast("double").alias("order_total"),
+        "value_rank",
+        ratio(F.col("reached"), F.col("all_worth")).alias("running_share"),
+        F.when(starts_within(a_percent), "A").when(starts_within(b_percent), "B").otherwise("C").alias("value_class"),
+    )
+
+
 def rfm_scores(orders: DataFrame, as_of: date) -> DataFrame:
     """Score each buyer from 1 to 5 on how recently, how often and how much they bought before `as_of`.
 
@@ -96,3 +139,9 @@ def rfm_scores(orders: DataFrame, as_of: date) -> DataFrame:
         for score, merit in merits.items()
     }
     return buyers.withColumns({**scores, "order_total": F.col("order_total").cast("double")})
+
+
+def _active_months(orders: DataFrame) -> DataFrame:
+    """Each buyer's set of `months` with a kept order. Order dates span one century, so a set holds at most 1,200."""
+    buyers = dated(kept(identified(orders))).groupBy("id")
+    return buyers.agg(F.collect_set(F.trunc("order_date", "month")).alias("months"))

@@ -17,7 +17,8 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     value, count = F.col("value"), F.col("count")
     cells = cleaned(rows).select(F.posexplode(F.array(*columns)).alias("column", "value"))
     # A null that was seen 0 times keeps each column in the result when the table is empty.
-    unseen = rows.sparkSession.range(len(columns), numPartitions=1).select(F.col("id").cast("int"), F.lit(None), F.lit(0))
+    places = rows.sparkSession.range(len(columns), numPartitions=1)
+    unseen = places.select(F.col("id").cast("int"), F.lit(None), F.lit(0))
     counts = cells.groupBy("column", "value").count().union(unseen)
 
     top = F.min(F.when(value.isNotNull(), F.struct((-count).alias("rarity"), value)))

@@ -2,7 +2,8 @@ SELECT
     id, order_datetime, order_status, order_total, item, total_sales, order_count, rating, average_rating, delivery_id,
     concat_ws(
         ',',
-        CASE WHEN id IS NULL THEN 'id_missing' WHEN copies IS NULL THEN 'id_unknown' WHEN copies > 1 THEN 'id_ambiguous' END,
+        CASE WHEN id IS NULL THEN 'id_missing' WHEN copies IS NULL THEN 'id_unknown' END,
+        CASE WHEN copies > 1 THEN 'id_ambiguous' END,
         CASE WHEN order_date IS NULL THEN 'date_invalid' END,
         CASE WHEN number IS NULL THEN 'total_invalid' END
     ) AS reasons

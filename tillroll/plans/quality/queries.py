@@ -1,10 +1,12 @@
 """The quality checks, run on a data folder. Those that store tables do so in `namespace`, or else in a new one."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.layout import CUSTOMER_COLUMNS, ORDER_COLUMNS
-from tillroll.plans.quality import deliveries, keys, profile, rules
+from tillroll.plans.quality import dates, deliveries, keys, profile, rules
 from tillroll.sources.datasets import read_customers, read_dataset, read_orders
 from tillroll.sources.tables import output_table
 
@@ -33,11 +35,12 @@ def quarantine_orders(spark: SparkSession, data_dir: str, namespace: str | None
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every text column of the customers and the orders."""
-    customers, orders = (
-        profile.profile_columns(read_dataset(spark, data_dir, name), columns).select(F.lit(name).alias("table_name"), "*")
-        for name, columns in (("customer_rows", CUSTOMER_COLUMNS), ("order_rows", ORDER_COLUMNS))
-    )
-    return customers.unionByName(orders)
+
+    def profile_of(table: str, columns: Sequence[str]) -> DataFrame:
+        profiled = profile.profile_columns(read_dataset(spark, data_dir, table), columns)
+        return profiled.select(F.lit(table).alias("table_name"), "*")
+
+    return profile_of("customer_rows", CUSTOMER_COLUMNS).unionByName(profile_of("order_rows", ORDER_COLUMNS))
 
 
 def orphan_order_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,3 +66,8 @@ def repaired_total_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
 def resent_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders files that repeat an earlier file's whole content."""
     return deliveries.resent_deliveries(read_orders(spark, data_dir))
+
+
+def repaired_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unreadable and future order dates, each with the day that the sender probably meant."""
+    return dates.date_repairs(read_orders(spark, data_dir))

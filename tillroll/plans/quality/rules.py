@@ -73,8 +73,8 @@ def split_orders(customers: DataFrame, orders: DataFrame, accepted: Table, quara
 
 def _rule_counts(rows: DataFrame, row_rules: Mapping[str, Column], group_rules: Mapping[str, DataFrame]) -> DataFrame:
     """Count all `row_rules` in one pass. Each of the `group_rules` is one column of failed row counts to add up."""
-    failed = {name: F.count_if(is_broken) for name, is_broken in row_rules.items()}
-    counts = cleaned(rows).agg(F.count("*").alias("checked_rows"), *(count.alias(name) for name, count in failed.items()))
+    failed = (F.count_if(is_broken).alias(name) for name, is_broken in row_rules.items())
+    counts = cleaned(rows).agg(F.count("*").alias("checked_rows"), *failed)
     counts = counts.withColumns(
         {name: groups.agg(or_zero(F.sum(*groups.columns))).scalar() for name, groups in group_rules.items()}
     )

@@ -6,7 +6,8 @@ WITH counts AS (
         count(*) FILTER (order_date IS NULL) AS date_invalid,
         count(*) FILTER (order_date > received_day) AS date_in_future,
         count(*) FILTER (order_status IS NULL) AS status_missing,
-        count(*) FILTER (NOT cancelled AND upper(trim(order_status, ' ')) IN ('CANCELLED', 'CANCELED')) AS status_variant,
+        count(*) FILTER (NOT cancelled AND upper(trim(order_status, ' ')) IN ('CANCELLED', 'CANCELED'))
+            AS status_variant,
         count(*) FILTER (number IS NULL) AS total_invalid,
         count(rating) FILTER (coalesce(NUMBER(rating), 0) NOT IN (1, 2, 3, 4, 5, 6, 7, 8, 9, 10)) AS rating_invalid
     FROM sale

@@ -10,7 +10,8 @@ WITH entry AS (
     QUALIFY row_number() OVER (PARTITION BY id, received_at ORDER BY delivery_id DESC, line_no DESC) = 1
 ),
 changed AS (
-    SELECT *, [full_name, address, age, gender, latitude, longitude, email_adress] AS record FROM entry WHERE id IS NOT NULL
+    SELECT *, [full_name, address, age, gender, latitude, longitude, email_adress] AS record
+    FROM entry WHERE id IS NOT NULL
     QUALIFY record IS DISTINCT FROM lag(record) OVER (PARTITION BY id ORDER BY valid_from NULLS FIRST)
 )
 SELECT

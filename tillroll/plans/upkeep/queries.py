@@ -63,6 +63,17 @@ def refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return updates.refresh_diff(read_customers(spark, data_dir), read_dataset(spark, data_dir, "customer_refresh"))
 
 
+def refresh_report_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How replacing the customers by the new extract would move each bar of the gender report."""
+    refresh = read_dataset(spark, data_dir, "customer_refresh")
+    return updates.refresh_impact(read_customers(spark, data_dir), refresh, read_orders(spark, data_dir))
+
+
+def delivery_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deliveries that repeat some or all rows of earlier ones, with the value that would count twice."""
+    return resends.delivery_overlaps(read_orders(spark, data_dir))
+
+
 def dedupe_resent_orders(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """Store the orders without the rows that were delivered again."""
     table = output_table(spark, "deduplicated_orders", namespace)
@@ -77,3 +88,8 @@ def late_order_restatement(spark: SparkSession, data_dir: str, namespace: str |
     restatement.post_entries(entries.where(~F.col("is_late")), totals)
     restatement.post_entries(entries.where("is_late"), totals)
     return restatement.monthly_totals(totals)
+
+
+def arrival_lag_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days each month's orders took to arrive, which tells when a month is safe to close."""
+    return restatement.arrival_lags(read_orders(spark, data_dir))

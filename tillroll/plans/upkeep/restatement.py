@@ -1,6 +1,8 @@
 """Monthly gender totals as they were closed, and as restated for the orders that came too late."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_label, utc_day
@@ -26,7 +28,8 @@ def ledger_entries(customers: DataFrame, orders: DataFrame) -> DataFrame:
         F.sum("copies").alias("pairs"), F.sum(order_amount() * F.col("copies")).alias("total")
     )
     is_late = utc_day("received_at") > F.date_add("month_end", 1)
-    return materialize(entries.withColumns({"order_month": month_label("month_end"), "is_late": is_late}).drop("month_end"))
+    entries = entries.withColumns({"order_month": month_label("month_end"), "is_late": is_late})
+    return materialize(entries.drop("month_end"))
 
 
 def post_entries(entries: DataFrame, totals: Table) -> list[str]:
@@ -40,7 +43,8 @@ def post_entries(entries: DataFrame, totals: Table) -> list[str]:
     # Order dates span one century, so there are at most 1,200 months.
     months = sorted(row.order_month for row in entries.select("order_month").distinct().collect())
     in_months = F.col("order_month").isin(months)
-    ledger.append(entries.join(ledger.read().where(in_months), _ENTRY_KEY, "left_anti").sortWithinPartitions("order_month"))
+    unposted = entries.join(ledger.read().where(in_months), _ENTRY_KEY, "left_anti")
+    ledger.append(unposted.sortWithinPartitions("order_month"))
 
     restated = ledger.read().where(in_months).groupBy("order_month", "gender").agg(
         total_of(_if_late(False, "total")).alias("closed_total"),
@@ -56,5 +60,24 @@ def monthly_totals(totals: Table) -> DataFrame:
     return totals.read().select("order_month", "gender", "closed_total", "late_pairs", "restated_total")
 
 
+def arrival_lags(orders: DataFrame, percents: Sequence[int] = (50, 90, 99, 100)) -> DataFrame:
+    """For each order month, within how many days of their date these shares of its kept orders had been received.
+
+    This tells how long to wait before closing a month. A month's window holds one row per day of lag.
+    """
+    lag = F.datediff(utc_day("received_at"), "order_date").alias("lag")
+    lags = dated(kept(orders)).groupBy(F.trunc("order_date", "month").alias("month"), lag).count()
+    month = Window.partitionBy("month")
+    lags = lags.withColumns(
+        {"arrived": F.sum("count").over(month.orderBy("lag")), "kept_orders": F.sum("count").over(month)}
+    )
+
+    def days_to(percent: int) -> Column:
+        is_reached = 100 * F.col("arrived") >= percent * F.col("kept_orders")
+        return F.min(F.when(is_reached, F.col("lag"))).alias(f"days_to_{percent}_percent")
+
+    return lags.groupBy(month_label("month").alias("order_month"), "kept_orders").agg(*map(days_to, percents))
+
+
 def _if_late(is_late: bool, measure: str) -> Column:
     return F.when(F.col("is_late") == is_late, F.col(measure))

@@ -3,12 +3,13 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tillroll.functions.numbers import or_zero, total_of
 from tillroll.layout import CUSTOMER_COLUMNS, UPDATE_ORDER
-from tillroll.operators.pairs import customer_copies
-from tillroll.operators.rows import cleaned, identified
+from tillroll.operators.pairs import buyer_totals, customer_copies
+from tillroll.operators.rows import cleaned, identified, kept
 from tillroll.operators.skew import spread_join
 from tillroll.scratch import materialize
 from tillroll.sources.tables import Table
@@ -55,7 +56,7 @@ def refresh_diff(old: DataFrame, new: DataFrame) -> DataFrame:
 
     An id's rows are compared as sets, so a row that is only repeated more or less often is no change.
     """
-    rows = _one_side(old, is_new=False).union(_one_side(new, is_new=True))
+    rows = _both_sides(old, new)
     variants = rows.groupBy(*CUSTOMER_COLUMNS).agg(
         F.count_if(~F.col("is_new")).alias("old_rows"), F.count_if("is_new").alias("new_rows")
     )
@@ -77,5 +78,22 @@ def refresh_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     return ids.join(columns, "id", "left").select(*ids.columns, names.alias("changed_columns"))
 
 
-def _one_side(customers: DataFrame, is_new: bool) -> DataFrame:
-    return cleaned(identified(customers)).select(*CUSTOMER_COLUMNS, F.lit(is_new).alias("is_new"))
+def refresh_impact(old: DataFrame, new: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each gender's kept pairs and value before and after a full refresh. The orders are summed only once."""
+
+    def on_side(is_new: bool, measure: str) -> Column:
+        return F.when(F.col("is_new") == is_new, F.col(measure))
+
+    totals = buyer_totals(_both_sides(old, new), kept(orders), ["gender", "is_new"])
+    return totals.groupBy("gender").agg(
+        or_zero(F.sum(on_side(False, "pairs"))).alias("old_pairs"),
+        or_zero(F.sum(on_side(True, "pairs"))).alias("new_pairs"),
+        total_of(on_side(False, "total")).alias("old_total"),
+        total_of(on_side(True, "total")).alias("new_total"),
+        total_of(F.coalesce(on_side(True, "total"), -F.col("total"))).alias("total_change"),
+    )
+
+
+def _both_sides(old: DataFrame, new: DataFrame) -> DataFrame:
+    rows = old.select(*CUSTOMER_COLUMNS, F.lit(False).alias("is_new")).union(new.select(*CUSTOMER_COLUMNS, F.lit(True)))
+    return cleaned(identified(rows))
