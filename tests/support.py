@@ -3,17 +3,26 @@
 import math
 import os
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.sources.datasets import SCHEMAS
 
-_ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "timestamp": pa.timestamp("us", tz="UTC")}
+_ARROW_TYPES = {
+    "string": pa.string(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "timestamp": pa.timestamp("us", tz="UTC"),
+}
 
 
 def scale_dir(name: str) -> str:
@@ -25,21 +34,16 @@ def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
-def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
-    """Rows of one of the raw tables. The columns that a row does not name are null."""
-    fields = (column.split() for column in SCHEMAS[name].split(", "))
-    return pa.Table.from_pylist(list(rows), pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in fields]))
-
-
-def frame(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
-    return spark.createDataFrame(arrow_table(name, rows))
+def make_rows(spark: SparkSession, schema: str, rows: Iterable[Mapping | Sequence]) -> DataFrame:
+    """Rows given as tuples, or as mappings in which the columns that are not named are null."""
+    return spark.createDataFrame(_arrow_table(schema, rows))
 
 
 def add_part(data_dir: Path, name: str, rows: Iterable[Mapping]) -> None:
     """Add one file to a table of a data folder."""
     folder = data_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), folder / f"part-{len(list(folder.iterdir())):05}.parquet")
+    pq.write_table(_arrow_table(SCHEMAS[name], rows), folder / f"part-{len(list(folder.iterdir())):05}.parquet")
 
 
 def write_data_dir(data_dir: Path, **tables: Iterable[Mapping]) -> str:
@@ -50,7 +54,16 @@ def write_data_dir(data_dir: Path, **tables: Iterable[Mapping]) -> str:
 
 
 def read_rows(data_dir: str, name: str) -> list[dict]:
-    return pq.read_table(os.path.join(data_dir, f"{name}.parquet")).to_pylist()
+    """A table of a data folder, with None for empty text."""
+    rows = pq.read_table(os.path.join(data_dir, f"{name}.parquet")).to_pylist()
+    return [{column: None if value == "" else value for column, value in row.items()} for row in rows]
+
+
+def write_file(path: Path, text: str) -> str:
+    """Write the text with its line ends as they are, and give the path."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(text.encode())
+    return str(path)
 
 
 def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
@@ -85,15 +98,31 @@ def assert_matches_sql(result: DataFrame, data_dir: str | Path, sql: str) -> Non
 
 
 def plan_of(result: DataFrame) -> str:
-    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+def failing_at(rows: DataFrame, column: str, value: object) -> DataFrame:
+    """The same rows, except that the task which reaches this value fails."""
+    return rows.withColumn(column, F.when(F.col(column) == value, F.raise_error("broken")).otherwise(F.col(column)))
+
+
+def _arrow_table(schema: str, rows: Iterable[Mapping | Sequence]) -> pa.Table:
+    types = {name: _ARROW_TYPES[kind] for name, kind in map(str.split, schema.split(", "))}
+    named = [row if isinstance(row, Mapping) else dict(zip(types, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(named, pa.schema(types))
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [value.timestamp() if isinstance(value, datetime) else value for value in row if not isinstance(value, float)]
-    return repr(exact), [value for value in row if isinstance(value, float)]
+    doubles = [value for value in row if isinstance(value, float)]
+    exact = [value for value in row if not isinstance(value, float)]
+    return repr([value.timestamp() if isinstance(value, datetime) else value for value in exact]), doubles
 
 
 def _same(one: object, other: object) -> bool:
     if isinstance(one, float) and isinstance(other, float):
         return math.isclose(one, other, rel_tol=1e-12)
+    if isinstance(one, datetime) and isinstance(other, datetime):
+        return one.astimezone(UTC) == other.astimezone(UTC)
     return one == other
