@@ -8,7 +8,7 @@ from tests.odd_rows import BYTE_ORDER_MARK
 from tests.support import assert_rows, plan_of, read_rows, utc, write_data_dir
 from tillroll.layout import CUSTOMER_HEADER, ORDER_HEADER
 from tillroll.plans.landing import queries
-from tillroll.plans.landing.files import orders_files
+from tillroll.plans.landing.files import chosen_files
 from tillroll.sources.datasets import read_landing_files
 from tillroll.sources.tables import Table, fresh_namespace
 
@@ -184,7 +184,14 @@ def test_a_folder_delivered_again_replaces_only_its_own_report(spark, tmp_path):
     assert_rows(reports, [(1, "gender", 1, "y", 7.0), (2, "gender", 1, "x", 6.0)])
 
 
+def test_a_file_that_is_listed_twice_in_its_folder_counts_once(spark, tmp_path):
+    customers = (1, "Customers.csv", "Id,Full_Name,age,gender\n1,a,20,x\n")
+    orders = (1, "Order.csv", "Id,Order_Status,Order_Total\n1,,5\n")
+    reports = queries.folder_reports(spark, backlog(tmp_path, customers, customers, orders, orders))
+    assert_rows(reports, [(1, "gender", 1, "x", 5.0)])
+
+
 def test_texts_are_neither_read_to_check_inputs_nor_shuffled_to_choose_them(spark, odd_dir):
     assert "file_text" not in plan_of(queries.landing_input_check(spark, odd_dir))
-    chosen = orders_files(read_landing_files(spark, odd_dir))
+    _, chosen = chosen_files(read_landing_files(spark, odd_dir))
     assert ") Exchange" not in plan_of(chosen.select(F.length("file_text")))

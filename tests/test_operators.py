@@ -50,6 +50,10 @@ class TestSkew:
         with pytest.raises(ValueError, match="full"):
             spread_join(skewed, skewed, "key", "full")
 
+    def test_keys_of_different_types_are_refused(self, skewed):
+        with pytest.raises(TypeError, match="same types"):
+            spread_join(skewed, skewed.select(F.col("number").cast("int")), "number")
+
     def test_heavy_keys_are_counted_exactly(self, skewed):
         assert_rows(heavy_keys(skewed, "key", 0.01), [("hot", 1800, 3000)])
 

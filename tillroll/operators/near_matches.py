@@ -1,10 +1,11 @@
 """Finding every two texts that are at most two edits apart, without comparing each with each."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.skew import spread_join
 from tillroll.scratch import materialize
+from tillroll.session import shuffle_partitions
 
 MAX_EDITS = 2
 
@@ -28,15 +29,19 @@ def near_matches(rows: DataFrame, small_block: int = _SMALL_BLOCK, short_text: i
     texts = materialize(spread_join(texts, sizes, "block").withColumn("number", F.monotonically_increasing_id()))
 
     length = F.length("text")
-    crowded = texts.where(F.col("block_size") > small_block).repartition("number")
+    # A text makes hundreds of keys, so the texts are dealt out to all tasks however small they look to Spark.
+    crowded = texts.where(F.col("block_size") > small_block)
+    crowded = crowded.repartition(shuffle_partitions(rows.sparkSession), "number")
     keys = (
         texts.where(F.col("block_size") <= small_block)
         .select("number", F.xxhash64("block").alias("key"))
         .union(_deletion_keys(crowded.where(length <= short_text + MAX_EDITS)))
         .union(_segment_keys(crowded.where(length > short_text)))
     )
-    # Spark's size estimate overlooks how many keys a text has, so the hint keeps it from broadcasting them.
-    candidates = keys.join(keys.toDF("other_number", "key").hint("merge"), "key")
+    # Most keys belong to one text alone, and need not be joined.
+    holders = F.count("*").over(Window.partitionBy("key"))
+    shared = materialize(keys.withColumn("holders", holders).where(F.col("holders") > 1).select("number", "key"))
+    candidates = spread_join(shared, shared.toDF("other_number", "key"), "key", many_to_many=True)
     candidates = candidates.where(F.col("number") < F.col("other_number")).select("number", "other_number").distinct()
 
     named = texts.select("number", "block", "text")

@@ -1,13 +1,13 @@
 """Finding the keys that hold many rows, and keeping such a key from going to one task."""
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.session import fits_broadcast
+from tillroll.session import fits_broadcast, shuffle_partitions
 
 # Keys are counted by hash bucket, so a task's counts stay small however many keys there are.
 _BUCKETS = 1 << 16
@@ -18,13 +18,12 @@ _SHARES_PER_PARTITION = 4
 def heavy_keys(rows: DataFrame, key: str, share: float) -> DataFrame:
     """The keys that hold at least this share of the rows, with `key_rows` and `all_rows`.
 
-    A heavy key makes its hash bucket heavy, so only the keys of heavy buckets are counted one by one. There are at
-    most 1/share such buckets, which bounds the broadcast.
+    A heavy key makes its hash bucket heavy, so only the keys of heavy buckets are counted one by one.
     """
-    buckets = F.broadcast(_heavy_buckets(rows, [key], share))
-    suspects = rows.withColumn("_bucket", _bucket([key])).join(buckets, "_bucket")
-    counts = suspects.groupBy(key, "all_rows").agg(F.count("*").alias("key_rows"))
-    return counts.where(F.col("key_rows") * (1 / share) >= F.col("all_rows")).select(key, "key_rows", "all_rows")
+    buckets, all_rows = _heavy_buckets(rows, [key], math.ceil(1 / share))
+    counts = rows.where(_bucket([key]).isin(list(buckets))).groupBy(key).agg(F.count("*").alias("key_rows"))
+    heavy = counts.where(F.col("key_rows") * (1 / share) >= all_rows)
+    return heavy.withColumn("all_rows", F.lit(all_rows).cast("bigint"))
 
 
 def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
@@ -32,10 +31,10 @@ def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFram
 
     One narrow pass finds the hot keys. The few ordinary keys that share a hash bucket with one go with it.
     """
-    hot_buckets = list(_ways_by_bucket(rows, keys))
-    if not hot_buckets:
+    hot, _ = _heavy_buckets(rows, keys, _task_shares(rows))
+    if not hot:
         return rows, None
-    is_hot = _bucket(keys).isin(hot_buckets)
+    is_hot = _bucket(keys).isin(list(hot))
     return rows.where(~is_hot), rows.where(is_hot)
 
 
@@ -52,12 +51,20 @@ def spread_join(
     if how not in ("inner", "left", "left_semi", "left_anti") or (many_to_many and how != "inner"):
         raise ValueError(f"A {how} join would show the repeated rows of a spread key.")
     keys = [on] if isinstance(on, str) else list(on)
+    if any(dict(left.dtypes)[key] != dict(right.dtypes)[key] for key in keys):
+        raise TypeError(f"The keys {keys} must have the same types on both sides, or they would hash differently.")
     if fits_broadcast(right):
         return left.join(right, keys, how)
-    left, right = _salted(left, right, keys, "_left_salt")
-    if many_to_many:
-        right, left = _salted(right, left, keys, "_right_salt")
-    salts = [name for name in ("_left_salt", "_right_salt") if name in left.columns]
+
+    left_ways = _ways(left, keys)
+    right_ways = _ways(right, keys) if many_to_many else None
+    salts = []
+    if left_ways is not None:
+        salts.append("_left_salt")
+        left, right = _salted(left, right, left_ways, salts[-1])
+    if right_ways is not None:
+        salts.append("_right_salt")
+        right, left = _salted(right, left, right_ways, salts[-1])
     return left.join(right, keys + salts, how).drop(*salts)
 
 
@@ -65,33 +72,36 @@ def _bucket(keys: Sequence[str]) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))
 
 
-def _heavy_buckets(rows: DataFrame, keys: Sequence[str], share: float) -> DataFrame:
-    counts = rows.groupBy(_bucket(keys).alias("_bucket")).agg(F.count("*").alias("bucket_rows"))
-    counts = counts.withColumn("all_rows", counts.agg(F.sum("bucket_rows")).scalar())
-    return counts.where(F.col("bucket_rows") * (1 / share) >= F.col("all_rows"))
+def _task_shares(rows: DataFrame) -> int:
+    return min(_SHARES_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_SHARES)
 
 
-def _ways_by_bucket(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """Each hot bucket, with the number of tasks' shares that it holds. There are at most `_MAX_SHARES` of them."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shares = min(_SHARES_PER_PARTITION * partitions, _MAX_SHARES)
-    hot = _heavy_buckets(rows, keys, 1 / shares).collect()
-    return {row["_bucket"]: math.ceil(shares * row.bucket_rows / row.all_rows) for row in hot}
-
-
-def _salted(spread: DataFrame, repeated: DataFrame, keys: Sequence[str], salt: str) -> tuple[DataFrame, DataFrame]:
-    """Both sides with a `salt` column to join on, or unchanged if no key of `spread` exceeds a task's share."""
-    hot = _ways_by_bucket(spread, keys)
-    if not hot:
-        return spread, repeated
-    plan = pa.table({"_bucket": list(hot), "_ways": list(hot.values())})
-    ways_by_bucket = F.broadcast(spread.sparkSession.createDataFrame(plan))
-    ways = F.coalesce("_ways", F.lit(1))
-
-    def with_salt(rows: DataFrame, value: Column) -> DataFrame:
-        marked = rows.withColumn("_bucket", _bucket(keys)).join(ways_by_bucket, "_bucket", "left")
-        return marked.withColumn(salt, value).drop("_bucket", "_ways")
+def _heavy_buckets(rows: DataFrame, keys: Sequence[str], shares: int) -> tuple[dict[int, int], int]:
+    """The size of each bucket that fills one of so many equal `shares`, and the number of all rows.
 
+    There cannot be more such buckets than shares, which bounds what is collected.
+    """
+    counts = rows.select(_bucket(keys).alias("bucket")).rollup("bucket").count()
+    largest = dict(counts.orderBy(F.desc("count")).take(shares + 1))
+    all_rows = largest.pop(None, 0)
+    return {bucket: size for bucket, size in largest.items() if size * shares >= all_rows}, all_rows
+
+
+def _ways(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Over how many tasks to spread each key, or None if no key exceeds a task's share."""
+    shares = _task_shares(rows)
+    hot, all_rows = _heavy_buckets(rows, keys, shares)
+    # Powers of two leave only a few sets of buckets to test each row against.
+    buckets_by_ways = defaultdict(list)
+    for bucket, size in hot.items():
+        buckets_by_ways[2 ** math.ceil(math.log2(shares * size / all_rows))].append(bucket)
+    choices = [F.when(_bucket(keys).isin(buckets), ways) for ways, buckets in buckets_by_ways.items()]
+    return F.coalesce(*choices, F.lit(1)) if choices else None
+
+
+def _salted(spread: DataFrame, repeated: DataFrame, ways: Column, salt: str) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a `salt` column to join on: one of its values for each row of `spread`, all for `repeated`."""
     # The partition number parts equal rows. Unlike a random number, it is the same when a lost task runs again.
     draw = F.xxhash64(F.spark_partition_id(), *spread.columns)
-    return with_salt(spread, F.pmod(draw, ways)), with_salt(repeated, F.explode(F.sequence(F.lit(0), ways - 1)))
+    every_salt = F.explode(F.sequence(F.lit(0), ways - 1))
+    return spread.withColumn(salt, F.pmod(draw, ways).cast("int")), repeated.withColumn(salt, every_salt)

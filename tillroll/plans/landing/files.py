@@ -9,11 +9,15 @@ from tillroll.functions import csv_text
 from tillroll.functions.text import empty_as_null
 from tillroll.layout import CUSTOMERS_FILE, ORDERS_FILES
 from tillroll.operators.rows import with_computed
+from tillroll.operators.skew import spread_join
 from tillroll.scratch import materialize
 
 
 def folder_inputs(files: DataFrame) -> DataFrame:
-    """For each folder, its customers file and its orders file, found by exact name without reading any text."""
+    """For each folder, its customers file and its orders file, found by exact name without reading any text.
+
+    The preferred orders name wins even if that file is empty. Of two files with one name, the lower id counts.
+    """
 
     def file_named(name: str) -> Column:
         return F.min(F.when(F.col("file_name") == name, F.col("file_id")))
@@ -30,22 +34,23 @@ def folder_inputs(files: DataFrame) -> DataFrame:
     )
 
 
-def customers_files(files: DataFrame) -> DataFrame:
-    """Each folder's customers file, with its `header`."""
-    return with_header(files.where(F.col("file_name") == CUSTOMERS_FILE))
+def chosen_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The folders' customers files and their orders files, as `folder_inputs` picks them, each with its `header`.
 
+    Few folders have a choice to make. Their choices are stored, so that Spark learns how few they are and can apply
+    them without shuffling the texts.
+    """
+    candidates = files.where(F.col("file_name").isin(CUSTOMERS_FILE, *ORDERS_FILES))
+    picks = F.array("customers_file_id", "orders_file_id").alias("picks")
+    choices = materialize(folder_inputs(candidates).where(F.col("ignored_files") > 0).select("folder_id", picks))
+    is_chosen = F.col("picks").isNull() | F.array_contains("picks", F.col("file_id"))
+    chosen = with_header(spread_join(candidates, choices, "folder_id", "left").where(is_chosen).select(*files.columns))
+    return chosen.where(F.col("file_name") == CUSTOMERS_FILE), chosen.where(F.col("file_name").isin(*ORDERS_FILES))
 
-def orders_files(files: DataFrame) -> DataFrame:
-    """Each folder's orders file, with its `header`. The preferred name wins even if that file is empty.
 
-    Few folders have several candidates. Their choices are stored, so that Spark learns how few they are and can
-    apply them without shuffling the texts.
-    """
-    candidates = files.where(F.col("file_name").isin(*ORDERS_FILES))
-    contested = folder_inputs(candidates).where(F.col("ignored_files") > 0).select("folder_id", "orders_file_id")
-    marked = candidates.join(materialize(contested), "folder_id", "left")
-    is_chosen = F.col("file_id") == F.coalesce("orders_file_id", "file_id")
-    return with_header(marked.where(is_chosen).select(*files.columns))
+def customers_files(files: DataFrame) -> DataFrame:
+    """All files with the name of a customers extract, with their `header`."""
+    return with_header(files.where(F.col("file_name") == CUSTOMERS_FILE))
 
 
 def csv_files(files: DataFrame) -> DataFrame:

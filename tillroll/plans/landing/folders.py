@@ -14,7 +14,7 @@ from tillroll.operators.report import (
     report_bars,
     report_cells,
 )
-from tillroll.plans.landing.files import customers_files, folder_inputs, orders_files, positions_of, records_at
+from tillroll.plans.landing.files import chosen_files, folder_inputs, positions_of, records_at
 from tillroll.sources.tables import Table
 
 # What can be wrong with an input file, in the order in which a run meets it.
@@ -67,9 +67,10 @@ def _sound_records(checked_files: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def _checked_inputs(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The folders' customers files and their orders files, each with its first `fault`."""
+    customers, orders = chosen_files(files)
     return (
-        customers_files(files).withColumn("fault", _first_fault(REQUIRED_CUSTOMER_NAMES)),
-        orders_files(files).withColumn("fault", _first_fault(REQUIRED_ORDER_NAMES)),
+        customers.withColumn("fault", _first_fault(REQUIRED_CUSTOMER_NAMES)),
+        orders.withColumn("fault", _first_fault(REQUIRED_ORDER_NAMES)),
     )
 
 

@@ -55,8 +55,8 @@ def folder_reports(spark: SparkSession, data_dir: str, namespace: str | None = N
 def load_orders_append(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """Append every folder's orders to one table, and give that table. Each file's outcome goes to a log beside it."""
     orders = output_table(spark, "backlog_orders", namespace)
-    outcomes = loads.append_files(files.orders_files(read_landing_files(spark, data_dir)), orders, ORDER_FIELDS)
-    orders.sibling("loads").append(outcomes)
+    _, offered = files.chosen_files(read_landing_files(spark, data_dir))
+    orders.sibling("loads").append(loads.append_files(offered, orders, ORDER_FIELDS))
     return orders.read()
 
 

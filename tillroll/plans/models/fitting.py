@@ -14,7 +14,7 @@ from tillroll.scratch import materialize
 
 def on_grid(value: Column, step: float, lowest: float, highest: float) -> Column:
     """A feature with few possible values: the nearest multiple of `step` within the range. Null counts as `lowest`."""
-    return F.round(F.least(F.greatest(value, F.lit(lowest)), F.lit(highest)) / step) * step
+    return F.rint(F.least(F.greatest(value, F.lit(lowest)), F.lit(highest)) / step) * step
 
 
 def fit_log_odds(rows: DataFrame, outcome: Column, features: Sequence[Column]) -> Column:

@@ -13,6 +13,7 @@ from tillroll.operators.ordered import OrderedRows
 from tillroll.operators.pairs import customer_copies
 from tillroll.operators.rows import cleaned, identified, kept
 from tillroll.operators.skew import spread_join
+from tillroll.scratch import materialize
 from tillroll.sources.datasets import SCHEMAS
 from tillroll.sources.tables import Table
 
@@ -45,12 +46,13 @@ def record_history(history: Table, *entries: DataFrame) -> None:
     """
     log = history.sibling("entries")
     log.create(StructType.fromDDL(SCHEMAS["customer_updates"]))
-    added = reduce(DataFrame.union, (identified(rows).to(log.read().schema) for rows in entries))
-    log.append(added)
-    affected = log.read()
+    affected = added = reduce(DataFrame.union, (identified(rows).to(log.read().schema) for rows in entries))
     if history.exists():
-        affected = spread_join(affected, added.select("id").distinct(), "id", "left_semi")
+        added = materialize(added.distinct().subtract(log.read().distinct()))
+        affected = spread_join(log.read(), added.select("id").distinct(), "id", "left_semi").unionByName(added)
     history.replace_keys(customer_versions(affected), ["id"])
+    # The log comes last, so that entries count as new until their versions are stored.
+    log.append(added)
 
 
 def total_by_gender_as_of(customers: DataFrame, updates: DataFrame, orders: DataFrame) -> DataFrame:

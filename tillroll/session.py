@@ -45,6 +45,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimate <= _sql_settings(rows.sparkSession).autoBroadcastJoinThreshold()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle deals its rows out to, before Spark merges the small ones."""
+    return _sql_settings(spark).numShufflePartitions()
+
+
 def bytes_per_task(spark: SparkSession) -> int:
     """The most that one task reads of a file that Spark can split."""
     return _sql_settings(spark).filesMaxPartitionBytes()
