@@ -103,6 +103,10 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def largest_partition(rows: DataFrame) -> int:
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
 def failing_at(rows: DataFrame, column: str, value: object) -> DataFrame:
     """The same rows, except that the task which reaches this value fails."""
     return rows.withColumn(column, F.when(F.col(column) == value, F.raise_error("broken")).otherwise(F.col(column)))

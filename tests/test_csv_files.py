@@ -28,6 +28,7 @@ FILES = {
     "line_of_spaces": "Id,note\n  \n1,a\n",
     "one_column": 'Id\n1\n""\n2\n',
     "odd_names": '"Note, long",a.b,`c`, d\n1,2,3,4\n',
+    "name_with_a_line_break": 'Id,"Order\nTotal"\r\n1,2\r\n',
     "names_that_differ_only_in_case": "ID,Id\n1,2\n",
     "header_only": "Id,note\n",
 }

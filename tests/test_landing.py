@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests import by_hand
 from tests.odd_rows import BYTE_ORDER_MARK
-from tests.support import assert_rows, plan_of, read_rows, utc, write_data_dir
+from tests.support import assert_rows, largest_partition, plan_of, read_rows, utc, write_data_dir
 from tillroll.layout import CUSTOMER_HEADER, ORDER_HEADER
 from tillroll.plans.landing import queries
 from tillroll.plans.landing.files import chosen_files
@@ -191,6 +191,13 @@ def test_a_file_that_is_listed_twice_in_its_folder_counts_once(spark, tmp_path):
     assert_rows(reports, [(1, "gender", 1, "x", 5.0)])
 
 
+def test_the_records_of_a_large_file_are_shared_among_tasks(spark, tmp_path):
+    text = "Id,note\n" + "".join(f'{number},"{"long, " * 40}"\n' for number in range(1, 8001))
+    records = queries.csv_scan_text(spark, backlog(tmp_path, (1, "Orders.csv", text)))
+    assert_rows(records, [(0, number, [str(number), "long, " * 40]) for number in range(1, 8001)])
+    assert largest_partition(records) < 3000
+
+
 def test_texts_are_neither_read_to_check_inputs_nor_shuffled_to_choose_them(spark, odd_dir):
     assert "file_text" not in plan_of(queries.landing_input_check(spark, odd_dir))
     _, chosen = chosen_files(read_landing_files(spark, odd_dir))

@@ -1,6 +1,7 @@
 """The general operators, held against plain Spark or brute force, on rows in which one key dominates."""
 
 import random
+import statistics
 from collections import Counter
 from itertools import combinations, pairwise, permutations
 
@@ -9,12 +10,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests import by_hand
-from tests.support import assert_rows, make_rows, rows_of
+from tests.support import assert_rows, largest_partition, make_rows, rows_of
 from tillroll.operators.components import connected_components
 from tillroll.operators.cooccurrence import top_partner_counts
 from tillroll.operators.near_matches import near_matches
 from tillroll.operators.ordered import SLICE, OrderedRows
 from tillroll.operators.quantiles import place_at, values_at_places, weighted_percentiles
+from tillroll.operators.sampling import sample_copies
 from tillroll.operators.skew import heavy_keys, split_hot, spread_join
 
 
@@ -25,10 +27,6 @@ def skewed(spark):
     return spark.range(3000, numPartitions=3).select(key.alias("key"), F.col("id").alias("number"))
 
 
-def largest_partition(rows):
-    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
-
-
 @pytest.mark.usefixtures("as_if_large")
 class TestSkew:
     @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -118,6 +116,15 @@ class TestQuantiles:
             assert (value + 3 * min(value, 20_000)) / count == pytest.approx(percent / 100, abs=0.001)
 
 
+@pytest.mark.parametrize("copies", [1, 20, 10**9])
+def test_every_copy_of_a_row_is_drawn_on_its_own(spark, copies):
+    rows = spark.range(4000, numPartitions=2).withColumns({"copies": F.lit(copies), "rate": F.lit(0.25)})
+    drawn = dict(sample_copies(rows, "copies", "rate", seed=1).groupBy("id").sum("copies").collect())
+    counts = [drawn.get(row, 0) for row in range(4000)]
+    assert statistics.mean(counts) == pytest.approx(copies * 0.25, rel=0.1)
+    assert statistics.variance(counts) == pytest.approx(copies * 0.25 * 0.75, rel=0.1)
+
+
 def test_components_follow_long_chains_and_wide_stars(spark):
     chain = random.Random(3).sample(range(120), 120)
     links = [*pairwise(chain), *((1000, spoke) for spoke in range(1001, 1200)), (500, 501), (501, 500)]

@@ -17,6 +17,8 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+[^,\r\n]*+'
 _LINE = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+_SIMPLE_FIELD = '(?:"[^"]*+"|[^,"]*+)'
+_SIMPLE_LINE = rf"\A{_SIMPLE_FIELD}(?:,{_SIMPLE_FIELD})*+\z"
 _HEADER = rf"\A{BYTE_ORDER_MARK}?+({_LINE})"
 # A record follows the header or the record before it, so a file without a header has none.
 _RECORD = rf"(?:{_HEADER}|\G(?!\A))[\r\n]++({_LINE})"
@@ -58,12 +60,19 @@ def keeps_field_open(line: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """A line's fields, unquoted and otherwise unchanged. An empty line has none."""
-    written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
+    """A line's fields, unquoted and otherwise unchanged. An empty line has none.
+
+    Unquoting field by field is slow, so it is kept for the few lines that have a quote within a field.
+    """
+
+    def each(field: str) -> Column:
+        return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",{field}"), 1)
+
     return (
         F.when(line == "", F.array())
-        .when(line.contains('"'), F.transform(written, _unquoted))
-        .otherwise(F.split(line, ",", -1))
+        .when(~line.contains('"'), F.split(line, ",", -1))
+        .when(line.rlike(_SIMPLE_LINE), each('"?+((?<=")[^"]*+|[^,]*+)'))
+        .otherwise(F.transform(each(f"({_FIELD})"), _unquoted))
     )
 
 

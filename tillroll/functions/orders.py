@@ -46,6 +46,11 @@ def valid_rating(text: Column | str = "rating") -> Column:
     return number_between(text, LOWEST_RATING, HIGHEST_RATING)
 
 
+def is_whole_rating() -> Column:
+    """Whether the rating is one of the scale's steps. It is false, not null, for a missing rating."""
+    return to_number("rating").isin(*range(LOWEST_RATING, HIGHEST_RATING + 1)).eqNullSafe(True)
+
+
 def product_part(level: str) -> Column:
     """One of the `PRODUCT_LEVELS` of the item's name, or 'unknown' if the name has another form."""
     part = F.regexp_extract("item", _ITEM_NAME, PRODUCT_LEVELS.index(level) + 1)

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tillroll.functions.numbers import or_zero, to_number, total_of
 from tillroll.functions.orders import order_amount
 from tillroll.functions.text import empty_as_null, null_as_empty
-from tillroll.operators.pairs import buyer_totals, pairs, weighted_pairs
+from tillroll.operators.pairs import buyer_totals, customer_copies, weighted_pairs
 from tillroll.operators.quantiles import weighted_percentiles
-from tillroll.operators.rows import kept
+from tillroll.operators.rows import identified, kept
+from tillroll.operators.sampling import sample_copies
 from tillroll.operators.skew import spread_join
 from tillroll.scratch import materialize
 
@@ -36,10 +37,11 @@ def sampled_total_by_gender(
     rate = F.least(F.greatest(min_pairs / F.col("kept_pairs"), F.lit(min_rate)), F.lit(1.0))
     strata = materialize(sizes.withColumn("sample_rate", rate))
 
-    rated = spread_join(customers.select("id", gender), strata.select("gender", "sample_rate"), "gender")
-    offered = pairs(rated, kept(orders), [gender, "sample_rate"], ["order_total"])
-    drawn = offered.where(F.rand(seed) < F.col("sample_rate"))
-    sample = drawn.groupBy("gender").agg(F.count("*").alias("drawn"), total_of(order_amount()).alias("total"))
+    rates = strata.select("gender", "sample_rate")
+    buyers = materialize(spread_join(customer_copies(customers, [gender]), rates, "gender"))
+    offered = spread_join(kept(identified(orders)).select("id", "order_total"), buyers, "id")
+    sample = sample_copies(offered, "copies", "sample_rate", seed).groupBy("gender")
+    sample = sample.agg(F.sum("copies").alias("drawn"), total_of(order_amount() * F.col("copies")).alias("total"))
     return strata.join(sample, "gender", "left").select(
         empty_as_null("gender").alias("gender"),
         "kept_pairs",

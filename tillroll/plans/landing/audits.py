@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import csv_text
 from tillroll.layout import CUSTOMER_HEADER, CUSTOMERS_FILE, ORDER_HEADER, ORDERS_FILES
-from tillroll.operators.rows import with_computed
-from tillroll.plans.landing.files import csv_files, with_header
+from tillroll.plans.landing.files import csv_files, with_header, written_records
 
 
 def declared_columns(files: DataFrame) -> DataFrame:
@@ -25,12 +24,11 @@ def record_audit(files: DataFrame) -> DataFrame:
     described = csv_files(files).withColumns(
         {"has_bom": text.startswith(csv_text.BYTE_ORDER_MARK), "header_fields": F.size("header")}
     )
-    lines = described.withColumn("line", F.explode_outer(csv_text.record_lines(text)))
-    lines = with_computed(lines, "fields", F.array_size(csv_text.split_fields(line)))
-    return lines.groupBy("file_id", "has_bom", "header_fields").agg(
+    per_file = ["file_id", "has_bom", "header_fields"]
+    return written_records(described, per_file, outer=True).groupBy(*per_file).agg(
         F.count(line).alias("record_count"),
-        F.count_if(F.col("fields") < F.col("header_fields")).alias("short_records"),
-        F.count_if(F.col("fields") > F.col("header_fields")).alias("long_records"),
+        F.count_if(F.array_size("fields") < F.col("header_fields")).alias("short_records"),
+        F.count_if(F.array_size("fields") > F.col("header_fields")).alias("long_records"),
         F.count_if(line.contains("\n") | line.contains("\r")).alias("multiline_records"),
     )
 

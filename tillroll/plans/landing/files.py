@@ -11,6 +11,9 @@ from tillroll.layout import CUSTOMERS_FILE, ORDERS_FILES
 from tillroll.operators.rows import with_computed
 from tillroll.operators.skew import spread_join
 from tillroll.scratch import materialize
+from tillroll.session import shuffle_partitions
+
+_LARGE_TEXT = 1 << 20
 
 
 def folder_inputs(files: DataFrame) -> DataFrame:
@@ -63,30 +66,42 @@ def with_header(files: DataFrame) -> DataFrame:
     return with_computed(files, "header", csv_text.split_fields(csv_text.header_line(F.col("file_text"))))
 
 
+def written_records(files: DataFrame, keep: Sequence[str], outer: bool = False) -> DataFrame:
+    """One row per record: the file's `keep` columns, an `index` from 0, the record's `line` and all its `fields`.
+
+    With `outer`, a file without records has one row of nulls. A text is one value, so one task has to cut it into
+    lines. The rest costs far more, so the lines of a large file are first dealt out to all tasks.
+    """
+    text = F.col("file_text")
+    line = (F.posexplode_outer if outer else F.posexplode)(csv_text.record_lines(text)).alias("index", "line")
+    is_large = F.octet_length(text) > _LARGE_TEXT
+    dealt_out = files.where(is_large).select(*keep, F.col("file_id").alias("_file"), line)
+    dealt_out = dealt_out.repartition(shuffle_partitions(files.sparkSession), "_file", "index").drop("_file")
+    lines = files.where(~is_large).select(*keep, line).union(dealt_out)
+    return with_computed(lines, "fields", csv_text.split_fields(F.col("line")))
+
+
 def numbered_records(files: DataFrame) -> DataFrame:
     """One row per record: file_id, record_no, the number of `written_fields`, and one value per header field."""
-    lines = files.withColumn("width", F.size("header")).select(
-        "file_id", "width", F.posexplode(csv_text.record_lines(F.col("file_text"))).alias("index", "line")
-    )
-    padded = F.concat("fields", F.array_repeat(F.lit(""), F.col("width")))
-    return with_computed(lines, "fields", csv_text.split_fields(F.col("line"))).select(
+    padded = F.concat("fields", F.array_repeat(F.lit(""), F.col("width") - F.size("fields")))
+    fitted = F.transform(F.slice(padded, 1, F.col("width")), empty_as_null)
+    is_complete = (F.size("fields") == F.col("width")) & ~F.array_contains("fields", "")
+    return written_records(files.withColumn("width", F.size("header")), ["file_id", "width"]).select(
         "file_id",
         (F.col("index").cast("bigint") + 1).alias("record_no"),
         F.size("fields").alias("written_fields"),
-        F.transform(F.slice(padded, 1, F.col("width")), empty_as_null).alias("field_values"),
+        F.when(is_complete, F.col("fields")).otherwise(fitted).alias("field_values"),
     )
 
 
 def records_at(files: DataFrame, positions: Mapping[str, Column], keep: Sequence[str] = ()) -> DataFrame:
     """One row per record: the file's `keep` columns, and a column for each of the positions in its own header."""
-    lines = files.withColumn("positions", F.array(*positions.values())).select(
-        *keep, "positions", F.explode(csv_text.record_lines(F.col("file_text"))).alias("line")
-    )
+    records = written_records(files.withColumn("positions", F.array(*positions.values())), [*keep, "positions"])
     values = (
         csv_text.field_at(F.col("fields"), F.col("positions")[index]).alias(name)
         for index, name in enumerate(positions)
     )
-    return with_computed(lines, "fields", csv_text.split_fields(F.col("line"))).select(*keep, *values)
+    return records.select(*keep, *values)
 
 
 def positions_of(fields: Mapping[str, str]) -> dict[str, Column]:

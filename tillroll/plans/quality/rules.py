@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.customers import age_bucket, is_located
 from tillroll.functions.dates import utc_day
 from tillroll.functions.numbers import or_zero
-from tillroll.functions.orders import is_cancelled, is_zeroed, looks_cancelled, order_date, valid_rating
+from tillroll.functions.orders import is_cancelled, is_whole_rating, is_zeroed, looks_cancelled, order_date
 from tillroll.functions.text import is_email
 from tillroll.layout import ORDER_COLUMNS
 from tillroll.operators.pairs import customer_copies
@@ -20,7 +20,6 @@ from tillroll.sources.tables import Table
 
 def order_rule_counts(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """For each rule on orders, the number of rows checked and the number that break it."""
-    is_whole_rating = (valid_rating() % 1).eqNullSafe(0)
     row_rules = {
         "id_missing": F.col("id").isNull(),
         "date_invalid": order_date().isNull(),
@@ -28,7 +27,7 @@ def order_rule_counts(customers: DataFrame, orders: DataFrame) -> DataFrame:
         "status_missing": F.col("order_status").isNull(),
         "status_variant": looks_cancelled() & ~is_cancelled(),
         "total_invalid": is_zeroed(),
-        "rating_invalid": F.col("rating").isNotNull() & ~is_whole_rating,
+        "rating_invalid": F.col("rating").isNotNull() & ~is_whole_rating(),
     }
     unknown = _rows_per(identified(orders), "id").join(customer_copies(customers), "id", "left_anti")
     return _rule_counts(orders, row_rules, {"id_unknown": unknown.select("rows")})

@@ -16,6 +16,7 @@ from tillroll.errors import LoadError, MissingInputError
 from tillroll.files import child, literal_path, move, names_in
 from tillroll.functions import csv_text
 from tillroll.operators.ordered import SLICE, OrderedRows
+from tillroll.operators.rows import with_computed
 from tillroll.scratch import materialize
 from tillroll.session import bytes_per_task
 
@@ -25,6 +26,7 @@ RETIRED_FOLDER = "retired"
 CSV_OPTIONS = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"', "enforceSchema": "false"}
 
 _MAX_SPLITS_PER_TASK = 4
+_MAX_HEADER_LINES = 1000
 
 
 def find_inputs(spark: SparkSession, folder: str, *candidates: Sequence[str]) -> list[str]:
@@ -57,8 +59,11 @@ def text_schema(names: Iterable[str]) -> StructType:
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
     """An extract's column names exactly as written; none if its first line is empty."""
-    first = spark.read.text(literal_path(path)).first()
-    return next(csv.reader([first.value.removeprefix(csv_text.BYTE_ORDER_MARK)])) if first else []
+    top = spark.read.text(literal_path(path)).where(F.col("_metadata.file_block_start") == 0)
+    lines = top.take(1)
+    if lines and lines[0].value.count('"') % 2:
+        lines = top.take(_MAX_HEADER_LINES)
+    return next(csv.reader(line.value.removeprefix(csv_text.BYTE_ORDER_MARK) + "\n" for line in lines), [])
 
 
 def read_csv(spark: SparkSession, path: str, multi_line: bool | None = None) -> DataFrame:
@@ -100,17 +105,14 @@ def _read_across_lines(spark: SparkSession, path: str, header: Sequence[str]) ->
     """Read records that may span lines, from files of any size and with any line ends."""
     text = F.when(F.col("starts_file"), csv_text.without_mark(F.col("text"))).otherwise(F.col("text"))
     lines = _closed_pieces(spark, path).select("starts_file", F.posexplode(csv_text.split_lines(text)))
-    lines = lines.select(
-        (F.col("starts_file") & (F.col("pos") == 0)).alias("is_header"),
-        csv_text.split_fields(F.col("col")).alias("fields"),
-    )
     is_record = (
-        F.when(~F.col("is_header"), True)
-        .when(F.col("fields") == F.lit(list(header)), False)
+        F.when(~F.col("starts_file") | (F.col("pos") > 0), True)
+        .when(csv_text.split_fields(F.col("col")) == F.lit(list(header)), False)
         .otherwise(F.raise_error(f"The parts of {path} do not all have the same header."))
     )
+    records = with_computed(lines.where(is_record), "fields", csv_text.split_fields(F.col("col")))
     values = (csv_text.field_at(F.col("fields"), F.lit(place)).alias(name) for place, name in enumerate(header, 1))
-    return lines.where(is_record).select(*values)
+    return records.select(*values)
 
 
 def _closed_pieces(spark: SparkSession, path: str) -> DataFrame:
