@@ -104,10 +104,11 @@ def test_a_run_with_an_interval_goes_on_until_it_is_stopped(tmp_path, table):
     assert_rows(appended_rows(table).select("id"), [("1",)])
 
 
-def test_a_keyed_table_is_right_across_snapshots_and_replays(spark, table):
+def test_a_keyed_table_is_right_across_snapshots_and_replays_and_reuses_its_partitions(spark, table):
     schema = "name string, total bigint"
     sums = KeyedTable(table, StructType.fromDDL(schema), ["name"], snapshot_every=2)
-    batches = [[("a", 1), (None, 1), ("b", 1)], [("a", 10)], [(None, 100)], [("c", 1000)]]
-    for batch_id in (0, 1, 2, 2, 3, 3):
+    batches = [[("a", 1), (None, 1), ("b", 1)], [("a", 10)], [(None, 100)], [("c", 1000)], [("b", 5)], []]
+    for batch_id in (0, 1, 2, 2, 3, 3, 4, 4, 5):
         sums.upsert(sums.plus(make_rows(spark, schema, batches[batch_id]), batch_id), batch_id)
-    assert_rows(sums.read(), [("a", 11), ("b", 1), ("c", 1000), (None, 101)])
+    assert_rows(sums.read(), [("a", 11), ("b", 6), ("c", 1000), (None, 101)])
+    assert len(table.sibling("changes").partition_values()) == 4

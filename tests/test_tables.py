@@ -1,11 +1,14 @@
 """Catalog tables and the shared working space."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, failing_at, make_rows
 from tillroll.errors import JobError
-from tillroll.scratch import materialize_counted, shared_folder
+from tillroll.scratch import materialize, materialize_counted, scratch_scope, shared_folder
 from tillroll.session import using_settings
 
 SCHEMA = "name string, shelf int"
@@ -53,6 +56,14 @@ def test_materialized_rows_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in rows.inputFiles())
 
 
+def test_a_scope_removes_only_what_was_materialized_within_it(spark):
+    earlier = materialize(spark.range(1)).inputFiles()[0]
+    with scratch_scope():
+        within = materialize(spark.range(1)).inputFiles()[0]
+    later = materialize(spark.range(1)).inputFiles()[0]
+    assert [Path(urlparse(file).path).exists() for file in (earlier, within, later)] == [True, False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

@@ -1,6 +1,8 @@
 """File operations that work on every file system Spark can read."""
 
 import re
+import uuid
+from collections.abc import Callable
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -33,14 +35,22 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
-def make_transient_folder(spark: SparkSession, folder: str) -> None:
-    """Make a new folder that goes away when the application ends. An existing one is refused."""
+def make_transient_folder(spark: SparkSession, parent: str) -> tuple[str, Callable[[], None]]:
+    """Make a folder with a new name, which goes away when the application ends.
+
+    Gives its path, and a function that removes it sooner.
+    """
+    folder = child(parent, f"step-{uuid.uuid4().hex}")
     file_system, path = _locate(spark, folder)
-    if file_system.exists(path):
-        raise FileExistsError(folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
 
+    def remove() -> None:
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
+
+    return folder, remove
+
 
 def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds a location, and its path there."""

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +14,8 @@ from tillroll.files import child, make_transient_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`. Only a session on one machine may leave that unset."""
@@ -29,14 +34,23 @@ def fresh_path(spark: SparkSession, purpose: str) -> str:
     return child(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """A block at whose end the rows that it materialized are removed. Its results must be stored by then."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and keep them in the shared folder until the application ends.
+    """Compute the rows once and keep them in the shared folder, until the `scratch_scope` or the application ends.
 
     This cuts the lineage. Unlike a checkpoint, Parquet lets later steps skip columns and tells Spark the true size.
     """
     spark = rows.sparkSession
-    folder = fresh_path(spark, "step")
-    make_transient_folder(spark, folder)
+    folder, remove = make_transient_folder(spark, shared_folder(spark))
+    if scope := _scope.get():
+        scope.callback(remove)
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

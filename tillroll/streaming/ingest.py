@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType
 
 from tillroll.files import literal_path
 from tillroll.layout import CUSTOMERS_FILE, ORDER_COLUMNS, ORDER_FIELDS, ORDER_HEADER, ORDERS_FILES
@@ -11,9 +12,11 @@ from tillroll.plans.upkeep.updates import latest_updates
 from tillroll.sources.csv_files import CSV_OPTIONS, text_schema
 from tillroll.sources.datasets import file_stream_options
 from tillroll.sources.tables import Table
-from tillroll.streaming.keyed_table import BATCH, KeyedTable, batch_schema
+from tillroll.streaming.keyed_table import KeyedTable
 from tillroll.streaming.runs import StreamRun
 
+_BATCH = "batch_id"
+
 
 def ingest_orders(
     landing_folder: str,
@@ -69,10 +72,10 @@ def keep_ready_folders(files: DataFrame, ready: Table, run: StreamRun) -> Stream
 
 def appended_rows(table: Table) -> DataFrame:
     """The rows that `ingest_orders` or `keep_distinct_orders` has stored."""
-    return table.read().drop(BATCH)
+    return table.read().drop(_BATCH)
 
 
 def _append_batches(rows: DataFrame, table: Table, run: StreamRun, mode: str) -> StreamingQuery:
     """Store each batch as a partition of its own, which a replay of the batch overwrites."""
-    table.create(batch_schema(rows.schema), BATCH)
-    return run.start(rows, lambda batch, batch_id: table.replace_partition(batch, BATCH, batch_id), mode)
+    table.create(rows.schema.toNullable().add(_BATCH, LongType()), _BATCH)
+    return run.start(rows, lambda batch, batch_id: table.replace_partition(batch, _BATCH, batch_id), mode)

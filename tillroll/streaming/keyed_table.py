@@ -1,20 +1,15 @@
-"""Upserts from a stream into plain Parquet, at a cost that follows the size of the batch, not of the table."""
+"""Upserts from a stream into plain Parquet, in which a batch writes only the keys that it touched."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import IntegerType, StructType
 
 from tillroll.functions.text import quoted
 from tillroll.sources.tables import Table
 
-BATCH = "batch_id"
-
-
-def batch_schema(schema: StructType) -> StructType:
-    """The columns of a table that holds such rows in one partition per micro-batch."""
-    return schema.toNullable().add(BATCH, LongType())
+_SLOT = "slot"
 
 
 class KeyedTable:
@@ -22,8 +17,8 @@ class KeyedTable:
 
     Each batch's rows are one partition of `<table>_changes`, and `<table>` is a view of every key's newest rows.
     The view moves on to a batch only once it is written, and a replayed batch overwrites its own partition. Every
-    `snapshot_every`-th batch is written with all the other rows, so readers never merge more partitions than that,
-    and partitions from before the last two snapshots can be dropped.
+    `snapshot_every`-th batch is written with all the other rows, so readers never merge more partitions than that.
+    There are twice as many partitions, used in turn, so the storage does not grow with the number of batches.
     """
 
     def __init__(self, table: Table, schema: StructType, keys: Sequence[str], snapshot_every: int = 32) -> None:
@@ -32,7 +27,7 @@ class KeyedTable:
         self._columns = schema.names
         self._keys = list(keys)
         self._snapshot_every = snapshot_every
-        self._changes.create(batch_schema(schema), BATCH)
+        self._changes.create(schema.toNullable().add(_SLOT, IntegerType()), _SLOT)
         table.spark.sql(f"CREATE VIEW IF NOT EXISTS {table} AS {self._rows_after(-1)}")
 
     def read(self) -> DataFrame:
@@ -51,7 +46,7 @@ class KeyedTable:
             is_current = F.col("_is_new") == F.max("_is_new").over(Window.partitionBy(*self._keys))
             both = self._beside_stored(rows, batch_id).withColumn("_is_current", is_current)
             rows = both.where("_is_current").select(*self._columns)
-        self._changes.replace_partition(rows, BATCH, batch_id)
+        self._changes.replace_partition(rows, _SLOT, self._slot(batch_id))
         self._table.spark.catalog.refreshTable(str(self._changes))
         self._table.spark.sql(f"ALTER VIEW {self._table} AS {self._rows_after(batch_id)}")
 
@@ -67,17 +62,21 @@ class KeyedTable:
         stored = self.before(batch_id).select(*rows.columns, F.lit(False))
         return rows.withColumn("_is_new", F.lit(True)).union(stored)
 
+    def _slot(self, batch_id: int) -> int:
+        return batch_id % (2 * self._snapshot_every)
+
     def _rows_after(self, batch_id: int) -> str:
         """The query for the table's rows once this batch is stored."""
-        snapshot = batch_id - batch_id % self._snapshot_every
+        latest = self._slot(batch_id)
+        snapshot = latest - latest % self._snapshot_every
         columns, keys = (", ".join(map(quoted, names)) for names in (self._columns, self._keys))
         if batch_id < 0:
             return f"SELECT {columns} FROM {self._changes} WHERE false"
-        if batch_id == snapshot:
-            return f"SELECT {columns} FROM {self._changes} WHERE {BATCH} = {batch_id}"
+        if latest == snapshot:
+            return f"SELECT {columns} FROM {self._changes} WHERE {_SLOT} = {latest}"
         return f"""
             SELECT {columns} FROM (
-                SELECT *, max({BATCH}) OVER (PARTITION BY {keys}) AS newest_batch
-                FROM {self._changes} WHERE {BATCH} BETWEEN {snapshot} AND {batch_id}
-            ) WHERE {BATCH} = newest_batch
+                SELECT *, max({_SLOT}) OVER (PARTITION BY {keys}) AS newest_slot
+                FROM {self._changes} WHERE {_SLOT} BETWEEN {snapshot} AND {latest}
+            ) WHERE {_SLOT} = newest_slot
         """

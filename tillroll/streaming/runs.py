@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.scratch import scratch_scope
 from tillroll.session import using_settings
 
 # State that grows with the data must not live on the heap. A session that names a store of its own keeps it.
@@ -31,9 +32,14 @@ class StreamRun:
 
     def start(self, stream: DataFrame, store: Callable[[DataFrame, int], None], mode: str = "append") -> StreamingQuery:
         """Hand each micro-batch and its number to `store`. After a stop, the last batch may be handed over again."""
+
+        def store_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope():
+                store(batch, batch_id)
+
         spark = stream.sparkSession
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = stream.writeStream.outputMode(mode).foreachBatch(store).trigger(**trigger)
+        writer = stream.writeStream.outputMode(mode).foreachBatch(store_and_tidy).trigger(**trigger)
         with using_settings(spark, {} if spark.conf.get(_STATE_STORE, None) else _ON_DISK_STATE):
             query = writer.start(checkpointLocation=self.checkpoint)
         if not self.every:
