@@ -27,6 +27,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "4",
             # Far from UTC, to show that no result depends on it.
             "spark.sql.session.timeZone": "America/Los_Angeles",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
         }
     )

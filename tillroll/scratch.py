@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.errors import JobError
-from tillroll.files import child, make_transient_folder
+from tillroll.files import child, literal_path, make_transient_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -52,7 +52,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     if scope := _scope.get():
         scope.callback(remove)
     rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(literal_path(folder))
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
