@@ -68,9 +68,11 @@ def test_records_may_span_the_splits_of_a_large_file(spark, tmp_path, line_end):
     assert_reads_as_python_does(rows, text.getvalue())
 
 
-def test_any_use_of_quotes_is_followed_across_splits(spark, tmp_path):
+@pytest.mark.parametrize("lines_per_chunk", ["1", "3", "1000"])
+def test_any_use_of_quotes_is_followed_across_splits(spark, tmp_path, lines_per_chunk):
     text = "a,b,c\n" + "".join(random.Random(8).choices('x,,""\n\r', k=4000)) + "x"
-    with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+    chunking = {"spark.sql.execution.arrow.maxRecordsPerBatch": lines_per_chunk}
+    with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "300", **chunking}):
         rows = read_csv(spark, write_file(tmp_path / "in.csv", text))
     assert_reads_as_python_does(rows, text)
 

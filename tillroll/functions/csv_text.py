@@ -45,18 +45,23 @@ def has_records(text: Column) -> Column:
 
 
 def split_lines(text: Column) -> Column:
-    """The non-empty lines of a piece of a file that starts and ends outside quotes."""
+    """The non-empty lines of a piece of a file that starts outside quotes. Quoted line breaks stay in their line."""
     return F.regexp_extract_all(text, F.lit(_LINE), 0)
 
 
-def leaves_field_open(line: Column) -> Column:
-    """Whether a line that starts a record ends inside a quoted field."""
-    return line.contains('"') & line.rlike(rf'\A{BYTE_ORDER_MARK}?+(?:{_FIELD}[,\r])*+"{_QUOTED_TEXT}\z')
+def is_one_line(text: Column) -> Column:
+    """Whether a piece of a file that starts outside quotes has line breaks only inside them."""
+    return text.rlike(rf"\A{_LINE}\z")
 
 
-def keeps_field_open(line: Column) -> Column:
-    """Whether a line that starts inside a quoted field also ends inside one."""
-    return ~line.contains('"') | leaves_field_open(F.concat(F.lit('"'), line))
+def leaves_field_open(text: Column) -> Column:
+    """Whether a piece of a file that starts outside quotes ends inside them."""
+    return text.contains('"') & text.rlike(rf'\A{BYTE_ORDER_MARK}?+(?:{_FIELD}[,\r\n])*+"{_QUOTED_TEXT}\z')
+
+
+def from_inside_quotes(text: Column) -> Column:
+    """A piece of a file that starts inside a quoted field, made into one that starts with that field."""
+    return F.concat(F.lit('"'), text)
 
 
 def split_fields(line: Column) -> Column:

@@ -15,17 +15,15 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tillroll.errors import LoadError, MissingInputError
 from tillroll.files import child, literal_path, move, names_in
 from tillroll.functions import csv_text
-from tillroll.operators.ordered import SLICE, OrderedRows
 from tillroll.operators.rows import with_computed
-from tillroll.scratch import materialize
 from tillroll.session import bytes_per_task
+from tillroll.sources.csv_records import read_records
 
 RETIRED_FOLDER = "retired"
 
 # Spark's defaults take a backslash for an escape, drop NUL characters and ignore a part's own header.
 CSV_OPTIONS = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"', "enforceSchema": "false"}
 
-_MAX_SPLITS_PER_TASK = 4
 _MAX_HEADER_LINES = 1000
 
 
@@ -97,60 +95,17 @@ def _needs_multi_line_mode(spark: SparkSession, path: str) -> bool:
 
 def _suits_multi_line_mode(spark: SparkSession, path: str) -> bool:
     """Spark's multi-line mode reads each file in one task, and misreads quoted carriage returns and mixed line ends."""
-    is_large = F.col("_metadata.file_size") > _MAX_SPLITS_PER_TASK * bytes_per_task(spark)
+    is_large = F.col("_metadata.file_size") > bytes_per_task(spark)
     return spark.read.text(literal_path(path), lineSep="\n").where(is_large | F.col("value").contains("\r")).isEmpty()
 
 
 def _read_across_lines(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
     """Read records that may span lines, from files of any size and with any line ends."""
-    text = F.when(F.col("starts_file"), csv_text.without_mark(F.col("text"))).otherwise(F.col("text"))
-    lines = _closed_pieces(spark, path).select("starts_file", F.posexplode(csv_text.split_lines(text)))
-    is_record = (
-        F.when(~F.col("starts_file") | (F.col("pos") > 0), True)
-        .when(csv_text.split_fields(F.col("col")) == F.lit(list(header)), False)
+    records = with_computed(read_records(spark, path), "fields", csv_text.split_fields(F.col("line")))
+    is_data = (
+        F.when(~F.col("is_header"), True)
+        .when(F.col("fields") == F.lit(list(header)), False)
         .otherwise(F.raise_error(f"The parts of {path} do not all have the same header."))
     )
-    records = with_computed(lines.where(is_record), "fields", csv_text.split_fields(F.col("col")))
     values = (csv_text.field_at(F.col("fields"), F.lit(place)).alias(name) for place, name in enumerate(header, 1))
-    return records.select(*values)
-
-
-def _closed_pieces(spark: SparkSession, path: str) -> DataFrame:
-    """The text between line feeds, glued together again wherever a line feed lies inside quotes."""
-    lines = _lines_with_quote_state(spark, path)
-    in_longer_record = F.col("starts_open") | F.col("ends_open")
-    # Within a record, only the last line can end an open field. Without that line, the count is the same throughout.
-    record = F.col("closers") - (~F.col("ends_open")).cast("int")
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "text")))
-    glued = (
-        lines.where(in_longer_record)
-        .groupBy("file", record)
-        .agg(F.min("line_no").alias("line_no"), F.array_join(in_order["text"], "\n").alias("text"))
-    )
-    pieces = lines.where(~in_longer_record).select("line_no", "text").union(glued.select("line_no", "text"))
-    return pieces.select((F.col("line_no") == 1).alias("starts_file"), "text")
-
-
-def _lines_with_quote_state(spark: SparkSession, path: str) -> DataFrame:
-    """Each line with whether it `starts_open` and `ends_open` inside quotes, worked out without reading in sequence.
-
-    A line is read both ways: as if it started outside quotes, and inside. If both readings end alike, the line fixes
-    the state. Otherwise it keeps the state or flips it. So the last fixing line and the flips since tell the state.
-    """
-    lines = spark.read.text(literal_path(path), lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias(SLICE),
-        F.monotonically_increasing_id().alias("place"),
-        F.col("value").alias("text"),
-        csv_text.leaves_field_open(F.col("value")).alias("opens"),
-        csv_text.keeps_field_open(F.col("value")).alias("keeps_open"),
-    )
-    opens, keeps_open = F.col("opens"), F.col("keeps_open")
-    flip = (opens & ~keeps_open).cast("int")
-    counted = OrderedRows(["file"], ["place"], sliced=materialize(lines)).with_running_sums(
-        line_no=F.lit(1), flips=flip, closers=(~keeps_open).cast("int")
-    )
-    fixed = counted.with_previous(fixed_at=F.when(opens == keeps_open, opens.cast("int") + F.col("flips"))).rows()
-    starts_open = (F.zeroifnull("fixed_at") + F.col("flips") - flip) % 2 == 1
-    ends_open = F.when(starts_open, keeps_open).otherwise(opens)
-    return fixed.withColumns({"starts_open": starts_open, "ends_open": ends_open})
+    return records.where(is_data).select(*values)
