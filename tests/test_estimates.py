@@ -6,11 +6,12 @@ from collections import Counter
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import by_hand
 from tests.support import assert_rows, read_rows
 from tillroll.plans.estimates import queries
-from tillroll.plans.estimates.buyers import buyers_between
+from tillroll.plans.estimates.buyers import add_to_sketches, buyers_between
 from tillroll.sources.tables import Table, fresh_namespace
 
 
@@ -43,6 +44,17 @@ def test_stored_sketches_answer_any_range_of_days(spark, data_dir):
     assert buyers_between(sketches, date(2024, 1, 1), date(2024, 12, 31)) == trailing(date(2024, 12, 31), 366)
 
 
+def test_late_and_repeated_orders_merge_into_the_stored_sketches(spark, table):
+    def orders_of(first, last):
+        fields = {"order_datetime": F.lit("05/03/24"), "order_status": F.lit("COMPLETE")}
+        return spark.range(first, last).select(F.col("id").cast("string")).withColumns(fields)
+
+    for first, last in ((0, 40_000), (30_000, 60_000), (30_000, 60_000)):
+        add_to_sketches(orders_of(first, last), table)
+    assert table.read().count() == 1
+    assert buyers_between(table.read(), date(2024, 3, 5), date(2024, 3, 5)) == pytest.approx(60_000, rel=0.05)
+
+
 def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir, pairs):
     priced = by_hand.grouped((pair for pair in pairs if by_hand.number(pair["order_total"]) is not None), "gender")
     values = {gender: sorted(float(by_hand.amount(row)) for row in rows) for gender, rows in priced.items()}

@@ -19,6 +19,9 @@ from tests.support import (
 )
 from tillroll.duckdb_sql import sql_of
 from tillroll.layout import ORDER_HEADER
+from tillroll.operators.pairs import narrowed_to
+from tillroll.session import using_settings
+from tillroll.sources.datasets import read_customers, read_orders
 from tillroll.sources.tables import Table, fresh_namespace
 from tillroll.streaming import queries
 from tillroll.streaming.ingest import appended_rows, ingest_orders
@@ -61,6 +64,23 @@ def test_odd_rows_may_come_in_any_order_with_a_stop_between(spark, tmp_path, mon
     assert_matches_sql(stream(spark, data_dir, namespace), data_dir, sql_of(stream))
 
 
+@pytest.mark.parametrize(
+    "stream",
+    [
+        queries.stream_report,
+        queries.stream_daily_age_totals,
+        queries.stream_delivery_monitor,
+        queries.stream_orders_awaiting_customer,
+    ],
+)
+def test_a_small_batch_meets_customers_that_are_too_many_to_broadcast(spark, tmp_path, stream):
+    crowd = [{"id": f"other {number}"} for number in range(20_000)]
+    data_dir = write_data_dir(tmp_path, **{**ODD_TABLES, "customer_rows": ODD_TABLES["customer_rows"] + crowd})
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
+        assert narrowed_to(read_customers(spark, data_dir), read_orders(spark, data_dir)).count() < 100
+        assert_matches_sql(stream(spark, data_dir), data_dir, sql_of(stream))
+
+
 def test_an_order_waits_across_runs_until_its_customer_comes_or_time_runs_out(spark, tmp_path):
     def outcomes_after(table, *arrivals):
         add_part(tmp_path, table, [{"id": buyer, "received_at": utc(time)} for buyer, time in arrivals])
@@ -86,6 +106,26 @@ def test_each_landed_file_is_ingested_exactly_once(tmp_path, table):
     assert_rows(appended_rows(table).select("id", "order_total", "item"), expected)
 
 
+def test_ingested_files_may_have_any_line_ends(tmp_path, table):
+    landing, run = tmp_path / "landing", StreamRun(str(tmp_path / "checkpoint"))
+    write_file(landing / "a.csv", f"{HEADER}\r\n1\n2\r3\r\n")
+    ingest_orders(str(landing), table, run)
+    write_file(landing / "b 100% [new].csv", f'{HEADER}\r\n"4\r\n5"\n6')
+    ingest_orders(str(landing), table, run)
+    assert_rows(appended_rows(table).select("id"), [("1",), ("2",), ("3",), ("4\r\n5",), ("6",)])
+
+
+def test_consumed_files_can_be_moved_to_an_archive(spark, tmp_path, table):
+    landing, archive = tmp_path / "landing", tmp_path / "archive"
+    for number in range(3):
+        write_file(landing / f"{number}.csv", f"{HEADER}\n{number}\n")
+    with using_settings(spark, {"spark.sql.streaming.fileSource.cleaner.numThreads": "0"}):
+        run = StreamRun(str(tmp_path / "checkpoint"))
+        ingest_orders(str(landing), table, run, str(archive), files_per_batch=1, multi_line=False)
+    assert appended_rows(table).count() == 3
+    assert len(list(archive.rglob("*.csv"))) == 3 - len(list(landing.iterdir())) >= 2
+
+
 def test_a_file_with_another_header_stops_the_ingest(tmp_path, table):
     write_file(tmp_path / "landing" / "a.csv", ",".join(reversed(ORDER_HEADER)) + "\n1,2,3,4,5,6,7,8,9\n")
     with pytest.raises(StreamingQueryException, match="a.csv"):

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.orders import order_amount
 from tillroll.operators.rows import cleaned, identified
 from tillroll.operators.skew import spread_join
+from tillroll.session import fits_broadcast
 
 Columns = Sequence[Column | str]
 
@@ -50,3 +51,14 @@ def buyer_totals(customers: DataFrame, orders: DataFrame, traits: Columns, facts
 def customer_copies(customers: DataFrame, traits: Columns = ()) -> DataFrame:
     """Each id and its `traits` with the number of customer rows that have them, as `copies`."""
     return cleaned(identified(customers)).groupBy("id", *traits).agg(F.count("*").alias("copies"))
+
+
+def narrowed_to(customers: DataFrame, batch: DataFrame) -> DataFrame:
+    """The customers that a batch of rows could match, so that a small batch does not shuffle a large table of them.
+
+    If the batch's ids are too many to broadcast, or the customers are few anyway, all customers stay.
+    """
+    ids = batch.select("id").distinct()
+    if fits_broadcast(customers) or not fits_broadcast(ids):
+        return customers
+    return customers.join(ids, "id", "left_semi")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.customers import age_bucket_or_unknown
 from tillroll.operators.pairs import buyer_totals
 from tillroll.operators.rows import dated, identified, kept
+from tillroll.sources.tables import Table
 
 # A sketch has 2**14 registers: at most about 8 KB, with a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -28,6 +29,14 @@ def daily_sketches(orders: DataFrame) -> DataFrame:
     return days.agg(F.hll_sketch_agg("id", _SKETCH_BITS).alias("sketch"))
 
 
+def add_to_sketches(orders: DataFrame, sketches: Table) -> None:
+    """Merge the orders' buyers into the stored daily sketches. Orders may come late, or again, without harm."""
+    days = daily_sketches(orders)
+    if sketches.exists():
+        days = days.union(sketches.read()).groupBy("order_date").agg(_merged(F.col("sketch")).alias("sketch"))
+    sketches.replace(days)
+
+
 def buyers_between(sketches: DataFrame, first: date, last: date) -> int:
     """Estimate the distinct buyers from one day to another, both included."""
     return sketches.where(F.col("order_date").between(first, last)).agg(_estimate(F.col("sketch"))).first()[0]
@@ -44,5 +53,9 @@ def trailing_buyers(sketches: DataFrame, spans: Sequence[int] = (1, 7, 30)) -> D
 
 
 def _estimate(sketch: Column) -> Column:
+    return F.hll_sketch_estimate(_merged(sketch))
+
+
+def _merged(sketch: Column) -> Column:
     # A task that has no sketch to merge hands on an empty one of Spark's default size, so sizes may differ.
-    return F.hll_sketch_estimate(F.hll_union_agg(sketch, allowDifferentLgConfigK=True))
+    return F.hll_union_agg(sketch, allowDifferentLgConfigK=True)

@@ -17,7 +17,7 @@ def approx_buyers_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_active_buyers(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """Store a sketch of each day's buyers, and estimate daily, weekly and monthly active buyers from those alone."""
     sketches = output_table(spark, "daily_buyer_sketches", namespace)
-    sketches.replace(buyers.daily_sketches(read_orders(spark, data_dir)))
+    buyers.add_to_sketches(read_orders(spark, data_dir), sketches)
     return buyers.trailing_buyers(sketches.read())
 
 

@@ -78,34 +78,46 @@ def read_csv(spark: SparkSession, path: str, multi_line: bool | None = None) ->
         return spark.range(0).select()
     if "" in header or len(set(header)) < len(header):
         raise LoadError(f"The header of {path} has an empty or repeated name: {header}.")
-    if multi_line is None:
-        multi_line = _needs_multi_line_mode(spark, path)
-    differ_only_in_case = len({name.lower() for name in header}) < len(header)
-    if differ_only_in_case or (multi_line and not _suits_multi_line_mode(spark, path)):
-        return _read_across_lines(spark, path, header)
-    return spark.read.schema(text_schema(header)).options(multiLine=multi_line, **CSV_OPTIONS).csv(literal_path(path))
+    # Spark's reader cannot have two columns whose names differ only in case.
+    if len({name.lower() for name in header}) < len(header):
+        return _read_in_chunks(spark, [path], header)
+    if multi_line or (multi_line is None and has_multi_line_records(spark, [path])):
+        return read_multi_line(spark, [path], header)
+    return _read_natively(spark, [path], header, multi_line=False)
 
 
-def _needs_multi_line_mode(spark: SparkSession, path: str) -> bool:
+def has_multi_line_records(spark: SparkSession, paths: Sequence[str]) -> bool:
     """Whether a record spans lines or is only white space, both of which Spark loses when it reads line by line."""
     line = F.col("value")
     is_blank = (line < "!") & line.rlike(r"\A[\x00- ]+\z")
-    return not spark.read.text(literal_path(path)).where(csv_text.leaves_field_open(line) | is_blank).isEmpty()
+    lines = spark.read.text(list(map(literal_path, paths)))
+    return not lines.where(csv_text.leaves_field_open(line) | is_blank).isEmpty()
 
 
-def _suits_multi_line_mode(spark: SparkSession, path: str) -> bool:
-    """Spark's multi-line mode reads each file in one task, and misreads quoted carriage returns and mixed line ends."""
+def read_multi_line(spark: SparkSession, paths: Sequence[str], header: Sequence[str]) -> DataFrame:
+    """Read files that all have this header, and whose records may span lines.
+
+    Spark's own multi-line mode reads each file in one task, and misreads quoted carriage returns and mixed line ends.
+    So it is used only for small files without a carriage return.
+    """
+    lines = spark.read.text(list(map(literal_path, paths)), lineSep="\n")
     is_large = F.col("_metadata.file_size") > bytes_per_task(spark)
-    return spark.read.text(literal_path(path), lineSep="\n").where(is_large | F.col("value").contains("\r")).isEmpty()
+    if lines.where(is_large | F.col("value").contains("\r")).isEmpty():
+        return _read_natively(spark, paths, header, multi_line=True)
+    return _read_in_chunks(spark, paths, header)
+
+
+def _read_natively(spark: SparkSession, paths: Sequence[str], header: Sequence[str], multi_line: bool) -> DataFrame:
+    reader = spark.read.schema(text_schema(header)).options(multiLine=multi_line, **CSV_OPTIONS)
+    return reader.csv(list(map(literal_path, paths)))
 
 
-def _read_across_lines(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
-    """Read records that may span lines, from files of any size and with any line ends."""
-    records = with_computed(read_records(spark, path), "fields", csv_text.split_fields(F.col("line")))
+def _read_in_chunks(spark: SparkSession, paths: Sequence[str], header: Sequence[str]) -> DataFrame:
+    records = with_computed(read_records(spark, paths), "fields", csv_text.split_fields(F.col("line")))
     is_data = (
-        F.when(~F.col("is_header"), True)
+        F.when(F.col("header_of").isNull(), True)
         .when(F.col("fields") == F.lit(list(header)), False)
-        .otherwise(F.raise_error(f"The parts of {path} do not all have the same header."))
+        .otherwise(F.raise_error(F.concat("header_of", F.lit(f" does not have the header {list(header)}."))))
     )
     values = (csv_text.field_at(F.col("fields"), F.lit(place)).alias(name) for place, name in enumerate(header, 1))
     return records.where(is_data).select(*values)

@@ -6,7 +6,7 @@ chunk fixes the state. Otherwise it keeps the state or flips it. The last fixing
 how each chunk starts. Only the pieces of records that cross the edge of a chunk are shuffled.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,9 +20,9 @@ from tillroll.operators.rows import with_computed
 from tillroll.scratch import materialize
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Each record of a file, or of a folder's files, as the `line` that was written, and whether it `is_header`."""
-    chunks = materialize(_chunks(spark, path))
+def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Each record of the files as the `line` that was written. A file's first has the file's path in `header_of`."""
+    chunks = materialize(_chunks(spark, paths))
     crosses_edge = F.col("starts_open") | F.col("ends_open")
     special = materialize(_quote_states(chunks).where(crosses_edge | (F.col("chunk_no") == 1)))
     marked = chunks.select("place", "text").join(special, "place", "left").fillna(False)
@@ -33,11 +33,11 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     piece = F.when(F.col("lacks_start"), F.substr("line", F.lit(2))).otherwise(F.col("line"))
     in_order = F.sort_array(F.collect_list(F.struct("chunk_no", piece.alias("piece"))))
     pieces = _cut(marked.where(crosses_edge)).where(is_piece).groupBy("file", record)
-    glued = pieces.agg(F.bool_or("is_header").alias("is_header"), F.array_join(in_order["piece"], "\n").alias("line"))
-    return _cut(marked).where(~is_piece).select("is_header", "line").union(glued.select("is_header", "line"))
+    glued = pieces.agg(F.max("header_of").alias("header_of"), F.array_join(in_order["piece"], "\n").alias("line"))
+    return _cut(marked).where(~is_piece).select("header_of", "line").union(glued.select("header_of", "line"))
 
 
-def _chunks(spark: SparkSession, path: str) -> DataFrame:
+def _chunks(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The `text` in runs of lines, each with its `file`, its `place` and how its two readings end."""
 
     def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,7 +47,7 @@ def _chunks(spark: SparkSession, path: str) -> DataFrame:
             columns = [runs["file"], runs[SLICE], runs["place_min"], pc.binary_join(runs["text_list"], "\n")]
             yield from pa.table(columns, names=batch.schema.names).to_batches()
 
-    lines = spark.read.text(literal_path(path), lineSep="\n").select(
+    lines = spark.read.text(list(map(literal_path, paths)), lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias(SLICE),
         F.monotonically_increasing_id().alias("place"),
@@ -87,7 +87,7 @@ def _cut(chunks: DataFrame) -> DataFrame:
     listed = with_computed(chunks, "lines", csv_text.split_lines(text)).withColumn("last", F.size("lines") - 1)
     return listed.select("*", F.posexplode("lines").alias("index", "line")).withColumns(
         {
-            "is_header": starts_file & (F.col("index") == 0),
+            "header_of": F.when(starts_file & (F.col("index") == 0), F.col("file")),
             "lacks_start": F.col("starts_open") & (F.col("index") == 0),
             "lacks_end": F.col("ends_open") & (F.col("index") == F.col("last")),
         }

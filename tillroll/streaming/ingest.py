@@ -1,15 +1,18 @@
 """Bringing rows into staging tables as they arrive."""
 
+from collections.abc import Callable
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType
+from pyspark.sql.types import LongType, StructType
 
 from tillroll.files import literal_path
 from tillroll.layout import CUSTOMERS_FILE, ORDER_COLUMNS, ORDER_FIELDS, ORDER_HEADER, ORDERS_FILES
 from tillroll.operators.rows import cleaned, from_header_names
 from tillroll.plans.upkeep.updates import latest_updates
-from tillroll.sources.csv_files import CSV_OPTIONS, text_schema
+from tillroll.sources.csv_files import CSV_OPTIONS, has_multi_line_records, read_multi_line, text_schema
 from tillroll.sources.datasets import file_stream_options
 from tillroll.sources.tables import Table
 from tillroll.streaming.keyed_table import KeyedTable
@@ -32,14 +35,23 @@ def ingest_orders(
     the folder whole. A file with another header than the standard one stops the run. With an `archive_folder`, Spark
     also moves consumed files there, a batch or so later, which keeps the landing folder quick to list.
 
-    Each file is read by one task. If no record spans lines, turn `multi_line` off to have large files split.
+    The stream reads line by line, so large files are split. If a batch's files turn out to have records that span
+    lines, they are read again to suit. Turn `multi_line` off if that never happens, to save the check.
     """
     reader = orders.spark.readStream.schema(text_schema(ORDER_HEADER))
-    reader = reader.options(multiLine=multi_line, **CSV_OPTIONS, **file_stream_options(files_per_batch))
+    reader = reader.options(**CSV_OPTIONS, **file_stream_options(files_per_batch))
     if archive_folder:
         reader = reader.options(cleanSource="archive", sourceArchiveDir=archive_folder)
-    rows = cleaned(from_header_names(reader.csv(literal_path(landing_folder)), ORDER_FIELDS))
-    return _append_batches(rows, orders, run, "append")
+    append = _batch_appender(orders, text_schema(ORDER_COLUMNS))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        # A batch has at most `files_per_batch` files.
+        paths = [unquote(row.file) for row in batch.select("file").distinct().collect()] if multi_line else []
+        if paths and has_multi_line_records(batch.sparkSession, paths):
+            batch = read_multi_line(batch.sparkSession, paths, ORDER_HEADER)
+        append(cleaned(from_header_names(batch, ORDER_FIELDS)), batch_id)
+
+    return run.start(reader.csv(literal_path(landing_folder)).withColumn("file", F.col("_metadata.file_path")), store)
 
 
 def keep_distinct_orders(orders: DataFrame, distinct: Table, run: StreamRun) -> StreamingQuery:
@@ -50,7 +62,8 @@ def keep_distinct_orders(orders: DataFrame, distinct: Table, run: StreamRun) ->
     """
     stamped = cleaned(orders.select(*ORDER_COLUMNS)).withColumn("batch_time", F.current_timestamp())
     seen = stamped.groupBy(*ORDER_COLUMNS).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    return _append_batches(seen.where("is_new").drop("is_new"), distinct, run, "update")
+    first_seen = seen.where("is_new").drop("is_new")
+    return run.start(first_seen, _batch_appender(distinct, first_seen.schema), "update")
 
 
 def keep_latest_customers(updates: DataFrame, customers: Table, run: StreamRun) -> StreamingQuery:
@@ -75,7 +88,7 @@ def appended_rows(table: Table) -> DataFrame:
     return table.read().drop(_BATCH)
 
 
-def _append_batches(rows: DataFrame, table: Table, run: StreamRun, mode: str) -> StreamingQuery:
-    """Store each batch as a partition of its own, which a replay of the batch overwrites."""
-    table.create(rows.schema.toNullable().add(_BATCH, LongType()), _BATCH)
-    return run.start(rows, lambda batch, batch_id: table.replace_partition(batch, _BATCH, batch_id), mode)
+def _batch_appender(table: Table, schema: StructType) -> Callable[[DataFrame, int], None]:
+    """Create the table if missing, and give a function that stores a batch as a partition. Replays overwrite it."""
+    table.create(schema.toNullable().add(_BATCH, LongType()), _BATCH)
+    return lambda batch, batch_id: table.replace_partition(batch, _BATCH, batch_id)

@@ -13,7 +13,7 @@ from tillroll.functions.customers import age_bucket_or_unknown
 from tillroll.functions.dates import utc_day
 from tillroll.functions.numbers import TOTAL
 from tillroll.functions.orders import is_zeroed, order_amount, order_date
-from tillroll.operators.pairs import customer_copies, weighted_pairs
+from tillroll.operators.pairs import customer_copies, narrowed_to, weighted_pairs
 from tillroll.operators.report import report_cells, report_from_cells
 from tillroll.operators.rows import dated, kept
 from tillroll.operators.skew import spread_join
@@ -40,7 +40,7 @@ def keep_report(
         write_report(report_from_cells(sums.read(), may_be_empty=True), report_folder)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        sums.upsert(sums.plus(report_cells(customers, batch), batch_id), batch_id)
+        sums.upsert(sums.plus(report_cells(narrowed_to(customers, batch), batch), batch_id), batch_id)
         publish()
 
     if not has_report(cells.spark, report_folder):
@@ -60,7 +60,8 @@ def keep_daily_age_totals(
         return F.sum(F.when(condition, F.col("copies") * each).otherwise(0))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        sales = weighted_pairs(customers, batch, [age_bucket_or_unknown().alias("age_bucket")], batch.columns[1:])
+        bucket = age_bucket_or_unknown().alias("age_bucket")
+        sales = weighted_pairs(narrowed_to(customers, batch), batch, [bucket], ["order_date", "order_total", "is_late"])
         increments = sales.groupBy("order_date", "age_bucket").agg(
             sum_where(~F.col("is_late")).alias("timely_pairs"),
             sum_where(F.col("is_late")).alias("late_pairs"),
@@ -78,8 +79,8 @@ def monitor_deliveries(customers: DataFrame, orders: DataFrame, figures: Table,
     faults = {"unmatched_rows": F.col("copies").isNull(), "undated_rows": "undated", "zeroed_rows": "zeroed"}
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        deliveries = spread_join(batch, customer_copies(customers), "id", "left").groupBy("delivery_id")
-        increments = deliveries.agg(
+        matched = spread_join(batch, customer_copies(narrowed_to(customers, batch)), "id", "left")
+        increments = matched.groupBy("delivery_id").agg(
             F.count("*").alias("row_count"), *(F.count_if(fault).alias(name) for name, fault in faults.items())
         )
         alert = 2 * F.greatest(*faults) > F.col("row_count")

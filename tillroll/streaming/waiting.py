@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillroll.operators.pairs import narrowed_to
 from tillroll.operators.rows import cleaned, identified, kept
 from tillroll.operators.skew import spread_join
 from tillroll.scratch import materialize
@@ -42,12 +43,12 @@ def hold_orders(
     """
     outcomes = KeyedTable(held, StructType.fromDDL(_HELD_ORDERS), _TICKET)
     arrivals = KeyedTable(held.sibling("arrivals"), StructType.fromDDL(_ARRIVALS), ["id"])
-    loaded_ids = identified(customers).select("id").distinct()
     deadline = F.timestamp_micros(F.unix_micros("received_at") + patience // timedelta(microseconds=1))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         is_overdue = deadline < F.timestamp_micros(F.lit(batch.agg(F.unix_micros(F.max("received_at"))).first()[0]))
         tickets = {"held_in_batch": F.lit(batch_id), "ticket": F.monotonically_increasing_id()}
+        loaded_ids = identified(narrowed_to(customers, batch)).select("id").distinct()
         strangers = materialize(spread_join(batch, loaded_ids, "id", "left_anti").withColumns(tickets))
         news = _earlier_arrivals(strangers.where(~F.col("is_order")), arrivals.before(batch_id))
         arrivals.upsert(news, batch_id)
