@@ -7,7 +7,7 @@ from tillroll.cli import known_queries, main
 from tillroll.layout import ORDER_HEADER
 
 
-def test_report_prints_the_bars_and_then_finds_no_new_input(spark, tmp_path, table, capsys):
+def test_report_consumes_its_inputs_and_can_be_made_again_from_the_tables(spark, tmp_path, table, capsys):
     write_file(tmp_path / "Customers.csv", "Id,Full_Name,age,gender\n1,a,20,Female\n")
     write_file(tmp_path / "Orders.csv", "Id,Order_Status,Order_Total\n1,,12.5\n")
     command = ["report", str(tmp_path), "--namespace", table.namespace, "--report-folder", str(tmp_path / "reports")]
@@ -16,6 +16,10 @@ def test_report_prints_the_bars_and_then_finds_no_new_input(spark, tmp_path, tab
     assert main(command, spark) == 1
     assert "has no Customers.csv" in capsys.readouterr().err
 
+    command.remove(str(tmp_path))
+    assert main(command, spark) == 0
+    assert "|Female|12.5" in capsys.readouterr().out
+
 
 def test_load_appends_unless_told_to_replace(spark, tmp_path, database):
     extract = write_file(tmp_path / "in.csv", "Id\n1\n")

@@ -44,6 +44,12 @@ class TestSkew:
         assert_rows(joined, rows_of(skewed))
         assert largest_partition(joined) < 1400
 
+    def test_a_recomputed_row_goes_to_the_same_task_in_whatever_order_it_comes(self, skewed):
+        def placed(rows):
+            return spread_join(rows, skewed.select("key").distinct(), "key").select("number", F.spark_partition_id())
+
+        assert_rows(placed(skewed.sortWithinPartitions(F.desc("number"))), rows_of(placed(skewed)))
+
     def test_joins_that_would_show_the_repeated_rows_are_refused(self, skewed):
         with pytest.raises(ValueError, match="full"):
             spread_join(skewed, skewed, "key", "full")

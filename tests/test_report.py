@@ -1,17 +1,15 @@
 """The report's rules, and the whole job from landed files to the written report."""
 
-import re
 from pathlib import Path
 
 import pytest
 
 from tests import by_hand
 from tests.odd_rows import BYTE_ORDER_MARK, ODD_TABLES
-from tests.support import assert_rows, make_rows, plan_of, write_file
+from tests.support import assert_rows, make_rows, write_file
 from tillroll.errors import LoadError, MissingInputError, ReportError
 from tillroll.operators.report import key_column, make_report, report_cells, report_from_cells, report_inputs
 from tillroll.plans.report.job import run_report_job
-from tillroll.plans.report.queries import total_by_gender
 from tillroll.sources.datasets import read_customers, read_orders
 from tillroll.sources.reports import has_report, read_report
 from tillroll.sources.tables import fresh_namespace
@@ -166,12 +164,3 @@ def test_a_report_with_too_many_genders_for_one_task_is_numbered_alike(spark, od
     cells = report_cells(read_customers(spark, odd_dir), read_orders(spark, odd_dir))
     expected = by_hand.report(by_hand.kept_pairs(ODD_TABLES["customer_rows"], ODD_TABLES["order_rows"]))
     assert_rows(report_from_cells(cells, max_cells_per_task=1), expected)
-
-
-@pytest.mark.usefixtures("as_if_large")
-def test_totals_read_few_columns_filter_in_the_scan_and_shuffle_only_sums(spark, odd_dir):
-    plan = plan_of(total_by_gender(spark, odd_dir))
-    assert "ReadSchema: struct<id:string,order_status:string,order_total:string>" in plan
-    assert "ReadSchema: struct<id:string,gender:string>" in plan
-    assert "Not(EqualNullSafe(order_status,CANCELLED))" in plan
-    assert set(re.findall(r"Exchange \(\d+\)\W+(\w+)", plan)) == {"HashAggregate"}

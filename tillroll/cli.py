@@ -18,7 +18,7 @@ from tillroll.plans.models import queries as models
 from tillroll.plans.quality import queries as quality
 from tillroll.plans.report import queries as report
 from tillroll.plans.report import steps
-from tillroll.plans.report.job import run_report_job
+from tillroll.plans.report.job import report_from_staging, run_report_job
 from tillroll.plans.sales import queries as sales
 from tillroll.plans.upkeep import queries as upkeep
 from tillroll.session import build_session
@@ -71,9 +71,13 @@ def known_queries() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
-    run = run_report_job(spark, args.landing_folder, args.namespace, args.report_folder, _staging(spark, args))
+    staging = _staging(spark, args)
+    if args.landing_folder:
+        run = run_report_job(spark, args.landing_folder, args.namespace, args.report_folder, staging)
+        print(f"The report is in {run.report_path}, and the inputs are in {run.retired_to}.")
+    else:
+        print(f"The report is in {report_from_staging(staging, args.namespace, args.report_folder)}.")
     read_report(spark, args.report_folder).orderBy("position").show(truncate=False)
-    print(f"The report is in {run.report_path}, and the inputs are in {run.retired_to}.")
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -113,7 +117,7 @@ def _parser() -> argparse.ArgumentParser:
     staged.add_argument("--jdbc-url", help="stage in this database, not in Spark's catalog")
 
     job = commands.add_parser("report", parents=[staged], help="load both extracts, write the report, retire them")
-    job.add_argument("landing_folder")
+    job.add_argument("landing_folder", nargs="?", help="without one, report on the tables as they are")
     job.add_argument("--report-folder", required=True)
     job.set_defaults(run=_report)
 

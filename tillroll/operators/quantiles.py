@@ -15,6 +15,8 @@ Place = Callable[[Column], Column]
 _BANDS_PER_LOG = 1024
 _SKETCH_POINTS = 2000
 _SKETCH_ACCURACY = 10_000
+# Sketches are large, so those of a huge table are not all merged in one task.
+_TASKS_PER_SKETCH = 1024
 
 
 def place_at(numerator: int, denominator: int) -> Place:
@@ -60,7 +62,7 @@ def weighted_percentiles(rows: DataFrame, key: str, value: str, weight: str, per
     Rows of one weight share a sketch. Each sketch is read at evenly spaced ranks, and those points are merged.
     """
     ranks = F.expr(f"array({', '.join(f'{point / _SKETCH_POINTS}d' for point in range(1, _SKETCH_POINTS + 1))})")
-    sketches = rows.groupBy(key, weight).agg(
+    sketches = rows.groupBy(key, weight, F.floor(F.spark_partition_id() / _TASKS_PER_SKETCH)).agg(
         (F.count(value) * F.col(weight)).alias("_mass"),
         F.percentile_approx(value, ranks, _SKETCH_ACCURACY).alias("_points"),
     )
