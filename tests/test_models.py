@@ -251,8 +251,13 @@ def test_exactly_the_planted_anomalies_raise_an_alert(spark, tmp_path):
             usual = {"id": "1", "item": "Cap", "order_total": total, "rating": rating}
             yield {**usual, **changes, "delivery_id": number, "received_at": CUTOFF}
 
-    orders = [order for number in range(150) for order in delivery(number)]
-    orders += [*delivery(901, scale=100), *delivery(902, item=None), *delivery(903, size=2000)]
+    planted = {
+        "order_value_high": {"scale": 100},
+        "missing_item_high": {"item": None},
+        "row_count_high": {"size": 2000},
+        "damaged_id_high": {"id": "1.0"},
+    }
+    oddities = [*planted.values(), *[{}] * 150]
+    orders = [order for number, oddity in enumerate(oddities) for order in delivery(number, **oddity)]
     alerts = queries.delivery_anomaly_alerts(spark, write_data_dir(tmp_path, order_rows=orders)).where("alert")
-    expected = [(901, "order_value_high"), (902, "missing_item_high"), (903, "row_count_high")]
-    assert_rows(alerts.select("delivery_id", "reasons"), expected)
+    assert_rows(alerts.select("delivery_id", "reasons"), enumerate(planted))

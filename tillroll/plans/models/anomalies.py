@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import to_number
 from tillroll.functions.orders import is_cancelled, is_zeroed, order_date, valid_rating
+from tillroll.functions.text import normal_id
 from tillroll.layout import ORDER_COLUMNS
 from tillroll.operators.rows import cleaned
 from tillroll.scratch import materialize
@@ -21,8 +22,9 @@ def delivery_anomalies(orders: DataFrame, threshold: float = 5.0) -> DataFrame:
     """One row per delivery, with an `alert` if any of its measures is far from what is usual among all deliveries.
 
     The measures are its size, its typical value, units and rating, and the shares of its rows that are cancelled,
-    undated, unreadable or lack each field. `anomaly_score` is the largest departure, in robust standard deviations
-    that allow for the noise of small files. `reasons` names the measures beyond the threshold, the strongest first.
+    have a damaged id, date or total, or lack each field. `anomaly_score` is the largest departure, in robust standard
+    deviations that allow for the noise of small files. `reasons` names the measures beyond the threshold, the
+    strongest first.
     """
     measures = _measures(orders)
     scored = _departures(measures).withColumn("size", F.abs("departure"))
@@ -50,6 +52,7 @@ def _measures(orders: DataFrame) -> DataFrame:
     }
     shares = {
         "cancelled": is_cancelled(),
+        "damaged_id": ~F.col("id").eqNullSafe(normal_id("id")),
         "undated": order_date().isNull(),
         "unreadable_total": is_zeroed(),
         **{f"missing_{name}": F.col(name).isNull() for name in ORDER_COLUMNS},
@@ -85,6 +88,6 @@ def _departures(measures: DataFrame) -> DataFrame:
 
 
 def _learn(measures: DataFrame, **statistics: Column) -> DataFrame:
-    """Statistics over all deliveries, ready to join back. There is one row for each of the sixteen measures."""
+    """Statistics over all deliveries, ready to join back. There is only one row per measure."""
     learned = measures.groupBy("measure").agg(*(statistic.alias(name) for name, statistic in statistics.items()))
     return F.broadcast(materialize(learned))
