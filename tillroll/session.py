@@ -10,6 +10,8 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Where each task's share of the customers turns out this small, a join hashes them and need not sort the orders.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording where each column expression was written takes several calls into the JVM per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Generated code is compiled once and reused, also by the sessions that streams clone.
