@@ -39,14 +39,19 @@ def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFram
 
 
 def spread_join(
-    left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner", many_to_many: bool = False
+    left: DataFrame,
+    right: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    many_to_many: bool = False,
+    salt_by: Sequence[str] = (),
 ) -> DataFrame:
     """An inner, left, left_semi or left_anti equi-join that spreads the left side's hot keys over many tasks.
 
     Adaptive execution cannot split a skewed join when one side comes straight from an aggregation, as most of ours
     do. So unless Spark is going to broadcast the right side, one narrow pass finds the hot keys. Their left rows are
     salted and their right rows repeated once per salt. With `many_to_many`, an inner join is protected both ways.
-    Select the columns that you need first: the salt reads them all.
+    Select the columns that you need first: the salt reads them all, unless `salt_by` names some of the left side.
     """
     if how not in ("inner", "left", "left_semi", "left_anti") or (many_to_many and how != "inner"):
         raise ValueError(f"A {how} join would show the repeated rows of a spread key.")
@@ -61,10 +66,10 @@ def spread_join(
     salts = []
     if left_ways is not None:
         salts.append("_left_salt")
-        left, right = _salted(left, right, left_ways, salts[-1])
+        left, right = _salted(left, right, left_ways, salts[-1], salt_by or left.columns)
     if right_ways is not None:
         salts.append("_right_salt")
-        right, left = _salted(right, left, right_ways, salts[-1])
+        right, left = _salted(right, left, right_ways, salts[-1], right.columns)
     return left.join(right, keys + salts, how).drop(*salts)
 
 
@@ -99,9 +104,11 @@ def _ways(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return F.coalesce(*choices, F.lit(1)) if choices else None
 
 
-def _salted(spread: DataFrame, repeated: DataFrame, ways: Column, salt: str) -> tuple[DataFrame, DataFrame]:
+def _salted(
+    spread: DataFrame, repeated: DataFrame, ways: Column, salt: str, salt_by: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
     """Both sides with a `salt` column to join on: one of its values for each row of `spread`, all for `repeated`."""
     # The partition number parts equal rows. Unlike a random number, it is the same when a lost task runs again.
-    draw = F.xxhash64(F.spark_partition_id(), *spread.columns)
+    draw = F.xxhash64(F.spark_partition_id(), *salt_by)
     every_salt = F.explode(F.sequence(F.lit(0), ways - 1))
     return spread.withColumn(salt, F.pmod(draw, ways).cast("int")), repeated.withColumn(salt, every_salt)

@@ -1,10 +1,13 @@
 """Working space that all executors share and that outlives the loss of any of them."""
 
+import functools
+import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from typing import ParamSpec
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -14,19 +17,19 @@ from tillroll.files import child, literal_path, make_transient_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_Arguments = ParamSpec("_Arguments")
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named in `spark.checkpoint.dir`. Only a session on one machine may leave that unset."""
+    """The folder named in `spark.checkpoint.dir`. Only a session within one process may leave that unset."""
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise JobError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can read and write.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-"))
-    return context.getCheckpointDir()
+    return _folder_of_this_process()
 
 
 def fresh_path(spark: SparkSession, purpose: str) -> str:
@@ -36,7 +39,10 @@ def fresh_path(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """A block at whose end the rows that it materialized are removed. Its results must be stored by then."""
+    """A block, or as a decorator a job, at whose end the rows that it materialized are removed.
+
+    Its results must be stored by then.
+    """
     with ExitStack() as scope:
         scope.callback(_scope.reset, _scope.set(scope))
         yield
@@ -47,12 +53,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage. Unlike a checkpoint, Parquet lets later steps skip columns and tells Spark the true size.
     """
-    spark = rows.sparkSession
-    folder, remove = make_transient_folder(spark, shared_folder(spark))
-    if scope := _scope.get():
-        scope.callback(remove)
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(literal_path(folder))
+    return _materialize_in(_scope.get(), rows)
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -60,3 +61,29 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     written = Observation()
     stored = materialize(rows.observe(written, F.count("*").alias("rows")))
     return stored, written.get["rows"]
+
+
+def keeping_only_result(job: Callable[_Arguments, DataFrame]) -> Callable[_Arguments, DataFrame]:
+    """Make a job `materialize` its result, and then remove all that it materialized on the way."""
+
+    @functools.wraps(job)
+    def run(*args: _Arguments.args, **kwargs: _Arguments.kwargs) -> DataFrame:
+        callers_scope = _scope.get()
+        with scratch_scope():
+            return _materialize_in(callers_scope, job(*args, **kwargs))
+
+    return run
+
+
+def _materialize_in(scope: ExitStack | None, rows: DataFrame) -> DataFrame:
+    spark = rows.sparkSession
+    folder, remove = make_transient_folder(spark, shared_folder(spark))
+    if scope:
+        scope.callback(remove)
+    rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(literal_path(folder))
+
+
+@functools.cache
+def _folder_of_this_process() -> str:
+    return "file:" + tempfile.mkdtemp(prefix="tillroll-")
