@@ -43,8 +43,12 @@ def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows pass Spark's own size check for a broadcast join, in which the other side is not shuffled."""
-    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return estimate <= _sql_settings(rows.sparkSession).autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= _sql_settings(rows.sparkSession).autoBroadcastJoinThreshold()
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark plans with: for stored rows, that of their files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
