@@ -24,6 +24,8 @@ _STEM_LENGTHS = (0, 3, 4, 5, 6, 7)
 _LONGEST_WORD = 40
 _CANDIDATES = 5_000
 
+# In choosing terms, an example counts for at most so many uses of each.
+_MOST_USES = 5
 # The G statistic that chance reaches once in a thousand times.
 _SIGNIFICANT = 10.83
 
@@ -70,7 +72,7 @@ def collect_counts(examples: DataFrame, vocabulary: Sequence[str]) -> tuple[pa.T
 
 
 def telling_terms(examples: DataFrame, limit: int) -> list[str]:
-    """`ANY_WORD`, and up to `limit` terms that significantly more positive examples have than negative ones.
+    """`ANY_WORD`, and up to `limit` terms that positive examples use significantly more often than negative ones.
 
     Terms are taken one by one, and each halves the weight of the examples that have it. So the rare kinds of positive
     text get their terms too, and the incidental words of a much copied one do not.
@@ -83,8 +85,9 @@ def telling_terms(examples: DataFrame, limit: int) -> list[str]:
     _, held = collect_counts(examples.where("label"), terms)
 
     chosen, weights, owners = [], np.ones(len(held)), held.owners()
+    uses = np.minimum(held.weights, _MOST_USES)
     while len(chosen) < limit:
-        in_positives = np.bincount(held.terms, weights[owners], len(terms))
+        in_positives = np.bincount(held.terms, weights[owners] * uses, len(terms))
         strengths = _g_statistic(in_positives, in_negatives, positives, negatives)
         strengths[chosen] = 0
         if strengths.max() < _SIGNIFICANT:
@@ -109,26 +112,27 @@ def _terms_of(runs: pa.Array) -> tuple[np.ndarray, pa.Array]:
 
 
 def _candidates(examples: DataFrame) -> pa.Table:
-    """The terms with the highest smoothed share of positive examples. Longer ones come first, and so win ties."""
+    """The terms with the highest smoothed share of uses in positive examples. Longer ones come first, to win ties."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in (batch[part] for batch in batches for part in pieces(batch["text"])):
             counts, terms = term_counts(piece["text"])
             is_positive = piece["label"].to_numpy(zero_copy_only=False)[counts.owners()]
-            holders = [np.bincount(counts.terms[side], minlength=len(terms)) for side in (is_positive, ~is_positive)]
-            yield pa.record_batch([terms, *holders], ["term", "positives", "negatives"])
+            uses = np.minimum(counts.weights, _MOST_USES)
+            sums = (np.bincount(counts.terms, each) for each in (is_positive, uses * is_positive, uses * ~is_positive))
+            yield pa.record_batch([terms, *(column.astype(np.int64) for column in sums)], ["term", *totals])
 
-    texts = examples.select("label", valid_text("text").alias("text"))
-    counts = texts.mapInArrow(count, "term string, positives bigint, negatives bigint").groupBy("term")
-    counts = counts.agg(F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives"))
+    texts, totals = examples.select("label", valid_text("text").alias("text")), ("holders", "positives", "negatives")
+    counts = texts.mapInArrow(count, "term string, holders bigint, positives bigint, negatives bigint")
+    counts = counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in totals))
     share = F.col("positives") / (F.col("positives") + F.col("negatives") + 20)
-    best = counts.where((F.col("positives") > 1) & (F.col("term") != ANY_WORD)).orderBy(share.desc(), "term")
+    best = counts.where((F.col("holders") > 1) & (F.col("term") != ANY_WORD)).orderBy(share.desc(), "term")
     best = best.limit(_CANDIDATES).withColumn("length", F.length("term")).toArrow()
     return best.sort_by([("length", "descending"), ("term", "ascending")])
 
 
 def _g_statistic(in_positives: np.ndarray, in_negatives: np.ndarray, positives: int, negatives: int) -> np.ndarray:
-    """Dunning's log-likelihood ratio of each term's two-by-two table; 0 for terms that lean to the negatives."""
-    seen = np.array([[in_positives, positives - in_positives], [in_negatives, negatives - in_negatives]]) + 1e-9
-    expected = seen.sum(axis=0) * seen.sum(axis=1, keepdims=True) / (positives + negatives)
-    return 2 * (seen * np.log(seen / expected)).sum(axis=(0, 1)) * (seen[0, 0] > expected[0, 0])
+    """The log-likelihood ratio of each term's uses against an even spread; 0 for terms that lean to the negatives."""
+    seen = np.array([in_positives, in_negatives]) + 1e-9
+    expected = seen.sum(axis=0) * np.array([[positives], [negatives]]) / (positives + negatives)
+    return 2 * (seen * np.log(seen / expected)).sum(axis=0) * (seen[0] > expected[0])

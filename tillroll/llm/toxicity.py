@@ -73,7 +73,7 @@ class ToxicityModel:
 
 @scratch_scope()
 def train_toxicity_model(
-    documents: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_terms: int = 1_000, neighbours: int = 15
+    documents: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_terms: int = 1_000, neighbours: int = 9
 ) -> ToxicityModel:
     """Index at most `max_examples` of the documents for which `labels` has a `toxic` of 0 or 1.
 
