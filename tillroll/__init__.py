@@ -1 +1,8 @@
-"""Spark jobs that load a shop's customer and order extracts, check them and report on them."""
+
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry the code that they need of this package, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
