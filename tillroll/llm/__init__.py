@@ -3,10 +3,3 @@
 Each operator has a module of its own and works on DataFrames; `queries` applies them to a data folder. Nothing else in
 the library depends on this package.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry this package's code with them, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

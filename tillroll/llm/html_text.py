@@ -11,7 +11,6 @@ furniture is taken out first. Each page is read on its own: the job is one pass
 import math
 import re
 from collections.abc import Iterator
-from operator import attrgetter
 
 from pyspark.sql import DataFrame
 
@@ -44,6 +43,10 @@ _GROUPS = _CONTAINERS | {"dl", "ol", "table", "ul"}
 
 # Most links go with the furniture. Without a usual share of them, density would no longer follow a text's length.
 _LEAST_LINK_SHARE = 0.2
+# A part beside the article must have this share of its length, and a rival to a titled one this many times its sum.
+_LEAST_PART = 0.25
+_TITLED_LEAD = 10
+
 _PARAGRAPH_BREAK = re.compile(rf"{re.escape(BLOCK_EDGE)}|{LINE_BREAK}(?:\s*+{LINE_BREAK})++")
 
 
@@ -130,10 +133,9 @@ def _measure(elements: list[Element]) -> None:
 
 def _content(page: Page, elements: list[Element]) -> list[Element]:
     """The outermost elements to take, in page order. Menus within them that miss the threshold are blanked."""
-    densest = max((element for element in elements if element.tag in _CONTAINERS), key=attrgetter("density_sum"))
-    path = list(_up_from(densest))
-    threshold = min(element.density for element in path)
     titles = _titles(elements)
+    path = list(_up_from(_densest(elements)))
+    threshold = min(element.density for element in path)
     article = _whole_article(path, titles)
 
     taken, within, on_path = [], set(), set(path)
@@ -146,12 +148,25 @@ def _content(page: Page, elements: list[Element]) -> list[Element]:
                 within.add(element)
             continue
         is_beside = article.tag != "article" and element.parent in on_path and element not in on_path
-        if element is article or (is_beside and (element.density >= threshold or titles == {element})):
+        is_prose = (element.tags or element.tag == "p") and element.chars >= _LEAST_PART * article.chars
+        belongs = (is_prose and element.density >= threshold) or titles == {element}
+        if element is article or (is_beside and belongs):
             taken.append(element)
             within.add(element)
     return taken
 
 
+def _densest(elements: list[Element]) -> Element:
+    """The container with the greatest density sum. Unmarked comments can outweigh an article, so a titled one leads."""
+    heading = next((element for element in elements if element.tag == "h1"), None)
+    leading = {element for element in _up_from(heading) if element.tag == "article"}
+    for element in elements:
+        if element.parent in leading:
+            leading.add(element)
+    containers = (element for element in elements if element.tag in _CONTAINERS)
+    return max(containers, key=lambda element: element.density_sum * (_TITLED_LEAD if element in leading else 1))
+
+
 def _whole_article(path: list[Element], titles: set[Element]) -> Element:
     """The densest element may be one section. This is the article around it, if the markup or a title shows one."""
     titled = {title.parent for title in titles}

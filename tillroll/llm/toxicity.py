@@ -78,7 +78,7 @@ def train_toxicity_model(
     """Index at most `max_examples` of the documents for which `labels` has a `toxic` of 0 or 1.
 
     Null ids and labels are ignored, and an id or a text that repeats counts once, as toxic if any of its labels says
-    so. Votes are calibrated on the examples themselves, each judged by the others. Without examples all scores are 0.
+    so. Votes are calibrated on the examples themselves, each judged by the others. With no toxic one, all scores are 0.
     """
     examples = store(labelled_examples(documents, labels, "toxic", max_examples))
     vocabulary = telling_terms(examples, max_terms)
@@ -90,7 +90,7 @@ def train_toxicity_model(
     vectors = tf_idf(counts.take(order), idf)
     doc_ids, toxic = (table[name].to_numpy()[order] for name in ("doc_id", "label"))
     model = ToxicityModel(vocabulary, idf, BlockMaxIndex.of(vectors, len(vocabulary)), doc_ids, toxic, neighbours)
-    return _calibrated(model, vectors) if len(vectors) else model
+    return _calibrated(model, vectors) if toxic.any() else model
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
