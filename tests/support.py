@@ -1,12 +1,15 @@
 """Building small data folders, and comparing Spark's results with expected rows."""
 
+import json
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
-from contextlib import redirect_stdout
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from io import StringIO
 from pathlib import Path
+from tempfile import TemporaryDirectory
 
 import duckdb
 import pyarrow as pa
@@ -66,11 +69,11 @@ def write_file(path: Path, text: str) -> str:
     return str(path)
 
 
-def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
+def run_sql(data_dir: str | Path, sql: str, tables: Iterable[str] = SCHEMAS) -> pa.Table:
     """Run SQL in DuckDB, with the folder's tables as views."""
     with duckdb.connect(config={"temp_directory": ""}) as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
+        for name in tables:
             path = Path(data_dir, f"{name}.parquet")
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
         return connection.sql(sql).to_arrow_table()
@@ -107,6 +110,29 @@ def largest_partition(rows: DataFrame) -> int:
     return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
 
+@contextmanager
+def counting_rows(spark: SparkSession) -> Iterator[Counter]:
+    """After the block, how many rows its tasks `read` and `shuffled`, by an event log that is kept for its length."""
+    context, counts, jvm = spark.sparkContext._jsc.sc(), Counter(), spark._jvm
+    with TemporaryDirectory() as folder:
+        settings = context.getConf().set("spark.eventLog.compress", "false")
+        naming = "counted", jvm.scala.Option.empty(), jvm.java.io.File(folder).toURI()
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(*naming, settings, context.hadoopConfiguration())
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            yield counts
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        lines = (line for path in Path(folder).rglob("events_*") for line in path.read_bytes().splitlines())
+        for metrics in filter(None, (json.loads(line).get("Task Metrics") for line in lines)):
+            counts["read"] += metrics["Input Metrics"]["Records Read"]
+            counts["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+
+
 def failing_at(rows: DataFrame, column: str, value: object) -> DataFrame:
     """The same rows, except that the task which reaches this value fails."""
     return rows.withColumn(column, F.when(F.col(column) == value, F.raise_error("broken")).otherwise(F.col(column)))
