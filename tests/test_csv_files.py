@@ -3,16 +3,17 @@
 import csv
 import io
 import random
+import re
 from pathlib import Path
 
 import pytest
 
 from tests import by_hand
 from tests.odd_rows import BYTE_ORDER_MARK
-from tests.support import assert_rows, write_file
+from tests.support import assert_rows, largest_partition, write_file
 from tillroll.errors import LoadError, MissingInputError
 from tillroll.session import using_settings
-from tillroll.sources.csv_files import find_inputs, read_csv, retire_inputs
+from tillroll.sources.csv_files import find_inputs, landed_inputs, read_csv, retire_inputs
 
 FILES = {
     "mark_and_no_last_line_end": f"{BYTE_ORDER_MARK}Id,note\r\n1,a\r\n2,b",
@@ -24,6 +25,8 @@ FILES = {
     "quoted_carriage_returns": f'{BYTE_ORDER_MARK}Id,note\r\n1,"a\r\nb"\r\n2,"c\rd\ne"\r\n',
     "two_fields_that_span_lines": 'Id,note\r\n"1\n2","\na\n"\r\n3,c\r\n',
     "stray_quotes": 'Id,note\r\n1,5" nail\r\n2,"a\nb"\r\n3,size 5"\r\n4,"big" one\r\n',
+    "text_after_closing_quotes": 'Id,note\n1,"big" one\n"Male" ,"a"b"c"\n',
+    "a_character_that_is_none": 'Id,note\na\uffffb,"c\uffff"\n',
     "mixed_line_ends": "Id,note\r1,a\r\n2,b\n3,c\r",
     "line_of_spaces": "Id,note\n  \n1,a\n",
     "one_column": 'Id\n1\n""\n2\n',
@@ -44,6 +47,42 @@ def test_a_file_is_read_by_its_header(spark, tmp_path, text):
     assert_reads_as_python_does(read_csv(spark, write_file(tmp_path / "in [1].csv", text)), text)
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+@pytest.mark.parametrize("split_bytes", ["16", "128m"])
+def test_neither_the_size_of_a_split_nor_the_line_end_changes_a_value(spark, tmp_path, line_end, split_bytes):
+    texts = [re.sub(r"\r\n?|\n", line_end, text) for text in FILES.values()]
+    # Files with the same header are the parts of one extract.
+    for number, parts in enumerate(by_hand.grouped(texts, lambda text: tuple(by_hand.parse_csv(text)[0])).values()):
+        for part, text in enumerate(parts):
+            write_file(tmp_path / str(number) / f"{part}.csv", text)
+        with using_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+            rows = read_csv(spark, str(tmp_path / str(number)))
+            assert rows.columns == by_hand.parse_csv(parts[0])[0]
+            assert_rows(rows, [record for text in parts for record in by_hand.loaded_records(text)])
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_plain_lines_give_the_same_values_on_either_route(spark, tmp_path, multi_line):
+    rng, text = random.Random(3), io.StringIO()
+    records = [["".join(rng.choices('a ,"\\#\t\0é', k=rng.randrange(5))) for _ in range(3)] for _ in range(500)]
+    csv.writer(text).writerows([["a", "b", "c"], *records])
+    path = write_file(tmp_path / "in.csv", text.getvalue())
+    assert_reads_as_python_does(read_csv(spark, path, multi_line), text.getvalue())
+
+
+def test_a_header_is_read_to_its_end_however_many_lines_it_spans(spark, tmp_path):
+    text = 'Id,"' + "line\r\n" * 1200 + '",last\n1,2,3\n'
+    assert_reads_as_python_does(read_csv(spark, write_file(tmp_path / "in.csv", text)), text)
+
+
+def test_a_large_file_with_only_carriage_returns_is_read_by_many_tasks(spark, tmp_path):
+    text = "Id,note\r" + "".join(f'{number},"two\rlines"\r' for number in range(3000))
+    with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        rows = read_csv(spark, write_file(tmp_path / "in.csv", text))
+        assert largest_partition(rows) < 1000
+        assert_reads_as_python_does(rows, text)
+
+
 @pytest.mark.parametrize("text", ["", "\nId,note\n1,a\n"])
 def test_a_file_without_a_header_has_no_columns_and_no_rows(spark, tmp_path, text):
     rows = read_csv(spark, write_file(tmp_path / "in.csv", text))
@@ -56,7 +95,7 @@ def test_an_empty_or_repeated_name_is_refused(spark, tmp_path, header):
         read_csv(spark, write_file(tmp_path / "in.csv", f"{header}\n1,2\n"))
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
 def test_records_may_span_the_splits_of_a_large_file(spark, tmp_path, line_end):
     rng = random.Random(6)
     pieces = ["a", "text ", ",", '"', "\n", "\n", "\r\n", "\r"]
@@ -65,7 +104,7 @@ def test_records_may_span_the_splits_of_a_large_file(spark, tmp_path, line_end):
     csv.writer(text, lineterminator=line_end).writerows([["a", "b", "c"], *records])
     with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         rows = read_csv(spark, write_file(tmp_path / "in.csv", text.getvalue()))
-    assert_reads_as_python_does(rows, text.getvalue())
+        assert_reads_as_python_does(rows, text.getvalue())
 
 
 @pytest.mark.parametrize("lines_per_chunk", ["1", "3", "1000"])
@@ -74,7 +113,7 @@ def test_any_use_of_quotes_is_followed_across_splits(spark, tmp_path, lines_per_
     chunking = {"spark.sql.execution.arrow.maxRecordsPerBatch": lines_per_chunk}
     with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "300", **chunking}):
         rows = read_csv(spark, write_file(tmp_path / "in.csv", text))
-    assert_reads_as_python_does(rows, text)
+        assert_reads_as_python_does(rows, text)
 
 
 @pytest.mark.parametrize("value", ["a", '"a\r\nb"'])
@@ -103,6 +142,6 @@ def test_every_missing_candidate_is_named(spark, tmp_path):
 def test_retiring_moves_only_the_inputs_and_deletes_nothing(spark, tmp_path):
     write_file(tmp_path / "Order.csv", "Id\n1\n")
     write_file(tmp_path / "notes.txt", "stays")
-    archive = retire_inputs(spark, str(tmp_path), ["Orders.csv", "Order.csv"])
+    archive = retire_inputs(spark, str(tmp_path), landed_inputs(spark, str(tmp_path), ["Orders.csv", "Order.csv"]))
     assert Path(archive, "Order.csv").read_text() == "Id\n1\n"
     assert {path.name for path in tmp_path.iterdir()} == {"notes.txt", "retired"}

@@ -3,6 +3,7 @@
 import re
 import uuid
 from collections.abc import Callable
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -26,6 +27,29 @@ def names_in(spark: SparkSession, folder: str) -> set[str]:
     return {status.getPath().getName() for status in file_system.listStatus(path)}
 
 
+def stamp_of(spark: SparkSession, location: str) -> tuple[int, int] | None:
+    """When a file or folder last changed and its size, which show whether it was replaced; None if it is missing."""
+    file_system, path = _locate(spark, location)
+    if not file_system.exists(path):
+        return None
+    status = file_system.getFileStatus(path)
+    return status.getModificationTime(), status.getLen()
+
+
+def read_bytes(spark: SparkSession, file: str, start: int, length: int) -> bytes:
+    """So many bytes of a file, or fewer if it ends sooner."""
+    file_system, path = _locate(spark, file)
+    with closing(file_system.open(path)) as stream:
+        stream.seek(start)
+        return bytes(stream.readNBytes(length))
+
+
+def touch(spark: SparkSession, file: str) -> None:
+    """Make an empty file, and its folder if needed, unless it exists."""
+    file_system, path = _locate(spark, file)
+    file_system.createNewFile(path)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Move a file or folder within its file system, making the target's parent if needed."""
     file_system, source_path = _locate(spark, source)

@@ -17,6 +17,7 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+[^,\r\n]*+'
 _LINE = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+_STRICT_FIELD = f'(?:"{_QUOTED_TEXT}"|[^,"]*+)'
 _SIMPLE_FIELD = '(?:"[^"]*+"|[^,"]*+)'
 _SIMPLE_LINE = rf"\A{_SIMPLE_FIELD}(?:,{_SIMPLE_FIELD})*+\z"
 _HEADER = rf"\A{BYTE_ORDER_MARK}?+({_LINE})"
@@ -24,11 +25,6 @@ _HEADER = rf"\A{BYTE_ORDER_MARK}?+({_LINE})"
 _RECORD = rf"(?:{_HEADER}|\G(?!\A))[\r\n]++({_LINE})"
 
 
-def without_mark(text: Column) -> Column:
-    """The start of a file without its byte-order mark."""
-    return F.regexp_replace(text, rf"\A{BYTE_ORDER_MARK}", "")
-
-
 def header_line(text: Column) -> Column:
     """A file's first line without the byte-order mark; empty if the file has no header."""
     return F.regexp_extract(text, _HEADER, 1)
@@ -49,19 +45,15 @@ def split_lines(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_LINE), 0)
 
 
-def is_one_line(text: Column) -> Column:
-    """Whether a piece of a file that starts outside quotes has line breaks only inside them."""
-    return text.rlike(rf"\A{_LINE}\z")
-
-
-def leaves_field_open(text: Column) -> Column:
-    """Whether a piece of a file that starts outside quotes ends inside them."""
-    return text.contains('"') & text.rlike(rf'\A{BYTE_ORDER_MARK}?+(?:{_FIELD}[,\r\n])*+"{_QUOTED_TEXT}\z')
+def is_well_quoted(line: Column) -> Column:
+    """Whether each field of a line either has no quote, or is wholly in quotes and doubles those within it."""
+    return ~line.contains('"') | line.rlike(rf"\A{_STRICT_FIELD}(?:,{_STRICT_FIELD})*+\z")
 
 
-def from_inside_quotes(text: Column) -> Column:
-    """A piece of a file that starts inside a quoted field, made into one that starts with that field."""
-    return F.concat(F.lit('"'), text)
+def well_quoted(line: Column) -> Column:
+    """The line with the same fields, written so that any parser reads them alike, whatever stray quotes it has."""
+    escaped = F.transform(split_fields(line), lambda field: F.replace(field, F.lit('"'), F.lit('""')))
+    return F.concat(F.lit('"'), F.array_join(escaped, '","'), F.lit('"'))
 
 
 def split_fields(line: Column) -> Column:

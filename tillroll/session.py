@@ -61,5 +61,10 @@ def bytes_per_task(spark: SparkSession) -> int:
     return _sql_settings(spark).filesMaxPartitionBytes()
 
 
+def smallest_split(spark: SparkSession) -> int:
+    """The size up to which Spark never splits a file."""
+    return min(bytes_per_task(spark), _sql_settings(spark).filesOpenCostInBytes())
+
+
 def _sql_settings(spark: SparkSession) -> JavaObject:
     return spark._jsparkSession.sessionState().conf()

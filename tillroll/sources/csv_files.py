@@ -5,7 +5,7 @@ An extract is one UTF-8 file, or a folder of parts that all start with the same
 
 import csv
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,18 +13,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillroll.errors import LoadError, MissingInputError
-from tillroll.files import child, literal_path, move, names_in
+from tillroll.files import child, literal_path, move, names_in, stamp_of
 from tillroll.functions import csv_text
 from tillroll.operators.rows import with_computed
-from tillroll.session import bytes_per_task
 from tillroll.sources.csv_records import read_records
 
 RETIRED_FOLDER = "retired"
 
-# Spark's defaults take a backslash for an escape, drop NUL characters and ignore a part's own header.
-CSV_OPTIONS = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"', "enforceSchema": "false"}
+# Spark's defaults take a backslash for an escape and drop NUL characters.
+_DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
-_MAX_HEADER_LINES = 1000
+# Outside quotes, `from_csv` takes this character for the end of a line.
+_RESERVED = "\uffff"
+
+_Stamps = Mapping[str, tuple[int, int] | None]
 
 
 def find_inputs(spark: SparkSession, folder: str, *candidates: Sequence[str]) -> list[str]:
@@ -39,14 +41,20 @@ def find_inputs(spark: SparkSession, folder: str, *candidates: Sequence[str]) ->
     return [child(folder, next(name for name in names if name in present)) for names in candidates]
 
 
-def retire_inputs(spark: SparkSession, folder: str, names: Iterable[str]) -> str:
-    """Move those of the named files that exist to a new subfolder of `retired`, and give its path.
+def landed_inputs(spark: SparkSession, folder: str, names: Iterable[str]) -> _Stamps:
+    """Those of the named files that the folder holds now, for `retire_inputs`."""
+    return {name: stamp_of(spark, child(folder, name)) for name in sorted(names_in(spark, folder).intersection(names))}
+
+
+def retire_inputs(spark: SparkSession, folder: str, landed: _Stamps) -> str:
+    """Move the `landed_inputs` to a new subfolder of `retired`, and give its path.
 
-    The next run then sees only what lands after this one. Nothing is deleted.
+    A file that has landed or been replaced since then stays for the next run. Nothing is deleted.
     """
     archive = child(folder, RETIRED_FOLDER, f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}")
-    for name in sorted(names_in(spark, folder).intersection(names)):
-        move(spark, child(folder, name), child(archive, name))
+    for name, stamp in landed.items():
+        if stamp_of(spark, child(folder, name)) == stamp:
+            move(spark, child(folder, name), child(archive, name))
     return archive
 
 
@@ -58,66 +66,61 @@ def text_schema(names: Iterable[str]) -> StructType:
 def read_header(spark: SparkSession, path: str) -> list[str]:
     """An extract's column names exactly as written; none if its first line is empty."""
     top = spark.read.text(literal_path(path)).where(F.col("_metadata.file_block_start") == 0)
-    lines = top.take(1)
-    if lines and lines[0].value.count('"') % 2:
-        lines = top.take(_MAX_HEADER_LINES)
-    return next(csv.reader(line.value.removeprefix(csv_text.BYTE_ORDER_MARK) + "\n" for line in lines), [])
+    line, is_whole = top.select("value", csv_text.is_well_quoted(F.col("value"))).first() or ("", True)
+    if not is_whole:
+        line = read_records(spark, [path]).where(F.isnotnull("header_of")).first().line
+    try:
+        return next(csv.reader([line]))
+    except csv.Error as error:
+        raise LoadError(f"The header of {path} cannot be read: {error}.") from error
 
 
 def read_csv(spark: SparkSession, path: str, multi_line: bool | None = None) -> DataFrame:
     """Read an extract by its header, with every field as untrimmed text and empty fields as null.
 
     Short records are padded, long ones are cut and empty lines are skipped. A file without a header has no columns
-    and no rows; one with an empty or repeated name is refused.
-
-    A large file is always read by many tasks, but more slowly if its records span lines. A pass over the text finds
-    out whether they do. Set `multi_line` if you know, to save that pass.
+    and no rows; one with an empty or repeated name is refused. `multi_line` is that of `read_files`.
     """
     header = read_header(spark, path)
     if not header:
         return spark.range(0).select()
     if "" in header or len(set(header)) < len(header):
         raise LoadError(f"The header of {path} has an empty or repeated name: {header}.")
-    # Spark's reader cannot have two columns whose names differ only in case.
-    if len({name.lower() for name in header}) < len(header):
-        return _read_in_chunks(spark, [path], header)
-    if multi_line or (multi_line is None and has_multi_line_records(spark, [path])):
-        return read_multi_line(spark, [path], header)
-    return _read_natively(spark, [path], header, multi_line=False)
-
-
-def has_multi_line_records(spark: SparkSession, paths: Sequence[str]) -> bool:
-    """Whether a record spans lines or is only white space, both of which Spark loses when it reads line by line."""
-    line = F.col("value")
-    is_blank = (line < "!") & line.rlike(r"\A[\x00- ]+\z")
-    lines = spark.read.text(list(map(literal_path, paths)))
-    return not lines.where(csv_text.leaves_field_open(line) | is_blank).isEmpty()
+    return read_files(spark, [path], header, multi_line)
 
 
-def read_multi_line(spark: SparkSession, paths: Sequence[str], header: Sequence[str]) -> DataFrame:
-    """Read files that all have this header, and whose records may span lines.
+def read_files(
+    spark: SparkSession, paths: Sequence[str], header: Sequence[str], multi_line: bool | None = None
+) -> DataFrame:
+    """Read files that each have this header or none. A large file is read by many tasks, whatever its line ends.
 
-    Spark's own multi-line mode reads each file in one task, and misreads quoted carriage returns and mixed line ends.
-    So it is used only for small files without a carriage return.
+    Spark's parser reads all fields, and the size of a file changes no value. If every line is a plain record, Spark
+    also finds the records. Otherwise `read_records` does, which is slower. A pass over the text, which stops at the
+    first other line, finds out which. Set `multi_line` if you know, to save that pass.
     """
-    lines = spark.read.text(list(map(literal_path, paths)), lineSep="\n")
-    is_large = F.col("_metadata.file_size") > bytes_per_task(spark)
-    if lines.where(is_large | F.col("value").contains("\r")).isEmpty():
-        return _read_natively(spark, paths, header, multi_line=True)
-    return _read_in_chunks(spark, paths, header)
+    # Spark's file reader cannot have two columns whose names differ only in case.
+    has_case_clash = len({name.lower() for name in header}) < len(header)
+    if has_case_clash or multi_line or (multi_line is None and not _has_only_plain_lines(spark, paths)):
+        return _parsed(read_records(spark, paths), header)
+    reader = spark.read.schema(text_schema(header)).options(header=True, enforceSchema=False, **_DIALECT)
+    return reader.csv(list(map(literal_path, paths)))
 
 
-def _read_natively(spark: SparkSession, paths: Sequence[str], header: Sequence[str], multi_line: bool) -> DataFrame:
-    reader = spark.read.schema(text_schema(header)).options(multiLine=multi_line, **CSV_OPTIONS)
-    return reader.csv(list(map(literal_path, paths)))
+def _has_only_plain_lines(spark: SparkSession, paths: Sequence[str]) -> bool:
+    """Whether no line is blank, which Spark would skip, and none has a stray quote or leaves one open."""
+    line = F.col("value")
+    is_blank = (line < "!") & line.rlike(r"\A[\x00- ]*\z")
+    return spark.read.text(list(map(literal_path, paths))).where(is_blank | ~csv_text.is_well_quoted(line)).isEmpty()
 
 
-def _read_in_chunks(spark: SparkSession, paths: Sequence[str], header: Sequence[str]) -> DataFrame:
-    records = with_computed(read_records(spark, paths), "fields", csv_text.split_fields(F.col("line")))
+def _parsed(records: DataFrame, header: Sequence[str]) -> DataFrame:
+    line = F.col("line")
     is_data = (
-        F.when(F.col("header_of").isNull(), True)
-        .when(F.col("fields") == F.lit(list(header)), False)
+        F.when(F.isnull("header_of"), True)
+        .when(csv_text.split_fields(line) == F.lit(list(header)), False)
         .otherwise(F.raise_error(F.concat("header_of", F.lit(f" does not have the header {list(header)}."))))
     )
-    values = (csv_text.field_at(F.col("fields"), F.lit(place)).alias(name) for place, name in enumerate(header, 1))
-    return records.where(is_data).select(*values)
+    safe = F.when(csv_text.is_well_quoted(line) & ~line.contains(_RESERVED), line).otherwise(csv_text.well_quoted(line))
+    by_place = ", ".join(f"_{place} string" for place in range(len(header)))
+    fields = F.from_csv(safe, by_place, {"multiLine": "true", **_DIALECT})
+    return with_computed(records.where(is_data), "fields", fields).select("fields.*").toDF(*header)

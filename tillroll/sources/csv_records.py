@@ -1,94 +1,182 @@
-"""Cutting CSV files of any size into records that may span lines, without reading a file in sequence.
+"""Finding where the records of CSV files end, if they may span lines, without reading a file in sequence.
 
-A task cannot tell whether its part of a file starts inside a quoted field. So the text is stored in chunks of whole
-lines, and each chunk is read both ways: as if it started outside quotes, and inside. If both readings end alike, the
-chunk fixes the state. Otherwise it keeps the state or flips it. The last fixing chunk and the flips since then tell
-how each chunk starts. Only the pieces of records that cross the edge of a chunk are shuffled.
+A task cannot tell whether its split of a file starts inside a quoted field. So a first pass over the large files
+follows each split both ways and reports how it would end; chaining those reports tells how each really starts. The
+second pass joins the lines of each record. Nothing is stored, and only records that cross a split's edge are shuffled.
 """
 
-from collections.abc import Iterator, Sequence
+from bisect import bisect_left
+from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
+from itertools import chain, groupby, pairwise
+from operator import attrgetter, itemgetter
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.files import literal_path
+from tillroll.files import literal_path, read_bytes
 from tillroll.functions import csv_text
-from tillroll.operators.ordered import SLICE, OrderedRows
-from tillroll.operators.rows import with_computed
-from tillroll.scratch import materialize
+from tillroll.session import smallest_split
+
+# A text that starts outside quotes and ends inside them, for Arrow's regular expressions.
+_OPEN_FIELD = r'"(?:[^"]|"")*'
+_ENDS_OPEN = rf'\A(?:(?:{_OPEN_FIELD}")?(?:[^",\r\n][^,\r\n]*)?[,\r\n])*{_OPEN_FIELD}\z'
+
+_SAMPLE_BYTES = 1 << 16
+
+
+class _Split(NamedTuple):
+    file: str
+    start: int
+    is_last: bool
+
+
+class _Ending(NamedTuple):
+    """How things stand after the split at `start`: in which split the record began that is still open, if one is."""
+
+    start: int = -1
+    open_since: int | None = None
+    has_header: bool = True
 
 
 def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Each record of the files as the `line` that was written. A file's first has the file's path in `header_of`."""
-    chunks = materialize(_chunks(spark, paths))
-    crosses_edge = F.col("starts_open") | F.col("ends_open")
-    special = materialize(_quote_states(chunks).where(crosses_edge | (F.col("chunk_no") == 1)))
-    marked = chunks.select("place", "text").join(special, "place", "left").fillna(False)
+    """Each record of the files as the `line` that was written. A file's first has the file's path in `header_of`.
+
+    Empty lines are no records, and a file whose first line is empty has none. A quote that is never closed runs up to
+    the line ends that close its file.
+    """
+    files = spark.read.format("binaryFile").load(list(map(literal_path, paths)))
+    sizes, whole_up_to = dict(files.select("path", "length").collect()), smallest_split(spark)
+    large = {path: _usual_line_end(spark, path, size) for path, size in sizes.items() if size > whole_up_to}
+    parts = []
+    for line_end in {"\n", *large.values()}:
+        chosen = [path for path in sizes if large.get(path, "\n") == line_end] if "\r" in large.values() else paths
+        if chosen:
+            endings = _endings(spark, [path for path in large if large[path] == line_end], line_end)
+            parts.append(_whole_texts(_lines(spark, chosen, line_end), endings, line_end))
 
-    is_piece = F.col("lacks_start") | F.col("lacks_end")
-    # Of the chunks that a record lies in, only the last ends it. Without that one, the count is the same in all.
-    record = F.col("endings") - (~F.col("lacks_end")).cast("int")
-    piece = F.when(F.col("lacks_start"), F.substr("line", F.lit(2))).otherwise(F.col("line"))
-    in_order = F.sort_array(F.collect_list(F.struct("chunk_no", piece.alias("piece"))))
-    pieces = _cut(marked.where(crosses_edge)).where(is_piece).groupBy("file", record)
-    glued = pieces.agg(F.max("header_of").alias("header_of"), F.array_join(in_order["piece"], "\n").alias("line"))
-    return _cut(marked).where(~is_piece).select("header_of", "line").union(glued.select("header_of", "line"))
+    # A text was cut at one kind of line end only, and may hold several records that end with the other.
+    text = F.col("text")
+    lines = F.when(text.contains("\r") | text.contains("\n"), csv_text.split_lines(text)).otherwise(F.array(text))
+    records = reduce(DataFrame.union, parts).select("header_of", F.posexplode(lines).alias("index", "line"))
+    return records.where(F.col("line") != "").select(
+        F.when(F.col("index") == 0, F.col("header_of")).alias("header_of"), F.rtrim("line", F.lit("\r\n")).alias("line")
+    )
 
 
-def _chunks(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The `text` in runs of lines, each with its `file`, its `place` and how its two readings end."""
+def _usual_line_end(spark: SparkSession, path: str, size: int) -> str:
+    """Where to cut a file. Either character gives the same records, but one that the file lacks gives one huge line."""
+    sample = read_bytes(spark, path, size // 2, _SAMPLE_BYTES)
+    return "\r" if sample.count(b"\r") > sample.count(b"\n") else "\n"
 
-    def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            runs = pa.Table.from_batches([batch]).group_by(["file", SLICE], use_threads=False)
-            runs = runs.aggregate([("place", "min"), ("text", "list")])
-            columns = [runs["file"], runs[SLICE], runs["place_min"], pc.binary_join(runs["text_list"], "\n")]
-            yield from pa.table(columns, names=batch.schema.names).to_batches()
 
-    lines = spark.read.text(list(map(literal_path, paths)), lineSep="\n").select(
+def _lines(spark: SparkSession, paths: Sequence[str], line_end: str) -> DataFrame:
+    start = F.col("_metadata.file_block_start")
+    return spark.read.text(list(map(literal_path, paths)), lineSep=line_end).select(
         F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias(SLICE),
-        F.monotonically_increasing_id().alias("place"),
-        F.col("value").alias("text"),
-    )
-    return lines.mapInArrow(join_lines, lines.schema.toNullable()).withColumns(
-        {
-            "opens": csv_text.leaves_field_open(F.col("text")),
-            "keeps_open": csv_text.leaves_field_open(csv_text.from_inside_quotes(F.col("text"))),
-            "is_one_line": csv_text.is_one_line(csv_text.from_inside_quotes(F.col("text"))),
-        }
+        start.alias("start"),
+        (start + F.col("_metadata.file_block_length") >= F.col("_metadata.file_size")).alias("is_last"),
+        F.col("value").cast("binary"),
     )
 
 
-def _quote_states(chunks: DataFrame) -> DataFrame:
-    """For each chunk, whether it `starts_open` and `ends_open`, its `chunk_no`, and the `endings` up to it."""
-    opens, keeps_open = F.col("opens"), F.col("keeps_open")
-    flip = (opens & ~keeps_open).cast("int")
-    ends_open_record = ~(keeps_open & F.col("is_one_line"))
-    counted = OrderedRows(["file"], ["place"], sliced=chunks.drop("text")).with_running_sums(
-        chunk_no=F.lit(1), flips=flip, endings=ends_open_record.cast("int")
-    )
-    fixed = counted.with_previous(fixed_at=F.when(opens == keeps_open, opens.cast("int") + F.col("flips"))).rows()
-    starts_open = (F.zeroifnull("fixed_at") + F.col("flips") - flip) % 2 == 1
-    states = {"starts_open": starts_open, "ends_open": F.when(starts_open, keeps_open).otherwise(opens)}
-    return fixed.withColumns(states).select("file", "place", "chunk_no", "endings", *states)
-
-
-def _cut(chunks: DataFrame) -> DataFrame:
-    """The chunks' lines. The first of a chunk may lack its start, and then has a quote put before it."""
-    starts_file = F.col("chunk_no").eqNullSafe(1)
-    text = (
-        F.when(starts_file, csv_text.without_mark(F.col("text")))
-        .when(F.col("starts_open"), csv_text.from_inside_quotes(F.col("text")))
-        .otherwise(F.col("text"))
-    )
-    listed = with_computed(chunks, "lines", csv_text.split_lines(text)).withColumn("last", F.size("lines") - 1)
-    return listed.select("*", F.posexplode("lines").alias("index", "line")).withColumns(
-        {
-            "header_of": F.when(starts_file & (F.col("index") == 0), F.col("file")),
-            "lacks_start": F.col("starts_open") & (F.col("index") == 0),
-            "lacks_end": F.col("ends_open") & (F.col("index") == F.col("last")),
-        }
-    )
+def _endings(spark: SparkSession, paths: Sequence[str], line_end: str) -> dict[str, list[_Ending]]:
+    """The first pass. It collects one small row per split, as many as Spark lists to plan the scan."""
+    if not paths:
+        return {}
+    schema = "file string, start bigint, has_header boolean, opens boolean, keeps_open boolean, ends_record boolean"
+    reports = _lines(spark, paths, line_end).where(~F.col("is_last")).mapInArrow(_followed_both_ways, schema)
+    endings = {}
+    for file, start, has_header, opens, keeps_open, ends_record in sorted(reports.collect()):
+        before = endings.setdefault(file, [_Ending()])[-1]
+        since = before.open_since
+        if since is None or ends_record:
+            since = start if (opens if since is None else keeps_open) else None
+        endings[file].append(_Ending(start, since, before.has_header and has_header))
+    return endings
+
+
+def _followed_both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for split, runs, has_header in _splits(batches):
+        opens, keeps_open, ends_record = False, True, False
+        for lines in runs:
+            from_outside, from_inside = _ends_open(lines, opens, keeps_open)
+            opens, keeps_open, ends_record = from_outside[-1], from_inside[-1], ends_record or not from_inside.all()
+        report = {"has_header": has_header, "opens": opens, "keeps_open": keeps_open, "ends_record": ends_record}
+        yield pa.RecordBatch.from_pylist([{"file": split.file, "start": split.start, **report}])
+
+
+def _whole_texts(lines: DataFrame, endings: Mapping[str, Sequence[_Ending]], line_end: str) -> DataFrame:
+    """The second pass: the `text` between those line ends that lie outside quotes."""
+
+    def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for split, runs, has_header in _splits(batches):
+            earlier = endings.get(split.file, [_Ending()])
+            before = earlier[bisect_left(earlier, split.start, key=attrgetter("start")) - 1]
+            if has_header and before.has_header:
+                yield from _joined(split, runs, before.open_since, line_end.encode())
+
+    texts = lines.mapInArrow(join_lines, "text binary, header_of string, piece_of string, start bigint")
+    texts = texts.withColumn("text", F.col("text").cast("string"))
+    whole = texts.where(F.isnull("piece_of")).select("header_of", "text")
+    if all(ending.open_since is None for ending in chain(*endings.values())):
+        return whole
+    in_order = F.sort_array(F.collect_list(F.struct("start", "text")))["text"]
+    crossing = texts.where(F.isnotnull("piece_of")).groupBy("piece_of")
+    return whole.union(crossing.agg(F.max("header_of"), F.array_join(in_order, line_end)).drop("piece_of"))
+
+
+def _joined(split: _Split, runs: Iterator[pa.Array], since: int | None, line_end: bytes) -> Iterator[pa.RecordBatch]:
+    """A split's texts. Its first and its last may be only a piece of a record, which is named by where it began."""
+
+    def texts(lines: pa.Array, offsets: Sequence[int], header_of: str | None, since: int | None) -> pa.RecordBatch:
+        piece_of = None if since is None else f"{since} {split.file}"
+        marks = {"header_of": pa.scalar(header_of, pa.string()), "piece_of": pa.scalar(piece_of, pa.string())}
+        repeated = {name: pa.repeat(mark, len(offsets) - 1) for name, mark in {**marks, "start": split.start}.items()}
+        return pa.record_batch({"text": pc.binary_join(pa.ListArray.from_arrays(offsets, lines), line_end), **repeated})
+
+    header_of, is_open, rest = split.file if split.start == 0 else None, since is not None, pa.array([], pa.binary())
+    for run in runs:
+        (ends_open,) = _ends_open(run, is_open)
+        ends, is_open = len(rest) + 1 + np.flatnonzero(~ends_open), ends_open[-1]
+        rest = pa.concat_arrays([rest, run])
+        if len(ends):
+            yield texts(rest, [0, ends[0]], header_of, since)
+            yield texts(rest, ends, None, None)
+            header_of, since, rest = None, None, rest[ends[-1] :]
+    if len(rest):
+        yield texts(rest, [0, len(rest)], header_of, split.start if since is None and not split.is_last else since)
+
+
+def _splits(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Split, Iterator[pa.Array], bool]]:
+    """Each split, its lines in runs, and False if it shows that its file starts with an empty line."""
+
+    def runs_in(batch: pa.RecordBatch) -> Iterator[tuple[_Split, pa.Array]]:
+        edges = {0, *chain(*(pc.run_end_encode(batch[name]).run_ends.to_pylist() for name in ("file", "start")))}
+        for start, stop in pairwise(sorted(edges)):
+            split = _Split(*(batch[name][start].as_py() for name in _Split._fields))
+            yield split, batch["value"][start:stop].cast(pa.binary())
+
+    for split, runs in groupby(chain.from_iterable(map(runs_in, batches)), itemgetter(0)):
+        _, first = next(runs)
+        has_header = split.start > 0 or first[0].as_py()[:1] not in b"\r\n"
+        yield split, chain([first], map(itemgetter(1), runs)), has_header
+
+
+def _ends_open(lines: pa.Array, *starts_open: bool) -> list[np.ndarray]:
+    """For each way in which the first line might start, whether each line ends inside quotes.
+
+    A line that ends alike from outside and from inside fixes the state. Any other keeps the state or flips it.
+    """
+    quoted = pc.match_substring(lines, '"').to_numpy(zero_copy_only=False)
+    opens, keeps_open = np.zeros(len(lines), bool), np.ones(len(lines), bool)
+    for ends, prefix in ((opens, b""), (keeps_open, b'"')):
+        texts = pc.binary_join_element_wise(prefix, lines.filter(quoted), b"")
+        ends[quoted] = pc.match_substring_regex(texts, _ENDS_OPEN).to_numpy(zero_copy_only=False)
+    flips = np.cumsum(opens & ~keeps_open)
+    fixing = np.maximum.accumulate(np.where(opens == keeps_open, np.arange(len(lines)), -1))
+    return [(np.where(fixing < 0, state, opens[fixing] + flips[fixing]) + flips) % 2 == 1 for state in starts_open]

@@ -1,7 +1,6 @@
 """Bringing rows into staging tables as they arrive."""
 
 from collections.abc import Callable
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,13 +11,14 @@ from tillroll.files import literal_path
 from tillroll.layout import CUSTOMERS_FILE, ORDER_COLUMNS, ORDER_FIELDS, ORDER_HEADER, ORDERS_FILES
 from tillroll.operators.rows import cleaned, from_header_names
 from tillroll.plans.upkeep.updates import latest_updates
-from tillroll.sources.csv_files import CSV_OPTIONS, has_multi_line_records, read_multi_line, text_schema
+from tillroll.sources.csv_files import read_files, text_schema
 from tillroll.sources.datasets import file_stream_options
 from tillroll.sources.tables import Table
 from tillroll.streaming.keyed_table import KeyedTable
 from tillroll.streaming.runs import StreamRun
 
 _BATCH = "batch_id"
+_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def ingest_orders(
@@ -27,7 +27,7 @@ def ingest_orders(
     run: StreamRun,
     archive_folder: str | None = None,
     files_per_batch: int = 10_000,
-    multi_line: bool = True,
+    multi_line: bool | None = None,
 ) -> StreamingQuery:
     """Append each orders CSV file of the landing folder to the table exactly once.
 
@@ -35,23 +35,22 @@ def ingest_orders(
     the folder whole. A file with another header than the standard one stops the run. With an `archive_folder`, Spark
     also moves consumed files there, a batch or so later, which keeps the landing folder quick to list.
 
-    The stream reads line by line, so large files are split. If a batch's files turn out to have records that span
-    lines, they are read again to suit. Turn `multi_line` off if that never happens, to save the check.
+    The stream only lists the files. Each batch of them is read by `read_files`, with this `multi_line`, so a file gives
+    the same rows as in a batch load.
     """
-    reader = orders.spark.readStream.schema(text_schema(ORDER_HEADER))
-    reader = reader.options(**CSV_OPTIONS, **file_stream_options(files_per_batch))
+    reader = orders.spark.readStream.format("binaryFile").schema(_LISTING)
+    reader = reader.options(**file_stream_options(files_per_batch))
     if archive_folder:
         reader = reader.options(cleanSource="archive", sourceArchiveDir=archive_folder)
     append = _batch_appender(orders, text_schema(ORDER_COLUMNS))
 
-    def store(batch: DataFrame, batch_id: int) -> None:
+    def store(files: DataFrame, batch_id: int) -> None:
         # A batch has at most `files_per_batch` files.
-        paths = [unquote(row.file) for row in batch.select("file").distinct().collect()] if multi_line else []
-        if paths and has_multi_line_records(batch.sparkSession, paths):
-            batch = read_multi_line(batch.sparkSession, paths, ORDER_HEADER)
-        append(cleaned(from_header_names(batch, ORDER_FIELDS)), batch_id)
+        if paths := [file.path for file in files.collect()]:
+            rows = read_files(files.sparkSession, paths, ORDER_HEADER, multi_line)
+            append(cleaned(from_header_names(rows, ORDER_FIELDS)), batch_id)
 
-    return run.start(reader.csv(literal_path(landing_folder)).withColumn("file", F.col("_metadata.file_path")), store)
+    return run.start(reader.load(literal_path(landing_folder)).select("path"), store)
 
 
 def keep_distinct_orders(orders: DataFrame, distinct: Table, run: StreamRun) -> StreamingQuery:
