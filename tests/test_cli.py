@@ -21,6 +21,15 @@ def test_report_consumes_its_inputs_and_can_be_made_again_from_the_tables(spark,
     assert "|Female|12.5" in capsys.readouterr().out
 
 
+def test_tables_that_were_loaded_under_other_names_can_be_reported(spark, tmp_path, table, capsys):
+    extracts = {"buyers": "Id,Full_Name,age,gender\n1,a,20,Male\n", "sales": "Id,Order_Status,Order_Total\n1,,3\n"}
+    for name, text in extracts.items():
+        main(["load", write_file(tmp_path / name, text), "--namespace", table.namespace, "--table", name], spark)
+    names = ["--namespace", table.namespace, "--customers-table", "buyers", "--orders-table", "sales"]
+    assert main(["report", "--report-folder", str(tmp_path), *names], spark) == 0
+    assert "|Male |3.0" in capsys.readouterr().out
+
+
 def test_load_appends_unless_told_to_replace(spark, tmp_path, database):
     extract = write_file(tmp_path / "in.csv", "Id\n1\n")
     command = ["load", extract, "--namespace", "shop", "--table", "ids", "--jdbc-url", database.url]

@@ -18,9 +18,10 @@ from tillroll.plans.models import queries as models
 from tillroll.plans.quality import queries as quality
 from tillroll.plans.report import queries as report
 from tillroll.plans.report import steps
-from tillroll.plans.report.job import report_from_staging, run_report_job
+from tillroll.plans.report.job import CUSTOMERS_TABLE, ORDERS_TABLE, report_from_staging, run_report_job
 from tillroll.plans.sales import queries as sales
 from tillroll.plans.upkeep import queries as upkeep
+from tillroll.scratch import scratch_scope
 from tillroll.session import build_session
 from tillroll.sources.csv_files import read_csv
 from tillroll.sources.database import Database
@@ -72,11 +73,12 @@ def known_queries() -> dict[str, Callable[..., DataFrame]]:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     staging = _staging(spark, args)
+    tables = {"customers_table": args.customers_table, "orders_table": args.orders_table}
     if args.landing_folder:
-        run = run_report_job(spark, args.landing_folder, args.namespace, args.report_folder, staging)
+        run = run_report_job(spark, args.landing_folder, args.namespace, args.report_folder, staging, **tables)
         print(f"The report is in {run.report_path}, and the inputs are in {run.retired_to}.")
     else:
-        print(f"The report is in {report_from_staging(staging, args.namespace, args.report_folder)}.")
+        print(f"The report is in {report_from_staging(staging, args.namespace, args.report_folder, **tables)}.")
     read_report(spark, args.report_folder).orderBy("position").show(truncate=False)
 
 
@@ -91,6 +93,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     ingest_orders(args.landing_folder, orders, run, args.archive_folder).awaitTermination()
 
 
+@scratch_scope()
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     options = {name: value for name, value in vars(args).items() if name in _QUERY_OPTIONS}
     result = args.query(spark, args.data_dir, **options)
@@ -119,6 +122,8 @@ def _parser() -> argparse.ArgumentParser:
     job = commands.add_parser("report", parents=[staged], help="load both extracts, write the report, retire them")
     job.add_argument("landing_folder", nargs="?", help="without one, report on the tables as they are")
     job.add_argument("--report-folder", required=True)
+    job.add_argument("--customers-table", default=CUSTOMERS_TABLE, help="default: %(default)s")
+    job.add_argument("--orders-table", default=ORDERS_TABLE, help="default: %(default)s")
     job.set_defaults(run=_report)
 
     load = commands.add_parser("load", parents=[staged], help="load one CSV extract into a staging table")

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillroll.errors import LoadError, ReportError
+from tillroll.files import child
 from tillroll.operators.rows import cleaned, select_exact
 from tillroll.sources.csv_files import read_csv
-from tillroll.sources.tables import Table
+from tillroll.sources.tables import Table, create_namespace
 
 _HEADER_NAME = "header_name"
 
@@ -42,12 +43,15 @@ class Staging(Protocol):
 
 @dataclass(frozen=True)
 class CatalogStaging:
-    """Staging tables in Spark's own catalog."""
+    """Staging tables in Spark's own catalog. A missing namespace is made in `folder`, or else in the warehouse."""
 
     spark: SparkSession
+    folder: str | None = None
 
     def load(self, rows: DataFrame, namespace: str, table: str, mode: LoadMode = LoadMode.APPEND) -> int:
         """Load the rows as `load_rows` does."""
+        if self.folder:
+            create_namespace(self.spark, namespace, child(self.folder, namespace))
         return load_rows(rows, Table(self.spark, namespace, table), mode)
 
     def read_table(self, namespace: str, table: str) -> DataFrame:
