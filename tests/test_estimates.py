@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import by_hand
-from tests.support import assert_rows, read_rows
+from tests.support import assert_rows, counting_rows, read_rows, write_data_dir
 from tillroll.plans.estimates import queries
 from tillroll.plans.estimates.buyers import add_to_sketches, buyers_between
 from tillroll.sources.tables import Table, fresh_namespace
@@ -84,3 +84,13 @@ def test_a_sample_covers_rare_genders_whole_and_the_others_within_chance(spark,
         assert rate == min(max(1000 / size, 0.1), 1)
         assert abs(drawn - size * rate) <= 6 * math.sqrt(size * rate * (1 - rate))
         assert estimate == pytest.approx(sum(amounts), rel=1e-9, abs=6 * math.sqrt(variance))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_orders_that_are_not_drawn_are_not_shuffled(spark, tmp_path):
+    customers = [{"id": str(buyer)} for buyer in range(100)]
+    data_dir = write_data_dir(tmp_path, customer_rows=customers, order_rows=customers * 500)
+    with counting_rows(spark) as rows:
+        (estimate,) = queries.sampled_total_by_gender(spark, data_dir).collect()
+    assert estimate.sampled_pairs == pytest.approx(5000, abs=400)
+    assert rows["shuffled"] < 8000

@@ -1,17 +1,22 @@
 """The report's rules, and the whole job from landed files to the written report."""
 
+import uuid
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 
 from tests import by_hand
 from tests.odd_rows import BYTE_ORDER_MARK, ODD_TABLES
-from tests.support import assert_rows, make_rows, write_file
+from tests.support import assert_rows, counting_rows, failing_at, make_rows, write_data_dir, write_file
 from tillroll.errors import LoadError, MissingInputError, ReportError
 from tillroll.operators.report import key_column, make_report, report_cells, report_from_cells, report_inputs
 from tillroll.plans.report.job import run_report_job
+from tillroll.plans.report.queries import order_details
+from tillroll.plans.report.steps import checked_cells
 from tillroll.sources.datasets import read_customers, read_orders
-from tillroll.sources.reports import has_report, read_report
+from tillroll.sources.reports import has_report, read_report, write_report
+from tillroll.sources.staging import CatalogStaging
 from tillroll.sources.tables import fresh_namespace
 
 CUSTOMERS_CSV = f"""{BYTE_ORDER_MARK}Id,Full_Name,age,gender
@@ -136,6 +141,55 @@ def test_a_run_that_cannot_report_keeps_its_inputs(shop, orders, error, message)
     assert not has_report(shop.spark, shop.reports)
 
 
+def test_both_extracts_are_loaded_at_once_into_a_namespace_that_is_missing(shop):
+    both_started = Barrier(2, timeout=60)
+
+    class MeetingStaging(CatalogStaging):
+        def load(self, *arguments):
+            both_started.wait()
+            return super().load(*arguments)
+
+    shop.namespace = f"shop_{uuid.uuid4().hex}"
+    shop.land()
+    run = shop.run(staging=MeetingStaging(shop.spark), customers_table="buyers", orders_table="sales")
+    assert run.loaded_rows == {"buyers": 8, "sales": 12}
+    assert_rows(shop.report(), BY_GENDER)
+
+
+def test_files_that_land_during_a_run_are_left_for_the_next(shop):
+    def land_more(table, rows):
+        if table == "customers":
+            write_file(shop.folder / "Orders.csv", ORDERS_CSV)
+            write_file(shop.folder / "Customers.csv", WITHOUT_GENDERS_CSV)
+
+    shop.land()
+    run = shop.run(on_loaded=land_more)
+    assert shop.waiting_inputs() == {"Customers.csv", "Orders.csv"}
+    assert [path.name for path in Path(run.retired_to).iterdir()] == ["Order.csv"]
+
+
+def test_a_report_that_fails_in_mid_write_leaves_the_last_one(spark, tmp_path):
+    schema, folder = "dimension string, position int, label string, order_total double", str(tmp_path)
+    broken = failing_at(make_rows(spark, schema, BY_AGE).repartition(3), "label", "60+")
+    for bars in (None, BY_AGE, BY_GENDER):
+        if bars:
+            write_report(make_rows(spark, schema, bars), folder)
+        with pytest.raises(Exception, match="broken"):
+            write_report(broken, folder)
+        assert has_report(spark, folder) == bool(bars)
+        if bars:
+            assert_rows(read_report(spark, folder), bars)
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(("query", "passes"), [(checked_cells, 1), (order_details, 2)])
+def test_the_guard_for_pairs_costs_no_pass_of_its_own(spark, tmp_path, query, passes):
+    data_dir = write_data_dir(tmp_path, customer_rows=[{"id": "1"}], order_rows=[{"id": "1"}] * 1000)
+    with counting_rows(spark) as rows:
+        query(spark, data_dir).collect()
+    assert rows["read"] // 1000 == passes
+
+
 def test_the_key_is_the_first_name_that_contains_id_in_that_case():
     assert key_column(["ID", "id", "CustomerId", "Id"]) == "CustomerId"
 

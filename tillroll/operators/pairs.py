@@ -12,19 +12,30 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.orders import order_amount
 from tillroll.operators.rows import cleaned, identified
-from tillroll.operators.skew import spread_join
-from tillroll.session import fits_broadcast
+from tillroll.operators.skew import key_sizes, spread_join
+from tillroll.session import estimated_bytes, fits_broadcast
 
 Columns = Sequence[Column | str]
 
 
-def pairs(customers: DataFrame, orders: DataFrame, traits: Columns, facts: Columns) -> DataFrame:
-    """One row per pair: its id, these `facts` of the order and these `traits` of the customer."""
+def id_sizes(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each id's number of orders as `left_rows`, and of customer rows as `right_rows`."""
+    return key_sizes(identified(orders), identified(customers), "id")
+
+
+def pairs(
+    customers: DataFrame, orders: DataFrame, traits: Columns, facts: Columns, sizes: DataFrame | None = None
+) -> DataFrame:
+    """One row per pair: its id, these `facts` of the order and these `traits` of the customer.
+
+    The `id_sizes`, if given, save the pass that looks for busy ids.
+    """
     return spread_join(
         cleaned(identified(orders)).select("id", *facts),
         cleaned(identified(customers)).select("id", *traits),
         "id",
         many_to_many=True,
+        sizes=sizes,
     )
 
 
@@ -56,9 +67,9 @@ def customer_copies(customers: DataFrame, traits: Columns = ()) -> DataFrame:
 def narrowed_to(customers: DataFrame, batch: DataFrame) -> DataFrame:
     """The customers that a batch of rows could match, so that a small batch does not shuffle a large table of them.
 
-    If the batch's ids are too many to broadcast, or the customers are few anyway, all customers stay.
+    If the batch's ids are too many to broadcast, or about as many as the customers, all customers stay.
     """
     ids = batch.select("id").distinct()
-    if fits_broadcast(customers) or not fits_broadcast(ids):
+    if not fits_broadcast(ids) or estimated_bytes(ids) >= estimated_bytes(customers.select("id")):
         return customers
     return customers.join(ids, "id", "left_semi")

@@ -15,7 +15,7 @@ from tillroll.functions.numbers import or_zero
 from tillroll.functions.text import as_label, quoted
 from tillroll.layout import KEY_MARK
 from tillroll.operators.ordered import OrderedRows
-from tillroll.operators.pairs import buyer_totals
+from tillroll.operators.pairs import buyer_totals, id_sizes
 from tillroll.operators.rows import kept, select_exact
 from tillroll.scratch import materialize_counted
 
@@ -65,19 +65,27 @@ def make_report(customers: DataFrame, orders: DataFrame) -> DataFrame:
     return report_from_cells(report_cells(customers, orders))
 
 
-def require_pairs(customers: DataFrame, orders: DataFrame) -> None:
-    """Fail unless there is a kept pair. Only the distinct ids are joined to find out."""
-    if buyer_totals(customers, kept(orders), traits=()).isEmpty():
+def require_pairs(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Fail unless there is a kept pair. Gives the `id_sizes` of the kept orders, from which it found that out."""
+    sizes = id_sizes(customers, kept(orders))
+    if sizes.where(F.least("left_rows", "right_rows") > 0).isEmpty():
         raise ReportError(_NO_PAIRS)
+    return sizes
+
+
+def stored_cells(cells: DataFrame, may_be_empty: bool = False) -> tuple[DataFrame, int]:
+    """The cells, computed once, and their number. Without any there is no kept pair, which is a failure by default."""
+    cells, cell_count = materialize_counted(cells)
+    if not cell_count and not may_be_empty:
+        raise ReportError(_NO_PAIRS)
+    return cells, cell_count
 
 
 def report_from_cells(
     cells: DataFrame, may_be_empty: bool = False, max_cells_per_task: int = _MAX_CELLS_PER_TASK
 ) -> DataFrame:
     """The bars of one report. Without cells it fails, unless it `may_be_empty`."""
-    cells, cell_count = materialize_counted(cells)
-    if not cell_count and not may_be_empty:
-        raise ReportError(_NO_PAIRS)
+    cells, cell_count = stored_cells(cells, may_be_empty)
     if cell_count <= max(max_cells_per_task, len(AGE_LABELS) + 1):
         return report_bars(cells)
     totals = cells.groupBy(F.col("gender").isNull().alias("is_last"), "gender").agg(F.sum("total").alias("total"))

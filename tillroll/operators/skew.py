@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.scratch import materialize
 from tillroll.session import fits_broadcast, shuffle_partitions
 
 # Keys are counted by hash bucket, so a task's counts stay small however many keys there are.
@@ -38,6 +39,13 @@ def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFram
     return rows.where(~is_hot), rows.where(is_hot)
 
 
+def key_sizes(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Each key's `left_rows` and `right_rows`, stored after one pass over the keys of both sides."""
+    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
+    sizes = (F.count_if("is_left").alias("left_rows"), F.count_if(~F.col("is_left")).alias("right_rows"))
+    return materialize(sides.groupBy(key).agg(*sizes))
+
+
 def spread_join(
     left: DataFrame,
     right: DataFrame,
@@ -45,6 +53,7 @@ def spread_join(
     how: str = "inner",
     many_to_many: bool = False,
     salt_by: Sequence[str] = (),
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, left_semi or left_anti equi-join that spreads the left side's hot keys over many tasks.
 
@@ -52,6 +61,7 @@ def spread_join(
     do. So unless Spark is going to broadcast the right side, one narrow pass finds the hot keys. Their left rows are
     salted and their right rows repeated once per salt. With `many_to_many`, an inner join is protected both ways.
     Select the columns that you need first: the salt reads them all, unless `salt_by` names some of the left side.
+    If you have the `key_sizes` already, give them as `sizes` to save that pass.
     """
     if how not in ("inner", "left", "left_semi", "left_anti") or (many_to_many and how != "inner"):
         raise ValueError(f"A {how} join would show the repeated rows of a spread key.")
@@ -61,8 +71,11 @@ def spread_join(
     if fits_broadcast(right):
         return left.join(right, keys, how)
 
-    left_ways = _ways(left, keys)
-    right_ways = _ways(right, keys) if many_to_many else None
+    def ways_of(side: DataFrame, size: str) -> Column | None:
+        return _ways(side, keys) if sizes is None else _ways(sizes, keys, size)
+
+    left_ways = ways_of(left, "left_rows")
+    right_ways = ways_of(right, "right_rows") if many_to_many else None
     salts = []
     if left_ways is not None:
         salts.append("_left_salt")
@@ -81,21 +94,24 @@ def _task_shares(rows: DataFrame) -> int:
     return min(_SHARES_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_SHARES)
 
 
-def _heavy_buckets(rows: DataFrame, keys: Sequence[str], shares: int) -> tuple[dict[int, int], int]:
+def _heavy_buckets(
+    rows: DataFrame, keys: Sequence[str], shares: int, weight: str | None = None
+) -> tuple[dict[int, int], int]:
     """The size of each bucket that fills one of so many equal `shares`, and the number of all rows.
 
     There cannot be more such buckets than shares, which bounds what is collected.
     """
-    counts = rows.select(_bucket(keys).alias("bucket")).rollup("bucket").count()
+    weighed = rows.select(_bucket(keys).alias("bucket"), (F.col(weight) if weight else F.lit(1)).alias("weight"))
+    counts = weighed.where(F.col("weight") > 0).rollup("bucket").agg(F.sum("weight").alias("count"))
     largest = dict(counts.orderBy(F.desc("count")).take(shares + 1))
     all_rows = largest.pop(None, 0)
     return {bucket: size for bucket, size in largest.items() if size * shares >= all_rows}, all_rows
 
 
-def _ways(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def _ways(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> Column | None:
     """Over how many tasks to spread each key, or None if no key exceeds a task's share."""
     shares = _task_shares(rows)
-    hot, all_rows = _heavy_buckets(rows, keys, shares)
+    hot, all_rows = _heavy_buckets(rows, keys, shares, weight)
     # Powers of two leave only a few sets of buckets to test each row against.
     buckets_by_ways = defaultdict(list)
     for bucket, size in hot.items():

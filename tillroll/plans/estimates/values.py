@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tillroll.functions.numbers import or_zero, to_number, total_of
 from tillroll.functions.orders import order_amount
 from tillroll.functions.text import empty_as_null, null_as_empty
-from tillroll.operators.pairs import buyer_totals, customer_copies, weighted_pairs
+from tillroll.operators.pairs import customer_copies, weighted_pairs
+from tillroll.operators.prefilter import may_be_among
 from tillroll.operators.quantiles import weighted_percentiles
 from tillroll.operators.rows import identified, kept
 from tillroll.operators.sampling import sample_copies
@@ -30,17 +31,24 @@ def sampled_total_by_gender(
 ) -> DataFrame:
     """Estimate each gender's total from a sample in which every kept pair is drawn on its own.
 
-    A gender's `sample_rate` is high enough to expect `min_pairs` of its pairs, so rare genders are taken whole.
+    A gender's `sample_rate` is high enough to expect `min_pairs` of its pairs, so rare genders are taken whole. Most
+    orders make one pair at `min_rate`. Those are drawn in the scan, and the ones not drawn are never shuffled.
     """
     gender = null_as_empty("gender").alias("gender")
-    sizes = buyer_totals(customers, kept(orders), [gender]).groupBy("gender").agg(F.sum("pairs").alias("kept_pairs"))
+    sales = kept(identified(orders)).select("id", "order_total")
+    buyers = materialize(sales.groupBy("id").count().join(customer_copies(customers, [gender]), "id"))
+    sizes = buyers.groupBy("gender").agg(F.sum(F.col("count") * F.col("copies")).alias("kept_pairs"))
     rate = F.least(F.greatest(min_pairs / F.col("kept_pairs"), F.lit(min_rate)), F.lit(1.0))
     strata = materialize(sizes.withColumn("sample_rate", rate))
 
-    rates = strata.select("gender", "sample_rate")
-    buyers = materialize(spread_join(customer_copies(customers, [gender]), rates, "gender"))
-    offered = spread_join(kept(identified(orders)).select("id", "order_total"), buyers, "id")
-    sample = sample_copies(offered, "copies", "sample_rate", seed).groupBy("gender")
+    buyers = spread_join(buyers.drop("count"), strata.select("gender", "sample_rate"), "gender")
+    is_special = (F.sum("copies") > 1) | (F.max("sample_rate") > min_rate)
+    is_deferred = may_be_among("id", buyers.groupBy("id").agg(is_special.alias("is_special")).where("is_special"))
+    is_drawn = F.rand(seed + 2**32) < min_rate
+    sales = sales.withColumn("is_deferred", is_deferred).where(F.col("is_deferred") | is_drawn)
+    chance = F.when(F.col("is_deferred"), F.col("sample_rate")).otherwise(1.0)
+    offered = spread_join(sales, buyers, "id").withColumn("chance", chance)
+    sample = sample_copies(offered, "copies", "chance", seed).groupBy("gender")
     sample = sample.agg(F.sum("copies").alias("drawn"), total_of(order_amount() * F.col("copies")).alias("total"))
     return strata.join(sample, "gender", "left").select(
         empty_as_null("gender").alias("gender"),

@@ -34,8 +34,7 @@ def total_by_age_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joined rows that the report adds up. Fails if there are none."""
     customers, orders = read_customers(spark, data_dir), read_orders(spark, data_dir)
-    require_pairs(customers, orders)
-    return totals.order_details(customers, orders)
+    return totals.order_details(customers, orders, sizes=require_pairs(customers, orders))
 
 
 def dimension_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from tillroll.functions.numbers import to_number, to_whole_number
 from tillroll.functions.orders import order_amount
 from tillroll.functions.text import as_label
 from tillroll.operators.pairs import pairs
-from tillroll.operators.report import age_bars, report_cells, require_pairs
+from tillroll.operators.report import BY_GENDER, age_bars, report_cells, report_from_cells, stored_cells
 from tillroll.operators.rows import cleaned, kept
 from tillroll.plans.report.totals import order_details
 from tillroll.sources.datasets import read_customers, read_orders
@@ -101,8 +101,8 @@ GENDER_LABELS_SQL = "SELECT id, gender, coalesce(gender, 'nan') AS label FROM cu
 
 def checked_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sums by gender and age bucket that either report is made from. Fails if no pair is kept."""
-    require_pairs(read_customers(spark, data_dir), read_orders(spark, data_dir))
-    return _cells(spark, data_dir).withColumn("total", F.col("total").cast("double"))
+    cells, _ = stored_cells(_cells(spark, data_dir))
+    return cells.withColumn("total", F.col("total").cast("double"))
 
 
 CHECKED_CELLS_SQL = """
@@ -118,12 +118,15 @@ def usable_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 USABLE_DIMENSIONS_SQL = "SELECT count(gender) > 0 AS has_gender, count(age_bucket) > 0 AS has_age_bucket FROM kept_pair"
 
 
-def fallback_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bars, in their order, that the report would show if no gender were known."""
-    return age_bars(_cells(spark, data_dir))
+def ordered_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars of both dimensions in their order: genders by code point with the missing one last, and ages rising."""
+    cells, _ = stored_cells(_cells(spark, data_dir), may_be_empty=True)
+    return report_from_cells(cells, may_be_empty=True).where(F.col("dimension") == BY_GENDER).union(age_bars(cells))
 
 
-FALLBACK_BARS_SQL = "SELECT * FROM age_bar"
+ORDERED_BARS_SQL = """
+    SELECT * FROM gender_bar WHERE (SELECT count(gender) > 0 FROM kept_pair) UNION ALL SELECT * FROM age_bar
+"""
 
 
 def _cells(spark: SparkSession, data_dir: str) -> DataFrame:

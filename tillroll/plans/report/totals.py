@@ -10,9 +10,9 @@ from tillroll.operators.report import chosen_dimension, report_cells, sum_by_age
 from tillroll.operators.rows import kept
 
 
-def order_details(customers: DataFrame, orders: DataFrame) -> DataFrame:
+def order_details(customers: DataFrame, orders: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
     """One row per kept pair, with the buyer's name, age and gender and the order's value, all still text."""
-    joined = pairs(customers, kept(orders), ["full_name", "age", "gender"], ["order_total"])
+    joined = pairs(customers, kept(orders), ["full_name", "age", "gender"], ["order_total"], sizes)
     return joined.select(F.col("id").alias("customer_id"), "full_name", "age", "gender", "order_total")
 
 
