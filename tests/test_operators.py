@@ -10,11 +10,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests import by_hand
-from tests.support import assert_rows, largest_partition, make_rows, rows_of
+from tests.support import assert_rows, counting_rows, largest_partition, make_rows, rows_of
 from tillroll.operators.components import connected_components
 from tillroll.operators.cooccurrence import top_partner_counts
 from tillroll.operators.near_matches import near_matches
 from tillroll.operators.ordered import SLICE, OrderedRows
+from tillroll.operators.prefilter import may_be_among
 from tillroll.operators.quantiles import place_at, values_at_places, weighted_percentiles
 from tillroll.operators.sampling import sample_copies
 from tillroll.operators.skew import heavy_keys, split_hot, spread_join
@@ -175,3 +176,17 @@ def test_top_partners_are_exact_however_many_baskets_are_wide(spark, narrow):
     for (item, other), count in shared.items():
         stronger = sum(shared[item, rival] > count for rival in range(30))
         assert (item, other) in found or count < 2 or stronger >= 3
+
+
+def test_two_baskets_of_the_same_many_items_give_partners_in_proportion_to_the_items(spark):
+    entries = spark.range(40_000).select((F.col("id") % 2).alias("basket"), F.floor(F.col("id") / 2).alias("item"))
+    with counting_rows(spark) as rows:
+        partners = rows_of(top_partner_counts(entries, top=5, min_shared=2).select("item", "other", "shared"))
+    assert set(partners) == {(item, other, 2) for item in range(20_000) for other in range(6) if other != item}
+    assert rows["shuffled"] < 50 * 20_000
+
+
+def test_a_prefilter_passes_all_wanted_keys_and_few_others(spark):
+    passed = spark.range(100_000).where(may_be_among("id", spark.range(1000)))
+    assert passed.where("id < 1000").count() == 1000
+    assert passed.count() < 2000

@@ -13,13 +13,14 @@ _NARROW_BASKET = 256
 def top_partner_counts(entries: DataFrame, top: int, min_shared: int, narrow: int = _NARROW_BASKET) -> DataFrame:
     """From distinct entries (`basket`, `item`), the number of baskets `shared` by an `item` and an `other`.
 
-    The result holds every partner with `min_shared` baskets or more that is among an item's `top`, or ties with the
-    last of them. It may hold weaker partners too.
+    The result holds every partner with `min_shared` baskets or more that is among an item's `top`, where the lower of
+    two items wins a tie. It may hold weaker partners too.
 
     Only baskets of up to `narrow` items are paired up directly. A reseller's basket can hold the whole catalogue, so
     wider ones are handled as in MaxScore retrieval (Turtle and Flood, 1995). The narrow baskets set a bar that each
     item's top partners reach. Fewer wide baskets than that cannot lift a partner to the bar on their own, so an
-    item's widest baskets are never scanned, only probed for the partners found elsewhere.
+    item's widest baskets are never scanned, only probed for the partners found elsewhere. And items that lie in just
+    the same wide baskets tie on those, so a scan meets only the lowest few of them.
     """
     sizes = entries.groupBy("basket").agg(F.count("*").alias("size"))
     wide_sizes, wide_baskets = materialize_counted(sizes.where(F.col("size") > narrow))
@@ -48,14 +49,28 @@ def _with_wide_baskets(narrow_counts: DataFrame, wide: DataFrame, top: int, min_
     to_probe = wide.where("probed").select("item", "basket")
     to_scan = wide.where(~F.col("probed")).select("item", "basket")
 
-    scanned = spread_join(to_scan, contents, "basket", many_to_many=True).where(F.col("item") != F.col("other"))
+    def probed(partners: DataFrame, baskets: DataFrame) -> DataFrame:
+        probes = spread_join(partners.select("item", "other"), baskets, "item", many_to_many=True)
+        return probes.join(contents, ["basket", "other"], "left_semi")
+
+    # One of the lowest may be the item itself.
+    lowest = materialize(_lowest_of_equals(contents, top + 1))
+    scanned = spread_join(to_scan, spread_join(contents, lowest, "other", "left_semi"), "basket", many_to_many=True)
+    passed_over = spread_join(narrow_counts, lowest, "other", "left_anti")
+    scanned = scanned.where(F.col("item") != F.col("other")).unionByName(probed(passed_over, to_scan))
     headroom = to_probe.groupBy("item").agg(F.count("*").alias("headroom"))
     needed = bars.join(headroom, "item", "left").withColumn("needed", F.col("shared") - F.zeroifnull("headroom"))
     hopeful = spread_join(_plus_one_each(narrow_counts, scanned), needed.select("item", "needed"), "item", "left")
     hopeful = materialize(hopeful.where(F.col("shared") >= F.zeroifnull("needed")).drop("needed"))
+    return _plus_one_each(hopeful, probed(hopeful, to_probe))
+
 
-    probes = spread_join(hopeful.select("item", "other"), to_probe, "item", many_to_many=True)
-    return _plus_one_each(hopeful, probes.join(contents, ["basket", "other"], "left_semi"))
+def _lowest_of_equals(contents: DataFrame, count: int) -> DataFrame:
+    """So many of each group of `other` items that lie in the same baskets. A 128-bit hash stands for those baskets."""
+    hashes = {half: F.bit_xor(F.xxhash64(F.lit(half), "basket")).alias(half) for half in ("high", "low")}
+    place = F.row_number().over(Window.partitionBy(*hashes).orderBy("other"))
+    placed = contents.groupBy("other").agg(*hashes.values()).withColumn("place", place)
+    return placed.where(F.col("place") <= count).select("other")
 
 
 def _plus_one_each(counts: DataFrame, sightings: DataFrame) -> DataFrame:

@@ -82,8 +82,8 @@ def bought_together(orders: DataFrame, top: int = 5, min_shared: int = 2) -> Dat
     purchases = materialize(itemised(identified(kept(orders))).select("id", "item").distinct())
     all_buyers = purchases.agg(F.count_distinct("id")).scalar()
     items = purchases.groupBy("item").agg(F.count("*").alias("buyers")).where(F.col("buyers") >= min_shared)
-    # Item names can be long, so the pairs are counted by number.
-    items = materialize(items.withColumn("code", F.monotonically_increasing_id()))
+    # Item names can be long, so the pairs are counted by numbers, which are in the same order.
+    items = materialize(items.orderBy("item").withColumn("code", F.monotonically_increasing_id()))
 
     entries = spread_join(purchases, items.select("item", "code"), "item").select("id", "code").toDF("basket", "item")
     counts = top_partner_counts(entries, top, min_shared).select("item", "other", "shared")
