@@ -4,7 +4,7 @@ import uuid
 
 import pytest
 
-from tests.support import assert_rows, failing_at, make_rows, write_file
+from tests.support import assert_rows, failing_at, largest_partition, make_rows, write_file
 from tillroll.errors import LoadError, ReportError
 from tillroll.sources.database import Database
 from tillroll.sources.staging import CatalogStaging, LoadMode, header_names, load_csv
@@ -97,3 +97,8 @@ def test_the_database_answers_queries_and_keeps_no_work_table(spark, database, n
     database.load(make_rows(spark, SCHEMA, ROWS), namespace, 'odd "name"')
     tables = database.read_query("SELECT tablename FROM sys.systables WHERE tabletype = 'T'")
     assert_rows(tables, [('odd "name"',)])
+
+
+def test_rows_of_equal_length_are_read_evenly_through_all_connections(spark, database, namespace):
+    database.load(spark.range(100, 200), namespace, TABLE)
+    assert largest_partition(database.read_table(namespace, TABLE)) == 100 // database.connections
