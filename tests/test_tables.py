@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, failing_at, make_rows
 from tillroll.errors import JobError
-from tillroll.scratch import materialize, materialize_counted, scratch_scope, shared_folder
+from tillroll.scratch import keeping_only_result, materialize, materialize_counted, scratch_scope, shared_folder
 from tillroll.session import using_settings
 
 SCHEMA = "name string, shelf int"
@@ -76,3 +76,19 @@ def test_settings_are_put_back_after_a_failure(spark):
     with pytest.raises(KeyError), using_settings(spark, {"spark.sql.shuffle.partitions": "9", "tillroll.unset": "x"}):
         raise KeyError
     assert (spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get("tillroll.unset", None)) == ("4", None)
+
+
+def test_a_job_can_keep_its_result_and_nothing_else(spark, tmp_path):
+    @keeping_only_result
+    def job():
+        return materialize(materialize(spark.range(3)).where("id > 0"))
+
+    with using_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with using_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+            assert_rows(job(), [(1,), (2,)])
+    assert len(list(tmp_path.iterdir())) == 1
+
+
+def test_the_shared_folder_leaves_the_checkpoint_folder_of_the_context_alone(spark):
+    assert shared_folder(spark) == shared_folder(spark)
+    assert spark.sparkContext.getCheckpointDir() is None

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.skew import spread_join
-from tillroll.scratch import materialize, materialize_counted
+from tillroll.scratch import keeping_only_result, materialize, materialize_counted
 
 
+@keeping_only_result
 def connected_components(links: DataFrame) -> DataFrame:
     """Give each node of the links (`node`, `other`) a `leader` that it shares with exactly the nodes connected to it.
 
@@ -24,9 +25,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         return links.toDF("node", "leader")
 
     leaders = merges.pop()
-    for earlier in reversed(merges):
+    for earlier in reversed(merges[1:]):
         leaders = materialize(_follow(earlier, "leader", leaders))
-    return leaders
+    return _follow(merges[0], "leader", leaders) if merges else leaders
 
 
 def _distinct_links(links: DataFrame) -> tuple[DataFrame, int]:

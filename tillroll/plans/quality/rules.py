@@ -14,8 +14,7 @@ from tillroll.layout import ORDER_COLUMNS
 from tillroll.operators.pairs import customer_copies
 from tillroll.operators.rows import cleaned, identified
 from tillroll.operators.skew import spread_join
-from tillroll.scratch import materialize
-from tillroll.sources.tables import Table
+from tillroll.sources.tables import Table, replace_together
 
 
 def order_rule_counts(customers: DataFrame, orders: DataFrame) -> DataFrame:
@@ -65,9 +64,9 @@ def with_fault_reasons(customers: DataFrame, orders: DataFrame) -> DataFrame:
 
 def split_orders(customers: DataFrame, orders: DataFrame, accepted: Table, quarantine: Table) -> None:
     """Replace two tables that together hold every order: the sound ones, and the others with their reasons."""
-    assessed = materialize(with_fault_reasons(customers, orders.select(*ORDER_COLUMNS, "delivery_id")))
-    accepted.replace(assessed.where(F.col("reasons") == "").drop("reasons"))
-    quarantine.replace(assessed.where(F.col("reasons") != ""))
+    assessed = with_fault_reasons(customers, orders.select(*ORDER_COLUMNS, "delivery_id"))
+    accepted.create(assessed.drop("reasons").schema)
+    replace_together(assessed, {accepted: F.col("reasons") == "", quarantine: F.lit(True)})
 
 
 def _rule_counts(rows: DataFrame, row_rules: Mapping[str, Column], group_rules: Mapping[str, DataFrame]) -> DataFrame:

@@ -13,7 +13,7 @@ from tillroll.operators.ordered import OrderedRows
 from tillroll.operators.pairs import customer_copies
 from tillroll.operators.rows import cleaned, identified, kept
 from tillroll.operators.skew import spread_join
-from tillroll.scratch import materialize
+from tillroll.scratch import materialize, scratch_scope
 from tillroll.sources.datasets import SCHEMAS
 from tillroll.sources.tables import Table
 
@@ -38,6 +38,7 @@ def customer_versions(entries: DataFrame) -> DataFrame:
     return versions.rows().select("id", "record.*", F.col("version_no").cast("int"), "valid_from", "valid_to")
 
 
+@scratch_scope()
 def record_history(history: Table, *entries: DataFrame) -> None:
     """Add the first extract, updates or both to a history table. Only the versions of their ids are worked out again.
 

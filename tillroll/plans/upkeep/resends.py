@@ -11,7 +11,7 @@ from tillroll.functions.text import null_as_empty
 from tillroll.layout import ORDER_COLUMNS
 from tillroll.operators.rows import cleaned
 from tillroll.operators.skew import split_hot, spread_join
-from tillroll.scratch import materialize
+from tillroll.scratch import materialize, scratch_scope
 from tillroll.sources.tables import Table
 
 _log = logging.getLogger(__name__)
@@ -34,14 +34,15 @@ def with_first_delivery(orders: DataFrame) -> DataFrame:
     return cleaned(marked)
 
 
+@scratch_scope()
 def store_without_resends(orders: DataFrame, table: Table) -> int:
     """Replace the table by the orders that no earlier delivery brought, and give the number of rows dropped.
 
     Repeats within one delivery are real purchases and stay. To clean a table in place, pass `table.read()`.
     """
     resent = Observation()
-    marked = with_first_delivery(orders).observe(resent, F.count_if(_is_resent()).alias("rows"))
-    table.replace(marked.where(~_is_resent()).drop(_FIRST))
+    marked = with_first_delivery(orders).observe(resent, F.count_if(is_resent()).alias("rows"))
+    table.replace(marked.where(~is_resent()).drop(_FIRST))
     _log.info("Dropped %d resent rows from %s.", resent.get["rows"], table)
     return resent.get["rows"]
 
@@ -51,11 +52,12 @@ def delivery_overlaps(orders: DataFrame) -> DataFrame:
 
     This also shows the files that were sent again only in part.
     """
-    overlaps = with_first_delivery(orders).where(_is_resent()).groupBy("delivery_id", _FIRST)
+    overlaps = with_first_delivery(orders).where(is_resent()).groupBy("delivery_id", _FIRST)
     return overlaps.agg(
         F.count("*").alias("resent_rows"), total_of(F.when(~is_cancelled(), order_amount())).alias("resent_total")
     )
 
 
-def _is_resent() -> Column:
+def is_resent() -> Column:
+    """Whether an earlier delivery already brought a row of `with_first_delivery`."""
     return F.col("delivery_id") != F.col(_FIRST)

@@ -3,18 +3,19 @@
 import json
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.files import child
+from tillroll.files import child, touch
 from tillroll.functions.text import quoted
 from tillroll.operators.skew import spread_join
-from tillroll.scratch import fresh_path, materialize
+from tillroll.scratch import fresh_path, materialize, scratch_scope
 from tillroll.session import using_settings
 
 
@@ -87,6 +88,7 @@ class Table:
         self.create(rows.schema)
         self._aligned(rows).write.insertInto(str(self))
 
+    @scratch_scope()
     def replace(self, rows: DataFrame) -> None:
         """Replace all rows, which may be computed from the old ones. On failure the old rows stay.
 
@@ -102,13 +104,18 @@ class Table:
             return
         idle = re.sub(r"\.(blue|green)\Z", "", location) + (".green" if location.endswith(".blue") else ".blue")
         rows.write.mode("overwrite").parquet(idle)
-        self.spark.sql(f"ALTER TABLE {self} SET LOCATION {_text(idle)}")
+        self._point_at(idle)
 
-    def replace_keys(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Put the rows in place of all stored rows that share their keys, as safely as `replace` does."""
+    @scratch_scope()
+    def replace_keys(self, rows: DataFrame, keys: Sequence[str], outdated: DataFrame | None = None) -> None:
+        """Put the rows in place of all stored rows that share their keys, as safely as `replace` does.
+
+        If a key may be left without rows, give all the keys to replace in `outdated`.
+        """
         if self.exists():
-            rows = materialize(rows)
-            rows = spread_join(self.read(), rows.select(*keys).distinct(), keys, "left_anti").unionByName(rows)
+            if outdated is None:
+                rows = outdated = materialize(rows)
+            rows = spread_join(self.read(), outdated.select(*keys).distinct(), keys, "left_anti").unionByName(rows)
         self.replace(rows)
 
     def replace_partitions(self, rows: DataFrame, partition_by: str, keep_others: bool = True) -> None:
@@ -127,6 +134,9 @@ class Table:
         self._aligned(rows).drop(partition_by).write.mode("overwrite").parquet(folder)
         self.spark.sql(f"ALTER TABLE {self} ADD IF NOT EXISTS PARTITION ({quoted(partition_by)} = {_text(str(value))})")
 
+    def _point_at(self, folder: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self} SET LOCATION {_text(folder)}")
+
     def _aligned(self, rows: DataFrame) -> DataFrame:
         return rows.to(self.spark.table(str(self)).schema)
 
@@ -149,5 +159,29 @@ def output_table(spark: SparkSession, name: str, namespace: str | None = None) -
     return Table(spark, namespace or fresh_namespace(spark), name)
 
 
+def replace_together(rows: DataFrame, conditions: Mapping[Table, Column]) -> None:
+    """Replace the rows of several tables in one write. A row goes to the first table whose condition it meets.
+
+    The tables are then pointed at their parts of that write, so a failure leaves the old rows. An existing table may
+    have fewer columns than the rows. Tables that are not plain Parquet are replaced one by one instead.
+    """
+    tables, part = list(conditions), F.coalesce(*(F.when(test, n) for n, test in enumerate(conditions.values())))
+    for table in tables:
+        table.create(rows.schema)
+    in_use = [table._plain_parquet_location() for table in tables]
+    if None in in_use:
+        for number, table in enumerate(tables):
+            table.replace(rows.where(part == number))
+        return
+    turn = next(turn for turn in count() if not any(f".together-{turn}/" in location for location in in_use))
+    idle = tables[0].side_folder(f"together-{turn}")
+    writer = rows.withColumn("table_part", part).write.partitionBy("table_part")
+    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(idle)
+    for number, table in enumerate(tables):
+        # A part without rows has no folder yet.
+        touch(table.spark, child(idle, f"table_part={number}", "_SUCCESS"))
+        table._point_at(child(idle, f"table_part={number}"))
+
+
 def _text(value: str) -> str:
     return "'" + re.sub(r"[\\'{]", r"\\\g<0>", value) + "'"
