@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.layout import CUSTOMER_COLUMNS, ORDER_COLUMNS
-from tillroll.plans.quality import dates, deliveries, keys, profile, rules
+from tillroll.plans.quality import dates, deliveries, gate, keys, profile, rules
 from tillroll.sources.datasets import read_customers, read_dataset, read_orders
 from tillroll.sources.tables import output_table
 
@@ -33,6 +33,16 @@ def quarantine_orders(spark: SparkSession, data_dir: str, namespace: str | None
     return quarantine.read()
 
 
+def quality_gated_report(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+    """Hold back faulty deliveries, drop resent rows, publish the rest, and then store each gender's value of each."""
+    report, customers = output_table(spark, "gated_report", namespace), read_customers(spark, data_dir)
+    kinds = gate.GatedOrders._fields
+    tables = gate.GatedOrders(*(output_table(spark, f"{kind}_orders", report.namespace) for kind in kinds))
+    gate.gate_orders(customers, read_orders(spark, data_dir), tables)
+    report.replace(gate.gated_totals(customers, tables))
+    return report.read()
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every text column of the customers and the orders."""
 
