@@ -6,10 +6,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_rows import BUSY_ID, ODD_TABLES
-from tests.support import assert_matches_sql, assert_rows, failing_at, plan_of, rows_of, run_sql
+from tests.support import (
+    add_part,
+    assert_matches_sql,
+    assert_rows,
+    failing_at,
+    plan_of,
+    rows_of,
+    run_sql,
+    utc,
+    write_data_dir,
+)
 from tillroll.duckdb_sql import sql_of
 from tillroll.operators.rows import cleaned
-from tillroll.plans.quality import deliveries
+from tillroll.plans.customers.queries import buyer_flows_by_month
+from tillroll.plans.quality import deliveries, gate
 from tillroll.plans.quality import queries as quality
 from tillroll.plans.upkeep import daily, history, queries, resends, restatement, typed, updates
 from tillroll.sources.datasets import read_customers, read_dataset, read_orders
@@ -33,6 +44,55 @@ def changes(spark, odd_dir):
     return read_dataset(spark, odd_dir, "customer_updates")
 
 
+def order(received, total="1", dated="01/03/24", buyer="1", delivery=1):
+    arrival = {"delivery_id": delivery, "received_at": utc(received)}
+    return {"id": buyer, "order_datetime": dated, "order_total": total, **arrival}
+
+
+def test_a_day_that_is_run_before_it_is_over_loses_no_order(spark, tmp_path):
+    data_dir, namespace = write_data_dir(tmp_path, customer_rows=[{"id": "1"}]), fresh_namespace(spark)
+    for part in ([order("2024-03-01T09:00", "10")], [order("2024-03-01T15:00", "100"), order("2024-03-02")], []):
+        add_part(tmp_path, "order_rows", part)
+        reports = queries.daily_report_runs(spark, data_dir, namespace)
+    assert_rows(reports, [(date(2024, 3, 1), None, 110.0, 110.0), (date(2024, 3, 2), None, 1.0, 111.0)])
+    assert Table(spark, namespace, "daily_orders").read().count() == 3
+
+
+def test_a_delivery_that_comes_in_two_parts_is_restated_whole(spark, tmp_path):
+    data_dir, namespace = write_data_dir(tmp_path, customer_rows=[{"id": "1"}]), fresh_namespace(spark)
+    for total in ("10", "100"):
+        add_part(tmp_path, "order_rows", [order("2024-05-01", total)])
+        totals = queries.late_order_restatement(spark, data_dir, namespace)
+    assert_rows(totals, [("2024-03", None, 0.0, 2, 110.0)])
+
+
+def test_an_order_dated_after_its_receipt_has_no_lag_and_is_counted_apart(spark, tmp_path):
+    orders = [order("2024-03-03"), order("2024-03-09"), order("2024-03-05", dated="04/03/42")]
+    lags = queries.arrival_lag_by_month(spark, write_data_dir(tmp_path, order_rows=orders))
+    assert_rows(lags, [("2024-03", 2, 2, 8, 8, 8, 1)])
+
+
+def test_buyers_lapse_only_once_the_next_month_is_over(spark, tmp_path):
+    visits = [("a", "05/01/24"), ("b", "06/01/24"), ("a", "05/02/24"), ("b", "01/03/24"), ("c", "01/03/42")]
+    orders = [order("2024-03-01", dated=day, buyer=buyer) for buyer, day in visits]
+    flows = buyer_flows_by_month(spark, write_data_dir(tmp_path, order_rows=orders))
+    assert_rows(flows, [("2024-01", 2, 2, 0, 0, 1), ("2024-02", 1, 0, 1, 0, None), ("2024-03", 1, 0, 0, 1, None)])
+
+
+def test_the_gate_parts_all_orders_and_a_failed_run_changes_nothing(spark, tmp_path, table):
+    faulty = [order("2024-03-01", "n/a", buyer="2", delivery=0)] * 2 + [order("2024-03-01", delivery=0)]
+    orders = [*faulty, order("2024-03-02"), order("2024-03-02"), order("2024-03-03", delivery=2)]
+    data_dir = write_data_dir(tmp_path, customer_rows=[{"id": "1"}], order_rows=orders)
+    customers, orders = read_customers(spark, data_dir), read_orders(spark, data_dir)
+    tables = gate.GatedOrders(*map(table.sibling, gate.GatedOrders._fields))
+    for _ in range(2):
+        assert gate.gate_orders(customers, orders, tables) == {"published": 2, "held": 3, "resent": 1}
+    with pytest.raises(Exception, match="broken"):
+        gate.gate_orders(customers, failing_at(orders, "received_at", utc("2024-03-03")), tables)
+    assert_rows(gate.gated_totals(customers, tables), [(None, 2.0, 1.0, 1.0)])
+    assert_rows(tables.held.read().select("faults").distinct(), [("unmatched_rows,zeroed_rows",)])
+
+
 def test_daily_runs_may_repeat_stop_and_catch_up(odd_dir, customers, orders, table):
     reports = table.sibling("reports")
     for through in (date(2020, 1, 1), date(2024, 4, 1), date(2024, 4, 1), date(2024, 2, 1)):

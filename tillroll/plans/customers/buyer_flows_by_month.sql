@@ -1,6 +1,6 @@
 WITH visit AS (
     SELECT DISTINCT id, date_trunc('month', order_date) AS month
-    FROM kept_sale WHERE id IS NOT NULL AND order_date IS NOT NULL
+    FROM kept_sale WHERE id IS NOT NULL AND order_date <= received_day
 ),
 spaced AS (
     SELECT
@@ -15,5 +15,7 @@ SELECT
     count(*) FILTER (since_last IS NULL) AS new_buyers,
     count(*) FILTER (since_last = 1) AS retained_buyers,
     count(*) FILTER (since_last > 1) AS returned_buyers,
-    count(*) FILTER (until_next IS DISTINCT FROM 1) AS lapsing_buyers
-FROM spaced GROUP BY ALL
+    CASE WHEN month + INTERVAL 2 MONTH <= (SELECT max(received_day) FROM sale)
+        THEN count(*) FILTER (until_next IS DISTINCT FROM 1)
+    END AS lapsing_buyers
+FROM spaced GROUP BY month

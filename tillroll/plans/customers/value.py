@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.customers import age_bucket
-from tillroll.functions.dates import month_label, month_number
+from tillroll.functions.dates import month_label, month_number, utc_day
 from tillroll.functions.numbers import TOTAL, ratio, total_of
 from tillroll.functions.orders import is_cancelled, order_amount, order_date
 from tillroll.operators.ordered import OrderedRows
@@ -54,7 +54,7 @@ def top_by_age_bucket(customers: DataFrame, orders: DataFrame, top: int = 20) ->
 
 def cohort_retention(orders: DataFrame) -> DataFrame:
     """For each month's first-time buyers, how many of them bought in each later month."""
-    buyers = _active_months(orders).withColumn("cohort", F.array_min("months"))
+    buyers = _active_months(dated(kept(identified(orders)))).withColumn("cohort", F.array_min("months"))
     visits = buyers.select("cohort", F.explode("months").alias("month"))
     counts = visits.groupBy("cohort", "month").agg(F.count("*").alias("buyers"))
     cohort_size = F.max("buyers").over(Window.partitionBy("cohort"))
@@ -70,9 +70,12 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
 def buyer_flows(orders: DataFrame) -> DataFrame:
     """Each month's buyers: those who are new, retained from the month before, or returned after a longer break.
 
-    `lapsing_buyers` are those of them who have no order in the month after.
+    `lapsing_buyers` are those of them who have no order in the month after. It is null until that month is over, which
+    it is once any order has been received later. Orders that are dated after their receipt are left out.
     """
-    visits = _active_months(orders).withColumn("month", F.explode("months"))
+    today = orders.agg(utc_day(F.max("received_at"))).scalar()
+    credible = dated(kept(identified(orders))).where(F.col("order_date") <= utc_day("received_at"))
+    visits = _active_months(credible).withColumn("month", F.explode("months"))
 
     def is_active(months_on: int) -> Column:
         return F.array_contains("months", F.add_months("month", months_on))
@@ -85,7 +88,8 @@ def buyer_flows(orders: DataFrame) -> DataFrame:
         F.count_if(~is_new & ~is_active(-1)).alias("returned_buyers"),
         F.count_if(~is_active(1)).alias("lapsing_buyers"),
     )
-    return flows.select(month_label("month").alias("order_month"), *flows.columns[1:])
+    lapsing = F.when(F.add_months("month", 2) <= today, F.col("lapsing_buyers")).alias("lapsing_buyers")
+    return flows.select(month_label("month").alias("order_month"), *flows.columns[1:-1], lapsing)
 
 
 def value_classes(orders: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
@@ -141,7 +145,6 @@ def rfm_scores(orders: DataFrame, as_of: date) -> DataFrame:
     return buyers.withColumns({**scores, "order_total": F.col("order_total").cast("double")})
 
 
-def _active_months(orders: DataFrame) -> DataFrame:
-    """Each buyer's set of `months` with a kept order. Order dates span one century, so a set holds at most 1,200."""
-    buyers = dated(kept(identified(orders))).groupBy("id")
-    return buyers.agg(F.collect_set(F.trunc("order_date", "month")).alias("months"))
+def _active_months(dated_orders: DataFrame) -> DataFrame:
+    """Each buyer's set of `months` with an order. Order dates span one century, so a set holds at most 1,200."""
+    return dated_orders.groupBy("id").agg(F.collect_set(F.trunc("order_date", "month")).alias("months"))

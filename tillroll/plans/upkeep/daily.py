@@ -1,12 +1,13 @@
 """The daily run: append the newly received orders, and keep the gender totals as they stood after each day.
 
-Both tables get one partition per load, named after the last day in it. A partition shows only once it is complete,
-so the newest one tells how far each table has got, and there is no other state to keep.
+Both tables have partitions of consecutive days, each named after its first. Orders may still come for the newest day,
+so it has a partition of its own, which the next run replaces. Older partitions are never touched again. A partition
+shows only once it is complete, so the newest one tells where each table goes on, and there is no other state to keep.
 """
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,9 +16,10 @@ from tillroll.functions.numbers import TOTAL
 from tillroll.functions.orders import order_amount
 from tillroll.operators.pairs import weighted_pairs
 from tillroll.operators.rows import cleaned, kept
+from tillroll.scratch import materialize, scratch_scope
 from tillroll.sources.tables import Table
 
-_LOAD = "loaded_through"
+_LOAD = "loaded_from"
 _REPORTS = f"run_date date, gender string, added_total {TOTAL}, order_total {TOTAL}, {_LOAD} date"
 _DAY = timedelta(days=1)
 
@@ -25,39 +27,41 @@ _DAY = timedelta(days=1)
 def run_daily(customers: DataFrame, orders: DataFrame, staged: Table, reports: Table, through: date | None) -> None:
     """Load and report every UTC day up to and including `through` that is not done yet; None means all received.
 
-    A day is loaded once, so run it when it is over. Repeating a day changes nothing, and a run after a stop catches
-    up all missed days in one pass.
+    A day may be run before it is over: it is closed only once a later day has orders. Repeating a day changes nothing,
+    and a run after a stop catches up all missed days in one pass.
     """
     append_new_days(orders, staged, through)
     report_new_days(customers, staged, reports)
 
 
 def append_new_days(orders: DataFrame, staged: Table, through: date | None) -> None:
-    """Append the orders that were received after the last staged day, up to and including `through`."""
-    if done := _last_day(staged):
-        orders = orders.where(F.col("received_at") >= start_of(done + _DAY))
+    """Stage the orders of the open day and of later ones, up to and including `through`."""
+    if open_from := _open_from(staged):
+        orders = orders.where(F.col("received_at") >= start_of(open_from))
     if through:
         orders = orders.where(F.col("received_at") < start_of(through + _DAY))
-    (last_day,) = orders.agg(utc_day(F.max("received_at"))).first()
+    first_day, last_day = orders.agg(utc_day(F.min("received_at")), utc_day(F.max("received_at"))).first()
     if last_day:
-        staged.replace_partition(cleaned(orders), _LOAD, last_day)
+        _store_days(cleaned(orders), staged, first_day, last_day, F.col("received_at") >= start_of(last_day))
 
 
+@scratch_scope()
 def report_new_days(customers: DataFrame, staged: Table, reports: Table) -> None:
-    """Store the report of each staged day that has none. Earlier orders are not read again."""
+    """Store the report of the open day and of each later staged day. The orders of closed days are not read again."""
     reports.create(StructType.fromDDL(_REPORTS), _LOAD)
-    done, last_day = _last_day(reports), _last_day(staged)
-    if last_day == done:
+    loads = sorted(map(date.fromisoformat, staged.partition_values()))
+    if not loads:
         return
-    orders = staged.read().withColumn("run_date", utc_day("received_at"))
-    if done:
-        orders = orders.where(F.col(_LOAD) > done)
+    first_day = _open_from(reports) or loads[0]
+    orders = staged.read().where(F.col(_LOAD) >= first_day).withColumn("run_date", utc_day("received_at"))
     sales = weighted_pairs(customers, kept(orders), ["gender"], ["run_date", "order_total"])
-    added = sales.groupBy("gender", "run_date").agg(F.sum(order_amount() * F.col("copies")).alias("added"))
-    opening = reports.read().where((F.col(_LOAD) == done) & (F.col("run_date") == done))
-    changes = added.union(opening.select("gender", "run_date", "order_total"))
+    changes = sales.groupBy("gender", "run_date").agg(F.sum(order_amount() * F.col("copies")).alias("added"))
+    if closed := [day for day in map(date.fromisoformat, reports.partition_values()) if day < first_day]:
+        earlier = reports.read().where(F.col(_LOAD) == max(closed)).groupBy("gender")
+        changes = changes.union(earlier.agg(F.max("run_date"), F.max_by("order_total", "run_date")))
     run_days = orders.select("run_date").distinct()
-    reports.replace_partition(_day_by_day(changes, last_day).join(run_days, "run_date", "left_semi"), _LOAD, last_day)
+    days = _day_by_day(changes, run_days.agg(F.max("run_date")).scalar()).join(run_days, "run_date", "left_semi")
+    _store_days(materialize(days), reports, first_day, loads[-1], F.col("run_date") >= loads[-1])
 
 
 def daily_reports(reports: Table) -> DataFrame:
@@ -66,10 +70,10 @@ def daily_reports(reports: Table) -> DataFrame:
     return reports.read().select("run_date", "gender", *totals)
 
 
-def _day_by_day(changes: DataFrame, last_day: date) -> DataFrame:
+def _day_by_day(changes: DataFrame, last_day: Column) -> DataFrame:
     """Each gender's running total on every day from its first change. The window holds one row per day."""
     by_day = Window.partitionBy("gender").orderBy("run_date")
-    stands_until = F.coalesce(F.date_sub(F.lead("run_date").over(by_day), 1), F.lit(last_day))
+    stands_until = F.coalesce(F.date_sub(F.lead("run_date").over(by_day), 1), last_day)
     stretches = changes.withColumns({"order_total": F.sum("added").over(by_day), "until": stands_until})
     days = stretches.withColumn("day", F.explode(F.sequence(F.lit(0), F.datediff("until", "run_date"))))
     return days.select(
@@ -80,5 +84,12 @@ def _day_by_day(changes: DataFrame, last_day: date) -> DataFrame:
     )
 
 
-def _last_day(table: Table) -> date | None:
+def _store_days(rows: DataFrame, table: Table, first_day: date, open_day: date, is_open: Column) -> None:
+    """Write the closed days first, so that a stop in between leaves them to be written again."""
+    if first_day < open_day:
+        table.replace_partition(rows.where(~is_open), _LOAD, first_day)
+    table.replace_partition(rows.where(is_open), _LOAD, open_day)
+
+
+def _open_from(table: Table) -> date | None:
     return max(map(date.fromisoformat, table.partition_values()), default=None)

@@ -19,7 +19,7 @@ _ENTRY_KEY = ["delivery_id", "received_at", "order_month"]
 def ledger_entries(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """What each delivery adds to each month and gender, and whether it `is_late` for that month.
 
-    A month closes at the end of the next month's first day, UTC. Give whole deliveries: each is posted only once.
+    A month closes at the end of the next month's first day, UTC. Give all rows that a delivery has so far.
     """
     month_end = F.last_day("order_date").alias("month_end")
     facts = ["delivery_id", "received_at", month_end, "order_total"]
@@ -35,18 +35,14 @@ def ledger_entries(customers: DataFrame, orders: DataFrame) -> DataFrame:
 def post_entries(entries: DataFrame, totals: Table) -> list[str]:
     """Merge ledger entries into the monthly totals, rewriting only their months, and give those months.
 
-    The totals are sums over `<totals>_ledger`, which takes each entry once. So posting the same entries again,
-    also after a stop half way, changes nothing.
+    The totals are sums over `<totals>_ledger`, in which an entry takes the place of its earlier version. So a delivery
+    that has grown counts whole, and posting the same entries again, also after a stop half way, changes nothing.
     """
     ledger = totals.sibling("ledger")
-    ledger.create(entries.schema)
+    ledger.replace_keys(entries, _ENTRY_KEY, outdated=entries)
     # Order dates span one century, so there are at most 1,200 months.
     months = sorted(row.order_month for row in entries.select("order_month").distinct().collect())
-    in_months = F.col("order_month").isin(months)
-    unposted = entries.join(ledger.read().where(in_months), _ENTRY_KEY, "left_anti")
-    ledger.append(unposted.sortWithinPartitions("order_month"))
-
-    restated = ledger.read().where(in_months).groupBy("order_month", "gender").agg(
+    restated = ledger.read().where(F.col("order_month").isin(months)).groupBy("order_month", "gender").agg(
         total_of(_if_late(False, "total")).alias("closed_total"),
         or_zero(F.sum(_if_late(True, "pairs"))).alias("late_pairs"),
         total_of("total").alias("restated_total"),
@@ -63,20 +59,24 @@ def monthly_totals(totals: Table) -> DataFrame:
 def arrival_lags(orders: DataFrame, percents: Sequence[int] = (50, 90, 99, 100)) -> DataFrame:
     """For each order month, within how many days of their date these shares of its kept orders had been received.
 
-    This tells how long to wait before closing a month. A month's window holds one row per day of lag.
+    This tells how long to wait before closing a month. An order that is dated after its receipt has no true lag: it is
+    only counted, in the `postdated_orders` of the month in which it came. A month's window has a row per day of lag.
     """
-    lag = F.datediff(utc_day("received_at"), "order_date").alias("lag")
-    lags = dated(kept(orders)).groupBy(F.trunc("order_date", "month").alias("month"), lag).count()
+    received = utc_day("received_at")
+    lag = F.when(F.col("order_date") <= received, F.datediff(received, "order_date")).alias("lag")
+    lags = dated(kept(orders)).groupBy(F.trunc(F.least("order_date", received), "month").alias("month"), lag)
+    lags = lags.agg(F.count(lag).alias("orders"), F.count_if(lag.isNull()).alias("postdated"))
     month = Window.partitionBy("month")
     lags = lags.withColumns(
-        {"arrived": F.sum("count").over(month.orderBy("lag")), "kept_orders": F.sum("count").over(month)}
+        {"arrived": F.sum("orders").over(month.orderBy("lag")), "kept_orders": F.sum("orders").over(month)}
     )
 
     def days_to(percent: int) -> Column:
         is_reached = 100 * F.col("arrived") >= percent * F.col("kept_orders")
         return F.min(F.when(is_reached, F.col("lag"))).alias(f"days_to_{percent}_percent")
 
-    return lags.groupBy(month_label("month").alias("order_month"), "kept_orders").agg(*map(days_to, percents))
+    months = lags.groupBy(month_label("month").alias("order_month"), "kept_orders")
+    return months.agg(*map(days_to, percents), F.sum("postdated").alias("postdated_orders"))
 
 
 def _if_late(is_late: bool, measure: str) -> Column:
