@@ -202,3 +202,43 @@ def test_texts_are_neither_read_to_check_inputs_nor_shuffled_to_choose_them(spar
     assert "file_text" not in plan_of(queries.landing_input_check(spark, odd_dir))
     _, chosen = chosen_files(read_landing_files(spark, odd_dir))
     assert ") Exchange" not in plan_of(chosen.select(F.length("file_text")))
+
+
+def test_a_folder_that_fails_when_it_is_delivered_again_loses_its_report(spark, tmp_path):
+    def reports_after(status):
+        texts = {"Customers.csv": "Id,Full_Name,age\n1,a,20", "Order.csv": f"Id,Order_Status,Order_Total\n1,{status},5"}
+        files = [
+            {"file_id": number, "folder_id": 1, "file_name": name, "file_text": text}
+            for number, (name, text) in enumerate(texts.items())
+        ]
+        return queries.folder_reports(spark, write_data_dir(tmp_path / status, landing_files=files), namespace)
+
+    namespace = fresh_namespace(spark)
+    assert reports_after("COMPLETE").count() == 5
+    assert reports_after("CANCELLED").isEmpty()
+
+
+def test_the_consolidated_report_joins_orders_to_the_customers_of_any_folder(spark, data_dir, files):
+    customers, orders = {}, []
+    with_first_name = {file.folder for file in files if file.name == "Orders.csv"}
+    for file in files:
+        if file.name == "Customers.csv" and file.fits(CUSTOMER_HEADER):
+            for buyer, gender, age in file.values(["Id", "gender", "age"]):
+                known_gender, known_age = customers.get(buyer, (None, None))
+                customers[buyer] = gender or known_gender, age or known_age
+        elif file.name == ("Orders.csv" if file.folder in with_first_name else "Order.csv") and file.fits(ORDER_HEADER):
+            records = file.values(["Id", "Order_Status", "Order_Total"])
+            orders += [dict(zip(("id", "order_status", "order_total"), record, strict=True)) for record in records]
+    counted = [order for order in by_hand.kept(orders) if order["id"] and order["id"] in customers]
+
+    def segment(order):
+        gender, age = customers[order["id"]]
+        return gender, by_hand.bucket(age) or "unknown"
+
+    expected = [
+        (*key, len(rows), len({row["id"] for row in rows}), float(sum(map(by_hand.amount, rows))))
+        for key, rows in by_hand.grouped(counted, segment).items()
+    ]
+    namespace = fresh_namespace(spark)
+    queries.consolidated_backlog_report(spark, data_dir, namespace)
+    assert_rows(queries.consolidated_backlog_report(spark, data_dir, namespace), expected)

@@ -94,14 +94,19 @@ def numbered_records(files: DataFrame) -> DataFrame:
     )
 
 
-def records_at(files: DataFrame, positions: Mapping[str, Column], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per record: the file's `keep` columns, and a column for each of the positions in its own header."""
+def records_at(
+    files: DataFrame, positions: Mapping[str, Column], keep: Sequence[str] = (), numbered: bool = False
+) -> DataFrame:
+    """One row per record: the file's `keep` columns, and a column for each of the positions in its own header.
+
+    If `numbered`, it also has its `index` in the file.
+    """
     records = written_records(files.withColumn("positions", F.array(*positions.values())), [*keep, "positions"])
     values = (
         csv_text.field_at(F.col("fields"), F.col("positions")[index]).alias(name)
         for index, name in enumerate(positions)
     )
-    return records.select(*keep, *values)
+    return records.select(*keep, *(["index"] if numbered else []), *values)
 
 
 def positions_of(fields: Mapping[str, str]) -> dict[str, Column]:

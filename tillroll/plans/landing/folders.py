@@ -15,6 +15,7 @@ from tillroll.operators.report import (
     report_cells,
 )
 from tillroll.plans.landing.files import chosen_files, folder_inputs, positions_of, records_at
+from tillroll.scratch import scratch_scope
 from tillroll.sources.tables import Table
 
 # What can be wrong with an input file, in the order in which a run meets it.
@@ -26,9 +27,13 @@ def folder_reports(files: DataFrame) -> DataFrame:
     return report_bars(_folder_cells(*_checked_inputs(files)), per=["folder_id"])
 
 
+@scratch_scope()
 def store_folder_reports(files: DataFrame, reports: Table) -> None:
-    """Write the folders' reports in place of their earlier ones. The reports of other folders stay."""
-    reports.replace_keys(folder_reports(files), ["folder_id"])
+    """Write the folders' reports in place of their earlier ones, which a folder that now fails loses too.
+
+    The reports of other folders stay.
+    """
+    reports.replace_keys(folder_reports(files), ["folder_id"], outdated=files)
 
 
 def folder_outcomes(files: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.layout import CUSTOMER_FIELDS, ORDER_FIELDS
-from tillroll.plans.landing import audits, files, folders, loads
+from tillroll.plans.landing import audits, consolidated, files, folders, loads
 from tillroll.sources.datasets import read_landing_files
 from tillroll.sources.tables import output_table
 
@@ -52,6 +52,15 @@ def folder_reports(spark: SparkSession, data_dir: str, namespace: str | None = N
     return reports.read()
 
 
+def consolidated_backlog_report(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+    """Merge all folders into one customers table and one orders table, and store their value by gender and age."""
+    report = output_table(spark, "consolidated", namespace)
+    customers, orders, refused = map(report.sibling, ("customers", "orders", "refused_files"))
+    consolidated.consolidate(read_landing_files(spark, data_dir), customers, orders, refused)
+    report.replace(consolidated.totals_by_segment(customers.read(), orders.read()))
+    return report.read()
+
+
 def load_orders_append(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """Append every folder's orders to one table, and give that table. Each file's outcome goes to a log beside it."""
     orders = output_table(spark, "backlog_orders", namespace)
