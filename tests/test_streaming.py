@@ -6,11 +6,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
+from tests import by_hand
 from tests.odd_rows import BYTE_ORDER_MARK, ODD_TABLES
 from tests.support import (
     add_part,
     assert_matches_sql,
     assert_rows,
+    counting_rows,
     make_rows,
     scale_dir,
     utc,
@@ -81,6 +83,31 @@ def test_a_small_batch_meets_customers_that_are_too_many_to_broadcast(spark, tmp
         assert_matches_sql(stream(spark, data_dir), data_dir, sql_of(stream))
 
 
+@pytest.mark.parametrize(
+    "stream",
+    [
+        queries.stream_buying_spells,
+        queries.stream_delivery_monitor,
+        queries.stream_orders_awaiting_customer,
+        queries.stream_restated_totals,
+    ],
+)
+def test_a_batch_of_one_order_shuffles_its_own_keys_and_not_the_history(spark, tmp_path, stream):
+    def land(buyers, day):
+        arrivals = [{"id": str(buyer), "delivery_id": buyer, "received_at": utc(day)} for buyer in buyers]
+        add_part(tmp_path, "order_rows", [{"order_datetime": "01/03/24", **arrival} for arrival in arrivals])
+        return stream(spark, data_dir, namespace)
+
+    customers = [{"id": str(buyer)} for buyer in range(0, 6000, 2)]
+    data_dir, namespace = write_data_dir(tmp_path, customer_rows=customers), fresh_namespace(spark)
+    land(range(6000), "2024-03-01")
+    land([3], "2024-04-01")
+    with counting_rows(spark) as rows:
+        result = land([5], "2024-04-02")
+    assert 0 < rows["shuffled"] < 50
+    assert_matches_sql(result, data_dir, sql_of(stream))
+
+
 def test_an_order_waits_across_runs_until_its_customer_comes_or_time_runs_out(spark, tmp_path):
     def outcomes_after(table, *arrivals):
         add_part(tmp_path, table, [{"id": buyer, "received_at": utc(time)} for buyer, time in arrivals])
@@ -115,6 +142,14 @@ def test_ingested_files_may_have_any_line_ends(tmp_path, table):
     assert_rows(appended_rows(table).select("id"), [("1",), ("2",), ("3",), ("4\r\n5",), ("6",)])
 
 
+def test_a_stream_gives_each_file_the_rows_of_a_batch_load(tmp_path, table):
+    texts = [f"{HEADER}\n  \n", f"\n{HEADER}\n1\n", "", HEADER, f'{HEADER}\n"big" one\n\n2\n']
+    for number, text in enumerate(texts):
+        write_file(tmp_path / "landing" / f"{number}.csv", text)
+    ingest_orders(str(tmp_path / "landing"), table, StreamRun(str(tmp_path / "checkpoint")), files_per_batch=1)
+    assert_rows(appended_rows(table), [record for text in texts for record in by_hand.loaded_records(text)])
+
+
 def test_consumed_files_can_be_moved_to_an_archive(spark, tmp_path, table):
     landing, archive = tmp_path / "landing", tmp_path / "archive"
     for number in range(3):

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 from tillroll.functions.text import quoted
+from tillroll.scratch import materialize
 from tillroll.sources.tables import Table
 
 _SLOT = "slot"
@@ -34,49 +35,77 @@ class KeyedTable:
         """The rows as of the last stored batch."""
         return self._table.read()
 
-    def before(self, batch_id: int) -> DataFrame:
-        """The rows as they stood before this batch, also if it is being replayed."""
-        self._table.spark.catalog.refreshTable(str(self._changes))
-        return self._table.spark.sql(self._rows_after(batch_id - 1))
+    def before(self, batch_id: int, among: DataFrame | None = None) -> DataFrame:
+        """The rows as they stood before this batch, also if it is being replayed.
+
+        With `among`, only those that agree with one of its rows. Its columns must be ones that never change for a key.
+        They are stored, so that Spark knows their size: if they pass its check for a broadcast, the stored rows are cut
+        down in the scan, and what is shuffled follows the batch and not the history.
+        """
+        versions = self.versions_before(batch_id)
+        if among is not None and batch_id:
+            # In a struct, null matches null.
+            wanted = materialize(among.distinct()).select(F.struct("*").alias("wanted"))
+            versions = versions.join(wanted, F.struct(*among.columns) == F.col("wanted"), "left_semi")
+        if len(self._slots_after(batch_id - 1)) > 1:
+            versions = self._newest(versions, F.col(_SLOT))
+        return versions.select(*self._columns)
+
+    def versions_before(self, batch_id: int) -> DataFrame:
+        """The rows of `before` and some that they replaced, which takes no shuffle."""
+        return self._changes.read().where(F.col(_SLOT).isin(list(self._slots_after(batch_id - 1))))
+
+    def written_by(self, batch_id: int, among: DataFrame) -> DataFrame:
+        """The rows that a stored batch wrote for its own keys, which are those `among` these."""
+        if self._is_snapshot(batch_id):
+            return self.before(batch_id + 1, among)
+        return self._changes.read().where(F.col(_SLOT) == self._slot(batch_id)).select(*self._columns)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Put the rows in place of all earlier rows with their keys. Null is a key like any other."""
         rows = rows.select(*self._columns)
-        if batch_id and batch_id % self._snapshot_every == 0:
-            is_current = F.col("_is_new") == F.max("_is_new").over(Window.partitionBy(*self._keys))
-            both = self._beside_stored(rows, batch_id).withColumn("_is_current", is_current)
-            rows = both.where("_is_current").select(*self._columns)
+        if self._is_snapshot(batch_id):
+            both = rows.withColumn("_is_new", F.lit(True)).union(self.before(batch_id).select("*", F.lit(False)))
+            rows = self._newest(both, F.col("_is_new")).select(*self._columns)
         self._changes.replace_partition(rows, _SLOT, self._slot(batch_id))
         self._table.spark.catalog.refreshTable(str(self._changes))
         self._table.spark.sql(f"ALTER VIEW {self._table} AS {self._rows_after(batch_id)}")
 
     def plus(self, increments: DataFrame, batch_id: int) -> DataFrame:
-        """The sums, for the keys of the increments only, of their other columns and the stored ones."""
-        measures = [name for name in increments.columns if name not in self._keys]
-        keys = self._beside_stored(increments, batch_id).groupBy(*self._keys)
-        sums = keys.agg(F.bool_or("_is_new").alias("_is_new"), *(F.sum(name).alias(name) for name in measures))
-        return sums.where("_is_new").drop("_is_new")
+        """The increments, of which each key has one, with the stored values of their other columns added."""
+        if not batch_id:
+            return increments
+        increments = materialize(increments)
+        stored = self.before(batch_id, among=increments.select(*self._keys)).select(*increments.columns)
+        measures = (name for name in increments.columns if name not in self._keys)
+        return increments.union(stored).groupBy(*self._keys).agg(*(F.sum(name).alias(name) for name in measures))
 
-    def _beside_stored(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """A batch's rows and those stored before it, told apart by `_is_new`."""
-        stored = self.before(batch_id).select(*rows.columns, F.lit(False))
-        return rows.withColumn("_is_new", F.lit(True)).union(stored)
+    def _newest(self, versions: DataFrame, age: Column) -> DataFrame:
+        is_newest = age == F.max(age).over(Window.partitionBy(*self._keys))
+        return versions.withColumn("_is_newest", is_newest).where("_is_newest")
+
+    def _is_snapshot(self, batch_id: int) -> bool:
+        return batch_id > 0 and batch_id % self._snapshot_every == 0
+
+    def _slots_after(self, batch_id: int) -> range:
+        """The partitions that hold the table once this batch is stored, from the last snapshot on."""
+        latest = self._slot(batch_id)
+        return range(latest - latest % self._snapshot_every, latest + 1) if batch_id >= 0 else range(0)
 
     def _slot(self, batch_id: int) -> int:
         return batch_id % (2 * self._snapshot_every)
 
     def _rows_after(self, batch_id: int) -> str:
         """The query for the table's rows once this batch is stored."""
-        latest = self._slot(batch_id)
-        snapshot = latest - latest % self._snapshot_every
+        slots = self._slots_after(batch_id)
         columns, keys = (", ".join(map(quoted, names)) for names in (self._columns, self._keys))
-        if batch_id < 0:
+        if not slots:
             return f"SELECT {columns} FROM {self._changes} WHERE false"
-        if latest == snapshot:
-            return f"SELECT {columns} FROM {self._changes} WHERE {_SLOT} = {latest}"
+        if len(slots) == 1:
+            return f"SELECT {columns} FROM {self._changes} WHERE {_SLOT} = {slots[0]}"
         return f"""
             SELECT {columns} FROM (
                 SELECT *, max({_SLOT}) OVER (PARTITION BY {keys}) AS newest_slot
-                FROM {self._changes} WHERE {_SLOT} BETWEEN {snapshot} AND {latest}
+                FROM {self._changes} WHERE {_SLOT} BETWEEN {slots[0]} AND {slots[-1]}
             ) WHERE {_SLOT} = newest_slot
         """

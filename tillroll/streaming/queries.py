@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.sources.datasets import read_customers, stream_dataset
 from tillroll.sources.reports import read_report
 from tillroll.sources.tables import Table, output_table
-from tillroll.streaming import ingest, spells, totals, waiting
+from tillroll.streaming import ingest, restated, spells, totals, waiting
 from tillroll.streaming.runs import StreamRun
 
 
@@ -72,6 +72,14 @@ def stream_orders_awaiting_customer(spark: SparkSession, data_dir: str, namespac
     return waiting.final_outcomes(held)
 
 
+def stream_restated_totals(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+    """Order value by each buyer's current gender and age bucket, while both orders and customer edits stream in."""
+    current = output_table(spark, "restated_totals", namespace)
+    customers, updates = read_customers(spark, data_dir), stream_dataset(spark, data_dir, "customer_updates")
+    restated.keep_restated_totals(customers, updates, _orders(spark, data_dir), current, _run_for(current))
+    return _with_double_total(current).where(F.col("kept_pairs") > 0)
+
+
 def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_dataset(spark, data_dir, "order_rows")
 

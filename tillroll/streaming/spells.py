@@ -26,7 +26,7 @@ def keep_buying_spells(orders: DataFrame, spells: Table, run: StreamRun, max_gap
     def store(batch: DataFrame, batch_id: int) -> None:
         days = batch.groupBy("id", "order_date").agg(F.count("*").alias("orders"), F.sum(order_amount()).alias("total"))
         days = days.select("id", "order_date", "order_date", "orders", "total")
-        earlier = stored.before(batch_id).join(batch.select("id").distinct(), "id", "left_semi")
+        earlier = stored.before(batch_id, among=batch.select("id"))
         stored.upsert(merge_spells(earlier.union(days), max_gap_days), batch_id)
 
     return run.start(dated(kept(identified(orders))).select("id", "order_date", "order_total"), store)

@@ -12,11 +12,11 @@ from pyspark.sql.types import StructType
 from tillroll.functions.customers import age_bucket_or_unknown
 from tillroll.functions.dates import utc_day
 from tillroll.functions.numbers import TOTAL
-from tillroll.functions.orders import is_zeroed, order_amount, order_date
-from tillroll.operators.pairs import customer_copies, narrowed_to, weighted_pairs
+from tillroll.functions.orders import order_amount
+from tillroll.operators.pairs import narrowed_to, weighted_pairs
 from tillroll.operators.report import report_cells, report_from_cells
 from tillroll.operators.rows import dated, kept
-from tillroll.operators.skew import spread_join
+from tillroll.plans.quality.gate import FAULTS, delivery_faults
 from tillroll.sources.reports import has_report, write_report
 from tillroll.sources.tables import Table
 from tillroll.streaming.keyed_table import KeyedTable
@@ -75,15 +75,10 @@ def keep_daily_age_totals(
 def monitor_deliveries(customers: DataFrame, orders: DataFrame, figures: Table, run: StreamRun) -> StreamingQuery:
     """Keep each delivery's counts of faulty rows, with an `alert` while most of its rows share one fault."""
     sums = KeyedTable(figures, StructType.fromDDL(_DELIVERY_FIGURES), ["delivery_id"])
-    facts = orders.select("id", "delivery_id", order_date().isNull().alias("undated"), is_zeroed().alias("zeroed"))
-    faults = {"unmatched_rows": F.col("copies").isNull(), "undated_rows": "undated", "zeroed_rows": "zeroed"}
+    alert = 2 * F.greatest(*FAULTS) > F.col("row_count")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        matched = spread_join(batch, customer_copies(narrowed_to(customers, batch)), "id", "left")
-        increments = matched.groupBy("delivery_id").agg(
-            F.count("*").alias("row_count"), *(F.count_if(fault).alias(name) for name, fault in faults.items())
-        )
-        alert = 2 * F.greatest(*faults) > F.col("row_count")
+        increments = delivery_faults(narrowed_to(customers, batch), batch)
         sums.upsert(sums.plus(increments, batch_id).withColumn("alert", alert), batch_id)
 
-    return run.start(facts, store)
+    return run.start(orders.select("id", "delivery_id", "order_datetime", "order_total"), store)

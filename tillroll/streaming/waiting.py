@@ -45,19 +45,30 @@ def hold_orders(
     arrivals = KeyedTable(held.sibling("arrivals"), StructType.fromDDL(_ARRIVALS), ["id"])
     deadline = F.timestamp_micros(F.unix_micros("received_at") + patience // timedelta(microseconds=1))
 
+    def passed(instant: int | None) -> Column:
+        return F.lit(False) if instant is None else deadline < F.timestamp_micros(F.lit(instant))
+
     def store(batch: DataFrame, batch_id: int) -> None:
-        is_overdue = deadline < F.timestamp_micros(F.lit(batch.agg(F.unix_micros(F.max("received_at"))).first()[0]))
+        # The orders that were overdue when the newest held one came have expired already, and are not looked at again.
+        versions = outcomes.versions_before(batch_id)
+        checked_until = _newest_instant(versions) if batch_id else None
+        is_overdue = passed(_newest_instant(batch)) | passed(checked_until)
+
         tickets = {"held_in_batch": F.lit(batch_id), "ticket": F.monotonically_increasing_id()}
         loaded_ids = identified(narrowed_to(customers, batch)).select("id").distinct()
         strangers = materialize(spread_join(batch, loaded_ids, "id", "left_anti").withColumns(tickets))
-        news = _earlier_arrivals(strangers.where(~F.col("is_order")), arrivals.before(batch_id))
-        arrivals.upsert(news, batch_id)
-
-        unsettled = spread_join(outcomes.before(batch_id).where(F.col("outcome") != KNOWN), news, "id", "left")
-        affected = unsettled.where(F.col("arrived_at").isNotNull() | ((F.col("outcome") == WAITING) & is_overdue))
-        to_settle = strangers.where("is_order").select(*_TICKET, *_ORDER).union(affected.select(*_TICKET, *_ORDER))
-        with_arrivals = spread_join(to_settle, arrivals.read(), "id", "left")
-        outcomes.upsert(_with_outcome(with_arrivals, deadline, is_overdue), batch_id)
+        updated = strangers.where(~F.col("is_order"))
+        arrivals.upsert(_earlier_arrivals(updated, arrivals.before(batch_id, among=updated.select("id"))), batch_id)
+
+        to_settle = strangers.where("is_order").select(*_TICKET, *_ORDER)
+        if batch_id:
+            news = arrivals.written_by(batch_id, among=updated.select("id")).select("id")
+            released = spread_join(versions.where(F.col("outcome") != KNOWN), news, "id", "left_semi")
+            expiring = versions.where((F.col("outcome") == WAITING) & is_overdue & ~passed(checked_until))
+            affected = released.unionByName(expiring).select(*_TICKET, *_ORDER).distinct()
+            to_settle = materialize(to_settle.union(affected))
+        arrived = arrivals.before(batch_id + 1, among=to_settle.select("id"))
+        outcomes.upsert(_with_outcome(spread_join(to_settle, arrived, "id", "left"), deadline, is_overdue), batch_id)
 
     order_events = cleaned(kept(identified(orders))).select(*_ORDER, F.lit(True).alias("is_order"))
     update_events = identified(updates).select("id", "received_at", F.lit(False).alias("is_order"))
@@ -69,6 +80,10 @@ def final_outcomes(held: Table) -> DataFrame:
     return held.read().replace(WAITING, EXPIRED, subset=["outcome"]).drop(*_TICKET)
 
 
+def _newest_instant(rows: DataFrame) -> int | None:
+    return rows.agg(F.unix_micros(F.max("received_at"))).first()[0]
+
+
 def _earlier_arrivals(updates: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The ids that these updates show for the first time, or earlier than was known."""
     offered = updates.groupBy("id").agg(F.min("received_at").alias("arrived_at"))
