@@ -67,7 +67,8 @@ def test_the_tokens_of_odd_rows_come_back_from_their_sequences(spark):
 
 def test_texts_are_tokenized_as_the_vocabulary_says_however_long_they_are(spark):
     texts = ["Hello world", "<|endoftext|>", " " + prose(1), (" " + prose(1)) * 100, " " * 200_000, "ab" * 100_000]
-    hello, special, once, often, *runs = (row[0] for row in documents(spark, numbered(texts)).select(token_ids()).collect())
+    encoded = documents(spark, numbered(texts)).select(token_ids()).collect()
+    hello, special, once, often, *runs = (row[0] for row in encoded)
     assert hello == [15496, 995, 50256]
     assert special.count(50256) == 1
     assert often[:-1] == once[:-1] * 100

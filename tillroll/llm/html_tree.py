@@ -56,7 +56,8 @@ class Page:
         self.elements = [Element("body", "", None, 0)]
         self.texts: list[str] = []
         self._open, self._open_blocks, self._open_tags = self.elements[:], ["body"], Counter()
-        for text, _, end, tag, attributes in _TOKEN.findall(markup.replace("\0", "").removeprefix("\N{BYTE ORDER MARK}")):
+        markup = markup.replace("\0", "").removeprefix("\N{BYTE ORDER MARK}")
+        for text, _, end, tag, attributes in _TOKEN.findall(markup):
             if text:
                 self.texts.append(_decoded(text))
                 self._open[-1].chars += len(self.texts[-1].strip())
