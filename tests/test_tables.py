@@ -89,6 +89,8 @@ def test_a_job_can_keep_its_result_and_nothing_else(spark, tmp_path):
     assert len(list(tmp_path.iterdir())) == 1
 
 
-def test_the_shared_folder_leaves_the_checkpoint_folder_of_the_context_alone(spark):
+def test_a_local_session_gets_a_shared_folder_and_its_context_is_left_alone(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", pytest.fail)
+    monkeypatch.setattr(spark.conf, "get", lambda key, default: default)
     assert shared_folder(spark) == shared_folder(spark)
-    assert spark.sparkContext.getCheckpointDir() is None
