@@ -31,6 +31,9 @@ LAYOUTS = {
     "title_in_the_body": f"{HEADING}<div>{BODY}</div><div>Imprint</div>",
     "sections": f"""<article>{HEADING}<section><p>{FIRST}<p>{SECOND}</section><section>{LAST}</section></article>""",
     "nameless_comments": f"<article>{HEADING}{BODY}</article><div>{COMMENTS}</div>",
+    "nameless_article_and_comments": f"<div>{HEADING}{BODY}</div><div><h3>Replies</h3><p>{prose(3, 200)}</div>",
+    "article_in_two_boxes": f"""{LINKS}<div class=x>{HEADING}<p>{FIRST}</div><div class=y>Buy now</div>
+        <div class=x><p>{SECOND}<p>{LAST}</div>""",
     "line_breaks": f"<div>{LINKS}</div><div>{TITLE}<br><br>{FIRST}<br/> <br/>{SECOND}<hr>{LAST}</div>",
     "all_in_a_form": f'<form action="/">{LINKS}<div>{HEADING}{BODY}</div></form>',
     "unclosed_tags": f"<NAV>{LINKS}</NAV><ARTICLE><H1>{TITLE}</H2><P><B>{FIRST}<BR><P>{SECOND}</I><P>{LAST}<a href='",
@@ -58,10 +61,10 @@ def test_composite_density_by_hand():
     assert composite_density(element, body) == pytest.approx(25 * math.log(10) / math.log(math.log(55 + math.e)))
 
 
-@pytest.mark.parametrize("piece", ["<div>", "<b></i>", "<", "<a b='", "<!--", "<script>", "<nav><h1>", "<br> ", "&#11"])
+@pytest.mark.parametrize("piece", ["<div>", "<b></i>", "<", "<a b='", "<!--", "<script>", "<nav><h1>", "<br> ", "1"])
 def test_hostile_markup_takes_linear_time(piece):
     started = time.process_time()
-    assert main_text(f"<p>{FIRST}</p>{piece * 50_000}{'1' * 5000}").startswith(FIRST) or piece == "<nav><h1>"
+    assert main_text(f"<p>{FIRST} &#{piece * 50_000}").startswith(FIRST)
     assert time.process_time() - started < 10
 
 

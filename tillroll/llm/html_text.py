@@ -11,6 +11,7 @@ furniture is taken out first. Each page is read on its own: the job is one pass
 import math
 import re
 from collections.abc import Iterator
+from operator import attrgetter
 
 from pyspark.sql import DataFrame
 
@@ -45,7 +46,7 @@ _GROUPS = _CONTAINERS | {"dl", "ol", "table", "ul"}
 _LEAST_LINK_SHARE = 0.2
 # A part beside the article must have this share of its length, and a rival to a titled one this many times its sum.
 _LEAST_PART = 0.25
-_TITLED_LEAD = 10
+_TITLED_LEAD = 3
 
 _PARAGRAPH_BREAK = re.compile(rf"{re.escape(BLOCK_EDGE)}|{LINE_BREAK}(?:\s*+{LINE_BREAK})++")
 
@@ -133,56 +134,56 @@ def _measure(elements: list[Element]) -> None:
 
 def _content(page: Page, elements: list[Element]) -> list[Element]:
     """The outermost elements to take, in page order. Menus within them that miss the threshold are blanked."""
-    titles = _titles(elements)
-    path = list(_up_from(_densest(elements)))
+    title = _title(elements)
+    path = list(_up_from(_densest(elements, title)))
     threshold = min(element.density for element in path)
-    article = _whole_article(path, titles)
+    article = _whole_article(path, title)
+    is_complete = article.tag == "article" or article in _up_from(title)
+
+    def continues_article(element: Element) -> bool:
+        if element.attributes and (element.tag, element.attributes) == (article.tag, article.attributes):
+            return element.density >= threshold
+        is_prose = (element.tags or element.tag == "p") and element.chars >= _LEAST_PART * article.chars
+        return not is_complete and (element is title or (is_prose and element.density >= threshold))
 
     taken, within, on_path = [], set(), set(path)
     for element in elements:
+        is_beside = element.parent in on_path and element not in on_path
         if element.parent in within:
             is_menu = element.tag in _GROUPS and element.link_tags > 1 and element.link_chars > 0.75 * element.chars
             if is_menu and element.density < threshold:
                 page.blank(element)
             else:
                 within.add(element)
-            continue
-        is_beside = article.tag != "article" and element.parent in on_path and element not in on_path
-        is_prose = (element.tags or element.tag == "p") and element.chars >= _LEAST_PART * article.chars
-        belongs = (is_prose and element.density >= threshold) or titles == {element}
-        if element is article or (is_beside and belongs):
+        elif element is article or (is_beside and continues_article(element)):
             taken.append(element)
             within.add(element)
     return taken
 
 
-def _densest(elements: list[Element]) -> Element:
+def _densest(elements: list[Element], title: Element | None) -> Element:
     """The container with the greatest density sum. Unmarked comments can outweigh an article, so a titled one leads."""
-    heading = next((element for element in elements if element.tag == "h1"), None)
-    leading = {element for element in _up_from(heading) if element.tag == "article"}
+    leads = {title.parent: _TITLED_LEAD} if title and title.parent else {}
+    leads |= {element: _TITLED_LEAD**2 for element in _up_from(title) if element.tag == "article"}
     for element in elements:
-        if element.parent in leading:
-            leading.add(element)
+        leads.setdefault(element, leads.get(element.parent, 1))
     containers = (element for element in elements if element.tag in _CONTAINERS)
-    return max(containers, key=lambda element: element.density_sum * (_TITLED_LEAD if element in leading else 1))
+    return max(containers, key=lambda element: element.density_sum * leads[element])
 
 
-def _whole_article(path: list[Element], titles: set[Element]) -> Element:
-    """The densest element may be one section. This is the article around it, if the markup or a title shows one."""
-    titled = {title.parent for title in titles}
+def _whole_article(path: list[Element], title: Element | None) -> Element:
+    """The densest element may be one section. This is the article around it, if the markup or the title shows one."""
     declared = (element for element in path if element.tag == "article")
-    headed = (element for element in path[:-1] if element.tag == "main" or element in titled)
+    headed = (element for element in path[:-1] if element.tag == "main" or (title and title.parent is element))
     return next(declared, None) or next(headed, path[0])
 
 
-def _titles(elements: list[Element]) -> set[Element]:
-    """The outermost elements that hold nothing but a top heading."""
-    titles = {element for element in elements if element.tag == "h1" and element.chars}
-    for element in reversed(elements[1:]):
-        if element in titles and element.parent.chars == element.chars:
-            titles.remove(element)
-            titles.add(element.parent)
-    return titles
+def _title(elements: list[Element]) -> Element | None:
+    """The longest top heading, or the outermost element that holds nothing else."""
+    title = max((element for element in elements if element.tag == "h1"), key=attrgetter("chars"), default=None)
+    while title and title.parent and title.parent.chars == title.chars:
+        title = title.parent
+    return title
 
 
 def _up_from(element: Element | None) -> Iterator[Element]:
