@@ -28,6 +28,7 @@ from tillroll.scratch import keeping_only_result
 _Probe = Callable[[np.ndarray], np.ndarray]
 _Scorer = Callable[[pa.RecordBatch, _Probe], pa.RecordBatch]
 
+_GRAMS_AT_ONCE = 4_000_000
 _SCORED = "doc_id bigint, n_tokens bigint, score double, known bigint, gain double, rare array<bigint>"
 
 
@@ -119,18 +120,25 @@ def _unpacked(column: pa.Array, kind: type) -> np.ndarray:
 
 
 def _build_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts are added up batch by batch, so that an n-gram takes one place however many pieces have it."""
-    keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    """Counts are added up whenever many have come, so an n-gram takes one place however many pieces have it."""
+    parts, waiting = [], 0
     for batch in batches:
-        keys = np.concatenate([keys, _unpacked(batch["keys"], np.uint64)])
-        counts = np.concatenate([counts, _unpacked(batch["counts"], np.uint32)])[np.argsort(keys)]
-        keys.sort()
-        starts = run_starts(keys)
-        keys, counts = keys[starts], np.add.reduceat(counts, starts)
-    words = build_filter(keys, counts)
+        parts.append((_unpacked(batch["keys"], np.uint64), _unpacked(batch["counts"], np.uint32)))
+        waiting += len(parts[-1][0])
+        if waiting > _GRAMS_AT_ONCE:
+            parts, waiting = [_added_up(parts)], 0
+    words = build_filter(*_added_up(parts))
     yield pa.record_batch({"shard": [key[0].as_py()], "size": [words.nbytes], "words": [words.tobytes()]})
 
 
+def _added_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of some arrays of keys and counts, and their total counts."""
+    keys, counts = map(np.concatenate, zip(*parts, strict=True))
+    order = np.argsort(keys)
+    starts = run_starts(keys[order])
+    return keys[order[starts]], np.add.reduceat(counts[order], starts, dtype=np.int64)
+
+
 def _gain() -> Column:
     """How much more a token with this `count` adds to the base score than an unknown one."""
     return F.log10(2 * F.col("count") + 1)
