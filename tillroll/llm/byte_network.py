@@ -84,7 +84,7 @@ class ByteNetwork(NamedTuple):
 
     def probabilities(self, chunks: Chunks) -> np.ndarray:
         peaks = np.concatenate([self._responses(block).max(axis=0) for block in _blocks(chunks.data)])
-        return sigmoid(self._logits(_pooled(self._features(peaks), chunks.counts)).astype(np.float64))
+        return sigmoid(self._logits(_pooled(self._features(peaks.astype(np.float64)), chunks.counts)))
 
     def gradients(self, chunks: Chunks, labels: np.ndarray) -> "ByteNetwork":
         """The gradient of the mean cross-entropy. It reaches a filter only where that responded most in a chunk."""
