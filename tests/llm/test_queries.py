@@ -10,6 +10,7 @@ import corpus_pipeline
 from tests.llm.corpus import LABELS, ODD_DOCUMENTS, documents, edited, prose, rude_prose, with_clashing_columns
 from tests.support import assert_rows, make_rows, rows_of, run_sql, scale_dir
 from tillroll.llm import queries
+from tillroll.llm.__main__ import main
 from tillroll.llm.tables import SCHEMAS, read_table
 from tillroll.scratch import materialize
 
@@ -37,6 +38,12 @@ def test_classifiers_are_accurate_on_labels_that_they_did_not_see(spark, query,
     assert scored.agg(F.avg((F.col("predicted") == F.col(label)).cast("int"))).first()[0] > 0.95
 
 
+def test_the_command_writes_a_query_to_a_folder(spark, tmp_path):
+    main(["page_texts", scale_dir("sf0.001"), str(tmp_path / "texts")], spark)
+    texts = spark.read.parquet(str(tmp_path / "texts"))
+    assert texts.where("n_chars > 0").count() == read_table(spark, scale_dir("sf0.001"), "pages").count()
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     clean = {doc_id: prose(doc_id, 100) for doc_id in range(100, 220)}
     rude = {doc_id: rude_prose(doc_id) for doc_id in range(300, 340)}

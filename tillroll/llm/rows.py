@@ -5,8 +5,9 @@ then cannot clash with the columns that it works with.
 """
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.skew import spread_join
@@ -39,9 +40,14 @@ def document_key() -> Column:
     return F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", F.xxhash64("text").alias("text_hash"))
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which each query's shuffle files leave the executors' disks as soon as it ends."""
+    return using_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def store(rows: DataFrame) -> DataFrame:
-    """`materialize`, and free the executors' disks of the shuffles that led to the rows, which nothing needs again."""
-    with using_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    """`materialize`, and free the shuffles that led to the rows, which nothing needs again."""
+    with freeing_shuffles(rows.sparkSession):
         return materialize(rows)
 
 
