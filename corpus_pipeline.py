@@ -13,7 +13,7 @@ from tillroll.llm.mixing import mix_sources
 from tillroll.llm.near_duplicates import drop_near_duplicates
 from tillroll.llm.packing import pack_documents
 from tillroll.llm.queries import MIXTURE
-from tillroll.llm.rows import store
+from tillroll.llm.rows import freeing_shuffles
 from tillroll.llm.tables import read_table
 from tillroll.llm.tokenizer import token_count
 from tillroll.llm.toxicity import drop_toxic, train_toxicity_model
@@ -57,10 +57,13 @@ STAGES = [
 ]
 
 
-@keeping_only_result
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the `STAGES` to the folder's documents, storing each result in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the `STAGES` to the folder's documents. The shared folder holds one stage's input and output at a time."""
+
+    @keeping_only_result
+    def after_stage(number: int) -> DataFrame:
+        _, stage = STAGES[number]
+        return stage(spark, after_stage(number - 1) if number else read_table(spark, sf_dir, "documents"), sf_dir)
+
+    with freeing_shuffles(spark):
+        return after_stage(len(STAGES) - 1)
