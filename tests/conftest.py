@@ -27,6 +27,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "4",
             # Far from UTC, to show that no result depends on it.
             "spark.sql.session.timeZone": "America/Los_Angeles",
+            # Hadoop starts a process for each local file that it makes, so the tests do without the needless ones.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+            "spark.sql.streaming.checkpointFileManagerClass": (
+                "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+            ),
             "spark.sql.ui.explainMode": "simple",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
         }
