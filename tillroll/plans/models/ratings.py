@@ -9,6 +9,7 @@ from tillroll.functions.dates import start_of
 from tillroll.functions.orders import HIGHEST_RATING, LOWEST_RATING, valid_rating
 from tillroll.operators.rows import cleaned, kept, with_computed
 from tillroll.plans.models.fitting import adjust_scores
+from tillroll.scratch import materialize
 
 # The number of ratings at which half of an item's, or a buyer's, departure from the mean is believed.
 _CAUTIONS = {"item": 3.0, "id": 2.0}
@@ -21,16 +22,18 @@ def rating_estimates(orders: DataFrame, cutoff: date) -> DataFrame:
     """
     rated = with_computed(cleaned(kept(orders)), "given_rating", valid_rating().cast("double"))
     is_past = F.col("received_at") < start_of(cutoff)
+    # Fitting reads the past several times, so its ratings are parsed and counted once.
     past = rated.where(is_past & F.col("given_rating").isNotNull())
-    (mean,) = past.agg(F.avg("given_rating")).first()
+    past = materialize(past.groupBy("id", "item", "given_rating").count())
+    (mean,) = past.agg(F.sum(F.col("given_rating") * F.col("count")) / F.sum("count")).first()
     score = F.lit(mean or (LOWEST_RATING + HIGHEST_RATING) / 2).alias("score")
 
     shown = ("id", "item", "delivery_id", "given_rating")
     scored = adjust_scores(
-        past.select("id", "item", "given_rating", score),
+        past.select("*", score),
         rated.where(~is_past).select(*shown, score),
-        miss=F.col("given_rating") - F.col("score"),
-        evidence=F.lit(1),
+        miss=(F.col("given_rating") - F.col("score")) * F.col("count"),
+        evidence=F.col("count"),
         cautions=_CAUTIONS,
     )
     on_scale = F.least(F.greatest("score", F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING))
