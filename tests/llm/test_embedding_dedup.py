@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import lowest_reachable, with_clashing_columns
-from tests.support import assert_rows
+from tests.support import assert_rows, counting_rows
 from tillroll.llm.embedding_dedup import CosineSearch, embedding_groups, measured_recall
 from tillroll.llm.multi_index import MultiIndex
 
@@ -44,11 +44,14 @@ def test_pairs_just_above_the_threshold_are_found_from_a_part_of_the_grid_and_no
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_a_crowded_cell_copies_and_a_chain_are_counted_and_grouped_exactly(spark):
+def test_crowds_copies_and_a_chain_are_counted_and_grouped_exactly(spark):
     rng = np.random.default_rng(2)
     base = unit(rng.normal(size=(150, 16)))
     chain = [[math.cos(step / 4), math.sin(step / 4), *[0] * 14] for step in range(12)]
-    vectors = rng.permutation(np.vstack([base, at_cosine(base[[0] * 120], 0.97, rng), base[[1] * 40], chain]))
+    # A loose group around a tight one, and two tight groups that are partly linked with each other.
+    centres = np.vstack([base[[0, 0, 2]], at_cosine(base[[2]], 0.955, rng)]).repeat(60, axis=0)
+    crowds = [at_cosine(centres[:60], 0.96, rng), at_cosine(centres[60:], 0.995, rng)]
+    vectors = rng.permutation(np.vstack([base, *crowds, crowds[1][:9], base[[1] * 40], chain]))
     links = unit(vectors) @ unit(vectors).T >= 0.95
     lowest = lowest_reachable(range(len(vectors)), np.argwhere(links).tolist())
     search = CosineSearch(target_recall=1, cell_size=32, block_size=25)
@@ -56,6 +59,15 @@ def test_a_crowded_cell_copies_and_a_chain_are_counted_and_grouped_exactly(spark
     assert_rows(groups, [(own, int(links[own].sum()) - 1, first, own == first) for own, first in lowest.items()])
 
 
+def test_a_large_tight_group_takes_work_in_proportion_to_its_size(spark):
+    vectors = at_cosine(unit(np.ones((4000, 8))), 0.999, np.random.default_rng(3))
+    rows = spark.createDataFrame(enumerate(vectors.tolist()), SCHEMA)
+    with counting_rows(spark) as counted:
+        groups = embedding_groups(rows, CosineSearch(block_size=9))
+    assert_rows(groups.select("n_links", "component_id").distinct(), [(3999, 0)])
+    assert counted["shuffled"] < 20 * 4000
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     alike = [(20, [1.0, 1.0]), (20, [1.0, 1.0]), (None, [1e300, 1e300]), (21, [1e-300, 1e-300, 0.0])]

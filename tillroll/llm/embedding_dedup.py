@@ -4,6 +4,7 @@ Equal vectors become one node. Every node lives in one cell of the index and vis
 target recall needs. The grid grows with the number of nodes, so that cells keep their size. A crowded cell is cut into
 blocks of residents and of visitors, each two of which meet in a tile of their own. A tile gives one row per node, with
 its number of links and the lowest node that it is connected to, so the pairs of a large group are never spelt out.
+The members of a very large, tight group are not even compared with each other; see `cliques`.
 """
 
 import math
@@ -16,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.cliques import Cliques
 from tillroll.llm.multi_index import MultiIndex, unit_vectors
 from tillroll.llm.rows import bounded_sample, store
 from tillroll.llm.tiles import block_of, lowest_linked, map_tiles
@@ -117,7 +119,7 @@ def _digest() -> Column:
 
 
 def _links(nodes: DataFrame, search: CosineSearch) -> DataFrame:
-    """For each tile in which a `node` has links: how many rows they reach, and the lowest `other` node of its part."""
+    """For each tile or clique in which a `node` has links: how many rows they reach, and an `other` connected node."""
     schema = "node bigint, other bigint, links bigint"
     count, width = nodes.agg(F.count("*"), F.max(F.size("embedding"))).first()
     if not count:
@@ -126,20 +128,31 @@ def _links(nodes: DataFrame, search: CosineSearch) -> DataFrame:
     sample, random = unit_vectors(sample, max(width, 2)), np.random.default_rng(search.seed)
     index = MultiIndex.fit(sample, math.ceil(math.sqrt(count / search.cell_size)), random)
     probes = index.probes_for_recall(sample, search.threshold, search.target_recall, random)
+    cliques = Cliques.fit(sample, search.threshold, least=max(search.cell_size * len(sample) // count, 4))
 
     @F.arrow_udf("array<bigint>")
-    def nearest_cells(vectors: pa.Array) -> pa.Array:
-        return pa.array(list(index.nearest_cells(unit_vectors(vectors, index.width), probes)))
+    def nearest_cells(lists: pa.Array) -> pa.Array:
+        vectors = unit_vectors(lists, index.width)
+        return cliques.amend(vectors, index.nearest_cells(vectors, probes))
 
     placed = store(nodes.select("node", "copies", "embedding", nearest_cells("embedding").alias("cells")))
     seated = _seats(placed, search.block_size).join(placed, "node")
     seated = seated.withColumns({"home": F.col("cells")[0], "cells": F.when(F.col("resident"), F.col("cells"))})
-    return map_tiles(seated, lambda tile: _links_in_tile(tile, width, search.threshold), schema)
+    compared = map_tiles(seated, lambda tile: _links_in_tile(tile, width, search.threshold), schema)
+    return compared.unionByName(_links_in_cliques(placed))
+
+
+def _links_in_cliques(placed: DataFrame) -> DataFrame:
+    members = placed.select("node", "copies", F.col("cells")[0].alias("cell")).where(F.col("cell") < 0)
+    # There are a few hundred cliques at most.
+    cliques = F.broadcast(members.groupBy("cell").agg(F.min("node").alias("other"), F.sum("copies").alias("rows")))
+    return members.join(cliques, "cell").select("node", "other", (F.col("rows") - F.col("copies")).alias("links"))
 
 
 def _seats(placed: DataFrame, block_size: int) -> DataFrame:
-    """Each `node` in each `tile` that it is in, as a `resident` or as a visitor. A node also visits its own cell."""
+    """Each `node` in each `tile`, as a `resident` or as a visitor. It visits its own cell too, but not its clique."""
     stays = placed.select("node", F.posexplode(F.array_prepend("cells", F.col("cells")[0])).alias("rank", "cell"))
+    stays = stays.where((F.col("rank") != 1) | (F.col("cell") >= 0))
     stays = stays.select("node", "cell", (F.col("rank") == 0).alias("resident"))
     resident = F.col("resident")
     blocks = stays.groupBy("cell").agg(
@@ -147,7 +160,8 @@ def _seats(placed: DataFrame, block_size: int) -> DataFrame:
         F.ceil(F.count_if(~resident) / block_size).alias("visitors"),
     )
     partners = F.sequence(F.lit(0), F.when(resident, F.col("visitors")).otherwise(F.col("residents")) - 1)
-    seats = spread_join(stays, blocks.where(F.col("residents") > 0), "cell").withColumn("other", F.explode(partners))
+    seats = spread_join(stays, blocks.where(F.least("residents", "visitors") > 0), "cell")
+    seats = seats.withColumn("other", F.explode(partners))
     at_home = F.xxhash64("cell", block_of("residents"), "other")
     visiting = F.xxhash64("cell", "other", block_of("visitors"))
     return seats.select("node", "resident", F.when(resident, at_home).otherwise(visiting).alias("tile"))
