@@ -70,6 +70,14 @@ def test_plain_lines_give_the_same_values_on_either_route(spark, tmp_path, multi
     assert_reads_as_python_does(read_csv(spark, path, multi_line), text.getvalue())
 
 
+def test_small_parts_beside_a_large_one_do_not_move_its_splits(spark, tmp_path):
+    texts = ["Id,note\n" + ('1,"' + "line\n" * 20 + '"\n') * records for records in (300, 1, 2, 3)]
+    for part, text in enumerate(texts):
+        write_file(tmp_path / f"{part}.csv", text)
+    with using_settings(spark, {"spark.sql.files.openCostInBytes": "1000"}):
+        assert_rows(read_csv(spark, str(tmp_path)), [("1", "line\n" * 20)] * 306)
+
+
 def test_a_header_is_read_to_its_end_however_many_lines_it_spans(spark, tmp_path):
     text = 'Id,"' + "line\r\n" * 1200 + '",last\n1,2,3\n'
     assert_reads_as_python_does(read_csv(spark, write_file(tmp_path / "in.csv", text)), text)
@@ -104,7 +112,7 @@ def test_records_may_span_the_splits_of_a_large_file(spark, tmp_path, line_end):
     csv.writer(text, lineterminator=line_end).writerows([["a", "b", "c"], *records])
     with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         rows = read_csv(spark, write_file(tmp_path / "in.csv", text.getvalue()))
-        assert_reads_as_python_does(rows, text.getvalue())
+    assert_reads_as_python_does(rows, text.getvalue())
 
 
 @pytest.mark.parametrize("lines_per_chunk", ["1", "3", "1000"])
@@ -113,7 +121,7 @@ def test_any_use_of_quotes_is_followed_across_splits(spark, tmp_path, lines_per_
     chunking = {"spark.sql.execution.arrow.maxRecordsPerBatch": lines_per_chunk}
     with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "300", **chunking}):
         rows = read_csv(spark, write_file(tmp_path / "in.csv", text))
-        assert_reads_as_python_does(rows, text)
+    assert_reads_as_python_does(rows, text)
 
 
 @pytest.mark.parametrize("value", ["a", '"a\r\nb"'])

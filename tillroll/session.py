@@ -66,5 +66,14 @@ def smallest_split(spark: SparkSession) -> int:
     return min(bytes_per_task(spark), _sql_settings(spark).filesOpenCostInBytes())
 
 
+def with_fixed_splits(rows: DataFrame) -> DataFrame:
+    """The rows of a scan, which every later query reads in the same splits.
+
+    Spark would otherwise cut the files anew for each, by the settings and the number of cores at that time.
+    """
+    spark = rows.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.rdd(), rows._jdf.schema()), spark)
+
+
 def _sql_settings(spark: SparkSession) -> JavaObject:
     return spark._jsparkSession.sessionState().conf()

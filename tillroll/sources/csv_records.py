@@ -1,6 +1,6 @@
 """Finding where the records of CSV files end, if they may span lines, without reading a file in sequence.
 
-A task cannot tell whether its split of a file starts inside a quoted field. So a first pass over the large files
+A task cannot tell whether its split of a file starts inside a quoted field. So if a file is large, a first pass
 follows each split both ways and reports how it would end; chaining those reports tells how each really starts. The
 second pass joins the lines of each record. Nothing is stored, and only records that cross a split's edge are shuffled.
 """
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillroll.files import literal_path, read_bytes
 from tillroll.functions import csv_text
-from tillroll.session import smallest_split
+from tillroll.session import smallest_split, with_fixed_splits
 
 # A text that starts outside quotes and ends inside them, for Arrow's regular expressions.
 _OPEN_FIELD = r'"(?:[^"]|"")*'
@@ -55,9 +55,11 @@ def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     parts = []
     for line_end in {"\n", *large.values()}:
         chosen = [path for path in sizes if large.get(path, "\n") == line_end] if "\r" in large.values() else paths
-        if chosen:
-            endings = _endings(spark, [path for path in large if large[path] == line_end], line_end)
-            parts.append(_whole_texts(_lines(spark, chosen, line_end), endings, line_end))
+        if line_end in large.values():
+            split_lines = with_fixed_splits(_lines(spark, chosen, line_end))
+            parts.append(_whole_texts(split_lines, _endings(split_lines), line_end))
+        elif chosen:
+            parts.append(_whole_texts(_lines(spark, chosen, line_end), {}, line_end))
 
     # A text was cut at one kind of line end only, and may hold several records that end with the other.
     text = F.col("text")
@@ -84,12 +86,10 @@ def _lines(spark: SparkSession, paths: Sequence[str], line_end: str) -> DataFram
     )
 
 
-def _endings(spark: SparkSession, paths: Sequence[str], line_end: str) -> dict[str, list[_Ending]]:
+def _endings(lines: DataFrame) -> dict[str, list[_Ending]]:
     """The first pass. It collects one small row per split, as many as Spark lists to plan the scan."""
-    if not paths:
-        return {}
     schema = "file string, start bigint, has_header boolean, opens boolean, keeps_open boolean, ends_record boolean"
-    reports = _lines(spark, paths, line_end).where(~F.col("is_last")).mapInArrow(_followed_both_ways, schema)
+    reports = lines.where(~F.col("is_last")).mapInArrow(_followed_both_ways, schema)
     endings = {}
     for file, start, has_header, opens, keeps_open, ends_record in sorted(reports.collect()):
         before = endings.setdefault(file, [_Ending()])[-1]
