@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.layout import CUSTOMER_FIELDS, ORDER_FIELDS
 from tillroll.plans.landing import audits, consolidated, files, folders, loads
+from tillroll.scratch import scratch_scope
 from tillroll.sources.datasets import read_landing_files
 from tillroll.sources.tables import output_table
 
@@ -61,6 +62,7 @@ def consolidated_backlog_report(spark: SparkSession, data_dir: str, namespace: s
     return report.read()
 
 
+@scratch_scope()
 def load_orders_append(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """Append every folder's orders to one table, and give that table. Each file's outcome goes to a log beside it."""
     orders = output_table(spark, "backlog_orders", namespace)
@@ -69,6 +71,7 @@ def load_orders_append(spark: SparkSession, data_dir: str, namespace: str | None
     return orders.read()
 
 
+@scratch_scope()
 def load_replace_history(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """Refresh one customers table from each customers file in turn, and give the stored log of those loads."""
     customers = output_table(spark, "refreshed_customers", namespace)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.report import make_report, require_pairs
 from tillroll.plans.report import totals
-from tillroll.scratch import fresh_path
+from tillroll.scratch import fresh_path, scratch_scope
 from tillroll.sources.datasets import read_customers, read_orders
 from tillroll.sources.reports import read_report, write_report
 
@@ -14,6 +14,7 @@ def total_by_available_dimension(spark: SparkSession, data_dir: str) -> DataFram
     return make_report(read_customers(spark, data_dir), read_orders(spark, data_dir))
 
 
+@scratch_scope()
 def published_report(spark: SparkSession, data_dir: str, report_folder: str | None = None) -> DataFrame:
     """Write the report over the one in `report_folder`, or else to a new folder, and give it as stored."""
     report_folder = report_folder or fresh_path(spark, "report")

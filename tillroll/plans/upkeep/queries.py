@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.rows import cleaned
 from tillroll.plans.upkeep import daily, history, resends, restatement, typed, updates
+from tillroll.scratch import scratch_scope
 from tillroll.sources.datasets import read_customers, read_dataset, read_orders
 from tillroll.sources.tables import output_table
 
@@ -81,6 +82,7 @@ def dedupe_resent_orders(spark: SparkSession, data_dir: str, namespace: str | No
     return table.read()
 
 
+@scratch_scope()
 def late_order_restatement(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """Store each month's gender totals as closed, then restate the months that late orders belong to."""
     totals = output_table(spark, "monthly_totals", namespace)
