@@ -102,3 +102,14 @@ def test_the_database_answers_queries_and_keeps_no_work_table(spark, database, n
 def test_rows_of_equal_length_are_read_evenly_through_all_connections(spark, database, namespace):
     database.load(spark.range(100, 200), namespace, TABLE)
     assert largest_partition(database.read_table(namespace, TABLE)) == 100 // database.connections
+
+
+def test_postgresql_is_asked_for_ranges_of_pages_that_cover_the_table(spark, monkeypatch):
+    monkeypatch.setattr(Database, "read_query", lambda self, sql: spark.range(90, 91))
+    # The address is made up for the test, and nothing connects to it.
+    _, predicates = Database(spark, "jdbc:postgresql://nowhere/shop", connections=3)._even_parts("orders", ["Id"])
+    assert predicates == [
+        "ctid >= '(0,0)'::tid AND ctid < '(30,0)'::tid",
+        "ctid >= '(30,0)'::tid AND ctid < '(60,0)'::tid",
+        "ctid >= '(60,0)'::tid",
+    ]
