@@ -1,12 +1,13 @@
 """Finding where the records of CSV files end, if they may span lines, without reading a file in sequence.
 
-A task cannot tell whether its split of a file starts inside a quoted field. So if a file is large, a first pass
-follows each split both ways and reports how it would end; chaining those reports tells how each really starts. The
-second pass joins the lines of each record. Nothing is stored, and only records that cross a split's edge are shuffled.
+A file too small for Spark to split is one text. In a larger one, a task cannot tell whether its split starts inside a
+quoted field. So a first pass follows each split both ways and reports how it would end; chaining those reports tells
+how each really starts. The second pass joins the lines of each record. Nothing is stored, and only records that cross
+a split's edge are shuffled. Either way, the same expression then cuts the texts into records.
 """
 
 from bisect import bisect_left
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 from itertools import chain, groupby, pairwise
 from operator import attrgetter, itemgetter
@@ -26,6 +27,7 @@ from tillroll.session import smallest_split, with_fixed_splits
 _OPEN_FIELD = r'"(?:[^"]|"")*'
 _ENDS_OPEN = rf'\A(?:(?:{_OPEN_FIELD}")?(?:[^",\r\n][^,\r\n]*)?[,\r\n])*{_OPEN_FIELD}\z'
 
+_PATH = "_metadata.file_path"
 _SAMPLE_BYTES = 1 << 16
 
 
@@ -52,16 +54,11 @@ def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     files = spark.read.format("binaryFile").load(list(map(literal_path, paths)))
     sizes, whole_up_to = dict(files.select("path", "length").collect()), smallest_split(spark)
     large = {path: _usual_line_end(spark, path, size) for path, size in sizes.items() if size > whole_up_to}
-    parts = []
-    for line_end in {"\n", *large.values()}:
-        chosen = [path for path in sizes if large.get(path, "\n") == line_end] if "\r" in large.values() else paths
-        if line_end in large.values():
-            split_lines = with_fixed_splits(_lines(spark, chosen, line_end))
-            parts.append(_whole_texts(split_lines, _endings(split_lines), line_end))
-        elif chosen:
-            parts.append(_whole_texts(_lines(spark, chosen, line_end), {}, line_end))
-
-    # A text was cut at one kind of line end only, and may hold several records that end with the other.
+    parts = [_whole_files(spark, sizes.keys() - large.keys() if large else paths)]
+    for line_end in set(large.values()):
+        chosen = [path for path in large if large[path] == line_end]
+        parts.append(_whole_texts(with_fixed_splits(_lines(spark, chosen, line_end)), line_end))
+
     text = F.col("text")
     lines = F.when(text.contains("\r") | text.contains("\n"), csv_text.split_lines(text)).otherwise(F.array(text))
     records = reduce(DataFrame.union, parts).select("header_of", F.posexplode(lines).alias("index", "line"))
@@ -70,6 +67,12 @@ def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     )
 
 
+def _whole_files(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    text = F.regexp_replace("value", rf"\A{csv_text.BYTE_ORDER_MARK}", "").alias("text")
+    files = spark.read.text(list(map(literal_path, paths)), wholetext=True)
+    return files.where(csv_text.header_line(F.col("value")) != "").select(F.col(_PATH).alias("header_of"), text)
+
+
 def _usual_line_end(spark: SparkSession, path: str, size: int) -> str:
     """Where to cut a file. Either character gives the same records, but one that the file lacks gives one huge line."""
     sample = read_bytes(spark, path, size // 2, _SAMPLE_BYTES)
@@ -79,7 +82,7 @@ def _usual_line_end(spark: SparkSession, path: str, size: int) -> str:
 def _lines(spark: SparkSession, paths: Sequence[str], line_end: str) -> DataFrame:
     start = F.col("_metadata.file_block_start")
     return spark.read.text(list(map(literal_path, paths)), lineSep=line_end).select(
-        F.col("_metadata.file_path").alias("file"),
+        F.col(_PATH).alias("file"),
         start.alias("start"),
         (start + F.col("_metadata.file_block_length") >= F.col("_metadata.file_size")).alias("is_last"),
         F.col("value").cast("binary"),
@@ -110,8 +113,9 @@ def _followed_both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         yield pa.RecordBatch.from_pylist([{"file": split.file, "start": split.start, **report}])
 
 
-def _whole_texts(lines: DataFrame, endings: Mapping[str, Sequence[_Ending]], line_end: str) -> DataFrame:
-    """The second pass: the `text` between those line ends that lie outside quotes."""
+def _whole_texts(lines: DataFrame, line_end: str) -> DataFrame:
+    """The `text` between those of these line ends that lie outside quotes. It may hold line ends of the other kind."""
+    endings = _endings(lines)
 
     def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for split, runs, has_header in _splits(batches):
