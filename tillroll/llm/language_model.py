@@ -23,6 +23,7 @@ from tillroll.llm.ngrams import Tokens, by_shard
 from tillroll.llm.rows import store
 from tillroll.operators.skew import spread_join
 from tillroll.scratch import keeping_only_result
+from tillroll.session import using_settings
 
 # Gives the levels of some ascending n-gram keys.
 _Probe = Callable[[np.ndarray], np.ndarray]
@@ -59,13 +60,13 @@ def train_language_model(documents: DataFrame, order: int = 2, shard_grams: int
         raise ValueError(f"The order must be at least 1, not {order}.")
     texts = documents.select(valid_text("text").alias("text"))
     counts = _map_pieces(texts, _count_tokens, "token bigint, count bigint")
-    vocabulary = store(counts.groupBy("token").agg(F.sum("count").alias("count")))
+    vocabulary = _store(counts.groupBy("token").agg(F.sum("count").alias("count")))
     tokens, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
 
     shards = tokens * order // shard_grams + 1
     counted = "shard bigint, keys binary, counts binary"
     grams = _map_pieces(texts, lambda piece: _count_grams(piece, order, shards), counted)
-    filters = store(grams.groupBy("shard").applyInArrow(_build_shard, "shard bigint, size bigint, words binary"))
+    filters = _store(grams.groupBy("shard").applyInArrow(_build_shard, "shard bigint, size bigint, words binary"))
     return LanguageModel(order, vocabulary, tokens, distinct, filters, shards)
 
 
@@ -85,12 +86,19 @@ def score_texts(
     scorer = _scorer(model.order, model.unigram_mass, common, gains)
     fits = (model.filters.agg(F.sum("size")).first()[0] or 0) <= broadcast_bytes
     scored = (_scored_in_place if fits else _scored_at_shards)(texts, model, scorer)
+    scored = _store(scored.withColumn("row", F.monotonically_increasing_id()))
     if len(common) < model.distinct_tokens:
         scored = _with_rare_tokens(scored, model.vocabulary)
     base_score = F.col("gain") + F.col("n_tokens") * math.log10(0.5 / model.unigram_mass)
     return scored.select("doc_id", "n_tokens", F.col("known").alias("n_known"), base_score.alias("base_score"), "score")
 
 
+def _store(rows: DataFrame) -> DataFrame:
+    """`store` in small Arrow batches. A batch is held in several buffers, and the filter needs that memory."""
+    with using_settings(rows.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": "3900k"}):
+        return store(rows)
+
+
 def _map_pieces(texts: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
     def each_piece(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (function(batch[piece]) for batch in batches for piece in pieces(batch["text"]))
@@ -218,11 +226,11 @@ def _scored_at_shards(texts: DataFrame, model: LanguageModel, scorer: _Scorer) -
         return pa.Table.from_batches([scorer(piece, lambda keys: levels)])
 
     parked = _map_pieces(texts, as_one_row, "doc_id array<bigint>, text array<string>")
-    parked = store(parked.withColumn("piece", F.monotonically_increasing_id()))
+    parked = _store(parked.withColumn("piece", F.monotonically_increasing_id()))
     asked = parked.mapInArrow(ask, "shard bigint, keys binary, piece bigint")
     queued = asked.unionByName(model.filters.drop("size"), allowMissingColumns=True)
     queued = queued.repartition("shard").sortWithinPartitions("shard", F.asc_nulls_first("piece"))
-    answers = store(queued.mapInArrow(_answer, "piece bigint, shard bigint, levels binary"))
+    answers = _store(queued.mapInArrow(_answer, "piece bigint, shard bigint, levels binary"))
     return parked.groupBy("piece").cogroup(answers.groupBy("piece")).applyInArrow(score, _SCORED)
 
 
@@ -243,7 +251,6 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _with_rare_tokens(scored: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Add to `known` and `gain` what the `rare` tokens bring."""
-    scored = store(scored.withColumn("row", F.monotonically_increasing_id()))
     seen = spread_join(scored.select("row", F.explode("rare").alias("token")), vocabulary, "token")
     # Decimals add up to the same in any order.
     gain = F.sum(_gain().cast("decimal(18, 15)")).cast("double")
