@@ -9,6 +9,7 @@ from tests.llm.corpus import lowest_reachable, with_clashing_columns
 from tests.support import assert_rows, counting_rows
 from tillroll.llm.embedding_dedup import CosineSearch, embedding_groups, measured_recall
 from tillroll.llm.multi_index import MultiIndex
+from tillroll.llm.vector_codes import VectorCodes
 
 SCHEMA = "vec_id bigint, embedding array<double>"
 
@@ -31,6 +32,26 @@ def test_the_traversal_gives_all_cells_in_the_order_of_their_distance():
     assert index.nearest_cells(vectors, 99).tolist() == np.argsort(distances, axis=1).tolist()
 
 
+@pytest.mark.parametrize("width", [2, 7, 64, 769])
+@pytest.mark.parametrize("cosine", [0.1, 0.95, 1.0])
+def test_codes_never_rule_out_a_pair_at_the_threshold(width, cosine):
+    rng = np.random.default_rng(width)
+    vectors = unit(np.vstack([rng.normal(size=(300, width)), rng.standard_cauchy((300, width)), np.eye(width)]))
+    partners = at_cosine(vectors, cosine, rng)
+    for codes in map(VectorCodes, (vectors.mean(axis=0), vectors[0])):
+        assert codes.may_be_near(codes.encode(vectors), codes.encode(partners), cosine).diagonal().all()
+
+
+@pytest.mark.parametrize("shared_part", [0, 2])
+def test_codes_are_small_and_rule_out_unrelated_vectors_even_if_all_point_one_way(shared_part):
+    vectors = unit(np.random.default_rng(4).normal(size=(300, 256)) + shared_part)
+    codes = VectorCodes(vectors.mean(axis=0))
+    encoded = codes.encode(vectors)
+    assert len(encoded[0].as_py()) == 256 // 2 + 8
+    assert np.array_equal(codes.may_be_near(encoded, encoded, 0.95), np.eye(300, dtype=bool))
+    assert codes.may_be_near(encoded[:0], encoded[5:9], 0.95).shape == (0, 4)
+
+
 def test_pairs_just_above_the_threshold_are_found_from_a_part_of_the_grid_and_none_below(spark):
     rng = np.random.default_rng(1)
     base = unit(rng.normal(size=(1200, 32)))

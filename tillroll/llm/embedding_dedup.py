@@ -2,9 +2,12 @@
 
 Equal vectors become one node. Every node lives in one cell of the index and visits its nearest cells, as many as the
 target recall needs. The grid grows with the number of nodes, so that cells keep their size. A crowded cell is cut into
-blocks of residents and of visitors, each two of which meet in a tile of their own. A tile gives one row per node, with
-its number of links and the lowest node that it is connected to, so the pairs of a large group are never spelt out.
-The members of a very large, tight group are not even compared with each other; see `cliques`.
+blocks of residents and of visitors, each two of which meet in a tile of their own.
+
+Nodes first go to their tiles as small codes (`vector_codes`), and whole vectors follow only where those cannot rule out
+a link. A tile gives one row per node, with its number of links and the lowest node that it is connected to, so the
+pairs of a large group are never spelt out. The members of a very large, tight group are not even compared with each
+other; see `cliques`.
 """
 
 import math
@@ -19,12 +22,15 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.cliques import Cliques
 from tillroll.llm.multi_index import MultiIndex, unit_vectors
-from tillroll.llm.rows import bounded_sample, store
+from tillroll.llm.rows import bounded_sample, fields_of, store
 from tillroll.llm.tiles import block_of, lowest_linked, map_tiles
+from tillroll.llm.vector_codes import VectorCodes
 from tillroll.operators.components import connected_components
 from tillroll.operators.skew import spread_join
 from tillroll.scratch import keeping_only_result
 
+_SEAT = "node bigint, resident boolean, tile bigint"
+
 
 @dataclass(frozen=True)
 class CosineSearch:
@@ -129,14 +135,18 @@ def _links(nodes: DataFrame, search: CosineSearch) -> DataFrame:
     index = MultiIndex.fit(sample, math.ceil(math.sqrt(count / search.cell_size)), random)
     probes = index.probes_for_recall(sample, search.threshold, search.target_recall, random)
     cliques = Cliques.fit(sample, search.threshold, least=max(search.cell_size * len(sample) // count, 4))
+    codes = VectorCodes(sample.mean(axis=0))
 
-    @F.arrow_udf("array<bigint>")
-    def nearest_cells(lists: pa.Array) -> pa.Array:
+    @F.arrow_udf("cells array<bigint>, code binary")
+    def place(lists: pa.Array) -> pa.Array:
         vectors = unit_vectors(lists, index.width)
-        return cliques.amend(vectors, index.nearest_cells(vectors, probes))
+        cells = cliques.amend(vectors, index.nearest_cells(vectors, probes))
+        return pa.StructArray.from_arrays([cells, codes.encode(vectors)], ["cells", "code"])
 
-    placed = store(nodes.select("node", "copies", "embedding", nearest_cells("embedding").alias("cells")))
-    seated = _seats(placed, search.block_size).join(placed, "node")
+    placed = store(nodes.select("node", "copies", "embedding", fields_of(place("embedding"))))
+    coded = _seats(placed, search.block_size).join(placed.select("node", "code"), "node")
+    promising = map_tiles(coded, lambda tile: _promising_seats(tile, codes, search.threshold), _SEAT)
+    seated = store(promising).join(placed.drop("code"), "node")
     seated = seated.withColumns({"home": F.col("cells")[0], "cells": F.when(F.col("resident"), F.col("cells"))})
     compared = map_tiles(seated, lambda tile: _links_in_tile(tile, width, search.threshold), schema)
     return compared.unionByName(_links_in_cliques(placed))
@@ -167,6 +177,16 @@ def _seats(placed: DataFrame, block_size: int) -> DataFrame:
     return seats.select("node", "resident", F.when(resident, at_home).otherwise(visiting).alias("tile"))
 
 
+def _promising_seats(tile: pa.RecordBatch, codes: VectorCodes, threshold: float) -> dict:
+    """The seats of a tile whose codes leave a link with another node in it possible."""
+    nodes, is_resident = tile["node"].to_numpy(), tile["resident"].to_numpy(zero_copy_only=False)
+    possible = codes.may_be_near(tile["code"].filter(~is_resident), tile["code"].filter(is_resident), threshold)
+    possible &= nodes[~is_resident, None] != nodes[is_resident]
+    promising = np.empty(len(tile), bool)
+    promising[~is_resident], promising[is_resident] = possible.any(axis=1), possible.any(axis=0)
+    return {name: tile[name].filter(promising) for name in ("node", "resident", "tile")}
+
+
 def _links_in_tile(tile: pa.RecordBatch, width: int, threshold: float) -> dict:
     is_resident = tile["resident"].to_numpy(zero_copy_only=False)
     residents, visitors = np.flatnonzero(is_resident), np.flatnonzero(~is_resident)
