@@ -16,8 +16,26 @@ ARTICLE = f"{TITLE}\n\n{FIRST}\n\n{SECOND}\n\n{LAST}"
 HEADING, BODY = f"<h1>{TITLE}</h1>", f"<p>{FIRST}</p><p>{SECOND}</p><p>{LAST}</p>"
 LINKS = "<ul>" + "".join(f'<li><a href="/{number}">Section {number}</a>' for number in range(8)) + "</ul>"
 COMMENTS = f"<div><b>A reader</b><p>{prose(3, 200)}</p></div>" * 6
+NOTICE = f"<div><p>{prose(9, 30)} <a href=/policy>Policy</a></p></div>"
+TEASERS = "<div><h3>Popular</h3>" + f"<div><a href=/more>{prose(20, 7)}</a><p>{prose(30, 18)}</p></div>" * 5 + "</div>"
+REPLIES = "<div>" + f"<div><a href=/reader>A reader</a><p>{prose(50, 20)}</p><a href=#r>Reply</a></div>" * 4 + "</div>"
+IMPRINT = f"<div><p>{prose(40, 35)}</p>{LINKS}</div>"
+SITE_NAME = '<h1><a href="/">The name of the site</a></h1>'
 
 LAYOUTS = {
+    "nameless_furniture": f"{NOTICE}{LINKS}<div><div>{HEADING}{BODY}</div>{TEASERS}</div>{REPLIES}{IMPRINT}",
+    "second_rank_title": f"{SITE_NAME}{LINKS}<div><div><h2>{TITLE}</h2>{BODY}</div>{TEASERS}</div>{REPLIES}{IMPRINT}",
+    "site_name_beside_the_article": f"<div>{SITE_NAME}{LINKS}<div>{HEADING}{BODY}</div>{IMPRINT}</div>",
+    "linked_title": f'{SITE_NAME}<div><h1><a href="/a-title">{TITLE}</a></h1>{BODY}</div>{IMPRINT}',
+    "header_of_a_div": f"<header>{LINKS}</header><div><header>{HEADING}</header>{BODY}</div>",
+    "header_of_a_post": f"<div class=post><header>{HEADING}</header><div>{BODY}</div></div>{IMPRINT}",
+    "comments_as_articles": f"""<article>{HEADING}{BODY}<section><h2>Responses</h2>
+        <article><p>{prose(3, 200)}<p>{prose(4, 200)}</article><article>Thanks</article></section></article>""",
+    "text_in_an_inner_article": f"<article>{HEADING}<article>{BODY}</article></article>",
+    "layout_named_for_its_sidebar": f"""<div class=sidebar-left><article>{HEADING}{BODY}</article></div>
+        <div id=comments>{COMMENTS}</div>""",
+    "titled_teaser_in_a_sidebar": f"""<div>{HEADING}{BODY}</div>
+        <div class=sidebar><article><h1>A much longer title</h1><p>{prose(6)}</article></div>""",
     "semantic_tags": f"""<!DOCTYPE html><html><head><title>No</title><style>p{{}}</style>
         <script>var end = "</p>";</script></head><body><header><h1>The site</h1></header><nav>{LINKS}</nav>
         <!-- <p>no</p> --><main><article><header>{HEADING}</header>{BODY}<footer>Filed</footer></article>
@@ -45,6 +63,30 @@ def test_the_article_and_nothing_else_is_taken(page):
     assert main_text(page) == ARTICLE
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"{NOTICE}{LINKS}<div><div>{BODY}</div>{TEASERS}</div>{REPLIES}{IMPRINT}",
+        f"<nav>{LINKS}</nav><article class='post comments-open'>{BODY}</article>",
+        f"<div class=sidebar-right><article>{BODY}</article><div class=sidebar>{LINKS}</div></div>",
+        f"<form action=/post>{LINKS}<div>{BODY}</div></form>",
+        f"<div>{BODY}</div><section id=comments><article>{COMMENTS}</article></section>",
+    ],
+    ids=["nameless", "open_for_comments", "in_a_layout", "in_a_form", "long_comments"],
+)
+def test_an_article_without_a_title(page):
+    assert main_text(page) == ARTICLE.removeprefix(f"{TITLE}\n\n")
+
+
+def test_a_short_main_part_beats_longer_text_outside_it():
+    assert main_text(f"{NOTICE}{LINKS}<main>{HEADING}<p>{LAST}</p></main>{IMPRINT}") == f"{TITLE}\n\n{LAST}"
+
+
+def test_heading_anchors_and_highlighted_code_are_not_furniture():
+    page = f"<article>{HEADING}{BODY}<h2 id=related-work>Related work</h2><pre>x = 1 <span class=comment># one</span>"
+    assert main_text(page) == f"{ARTICLE}\n\nRelated work\n\nx = 1 # one"
+
+
 def test_a_part_beside_the_densest_is_taken_only_if_it_reaches_the_threshold():
     page = f"<div><p>{FIRST}<p>{FIRST}</div><div>Buy now</div>{LINKS}<div><p>{SECOND}</div>"
     assert main_text(page) == f"{FIRST}\n\n{FIRST}\n\n{SECOND}"

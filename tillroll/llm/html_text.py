@@ -11,33 +11,14 @@ furniture is taken out first. Each page is read on its own: the job is one pass
 import math
 import re
 from collections.abc import Iterator
-from operator import attrgetter
 
 from pyspark.sql import DataFrame
 
 from tillroll.llm.arrays import per_text
+from tillroll.llm.html_furniture import without_furniture
 from tillroll.llm.html_tree import BLOCK_EDGE, LINE_BREAK, Element, Page
 from tillroll.llm.rows import with_fields
 
-# The tags, and the words in classes, ids and roles, with which pages mark what is not their article.
-_FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer form header menu nav object search select svg template video".split()
-)
-_FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog aside banner breadcrumb breadcrumbs
-    comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog disqus foot footer
-    gdpr header masthead menu menubar modal nav navbar navigation newsletter notice pager pagination popup promo related
-    replies reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar
-    widget""".split()
-)
-# Names that hold such a word and yet mark no furniture, such as `tag-cookies`, `has-sidebar` and `post-header`.
-_DESCRIBING_NAME = re.compile(
-    r"(?<![a-z])(?:(?:tag|category|has|no|with|without)[-_]\S*|(?:article|content|entry|post|story)[-_]+header)"
-)
-_NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden|aria-hidden\s*=\s*.?true", re.IGNORECASE)
-_QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
-
 # The elements that can hold an article, and those that can hold a menu.
 _CONTAINERS = frozenset("article body center div form main section td".split())
 _GROUPS = _CONTAINERS | {"dl", "ol", "table", "ul"}
@@ -47,6 +28,8 @@ _LEAST_LINK_SHARE = 0.2
 # A part beside the article must have this share of its length, and a rival to a titled one this many times its sum.
 _LEAST_PART = 0.25
 _TITLED_LEAD = 3
+# Links may come this many times as often in such a part as in the article. Teasers and comments have more.
+_MOST_LINK_RATIO = 2
 
 _PARAGRAPH_BREAK = re.compile(rf"{re.escape(BLOCK_EDGE)}|{LINE_BREAK}(?:\s*+{LINE_BREAK})++")
 
@@ -64,7 +47,7 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
 
 def main_text(markup: str) -> str:
     page = Page(markup)
-    elements = _without_furniture(page)
+    elements = without_furniture(page)
     _measure(elements)
     taken = BLOCK_EDGE.join("".join(page.texts[element.start : element.stop]) for element in _content(page, elements))
     blocks = (" ".join(block.replace(LINE_BREAK, " ").split()) for block in _PARAGRAPH_BREAK.split(taken))
@@ -82,38 +65,6 @@ def composite_density(element: Element, body: Element) -> float:
     return chars / tags * math.log(freedom, math.log(in_links + expected + math.e))
 
 
-def _without_furniture(page: Page) -> list[Element]:
-    """The other elements; the furniture's texts are blanked. What wraps the article stays, whatever it is called."""
-    body, *others = page.elements
-    chars, holds_article = {element: element.chars for element in page.elements}, set()
-    for element in reversed(others):
-        chars[element.parent] += chars[element]
-        if element.tag in ("h1", "main") or element in holds_article:
-            holds_article.update((element, element.parent))
-
-    in_article = {body: False}
-    for element in others:
-        if element.parent not in in_article:
-            continue
-        marks = _furniture_marks(element)
-        is_title = marks == {"header"} and in_article[element.parent]
-        if marks and not is_title and not (element in holds_article and 2 * chars[element] > chars[body]):
-            page.blank(element)
-        else:
-            in_article[element] = in_article[element.parent] or element.tag in ("article", "main")
-    return list(in_article)
-
-
-def _furniture_marks(element: Element) -> set[str]:
-    marks = {element.tag} & _FURNITURE_TAGS
-    if element.attributes:
-        names = _DESCRIBING_NAME.sub("", " ".join(name.strip("\"'") for name in _NAMES.findall(element.attributes)))
-        marks |= _FURNITURE_WORDS.intersection(map(str.lower, re.findall("[A-Z]?[a-z]+|[A-Z]+", names)))
-        if _HIDING_STYLE.search(element.attributes) or re.search(r"\shidden\b", _QUOTED.sub("", element.attributes)):
-            marks.add("hidden")
-    return marks
-
-
 def _measure(elements: list[Element]) -> None:
     """Add up each subtree's counts, and work out the densities and their sums."""
     # Text that lies directly in a container counts as one more child of it.
@@ -143,7 +94,7 @@ def _content(page: Page, elements: list[Element]) -> list[Element]:
     def continues_article(element: Element) -> bool:
         if element.attributes and (element.tag, element.attributes) == (article.tag, article.attributes):
             return element.density >= threshold
-        is_prose = (element.tags or element.tag == "p") and element.chars >= _LEAST_PART * article.chars
+        is_prose = article.tag != "main" and _reads_like(element, article)
         return not is_complete and (element is title or (is_prose and element.density >= threshold))
 
     taken, within, on_path = [], set(), set(path)
@@ -161,26 +112,38 @@ def _content(page: Page, elements: list[Element]) -> list[Element]:
     return taken
 
 
+def _reads_like(part: Element, article: Element) -> bool:
+    is_long = (part.tags > 0 or part.tag == "p") and part.chars >= _LEAST_PART * article.chars
+    return is_long and part.link_tags * article.chars <= _MOST_LINK_RATIO * (article.link_tags + 1) * part.chars
+
+
 def _densest(elements: list[Element], title: Element | None) -> Element:
-    """The container with the greatest density sum. Unmarked comments can outweigh an article, so a titled one leads."""
+    """The container with the greatest density sum, within the page's `main` if it has one.
+
+    Unmarked comments can outweigh an article, so a titled one leads.
+    """
     leads = {title.parent: _TITLED_LEAD} if title and title.parent else {}
     leads |= {element: _TITLED_LEAD**2 for element in _up_from(title) if element.tag == "article"}
+    in_main = {one for one in elements if one.tag == "main" and one.chars > (title.chars if title else 0)}
     for element in elements:
         leads.setdefault(element, leads.get(element.parent, 1))
+        if element.parent in in_main:
+            in_main.add(element)
     containers = (element for element in elements if element.tag in _CONTAINERS)
-    return max(containers, key=lambda element: element.density_sum * leads[element])
+    return max(containers, key=lambda element: (element in in_main, element.density_sum * leads[element]))
 
 
 def _whole_article(path: list[Element], title: Element | None) -> Element:
     """The densest element may be one section. This is the article around it, if the markup or the title shows one."""
-    declared = (element for element in path if element.tag == "article")
+    declared, titled = (element for element in path if element.tag == "article"), set(_up_from(title))
     headed = (element for element in path[:-1] if element.tag == "main" or (title and title.parent is element))
-    return next(declared, None) or next(headed, path[0])
+    return max(declared, key=lambda element: element in titled, default=None) or next(headed, path[0])
 
 
 def _title(elements: list[Element]) -> Element | None:
-    """The longest top heading, or the outermost element that holds nothing else."""
-    title = max((element for element in elements if element.tag == "h1"), key=attrgetter("chars"), default=None)
+    """The top heading with the most text outside links, or the outermost element that holds nothing else."""
+    headings = (element for element in elements if element.tag == "h1" and element.chars)
+    title = max(headings, key=lambda heading: (heading.chars - heading.link_chars, heading.chars), default=None)
     while title and title.parent and title.parent.chars == title.chars:
         title = title.parent
     return title

@@ -8,8 +8,8 @@ from dataclasses import dataclass
 # The standard kinds of HTML elements.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT = "script|style|title|textarea|noscript|iframe|noembed|noframes"
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_BLOCKS = _HEADINGS | frozenset(
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_BLOCKS = HEADINGS | frozenset(
     """address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer
     form header hgroup hr legend li main menu nav ol p pre search section summary table tbody td tfoot th thead tr
     ul""".split()
@@ -94,7 +94,7 @@ class Page:
 
     def _end(self, tag: str) -> None:
         """End the innermost open element of this name, if there is one, and all that are open within it."""
-        if tag in _HEADINGS and self._open_blocks[-1] in _HEADINGS:
+        if tag in HEADINGS and self._open_blocks[-1] in HEADINGS:
             tag = self._open_blocks[-1]
         while self._open_tags[tag]:
             element = self._open.pop()
