@@ -50,6 +50,24 @@ def test_a_new_partition_shows_only_once_it_is_complete(spark, table):
     assert table.partition_values() == ["1"]
 
 
+def test_a_partition_keeps_its_rows_whenever_replacing_it_fails(spark, table):
+    table.replace_partition(spark.range(1), "shelf", 1)
+    for turn in range(3):
+        with pytest.raises(Exception, match="broken"):
+            table.replace_partition(failing_at(spark.range(9), "id", 8), "shelf", 1)
+        assert_rows(table.read(), [(turn, 1)])
+        table.replace_partition(table.read().select((F.col("id") + 1).alias("id")), "shelf", 1)
+    table.replace_partition(spark.range(0), "shelf", 1)
+    assert table.read().isEmpty()
+
+
+def test_partitions_keep_their_rows_when_replacing_some_of_them_fails(spark, table):
+    table.replace_partitions(spark.range(2).withColumn("shelf", F.col("id")), "shelf")
+    with pytest.raises(Exception, match="broken"):
+        table.replace_partitions(failing_at(spark.range(9), "id", 8).withColumn("shelf", F.col("id") % 2), "shelf")
+    assert_rows(table.read(), [(0, 0), (1, 1)])
+
+
 def test_materialized_rows_lie_in_the_shared_folder(spark):
     rows, count = materialize_counted(spark.range(7))
     assert count == rows.count() == 7

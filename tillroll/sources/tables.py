@@ -67,16 +67,15 @@ class Table:
         return [row.partition.partition("=")[2] for row in listed]
 
     def create(self, schema: StructType, partition_by: str | None = None) -> None:
-        """Create an empty Parquet table. An existing table is left as it is."""
+        """Create an empty Parquet table, whose columns all allow null. An existing table is left as it is."""
         if self.exists():
             return
         create_namespace(self.spark, self.namespace)
         if partition_by is None:
             self.spark.catalog.createTable(str(self), source="parquet", schema=schema)
         else:
-            self.spark.sql(
-                f"CREATE TABLE {self} ({schema.toDDL()}) USING parquet PARTITIONED BY ({quoted(partition_by)})"
-            )
+            columns = schema.toNullable().toDDL()
+            self.spark.sql(f"CREATE TABLE {self} ({columns}) USING parquet PARTITIONED BY ({quoted(partition_by)})")
 
     def read(self) -> DataFrame:
         """The rows as they stand now, whichever session wrote them."""
@@ -126,13 +125,19 @@ class Table:
     def replace_partition(self, rows: DataFrame, partition_by: str, value: date | int) -> None:
         """Make the rows the whole of one partition, even if there are none. They may be computed from the others.
 
-        A new partition shows only once it is complete.
+        The rows show only once they are complete, and on failure the old ones stay. For that, a partition alternates
+        between a folder within the table's location and one within `<location>.spare`.
         """
         rows = rows.withColumn(partition_by, F.lit(value))
         self.create(rows.schema, partition_by)
-        folder = child(self._description()["location"], f"{partition_by}={value}")
-        self._aligned(rows).drop(partition_by).write.mode("overwrite").parquet(folder)
-        self.spark.sql(f"ALTER TABLE {self} ADD IF NOT EXISTS PARTITION ({quoted(partition_by)} = {_text(str(value))})")
+        partition = f"PARTITION ({quoted(partition_by)} = {_text(str(value))})"
+        is_new = not self.spark.sql(f"SHOW PARTITIONS {self} {partition}").collect()
+        location, name = self._description()["location"].rstrip("/"), f"{partition_by}={value}"
+        own_is_idle = is_new or self._description(partition)["location"].rstrip("/").endswith(f".spare/{name}")
+        idle = child(location if own_is_idle else f"{location}.spare", name)
+        self._aligned(rows).drop(partition_by).write.mode("overwrite").parquet(idle)
+        change = f"ADD {partition}" if is_new else f"{partition} SET LOCATION {_text(idle)}"
+        self.spark.sql(f"ALTER TABLE {self} {change}")
 
     def _point_at(self, folder: str) -> None:
         self.spark.sql(f"ALTER TABLE {self} SET LOCATION {_text(folder)}")
@@ -144,8 +149,8 @@ class Table:
         with using_settings(rows.sparkSession, {"spark.sql.sources.partitionOverwriteMode": partition_mode}):
             rows.write.insertInto(str(self), overwrite=True)
 
-    def _description(self) -> dict:
-        return json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self} AS JSON").first()[0])
+    def _description(self, partition: str = "") -> dict:
+        return json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self} {partition} AS JSON").first()[0])
 
     def _plain_parquet_location(self) -> str | None:
         """The table's folder, if the table is nothing more than the Parquet files in it."""
