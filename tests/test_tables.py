@@ -61,10 +61,12 @@ def test_a_partition_keeps_its_rows_whenever_replacing_it_fails(spark, table):
     assert table.read().isEmpty()
 
 
-def test_partitions_keep_their_rows_when_replacing_some_of_them_fails(spark, table):
+@pytest.mark.parametrize("keep_others", [True, False])
+def test_partitions_keep_their_rows_when_the_new_ones_cannot_be_computed(spark, table, keep_others):
     table.replace_partitions(spark.range(2).withColumn("shelf", F.col("id")), "shelf")
+    failing = failing_at(spark.range(9), "id", 8).withColumn("shelf", F.col("id") % 2)
     with pytest.raises(Exception, match="broken"):
-        table.replace_partitions(failing_at(spark.range(9), "id", 8).withColumn("shelf", F.col("id") % 2), "shelf")
+        table.replace_partitions(failing, "shelf", keep_others)
     assert_rows(table.read(), [(0, 0), (1, 1)])
 
 

@@ -117,8 +117,15 @@ class Table:
             rows = spread_join(self.read(), outdated.select(*keys).distinct(), keys, "left_anti").unionByName(rows)
         self.replace(rows)
 
+    @scratch_scope()
     def replace_partitions(self, rows: DataFrame, partition_by: str, keep_others: bool = True) -> None:
-        """Replace the partitions that the rows fall in. The other partitions stay untouched, or are dropped."""
+        """Replace the partitions that the rows fall in. The other partitions stay untouched, or are dropped.
+
+        Dropping the others empties the table before the first task runs, so stored rows give way only to a finished
+        copy of the new ones.
+        """
+        if not keep_others and self.partition_values():
+            rows = materialize(rows)
         self.create(rows.schema, partition_by)
         self._overwrite(self._aligned(rows), "dynamic" if keep_others else "static")
 
