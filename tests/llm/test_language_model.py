@@ -28,9 +28,10 @@ def model(spark):
     return train_language_model(with_clashing_columns(documents(spark, TRAINING)), order=3, shard_grams=3000)
 
 
-def test_a_filter_never_counts_too_low_and_seldom_too_high():
+@pytest.mark.parametrize("kind", [np.uint32, np.uint64])
+def test_a_filter_never_counts_too_low_and_seldom_too_high(kind):
     rng = np.random.default_rng(0)
-    keys, absent = rng.integers(2**64, size=(2, 100_000), dtype=np.uint64)
+    keys, absent = rng.integers(np.iinfo(kind).max + 1, size=(2, 100_000), dtype=kind)
     counts = rng.zipf(2, len(keys))
     counts[0] = 10**15
     words = build_filter(keys, counts)

@@ -25,7 +25,7 @@ def level_of(counts: np.ndarray) -> np.ndarray:
 
 
 def build_filter(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """A filter of just the size that these distinct 64-bit keys and their counts need."""
+    """A filter of just the size that these distinct unsigned keys and their counts need."""
     levels = level_of(counts)
     words = np.zeros(int(levels.sum()) * _BITS_PER_INSERTION // 64 + 64, np.uint64)
     for part in np.array_split(np.arange(len(keys)), len(keys) // 50_000 + 1):

@@ -5,7 +5,8 @@ them for a larger corpus, and each shard is counted and built by one task. If th
 broadcast, and scoring shuffles no text. Beyond that size the probes travel to the shards, with the same results.
 
 Beside the filter, the model keeps exact token counts for a unigram base score. A bounded number of the commonest
-tokens is broadcast, and the rest is joined. Tokens and n-grams are told apart by 64-bit hashes.
+tokens is broadcast, and the rest is joined. Tokens are told apart by 64-bit hashes. For the filter, the upper half of
+an n-gram's hash picks the shard and only the lower half is shuffled; see `_within_shard`.
 """
 
 import math
@@ -113,12 +114,22 @@ def _count_tokens(piece: pa.RecordBatch) -> pa.RecordBatch:
 
 def _count_grams(piece: pa.RecordBatch, order: int, shards: int) -> pa.RecordBatch:
     keys, counts = np.unique(Tokens.of(piece["text"]).grams(order), return_counts=True)
-    return _dealt_to_shards(shards, keys=keys, counts=counts.astype(np.uint32))
+    return _dealt_to_shards(shards, keys, counts=counts.astype(np.uint32))
 
 
-def _dealt_to_shards(shards: int, **arrays: np.ndarray) -> pa.RecordBatch:
+def _within_shard(keys: np.ndarray) -> np.ndarray:
+    """The 32 bits by which a shard knows each key.
+
+    Of four million n-grams in a shard, one in a thousand shares them with another, and both get the sum of their
+    counts. Like the filter's own error, which is ten times as common, that never makes a count too low.
+    """
+    return keys.astype(np.uint32)
+
+
+def _dealt_to_shards(shards: int, keys: np.ndarray, **others: np.ndarray) -> pa.RecordBatch:
     """One row for each shard, with its part of the ascending `keys`, and of any other array, as plain bytes."""
-    numbers, parts = zip(*by_shard(arrays["keys"], shards), strict=True)
+    numbers, parts = zip(*by_shard(keys, shards), strict=True)
+    arrays = {"keys": _within_shard(keys), **others}
     packed = {name: [values[part].tobytes() for part in parts] for name, values in arrays.items()}
     return pa.record_batch({"shard": numbers, **packed})
 
@@ -131,7 +142,7 @@ def _build_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch])
     """Counts are added up whenever many have come, so an n-gram takes one place however many pieces have it."""
     parts, waiting = [], 0
     for batch in batches:
-        parts.append((_unpacked(batch["keys"], np.uint64), _unpacked(batch["counts"], np.uint32)))
+        parts.append((_unpacked(batch["keys"], np.uint32), _unpacked(batch["counts"], np.uint32)))
         waiting += len(parts[-1][0])
         if waiting > _GRAMS_AT_ONCE:
             parts, waiting = [_added_up(parts)], 0
@@ -199,7 +210,7 @@ def _scored_in_place(texts: DataFrame, model: LanguageModel, scorer: _Scorer) ->
         levels = np.zeros(len(keys), np.uint8)
         for shard, part in by_shard(keys, shards):
             if shard in shared:
-                levels[part] = probe_levels(shared[shard].value, keys[part])
+                levels[part] = probe_levels(shared[shard].value, _within_shard(keys[part]))
         return levels
 
     return _map_pieces(texts, lambda piece: scorer(piece, probe), _SCORED)
@@ -217,7 +228,7 @@ def _scored_at_shards(texts: DataFrame, model: LanguageModel, scorer: _Scorer) -
         for batch in batches:
             for piece, own_texts in zip(batch["piece"], batch["text"], strict=True):
                 keys = np.sort(Tokens.of(own_texts.values).grams(order), axis=None)
-                asked = _dealt_to_shards(shards, keys=keys[run_starts(keys)])
+                asked = _dealt_to_shards(shards, keys[run_starts(keys)])
                 yield asked.append_column("piece", pa.repeat(piece, len(asked)))
 
     def score(row: pa.Table, answers: pa.Table) -> pa.Table:
@@ -243,7 +254,7 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if row["piece"] is None:
                 current = {row["shard"]: np.frombuffer(row["words"], np.uint64)}
             else:
-                levels = probe_levels(current.get(row["shard"], empty), np.frombuffer(row["keys"], np.uint64))
+                levels = probe_levels(current.get(row["shard"], empty), np.frombuffer(row["keys"], np.uint32))
                 answers.append({"piece": row["piece"], "shard": row["shard"], "levels": levels.tobytes()})
         if answers:
             yield pa.RecordBatch.from_pylist(answers)
