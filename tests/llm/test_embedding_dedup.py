@@ -89,6 +89,18 @@ def test_a_large_tight_group_takes_work_in_proportion_to_its_size(spark):
     assert counted["shuffled"] < 20 * 4000
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_each_further_visit_to_an_ordinary_cell_shuffles_one_row(spark, monkeypatch):
+    vectors = np.random.default_rng(5).normal(size=(1000, 32))
+    rows, shuffled = spark.createDataFrame(enumerate(vectors.tolist()), SCHEMA), {}
+    for probes in (5, 25):
+        monkeypatch.setattr(MultiIndex, "probes_for_recall", lambda *_, probes=probes: probes)
+        with counting_rows(spark) as counted:
+            embedding_groups(rows, CosineSearch(cell_size=16))
+        shuffled[probes] = counted["shuffled"]
+    assert shuffled[25] - shuffled[5] == pytest.approx(20 * 1000, rel=0.05)
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     alike = [(20, [1.0, 1.0]), (20, [1.0, 1.0]), (None, [1e300, 1e300]), (21, [1e-300, 1e-300, 0.0])]

@@ -1,8 +1,8 @@
 """Grouping near-duplicate embeddings: an inverted multi-index finds candidates, and exact cosines confirm them.
 
 Equal vectors become one node. Every node lives in one cell of the index and visits its nearest cells, as many as the
-target recall needs. The grid grows with the number of nodes, so that cells keep their size. A crowded cell is cut into
-blocks of residents and of visitors, each two of which meet in a tile of their own.
+target recall needs. The grid grows with the number of nodes, so that cells keep their size. An ordinary cell is one
+tile. A crowded one is cut into blocks of residents and of visitors, each two of which meet in a tile of their own.
 
 Nodes first go to their tiles as small codes (`vector_codes`), and whole vectors follow only where those cannot rule out
 a link. A tile gives one row per node, with its number of links and the lowest node that it is connected to, so the
@@ -26,6 +26,7 @@ from tillroll.llm.rows import bounded_sample, fields_of, store
 from tillroll.llm.tiles import block_of, lowest_linked, map_tiles
 from tillroll.llm.vector_codes import VectorCodes
 from tillroll.operators.components import connected_components
+from tillroll.operators.prefilter import may_be_among
 from tillroll.operators.skew import spread_join
 from tillroll.scratch import keeping_only_result
 
@@ -64,12 +65,12 @@ def embedding_groups(embeddings: DataFrame, search: CosineSearch = CosineSearch(
     """
     distinct = embeddings.where(_is_usable()).groupBy("embedding")
     distinct = distinct.agg(F.count("*").alias("copies"), F.min("vec_id").alias("first"))
-    nodes = store(distinct.withColumn("node", F.monotonically_increasing_id()))
+    nodes = store(distinct.withColumns({"node": F.monotonically_increasing_id(), "digest": _digest()}))
 
     found = store(_links(nodes, search))
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     components = connected_components(found.select("node", "other"))
-    grouped = nodes.select("node", _digest(), "copies", "first").join(counts, "node", "left")
+    grouped = nodes.select("node", "digest", "copies", "first").join(counts, "node", "left")
     grouped = store(
         grouped.join(components, "node", "left").select(
             "digest",
@@ -80,7 +81,8 @@ def embedding_groups(embeddings: DataFrame, search: CosineSearch = CosineSearch(
     )
     named = spread_join(grouped.drop("first"), grouped.groupBy("leader").agg(F.min("first").alias("first")), "leader")
     component_id = F.coalesce("first", "vec_id")
-    return spread_join(embeddings.select("vec_id", _digest()), named, "digest", "left").select(
+    digests = embeddings.select("vec_id", F.when(_is_usable(), _digest()).alias("digest"))
+    return spread_join(store(digests), store(named), "digest", "left").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component_id.alias("component_id"),
@@ -119,9 +121,8 @@ def _is_usable() -> Column:
 
 
 def _digest() -> Column:
-    """128 bits that stand for a usable vector, and null for any other."""
-    halves = (F.xxhash64(F.lit(half), "embedding").alias(half) for half in ("high", "low"))
-    return F.when(_is_usable(), F.struct(*halves)).alias("digest")
+    """128 bits that stand for a usable vector."""
+    return F.struct(*(F.xxhash64(F.lit(half), "embedding").alias(half) for half in ("high", "low")))
 
 
 def _links(nodes: DataFrame, search: CosineSearch) -> DataFrame:
@@ -143,10 +144,10 @@ def _links(nodes: DataFrame, search: CosineSearch) -> DataFrame:
         cells = cliques.amend(vectors, index.nearest_cells(vectors, probes))
         return pa.StructArray.from_arrays([cells, codes.encode(vectors)], ["cells", "code"])
 
-    placed = store(nodes.select("node", "copies", "embedding", fields_of(place("embedding"))))
-    coded = _seats(placed, search.block_size).join(placed.select("node", "code"), "node")
-    promising = map_tiles(coded, lambda tile: _promising_seats(tile, codes, search.threshold), _SEAT)
-    seated = store(promising).join(placed.drop("code"), "node")
+    placed = store(nodes.select("node", "copies", fields_of(place("embedding"))))
+    seats = _seats(placed, search.block_size, probes)
+    promising = store(map_tiles(seats, lambda tile: _promising_seats(tile, codes, search), _SEAT))
+    seated = promising.join(placed.drop("code"), "node").join(nodes.select("node", "embedding"), "node")
     seated = seated.withColumns({"home": F.col("cells")[0], "cells": F.when(F.col("resident"), F.col("cells"))})
     compared = map_tiles(seated, lambda tile: _links_in_tile(tile, width, search.threshold), schema)
     return compared.unionByName(_links_in_cliques(placed))
@@ -159,32 +160,51 @@ def _links_in_cliques(placed: DataFrame) -> DataFrame:
     return members.join(cliques, "cell").select("node", "other", (F.col("rows") - F.col("copies")).alias("links"))
 
 
-def _seats(placed: DataFrame, block_size: int) -> DataFrame:
-    """Each `node` in each `tile`, as a `resident` or as a visitor. It visits its own cell too, but not its clique."""
-    stays = placed.select("node", F.posexplode(F.array_prepend("cells", F.col("cells")[0])).alias("rank", "cell"))
-    stays = stays.where((F.col("rank") != 1) | (F.col("cell") >= 0))
-    stays = stays.select("node", "cell", (F.col("rank") == 0).alias("resident"))
-    resident = F.col("resident")
+def _seats(placed: DataFrame, block_size: int, probes: int) -> DataFrame:
+    """Each `node` with its `code` in each `tile`, as a `resident`, a `visitor` or both. It never visits its own clique.
+
+    A tile has room for one block of residents, and for a block of visitors per probe. Only the nodes of cells that
+    need more take part in a join, so the codes of all others are shuffled once.
+    """
+    stays = placed.select("node", "code", F.posexplode("cells").alias("rank", "cell"))
+    is_home = F.col("rank") == 0
+    stays = stays.withColumns({"resident": is_home, "visitor": ~is_home | (F.col("cell") >= 0)})
     blocks = stays.groupBy("cell").agg(
-        F.ceil(F.count_if(resident) / block_size).alias("residents"),
-        F.ceil(F.count_if(~resident) / block_size).alias("visitors"),
+        F.ceil(F.count_if("resident") / block_size).alias("residents"),
+        F.ceil(F.count_if("visitor") / (block_size * probes)).alias("visitors"),
     )
+    crowded = store(blocks.where(F.greatest("residents", "visitors") > 1))
+    seats = stays.withColumn("tile", F.xxhash64("cell"))
+    if not crowded.isEmpty():
+        may_be_crowded = may_be_among("cell", crowded)
+        cut = _cut_into_blocks(spread_join(stays.where(may_be_crowded), crowded, "cell", "left", salt_by=["node"]))
+        seats = seats.where(~may_be_crowded).unionByName(cut.select(seats.columns))
+    return seats.drop("rank", "cell")
+
+
+def _cut_into_blocks(stays: DataFrame) -> DataFrame:
+    """Give each cell one `tile` for each two of its blocks of `residents` and of `visitors`. Null is one block."""
+    stays = stays.fillna(1, ["residents", "visitors"]).where(F.least("residents", "visitors") > 0)
+    resident = F.col("resident")
+    roles = F.array_compact(F.array(F.when(resident, True), F.when(F.col("visitor"), False)))
     partners = F.sequence(F.lit(0), F.when(resident, F.col("visitors")).otherwise(F.col("residents")) - 1)
-    seats = spread_join(stays, blocks.where(F.least("residents", "visitors") > 0), "cell")
-    seats = seats.withColumn("other", F.explode(partners))
+    seats = stays.withColumn("resident", F.explode(roles)).withColumn("other", F.explode(partners))
     at_home = F.xxhash64("cell", block_of("residents"), "other")
     visiting = F.xxhash64("cell", "other", block_of("visitors"))
-    return seats.select("node", "resident", F.when(resident, at_home).otherwise(visiting).alias("tile"))
-
-
-def _promising_seats(tile: pa.RecordBatch, codes: VectorCodes, threshold: float) -> dict:
-    """The seats of a tile whose codes leave a link with another node in it possible."""
-    nodes, is_resident = tile["node"].to_numpy(), tile["resident"].to_numpy(zero_copy_only=False)
-    possible = codes.may_be_near(tile["code"].filter(~is_resident), tile["code"].filter(is_resident), threshold)
-    possible &= nodes[~is_resident, None] != nodes[is_resident]
-    promising = np.empty(len(tile), bool)
-    promising[~is_resident], promising[is_resident] = possible.any(axis=1), possible.any(axis=0)
-    return {name: tile[name].filter(promising) for name in ("node", "resident", "tile")}
+    return seats.withColumns({"visitor": ~resident, "tile": F.when(resident, at_home).otherwise(visiting)})
+
+
+def _promising_seats(tile: pa.RecordBatch, codes: VectorCodes, search: CosineSearch) -> dict:
+    """The seats of a tile whose codes leave a link possible. Each block of visitors goes on in a tile of its own."""
+    nodes = tile["node"].to_numpy()
+    residents, visitors = (pc.indices_nonzero(tile[role]).to_numpy() for role in ("resident", "visitor"))
+    resident_codes, sides = tile["code"].take(residents), []
+    for block in np.array_split(visitors, len(visitors) // search.block_size + 1):
+        possible = codes.may_be_near(tile["code"].take(block), resident_codes, search.threshold)
+        possible &= nodes[block, None] != nodes[residents]
+        sides += [residents[possible.any(axis=0)], block[possible.any(axis=1)]]
+    blocks, roles = np.divmod(np.repeat(np.arange(len(sides)), list(map(len, sides))), 2)
+    return {"node": nodes[np.concatenate(sides)], "resident": roles == 0, "tile": blocks ^ tile["tile"][0].as_py()}
 
 
 def _links_in_tile(tile: pa.RecordBatch, width: int, threshold: float) -> dict:
