@@ -11,6 +11,7 @@ from tests.llm.corpus import ODD_DOCUMENTS, ascii_words, documents, numbered, wi
 from tests.support import assert_rows, rows_of
 from tillroll.llm.count_filter import TYPICAL_COUNTS, build_filter, level_of, probe_levels
 from tillroll.llm.language_model import score_texts, train_language_model
+from tillroll.session import using_settings
 
 
 def walk(seed, count=40):
@@ -82,6 +83,15 @@ def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark, model):
     assert_rows(score_texts(rows, model, broadcast_bytes=0, broadcast_tokens=20), rows_of(score_texts(rows, model)))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_scores_agree_if_most_shards_are_empty_and_their_questions_span_batches(spark):
+    sparse = train_language_model(documents(spark, numbered(["w1 w3 w9"] * 20)), shard_grams=1)
+    assert sparse.filters.count() < sparse.shards / 10
+    rows = documents(spark, numbered([f"w1 w3 w9 {walk(seed)}" for seed in range(8)])).repartition(5)
+    with using_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        assert_rows(score_texts(rows, sparse, broadcast_bytes=0), rows_of(score_texts(rows, sparse)))
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, -1])
 def test_empty_tables(spark, broadcast_bytes):
     untrained = train_language_model(documents(spark, []))

@@ -15,12 +15,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import offsets_of, pieces, run_starts, valid_text
+from tillroll.llm.arrays import offsets_of, pieces, run_starts, runs, valid_text
 from tillroll.llm.count_filter import TYPICAL_COUNTS, build_filter, probe_levels
-from tillroll.llm.ngrams import Tokens, by_shard
+from tillroll.llm.ngrams import Tokens, by_shard, shard_of
 from tillroll.llm.rows import store
 from tillroll.operators.skew import spread_join
 from tillroll.scratch import keeping_only_result
@@ -128,14 +129,20 @@ def _within_shard(keys: np.ndarray) -> np.ndarray:
 
 def _dealt_to_shards(shards: int, keys: np.ndarray, **others: np.ndarray) -> pa.RecordBatch:
     """One row for each shard, with its part of the ascending `keys`, and of any other array, as plain bytes."""
-    numbers, parts = zip(*by_shard(keys, shards), strict=True)
-    arrays = {"keys": _within_shard(keys), **others}
-    packed = {name: [values[part].tobytes() for part in parts] for name, values in arrays.items()}
-    return pa.record_batch({"shard": numbers, **packed})
+    numbers = shard_of(keys, shards)
+    edges = np.append(run_starts(numbers), len(keys))
+    packed = {name: _packed(values, edges) for name, values in {"keys": _within_shard(keys), **others}.items()}
+    return pa.record_batch({"shard": numbers[edges[:-1]], **packed})
+
+
+def _packed(values: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """The bytes of the values from each edge to the next, without copying them."""
+    offsets = (edges * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
 
 
 def _unpacked(column: pa.Array, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
+    return np.frombuffer(b"".join(column.to_numpy(zero_copy_only=False)), kind)
 
 
 def _build_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -246,18 +253,19 @@ def _scored_at_shards(texts: DataFrame, model: LanguageModel, scorer: _Scorer) -
 
 
 def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Answer a stream in which each shard's filter comes just before the questions to it."""
+    """Answer a stream in which each shard's filter comes just before the questions to it.
+
+    The more shards there are, the fewer keys each question has, so a batch's questions to a shard are probed as one.
+    """
     current, empty = {}, np.zeros(1, np.uint64)
-    for batch in batches:
-        answers = []
-        for row in batch.to_pylist():
-            if row["piece"] is None:
-                current = {row["shard"]: np.frombuffer(row["words"], np.uint64)}
-            else:
-                levels = probe_levels(current.get(row["shard"], empty), np.frombuffer(row["keys"], np.uint32))
-                answers.append({"piece": row["piece"], "shard": row["shard"], "levels": levels.tobytes()})
-        if answers:
-            yield pa.RecordBatch.from_pylist(answers)
+    for rows in (batch[run] for batch in batches for run in runs(batch["shard"].to_numpy())):
+        shard = rows["shard"][0].as_py()
+        if rows["words"][0].is_valid:
+            current, rows = {shard: _unpacked(rows["words"][:1], np.uint64)}, rows[1:]
+        if len(rows):
+            levels = probe_levels(current.get(shard, empty), _unpacked(rows["keys"], np.uint32))
+            edges = offsets_of(pc.binary_length(rows["keys"]).to_numpy() // np.dtype(np.uint32).itemsize)
+            yield pa.record_batch({"piece": rows["piece"], "shard": rows["shard"], "levels": _packed(levels, edges)})
 
 
 def _with_rare_tokens(scored: DataFrame, vocabulary: DataFrame) -> DataFrame:

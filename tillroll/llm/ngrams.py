@@ -67,7 +67,12 @@ class Tokens:
         return np.delete(values, offsets_of(self.sizes)[:-1])
 
 
+def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
+    """The number of each key's shard. Shards are even ranges of keys."""
+    return (((keys >> 32) * shards) >> 32).view(np.int64)
+
+
 def by_shard(keys: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
-    """Each shard that holds any of some ascending keys, and which ones. Shards are even ranges of keys."""
-    numbers = ((keys >> 32) * shards) >> 32
+    """Each shard that holds any of some ascending keys, and which ones."""
+    numbers = shard_of(keys, shards)
     return ((int(numbers[run.start]), run) for run in runs(numbers))
