@@ -50,6 +50,11 @@ LAYOUTS = {
     "sections": f"""<article>{HEADING}<section><p>{FIRST}<p>{SECOND}</section><section>{LAST}</section></article>""",
     "nameless_comments": f"<article>{HEADING}{BODY}</article><div>{COMMENTS}</div>",
     "nameless_article_and_comments": f"<div>{HEADING}{BODY}</div><div><h3>Replies</h3><p>{prose(3, 200)}</div>",
+    "thread_longer_than_the_article": f"{LINKS}<div>{HEADING}{BODY}</div><div>{COMMENTS}</div>",
+    "thread_in_a_list": f"<div><h2>{TITLE}</h2>{BODY}</div><div><h3>Talk</h3><ol>{COMMENTS.replace('div', 'li')}</ol>",
+    "thread_among_the_paragraphs": f"<main>{HEADING}{BODY}<section><h2>Comments (6)</h2>{COMMENTS}</section></main>",
+    "layout_shaped_like_a_thread": f"""{NOTICE}<div><div><a href=/>Home</a><div>{HEADING}{BODY}</div></div>
+        <div><a href=/us>About</a><p>All rights reserved</p></div></div>""",
     "article_in_two_boxes": f"""{LINKS}<div class=x>{HEADING}<p>{FIRST}</div><div class=y>Buy now</div>
         <div class=x><p>{SECOND}<p>{LAST}</div>""",
     "line_breaks": f"<div>{LINKS}</div><div>{TITLE}<br><br>{FIRST}<br/> <br/>{SECOND}<hr>{LAST}</div>",
@@ -71,8 +76,10 @@ def test_the_article_and_nothing_else_is_taken(page):
         f"<div class=sidebar-right><article>{BODY}</article><div class=sidebar>{LINKS}</div></div>",
         f"<form action=/post>{LINKS}<div>{BODY}</div></form>",
         f"<div>{BODY}</div><section id=comments><article>{COMMENTS}</article></section>",
+        f"{LINKS}<main><div>{BODY}</div>{REPLIES}{TEASERS}</main>",
+        f"<div>{BODY}</div><div><article><a href=/more>{prose(20, 7)}</a><p>{prose(30, 18)}</p></article></div>",
     ],
-    ids=["nameless", "open_for_comments", "in_a_layout", "in_a_form", "long_comments"],
+    ids=["nameless", "open_for_comments", "in_a_layout", "in_a_form", "long_comments", "in_main", "beside_a_teaser"],
 )
 def test_an_article_without_a_title(page):
     assert main_text(page) == ARTICLE.removeprefix(f"{TITLE}\n\n")
@@ -82,6 +89,37 @@ def test_a_short_main_part_beats_longer_text_outside_it():
     assert main_text(f"{NOTICE}{LINKS}<main>{HEADING}<p>{LAST}</p></main>{IMPRINT}") == f"{TITLE}\n\n{LAST}"
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_a_short_titled_article_beats_nameless_notices_and_comments(tag):
+    page = f"{NOTICE}{LINKS}<{tag}>{HEADING}<p>{LAST}</p></{tag}>{REPLIES}<div>{COMMENTS}</div>{IMPRINT}"
+    assert main_text(page) == f"{TITLE}\n\n{LAST}"
+
+
+@pytest.mark.parametrize("box", ["<article>{}</article>", "<div role=main>{}</div>", "<div role='article'>{}</div>"])
+def test_a_short_declared_article_needs_no_title(box):
+    assert main_text(NOTICE + LINKS + box.format(f"<p>{LAST}</p>") + IMPRINT) == LAST
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        f"<div>{HEADING}{BODY}<div>{{}}</div></div>",
+        f"<article>{HEADING}<div>{BODY}</div><div>{{}}</div></article>",
+        f"{NOTICE}<div>{HEADING}</div><div>{{}}</div>",
+    ],
+    ids=["among_paragraphs", "in_an_article", "right_after_the_title"],
+)
+def test_an_interview_is_not_taken_for_comments(layout):
+    assert main_text(layout.format(f"<div><b>Guest</b><p>{SECOND}</p></div>" * 3)).count(f"Guest\n\n{SECOND}") == 3
+
+
+def test_a_section_about_comments_and_a_body_apart_from_its_byline_stay():
+    section = f"<section><h2>Comments</h2><p>{SECOND}</p></section>"
+    assert main_text(f"<main>{HEADING}{BODY}{section}</main>") == f"{ARTICLE}\n\nComments\n\n{SECOND}"
+    page = f"<div>{HEADING}<p>By us</p></div><div>{BODY}<p>See <a href=/more>more</a></p></div>"
+    assert f"{FIRST}\n\n{SECOND}" in main_text(page)
+
+
 def test_heading_anchors_and_highlighted_code_are_not_furniture():
     page = f"<article>{HEADING}{BODY}<h2 id=related-work>Related work</h2><pre>x = 1 <span class=comment># one</span>"
     assert main_text(page) == f"{ARTICLE}\n\nRelated work\n\nx = 1 # one"
@@ -110,6 +148,12 @@ def test_hostile_markup_takes_linear_time(piece):
     assert time.process_time() - started < 10
 
 
+def test_deeply_nested_comments_take_linear_time():
+    started = time.process_time()
+    assert main_text(f"<div>{HEADING}{BODY}</div><div><h2>Replies</h2>" + "<div><b>A</b><p>B</p>" * 30_000) == ARTICLE
+    assert time.process_time() - started < 10
+
+
 def test_odd_rows(spark):
     long_page = "<article>" + f"<p>{FIRST}</p>" * 10_000
     pages = [(1, None), (2, ""), (None, f"<nav>{LINKS}</nav>"), (3, "plain"), (3, "plain"), (4, long_page)]

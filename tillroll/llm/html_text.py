@@ -4,19 +4,19 @@ An element's density is its characters per tag, lowered by the share of both tha
 dense elements lie side by side, so the element whose children's densities have the greatest sum is taken. The least
 density on its path to the body is then the threshold that other parts of the page must reach to be taken too.
 
-Density cannot tell a long comment or cookie notice from a paragraph, so what the markup itself declares to be page
+Density cannot tell a long comment or cookie notice from a paragraph, so what its markup or its shape shows to be page
 furniture is taken out first. Each page is read on its own: the job is one pass without a shuffle.
 """
 
 import math
 import re
-from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
 from tillroll.llm.arrays import per_text
 from tillroll.llm.html_furniture import without_furniture
-from tillroll.llm.html_tree import BLOCK_EDGE, LINE_BREAK, Element, Page
+from tillroll.llm.html_shapes import notices, threads
+from tillroll.llm.html_tree import BLOCK_EDGE, LINE_BREAK, Element, Page, up_from
 from tillroll.llm.rows import with_fields
 
 # The elements that can hold an article, and those that can hold a menu.
@@ -30,6 +30,8 @@ _LEAST_PART = 0.25
 _TITLED_LEAD = 3
 # Links may come this many times as often in such a part as in the article. Teasers and comments have more.
 _MOST_LINK_RATIO = 2
+# An `article` without a title is a teaser if links hold more than this share of its text.
+_TEASER_LINK_SHARE = 0.1
 
 _PARAGRAPH_BREAK = re.compile(rf"{re.escape(BLOCK_EDGE)}|{LINE_BREAK}(?:\s*+{LINE_BREAK})++")
 
@@ -48,6 +50,7 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
 def main_text(markup: str) -> str:
     page = Page(markup)
     elements = without_furniture(page)
+    elements = _without(page, elements, {*threads(page, elements), *notices(elements)})
     _measure(elements)
     taken = BLOCK_EDGE.join("".join(page.texts[element.start : element.stop]) for element in _content(page, elements))
     blocks = (" ".join(block.replace(LINE_BREAK, " ").split()) for block in _PARAGRAPH_BREAK.split(taken))
@@ -65,12 +68,24 @@ def composite_density(element: Element, body: Element) -> float:
     return chars / tags * math.log(freedom, math.log(in_links + expected + math.e))
 
 
+def _without(page: Page, elements: list[Element], boxes: set[Element]) -> list[Element]:
+    """The elements outside the boxes, whose texts are blanked."""
+    gone = set()
+    for element in elements:
+        if element.parent in gone:
+            gone.add(element)
+        elif element in boxes:
+            gone.add(element)
+            page.blank(element)
+    return [element for element in elements if element not in gone]
+
+
 def _measure(elements: list[Element]) -> None:
     """Add up each subtree's counts, and work out the densities and their sums."""
     # Text that lies directly in a container counts as one more child of it.
     bare = [Element("", "", one, 0, chars=one.chars) for one in elements if one.chars and one.tag in _CONTAINERS]
     for element in reversed(elements[1:]):
-        parent, is_link = element.parent, element.tag == "a" and "href" in element.attributes.lower()
+        parent, is_link = element.parent, element.is_link
         if is_link:
             element.link_chars = element.chars
         parent.chars += element.chars
@@ -86,10 +101,10 @@ def _measure(elements: list[Element]) -> None:
 def _content(page: Page, elements: list[Element]) -> list[Element]:
     """The outermost elements to take, in page order. Menus within them that miss the threshold are blanked."""
     title = _title(elements)
-    path = list(_up_from(_densest(elements, title)))
+    path = list(up_from(_densest(elements, title)))
     threshold = min(element.density for element in path)
     article = _whole_article(path, title)
-    is_complete = article.tag == "article" or article in _up_from(title)
+    is_complete = article.tag == "article" or article in up_from(title)
 
     def continues_article(element: Element) -> bool:
         if element.attributes and (element.tag, element.attributes) == (article.tag, article.attributes):
@@ -118,24 +133,35 @@ def _reads_like(part: Element, article: Element) -> bool:
 
 
 def _densest(elements: list[Element], title: Element | None) -> Element:
-    """The container with the greatest density sum, within the page's `main` if it has one.
+    """The container with the greatest density sum, within what the page declares as its content if it does.
 
     Unmarked comments can outweigh an article, so a titled one leads.
     """
     leads = {title.parent: _TITLED_LEAD} if title and title.parent else {}
-    leads |= {element: _TITLED_LEAD**2 for element in _up_from(title) if element.tag == "article"}
-    in_main = {one for one in elements if one.tag == "main" and one.chars > (title.chars if title else 0)}
+    leads |= {element: _TITLED_LEAD**2 for element in up_from(title) if element.tag == "article"}
+    declared = _declared_content(elements, title)
     for element in elements:
         leads.setdefault(element, leads.get(element.parent, 1))
-        if element.parent in in_main:
-            in_main.add(element)
+        if element.parent in declared:
+            declared.add(element)
     containers = (element for element in elements if element.tag in _CONTAINERS)
-    return max(containers, key=lambda element: (element in in_main, element.density_sum * leads[element]))
+    return max(containers, key=lambda element: (element in declared, element.density_sum * leads[element]))
+
+
+def _declared_content(elements: list[Element], title: Element | None) -> set[Element]:
+    """The page's only `article`, unless that may be a teaser, or else its `main`. A bare title is no content."""
+    filled = [one for one in elements if one.chars > (title.chars if title else 0)]
+    articles = {one for one in filled if one.tag == "article"}
+    if len(articles) == 1 and sum(one.tag == "h1" for one in elements) <= 1:
+        (article,) = articles
+        if article in up_from(title) if title else article.link_chars <= _TEASER_LINK_SHARE * article.chars:
+            return articles
+    return {one for one in filled if one.tag == "main"}
 
 
 def _whole_article(path: list[Element], title: Element | None) -> Element:
     """The densest element may be one section. This is the article around it, if the markup or the title shows one."""
-    declared, titled = (element for element in path if element.tag == "article"), set(_up_from(title))
+    declared, titled = (element for element in path if element.tag == "article"), set(up_from(title))
     headed = (element for element in path[:-1] if element.tag == "main" or (title and title.parent is element))
     return max(declared, key=lambda element: element in titled, default=None) or next(headed, path[0])
 
@@ -147,9 +173,3 @@ def _title(elements: list[Element]) -> Element | None:
     while title and title.parent and title.parent.chars == title.chars:
         title = title.parent
     return title
-
-
-def _up_from(element: Element | None) -> Iterator[Element]:
-    while element:
-        yield element
-        element = element.parent

@@ -3,6 +3,7 @@
 import html
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 # The standard kinds of HTML elements.
@@ -27,6 +28,8 @@ _TOKEN = re.compile(
     |<[^>]*+>?""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+# The roles that make a box stand for the element of that name.
+_ROLE = re.compile(r"""(?<![\w-])role\s*+=\s*+["']?(article|main)(?![\w-])""", re.IGNORECASE)
 
 # Marks among the texts of a page. Parsers drop NUL characters, so no text can hold these.
 BLOCK_EDGE, LINE_BREAK = "\0|", "\0/"
@@ -48,6 +51,17 @@ class Element:
     density: float = 0.0
     density_sum: float = 0.0
 
+    @property
+    def is_link(self) -> bool:
+        return self.tag == "a" and "href" in self.attributes.lower()
+
+
+def up_from(element: Element | None) -> Iterator[Element]:
+    """An element and all that it lies within, the body last."""
+    while element:
+        yield element
+        element = element.parent
+
 
 class Page:
     """The `elements` in page order, the body first, and the decoded `texts` with marks where blocks and lines end."""
@@ -69,6 +83,13 @@ class Page:
                 self._end(tag)
             else:
                 self._start(tag, attributes)
+        for element in self.elements:
+            if element.tag in ("div", "section") and (role := _ROLE.search(element.attributes)):
+                element.tag = role[1].lower()
+
+    def text_of(self, element: Element) -> str:
+        texts = self.texts[element.start : element.stop]
+        return "".join(text for text in texts if text not in (BLOCK_EDGE, LINE_BREAK)).strip()
 
     def blank(self, element: Element) -> None:
         span = slice(element.start, element.stop)
