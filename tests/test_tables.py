@@ -6,7 +6,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, failing_at, make_rows
+from tests.support import assert_rows, counting_rows, failing_at, make_rows
 from tillroll.errors import JobError
 from tillroll.scratch import keeping_only_result, materialize, materialize_counted, scratch_scope, shared_folder
 from tillroll.session import using_settings
@@ -43,6 +43,24 @@ def test_partitions_are_replaced_alone_or_all_together(spark, table):
     assert_rows(table.read(), [("e", 3)])
 
 
+@pytest.mark.parametrize(
+    "shelf",
+    [
+        "array('a/b: 5%', 'it\\'s {x}', null, 'a=b+c')[id]",
+        "if(id = 2, null, date_add(date '2024-01-01', int(id)))",
+        "timestamp_millis(500 * id)",
+    ],
+    ids=["texts", "dates", "instants"],
+)
+def test_a_full_replace_writes_once_and_drops_just_the_partitions_without_new_rows(spark, table, shelf):
+    for size in (4, 3, 1, 0):
+        rows = spark.range(size).withColumn("shelf", F.expr(shelf)).hint("rebalance", "shelf")
+        with counting_rows(spark) as counted:
+            table.replace_partitions(rows, "shelf", keep_others=False)
+        assert_rows(table.read().select("id"), [(number,) for number in range(size)])
+        assert len(table.partition_values()) == counted["read"] == size
+
+
 def test_a_new_partition_shows_only_once_it_is_complete(spark, table):
     table.replace_partition(spark.range(2), "shelf", 1)
     with pytest.raises(Exception, match="broken"):

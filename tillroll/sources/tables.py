@@ -7,17 +7,21 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from itertools import count
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.files import child, touch
-from tillroll.functions.text import quoted
+from tillroll.functions.text import empty_as_null, quoted
 from tillroll.operators.skew import spread_join
 from tillroll.scratch import fresh_path, materialize, scratch_scope
 from tillroll.session import using_settings
 
+# How the catalog spells the partition of null and of the empty text.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def create_namespace(spark: SparkSession, namespace: str, location: str | None = None) -> None:
     """Create a namespace if it is missing, by default in the session's warehouse."""
@@ -117,17 +121,22 @@ class Table:
             rows = spread_join(self.read(), outdated.select(*keys).distinct(), keys, "left_anti").unionByName(rows)
         self.replace(rows)
 
-    @scratch_scope()
     def replace_partitions(self, rows: DataFrame, partition_by: str, keep_others: bool = True) -> None:
         """Replace the partitions that the rows fall in. The other partitions stay untouched, or are dropped.
 
-        Dropping the others empties the table before the first task runs, so stored rows give way only to a finished
-        copy of the new ones.
+        The rows are written once, and no partition changes or goes until all tasks have succeeded.
         """
-        if not keep_others and self.partition_values():
-            rows = materialize(rows)
         self.create(rows.schema, partition_by)
-        self._overwrite(self._aligned(rows), "dynamic" if keep_others else "static")
+        rows, written = self._aligned(rows), Observation()
+        earlier = set() if keep_others else set(map(unquote, self.partition_values()))
+        if not earlier:
+            self._overwrite(rows, "dynamic")
+            return
+        value = F.coalesce(empty_as_null(F.col(quoted(partition_by)).cast("string")), F.lit(_NULL_PARTITION))
+        self._overwrite(rows.observe(written, F.collect_set(value).alias("values")), "dynamic")
+        if outdated := earlier.difference(written.get["values"]):
+            partitions = (f"PARTITION ({quoted(partition_by)} = {_text(value)})" for value in sorted(outdated))
+            self.spark.sql(f"ALTER TABLE {self} DROP {', '.join(partitions)}")
 
     def replace_partition(self, rows: DataFrame, partition_by: str, value: date | int) -> None:
         """Make the rows the whole of one partition, even if there are none. They may be computed from the others.
