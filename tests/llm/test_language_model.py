@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -42,6 +43,17 @@ def test_a_filter_never_counts_too_low_and_seldom_too_high(kind):
     assert np.allclose(TYPICAL_COUNTS[level_of(counts)], counts, rtol=0.23)
 
 
+def test_probing_many_common_keys_takes_little_memory():
+    keys = np.arange(100, dtype=np.uint32)
+    words, asked = build_filter(keys, np.full(len(keys), 10**6)), np.tile(keys, 5_000)
+    tracemalloc.start()
+    try:
+        assert probe_levels(words, asked).min() == level_of(10**6)
+        assert tracemalloc.get_traced_memory()[1] < 50 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_token_counts_and_base_scores_are_exact(spark, model):
     counts = Counter(token for _, text, _ in TRAINING for token in [*ascii_words(text), None])
     mass = counts.total() + 0.5 * (len(counts) + 1)

@@ -12,6 +12,7 @@ from tillroll.llm.arrays import places_in_runs, scrambled
 
 _BITS_PER_INSERTION = 12
 _BITS_SET = 5
+_PROBED_AT_ONCE = 16_000
 
 # The least count of each level, growing by half: 1, 2, 3, 4, 6, 8, 12, 18, ...
 _LEAST_COUNTS = np.ceil(1.5 ** np.arange(100))
@@ -35,7 +36,12 @@ def build_filter(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def probe_levels(words: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """The level of each key. Most are low, so each round probes twice as many levels for the keys that remain."""
+    """The level of each key. Keys are probed in blocks, which bounds the memory however many there are."""
+    return np.concatenate([_levels(words, block) for block in np.array_split(keys, len(keys) // _PROBED_AT_ONCE + 1)])
+
+
+def _levels(words: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Most levels are low, so each round probes twice as many for the keys that remain."""
     found, remaining, first = np.zeros(len(keys), np.uint8), np.arange(len(keys)), 1
     while len(remaining) and first < len(TYPICAL_COUNTS):
         levels = np.arange(first, min(2 * first, len(TYPICAL_COUNTS)), dtype=np.uint64)
