@@ -25,7 +25,7 @@ from tillroll.llm.ngrams import Tokens, by_shard, shard_of
 from tillroll.llm.rows import store
 from tillroll.operators.skew import spread_join
 from tillroll.scratch import keeping_only_result
-from tillroll.session import using_settings
+from tillroll.session import shuffle_partitions, using_settings
 
 # Gives the levels of some ascending n-gram keys.
 _Probe = Callable[[np.ndarray], np.ndarray]
@@ -247,7 +247,10 @@ def _scored_at_shards(texts: DataFrame, model: LanguageModel, scorer: _Scorer) -
     parked = _store(parked.withColumn("piece", F.monotonically_increasing_id()))
     asked = parked.mapInArrow(ask, "shard bigint, keys binary, piece bigint")
     queued = asked.unionByName(model.filters.drop("size"), allowMissingColumns=True)
-    queued = queued.repartition("shard").sortWithinPartitions("shard", F.asc_nulls_first("piece"))
+    # Shards are of one size, so dealing them out in turn gives even tasks, which hashing them does not.
+    tasks = shuffle_partitions(texts.sparkSession)
+    queued = queued.repartitionById(tasks, (F.col("shard") % tasks).cast("int"))
+    queued = queued.sortWithinPartitions("shard", F.asc_nulls_first("piece"))
     answers = _store(queued.mapInArrow(_answer, "piece bigint, shard bigint, levels binary"))
     return parked.groupBy("piece").cogroup(answers.groupBy("piece")).applyInArrow(score, _SCORED)
 
