@@ -11,6 +11,7 @@ an n-gram's hash picks the shard and only the lower half is shuffled; see `_with
 
 import math
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 import numpy as np
@@ -88,7 +89,6 @@ def score_texts(
     scorer = _scorer(model.order, model.unigram_mass, common, gains)
     fits = (model.filters.agg(F.sum("size")).first()[0] or 0) <= broadcast_bytes
     scored = (_scored_in_place if fits else _scored_at_shards)(texts, model, scorer)
-    scored = _store(scored.withColumn("row", F.monotonically_increasing_id()))
     if len(common) < model.distinct_tokens:
         scored = _with_rare_tokens(scored, model.vocabulary)
     base_score = F.col("gain") + F.col("n_tokens") * math.log10(0.5 / model.unigram_mass)
@@ -101,6 +101,10 @@ def _store(rows: DataFrame) -> DataFrame:
         return store(rows)
 
 
+def _store_numbered(rows: DataFrame) -> DataFrame:
+    return _store(rows.withColumn("row", F.monotonically_increasing_id()))
+
+
 def _map_pieces(texts: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
     def each_piece(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (function(batch[piece]) for batch in batches for piece in pieces(batch["text"]))
@@ -209,7 +213,7 @@ def _scorer(order: int, unigram_mass: float, common: np.ndarray, gains: np.ndarr
 
 
 def _scored_in_place(texts: DataFrame, model: LanguageModel, scorer: _Scorer) -> DataFrame:
-    """Broadcast the filter, a shard at a time, and probe it where the texts are."""
+    """Broadcast the filter, a shard at a time, and probe it where the texts are. Stored scores set it free."""
     broadcast, shards = texts.sparkSession.sparkContext.broadcast, model.shards
     shared = {row.shard: broadcast(np.frombuffer(row.words, np.uint64)) for row in model.filters.toLocalIterator()}
 
@@ -220,7 +224,10 @@ def _scored_in_place(texts: DataFrame, model: LanguageModel, scorer: _Scorer) ->
                 levels[part] = probe_levels(shared[shard].value, _within_shard(keys[part]))
         return levels
 
-    return _map_pieces(texts, lambda piece: scorer(piece, probe), _SCORED)
+    with ExitStack() as held:
+        for words in shared.values():
+            held.callback(words.destroy)
+        return _store_numbered(_map_pieces(texts, lambda piece: scorer(piece, probe), _SCORED))
 
 
 def _scored_at_shards(texts: DataFrame, model: LanguageModel, scorer: _Scorer) -> DataFrame:
@@ -252,7 +259,7 @@ def _scored_at_shards(texts: DataFrame, model: LanguageModel, scorer: _Scorer) -
     queued = queued.repartitionById(tasks, (F.col("shard") % tasks).cast("int"))
     queued = queued.sortWithinPartitions("shard", F.asc_nulls_first("piece"))
     answers = _store(queued.mapInArrow(_answer, "piece bigint, shard bigint, levels binary"))
-    return parked.groupBy("piece").cogroup(answers.groupBy("piece")).applyInArrow(score, _SCORED)
+    return _store_numbered(parked.groupBy("piece").cogroup(answers.groupBy("piece")).applyInArrow(score, _SCORED))
 
 
 def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
