@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.line_dedup import drop_boilerplate
+from tillroll.llm.min_max_hash import MinMaxHash
 from tillroll.llm.mixing import mix_sources
 from tillroll.llm.near_duplicates import drop_near_duplicates
 from tillroll.llm.packing import pack_documents
@@ -26,11 +27,13 @@ def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out the lines that ten or more sources share, and bring `n_chars` up to date.
+    """Take out the lines that ten or more sources and as many different texts share, and bring `n_chars` up to date.
 
+    Exact and near copies count as one text, so a much copied document reaches the next stage, which keeps one of them.
     A document that had nothing but such lines goes. One that was null or empty to begin with stays as it is.
     """
-    return drop_boilerplate(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    cleaned = drop_boilerplate(docs, copy_threshold=MinMaxHash().threshold)
+    return cleaned.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -70,5 +70,32 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert packed == Counter(row.doc_id for row in mixed if row.text)
 
 
+def test_one_whole_document_stays_of_a_text_that_many_sources_copy(spark):
+    def in_lines(text):
+        return "\n".join(" ".join(text.split()[start : start + 20]) for start in range(0, 200, 20))
+
+    # Exact copies alone, exact and near ones, and near ones alone that are closer to their original than to each other.
+    originals, rows = {doc_id: prose(doc_id, 200) for doc_id in (100, 200, 300)}, []
+    for (first, text), (exact, near) in zip(originals.items(), [(12, 0), (12, 15), (1, 30)], strict=True):
+        texts = [text] * exact + [edited(text, 4, seed) for seed in range(near)]
+        rows += [(first + site, f"{in_lines(copy)}\nmenu", f"site {site}") for site, copy in enumerate(texts)]
+    own = {site: prose(site, 10) for site in range(10)}
+    rows += [(site, f"{text}\n{prose(50, 50)}\nmenu", f"site {site}") for site, text in own.items()]
+    rows += [(50 + doc_id, text, "mirror") for doc_id, text, _ in rows if doc_id in own] + [(99, "menu", "mirror")]
+
+    cleaned = materialize(corpus_pipeline.without_boilerplate(spark, documents(spark, rows), ""))
+    distinct = corpus_pipeline.without_near_duplicates(spark, cleaned, "")
+    whole = {doc_id: in_lines(text) for doc_id, text in originals.items()}
+    assert_rows(distinct.select("doc_id", "text"), (own | whole).items())
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_looser_edits_in_many_sources_take_no_lines_from_their_original(spark):
+    lines = [prose(seed, 20) for seed in range(10)]
+    texts = ["\n".join([*lines[:3], *(edited(line, 1, seed) for line in lines[3:])]) for seed in range(12)]
+    rows = [(site, text, f"site {site}") for site, text in enumerate(["\n".join(lines), *texts])]
+    assert_rows(corpus_pipeline.without_boilerplate(spark, documents(spark, rows), "").drop("n_chars"), rows)
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).isEmpty()

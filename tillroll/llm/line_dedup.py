@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.copies import copy_groups
 from tillroll.llm.rows import WORD, document_key, look_up, once, store, unpacked
 from tillroll.operators.skew import spread_join
 from tillroll.scratch import keeping_only_result
@@ -33,9 +34,16 @@ def remove_boilerplate(documents: DataFrame, site: str = "source", min_sites: in
     return unpacked(_cleaned(documents, site, min_sites), "text", "removed_lines")
 
 
-def drop_boilerplate(documents: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
-    """As `remove_boilerplate`, but with no column added, and without the rows that it leaves blank."""
-    cleaned = _cleaned(documents, site, min_sites)
+def drop_boilerplate(
+    documents: DataFrame, site: str = "source", min_sites: int = MIN_SITES, copy_threshold: float | None = None
+) -> DataFrame:
+    """As `remove_boilerplate`, but with no column added, and without the rows that it leaves blank.
+
+    By sites alone, a much copied text is all boilerplate. With a `copy_threshold`, a line must also be in `min_sites`
+    different texts, where exact copies and the `copy_groups` at that similarity count as one. Such a text then stays
+    in all its copies, for near-duplicate removal to keep one, and loses only the lines that other texts have too.
+    """
+    cleaned = _cleaned(documents, site, min_sites, copy_threshold)
     return unpacked(cleaned.where((F.col("removed_lines") == 0) | F.col("text").rlike(WORD)), "text")
 
 
@@ -49,20 +57,25 @@ def merged_sketches(*tables: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, tables).groupBy("line_hash").agg(F.hll_union_agg("sketch").alias("sketch"))
 
 
-def _cleaned(documents: DataFrame, site: str, min_sites: int) -> DataFrame:
+def _cleaned(documents: DataFrame, site: str, min_sites: int, copy_threshold: float | None = None) -> DataFrame:
     """Each document as `row`, beside its new `text` and its number of `removed_lines`."""
-    matched = look_up(documents, document_key(), _boilerplate_places(documents, site, min_sites))
+    matched = look_up(documents, document_key(), _boilerplate_places(documents, site, min_sites, copy_threshold))
     text = F.when(F.isnull("places"), F.col("row.text")).otherwise(_without_lines("row.text", "places"))
     return matched.withColumns({"text": text, "removed_lines": F.coalesce(F.array_size("places"), F.lit(0))})
 
 
 @keeping_only_result
-def _boilerplate_places(documents: DataFrame, site: str, min_sites: int) -> DataFrame:
+def _boilerplate_places(documents: DataFrame, site: str, min_sites: int, copy_threshold: float | None) -> DataFrame:
     """For the `key` of each document with boilerplate, the `places` of those lines."""
     if min_sites < 1:
         raise ValueError(f"A line must be on at least one site to be boilerplate, not {min_sites}.")
     lines = store(_lines(documents, site))
-    boilerplate = spread_join(lines.drop("site"), store(_widespread(lines, min_sites)), "line_hash", "left_semi")
+    widespread = store(_widespread(lines, min_sites))
+    boilerplate = spread_join(lines.drop("site"), widespread, "line_hash", "left_semi")
+    if copy_threshold is not None:
+        suspects = store(boilerplate)
+        confirmed = _in_different_texts(suspects, documents, min_sites, copy_threshold)
+        boilerplate = spread_join(suspects, confirmed, "line_hash", "left_semi")
     return boilerplate.groupBy("key").agg(F.collect_set("place").alias("places"))
 
 
@@ -88,6 +101,20 @@ def _widespread(lines: DataFrame, min_sites: int) -> DataFrame:
     return contenders.where(is_clear).unionByName(counted.where(F.col("sites") >= min_sites)).select("line_hash")
 
 
+@keeping_only_result
+def _in_different_texts(lines: DataFrame, documents: DataFrame, min_texts: int, copy_threshold: float) -> DataFrame:
+    """The `line_hash` of each of these lines that at least `min_texts` texts have, not counting their copies."""
+    held = lines.select("line_hash", "place", F.col("key.text_hash").alias("node"))
+    places = store(held.groupBy("node").agg(F.collect_set("place").alias("places")))
+    texts = documents.select(document_key()["text_hash"].alias("node"), "doc_id", "text")
+    holders = spread_join(texts, places, "node", salt_by=["doc_id"]).groupBy("node")
+    distinct = holders.agg(F.count("*").alias("copies"), *(F.first(name).alias(name) for name in ("text", "places")))
+    groups = copy_groups(store(distinct).withColumn("rest", _without_lines("text", "places")), copy_threshold)
+    grouped = spread_join(held.drop("place"), groups, "node", "left")
+    counted = grouped.groupBy("line_hash").agg(F.count_distinct(F.coalesce("leader", "node")).alias("texts"))
+    return counted.where(F.col("texts") >= min_texts).select("line_hash")
+
+
 def _without_lines(text: str, places: str) -> Column:
     def rest(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), places)
