@@ -130,6 +130,23 @@ def test_a_part_beside_the_densest_is_taken_only_if_it_reaches_the_threshold():
     assert main_text(page) == f"{FIRST}\n\n{FIRST}\n\n{SECOND}"
 
 
+@pytest.mark.parametrize(
+    "layout",
+    ["{}", f"{NOTICE}{LINKS}<div>{{}}{TEASERS}</div>{REPLIES}{IMPRINT}", f"<main>{{}}</main><div><p>{FIRST}</p></div>"],
+    ids=["bare", "among_furniture", "in_main"],
+)
+@pytest.mark.parametrize(
+    "boxes",
+    [[[FIRST, SECOND]], [[FIRST, SECOND] * 10], [[SECOND] * 20, [FIRST]]],
+    ids=["short_body", "long_body", "long_body_and_ending"],
+)
+def test_a_lead_and_a_body_in_sibling_boxes_are_taken_whole(layout, boxes):
+    lead = prose(7, 80)
+    body = "".join(f"<div><p>{'</p><p>'.join(box)}</p></div>" for box in boxes)
+    page = layout.format(f"<div>{HEADING}<p>{lead}</p></div>{body}")
+    assert main_text(page) == "\n\n".join([TITLE, lead, *(text for box in boxes for text in box)])
+
+
 def test_references_are_decoded_once_and_white_space_becomes_one_space():
     page = '<p title="a > b">\n a &amp;lt; &#x41;&eacute;\t<a href="/">li</a>nk<br>1 < 2 </p><ul><li>x<li> y</ul>'
     assert main_text(page) == "a &lt; Aé link 1 < 2\n\nx\n\ny"

@@ -39,8 +39,7 @@ def threads(page: Page, elements: list[Element]) -> list[Element]:
 
     def is_announced(box: Element) -> bool:
         first = parts[box][0]
-        is_short_heading = first.tag in HEADINGS and chars[first] <= _LONGEST_NAME
-        return is_short_heading and bool(_THREAD_HEADING.fullmatch(page.text_of(first)))
+        return chars[first] <= _LONGEST_NAME and announces_thread(page, first)
 
     entries, landmarks = Counter(), _count_of(elements, "h1", "main")
     for box in reversed(elements[1:]):
@@ -84,6 +83,11 @@ def notices(elements: list[Element]) -> list[Element]:
     return [box for outer in up_from(titled.parent) for box in parts[outer] if box not in around and is_notice(box)]
 
 
+def announces_thread(page: Page, element: Element) -> bool:
+    """Whether this is a heading such as "Comments (3)"."""
+    return element.tag in HEADINGS and bool(_THREAD_HEADING.fullmatch(page.text_of(element)))
+
+
 def _parts(elements: list[Element]) -> tuple[dict[Element, list[Element]], Counter]:
     """Each element's children that hold any text, and the characters of its subtree."""
     parts, chars = defaultdict(list), _totals(elements, {element: element.chars for element in elements})

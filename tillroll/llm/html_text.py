@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 
 from tillroll.llm.arrays import per_text
 from tillroll.llm.html_furniture import without_furniture
-from tillroll.llm.html_shapes import notices, threads
-from tillroll.llm.html_tree import BLOCK_EDGE, LINE_BREAK, Element, Page, up_from
+from tillroll.llm.html_shapes import announces_thread, notices, threads
+from tillroll.llm.html_tree import BLOCK_EDGE, HEADINGS, LINE_BREAK, Element, Page, up_from
 from tillroll.llm.rows import with_fields
 
 # The elements that can hold an article, and those that can hold a menu.
@@ -28,6 +28,8 @@ _LEAST_LINK_SHARE = 0.2
 # A part beside the article must have this share of its length, and a rival to a titled one this many times its sum.
 _LEAST_PART = 0.25
 _TITLED_LEAD = 3
+# A part without links is also long enough with the characters of a paragraph, however long the article is.
+_PARAGRAPH = 200
 # Links may come this many times as often in such a part as in the article. Teasers and comments have more.
 _MOST_LINK_RATIO = 2
 # An `article` without a title is a teaser if links hold more than this share of its text.
@@ -104,13 +106,26 @@ def _content(page: Page, elements: list[Element]) -> list[Element]:
     path = list(up_from(_densest(elements, title)))
     threshold = min(element.density for element in path)
     article = _whole_article(path, title)
-    is_complete = article.tag == "article" or article in up_from(title)
+    titled = set(up_from(title))
+    bound = next((element for element in up_from(article) if element.tag in ("article", "main")), None)
+    outside = set(up_from(bound.parent if bound else None))
+    openings = {element.parent: element for element in reversed(elements) if element.chars}
+
+    def is_discussion(element: Element) -> bool:
+        while element.tag not in HEADINGS and element in openings:
+            element = openings[element]
+        return announces_thread(page, element)
 
     def continues_article(element: Element) -> bool:
         if element.attributes and (element.tag, element.attributes) == (article.tag, article.attributes):
             return element.density >= threshold
-        is_prose = article.tag != "main" and _reads_like(element, article)
-        return not is_complete and (element is title or (is_prose and element.density >= threshold))
+        if element.parent in outside:
+            return element is title and bound.tag == "main"
+        if element in titled:
+            return True
+        if article in titled and (element.start < article.start or is_discussion(element)):
+            return False
+        return _reads_like(element, article) and element.density >= threshold
 
     taken, within, on_path = [], set(), set(path)
     for element in elements:
@@ -128,7 +143,8 @@ def _content(page: Page, elements: list[Element]) -> list[Element]:
 
 
 def _reads_like(part: Element, article: Element) -> bool:
-    is_long = (part.tags > 0 or part.tag == "p") and part.chars >= _LEAST_PART * article.chars
+    least = min(_LEAST_PART * article.chars, math.inf if part.link_tags else _PARAGRAPH)
+    is_long = (part.tags > 0 or part.tag == "p") and part.chars >= least
     return is_long and part.link_tags * article.chars <= _MOST_LINK_RATIO * (article.link_tags + 1) * part.chars
 
 
