@@ -95,6 +95,16 @@ def test_the_evidence_is_the_nearest_examples_by_exact_cosine(spark, model):
     assert all(voter.toxic == (voter.doc_id % 6 == 0) for voter in evidence)
 
 
+def test_every_kind_of_toxic_text_is_found_however_rich_their_vocabulary(spark):
+    # Made up for the test: each of 5,100 single letters stands for a rude word, which two examples use.
+    rude = [chr(0x4E00 + kind) for kind in range(5100)]
+    texts = [f"{word} " * uses for word in rude for uses in (5, 6)] + [f"fine {number}" for number in range(9000)]
+    labels = make_rows(spark, LABELS, [(doc_id, None, int(doc_id < 2 * len(rude))) for doc_id in range(len(texts))])
+    rich = train_toxicity_model(documents(spark, numbered(texts)), labels)
+    unseen = documents(spark, numbered([*(f"{word} " * 7 for word in rude), "fine"]))
+    assert [row.text for row in drop_toxic(unseen, rich).collect()] == ["fine"]
+
+
 def test_odd_rows_stay_and_rude_words_at_the_end_of_a_long_text_are_seen(spark, model):
     long_and_rude = (7, f"{prose(1, 20_000)} {rude_prose(2)} {rude_prose(3)}", "a")
     rows = with_clashing_columns(documents(spark, [*ODD_DOCUMENTS, long_and_rude]))

@@ -22,7 +22,6 @@ ANY_WORD = "*"
 
 _STEM_LENGTHS = (0, 3, 4, 5, 6, 7)
 _LONGEST_WORD = 40
-_CANDIDATES = 5_000
 
 # In choosing terms, an example counts for at most so many uses of each.
 _MOST_USES = 5
@@ -71,22 +70,25 @@ def collect_counts(examples: DataFrame, vocabulary: Sequence[str]) -> tuple[pa.T
     return table, SparseRows(offsets_of(pc.list_value_length(table["terms"]).to_numpy()), terms, counts)
 
 
-def telling_terms(examples: DataFrame, limit: int) -> list[str]:
-    """`ANY_WORD`, and up to `limit` terms that positive examples use significantly more often than negative ones.
+def telling_terms(examples: DataFrame) -> list[str]:
+    """`ANY_WORD`, and the terms that positive examples use significantly more often than negative ones.
 
     Terms are taken one by one, and each halves the weight of the examples that have it. So the rare kinds of positive
-    text get their terms too, and the incidental words of a much copied one do not.
+    text get their terms too, and the incidental words of a much copied one do not. Only the significance test ends
+    this. Each term uses up some of the weight, so the terms taken are always fewer than the examples.
     """
     positives, negatives = examples.agg(F.count_if("label"), F.count_if(~F.col("label"))).first()
-    candidates = _candidates(examples)
-    if not (len(candidates) and negatives):
+    if not (positives and negatives):
+        return [ANY_WORD]
+    candidates = _candidates(examples, positives, negatives)
+    if not len(candidates):
         return [ANY_WORD]
     terms, in_negatives = candidates["term"].to_pylist(), candidates["negatives"].to_numpy()
     _, held = collect_counts(examples.where("label"), terms)
 
     chosen, weights, owners = [], np.ones(len(held)), held.owners()
     uses = np.minimum(held.weights, _MOST_USES)
-    while len(chosen) < limit:
+    while len(chosen) < len(terms):
         in_positives = np.bincount(held.terms, weights[owners] * uses, len(terms))
         strengths = _g_statistic(in_positives, in_negatives, positives, negatives)
         strengths[chosen] = 0
@@ -111,8 +113,11 @@ def _terms_of(runs: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return np.concatenate([sources for sources, _ in found]), pa.concat_arrays([terms for _, terms in found])
 
 
-def _candidates(examples: DataFrame) -> pa.Table:
-    """The terms with the highest smoothed share of uses in positive examples. Longer ones come first, to win ties."""
+def _candidates(examples: DataFrame, positives: int, negatives: int) -> pa.Table:
+    """All terms of several positive examples that are significant at full weight. Longer ones come first, to win ties.
+
+    Weights only fall, so no other term can become significant later.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in (batch[part] for batch in batches for part in pieces(batch["text"])):
@@ -122,12 +127,16 @@ def _candidates(examples: DataFrame) -> pa.Table:
             sums = (np.bincount(counts.terms, each) for each in (is_positive, uses * is_positive, uses * ~is_positive))
             yield pa.record_batch([terms, *(column.astype(np.int64) for column in sums)], ["term", *totals])
 
+    def significant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            strengths = _g_statistic(batch["positives"].to_numpy(), batch["negatives"].to_numpy(), positives, negatives)
+            yield batch.filter(strengths >= _SIGNIFICANT)
+
     texts, totals = examples.select("label", valid_text("text").alias("text")), ("holders", "positives", "negatives")
     counts = texts.mapInArrow(count, "term string, holders bigint, positives bigint, negatives bigint")
     counts = counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in totals))
-    share = F.col("positives") / (F.col("positives") + F.col("negatives") + 20)
-    best = counts.where((F.col("holders") > 1) & (F.col("term") != ANY_WORD)).orderBy(share.desc(), "term")
-    best = best.limit(_CANDIDATES).withColumn("length", F.length("term")).toArrow()
+    shared = counts.where((F.col("holders") > 1) & (F.col("term") != ANY_WORD))
+    best = shared.mapInArrow(significant, shared.schema).withColumn("length", F.length("term")).toArrow()
     return best.sort_by([("length", "descending"), ("term", "ascending")])
 
 

@@ -73,7 +73,7 @@ class ToxicityModel:
 
 @scratch_scope()
 def train_toxicity_model(
-    documents: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_terms: int = 1_000, neighbours: int = 9
+    documents: DataFrame, labels: DataFrame, max_examples: int = 20_000, neighbours: int = 9
 ) -> ToxicityModel:
     """Index at most `max_examples` of the documents for which `labels` has a `toxic` of 0 or 1.
 
@@ -81,7 +81,7 @@ def train_toxicity_model(
     so. Votes are calibrated on the examples themselves, each judged by the others. With no toxic one, all scores are 0.
     """
     examples = store(labelled_examples(documents, labels, "toxic", max_examples))
-    vocabulary = telling_terms(examples, max_terms)
+    vocabulary = telling_terms(examples)
     table, counts = collect_counts(examples, vocabulary)
     idf = inverse_frequencies(counts, len(vocabulary))
 
