@@ -1,6 +1,6 @@
 """Order value by who the buyers are and where they live."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.customers import age_bucket_or_unknown, is_located
@@ -10,27 +10,31 @@ from tillroll.functions.orders import is_cancelled, order_date
 from tillroll.layout import UNKNOWN
 from tillroll.operators.pairs import buyer_totals
 from tillroll.operators.rows import kept
+from tillroll.session import tasks_for
 
 # Each dimension of the cube, with what it adds to `rolled_up` when it is summed over.
 CUBE_DIMENSIONS = {"gender": 4, "age_bucket": 2, "order_month": 1}
+# A task sorts the buyers of so many bytes of stored orders, which take many times that in memory.
+_ORDER_BYTES_PER_TASK = 4 << 20
 
 
 def dashboard_cube(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Kept pairs, exact distinct buyers and value by gender, age bucket and month, with every subtotal.
 
-    `DataFrame.cube` would forget that the join left each buyer's rows in one partition, and shuffle all eight copies
-    of them to count distinct buyers. Making the copies with `explode` keeps that knowledge.
+    A distinct count would hold each buyer in memory once for every row of the cube that it is in. Instead, one of the
+    buyer's totals stands for it in each such row. Buyers then add up like pairs, so subtotals come from the few cells.
     """
     month = F.coalesce(month_label(order_date()), F.lit(UNKNOWN)).alias("order_month")
     totals = buyer_totals(customers, kept(orders), _segment(), [month])
-    subsets = totals.withColumn("rolled_up", F.explode(F.lit(list(range(sum(CUBE_DIMENSIONS.values()) + 1)))))
+    cells = _cube_cells(totals.repartition(tasks_for(orders, _ORDER_BYTES_PER_TASK), "id"))
+    subsets = cells.select(*CUBE_DIMENSIONS, "pairs", "total", F.posexplode("buyers").alias("rolled_up", "buyers"))
     shown = (
         F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name)).alias(name)
         for name, bit in CUBE_DIMENSIONS.items()
     )
     return subsets.groupBy("rolled_up", *shown).agg(
         F.sum("pairs").alias("kept_pairs"),
-        F.count_distinct("id").alias("buyers"),
+        F.sum("buyers").alias("buyers"),
         total_of("total").alias("order_total"),
     )
 
@@ -59,5 +63,30 @@ def total_by_location(customers: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def _cube_cells(totals: DataFrame) -> DataFrame:
+    """Each gender, age bucket and month with its `pairs`, its `total`, and the `buyers` it adds at each `rolled_up`.
+
+    An id has the same months in all of its segments, so its first segment and its first month can be chosen apart.
+    """
+
+    def is_first(by: list[str], within: list[str]) -> Column:
+        return F.rank().over(Window.partitionBy("id", *within).orderBy(*by)) == 1
+
+    # In this order, one sort serves the first three.
+    firsts = {
+        "first_month": is_first(["order_month"], ["gender", "age_bucket"]),
+        "first_age": is_first(["age_bucket"], ["gender"]),
+        "first_segment": is_first(["gender", "age_bucket"], []),
+        "first_gender": is_first(["gender"], ["age_bucket"]),
+    }
+    buyers = (
+        F.count_if(segment & month)
+        for segment in (F.lit(True), F.col("first_age"), F.col("first_gender"), F.col("first_segment"))
+        for month in (F.lit(True), F.col("first_month"))
+    )
+    cells = totals.withColumns(firsts).groupBy(*CUBE_DIMENSIONS)
+    return cells.agg(F.sum("pairs").alias("pairs"), F.sum("total").alias("total"), F.array(*buyers).alias("buyers"))
+
+
 def _segment() -> list[Column]:
     return [F.col("gender"), age_bucket_or_unknown().alias("age_bucket")]

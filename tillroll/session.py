@@ -1,5 +1,6 @@
 """Starting a Spark session for these jobs, and reading its settings. The jobs also run in any session of your own."""
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -18,6 +19,8 @@ _DEFAULTS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
+# The estimated size of computed rows can be far too high, so the tasks that are planned from it have a limit.
+_MOST_TASKS = 20_000
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -51,6 +54,17 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def tasks_for(rows: DataFrame, bytes_each: int) -> int:
+    """How many tasks it takes for each to get about so many of the `estimated_bytes`. No core is left idle.
+
+    Rows of unknown size get the session's `shuffle_partitions`.
+    """
+    spark, size = rows.sparkSession, estimated_bytes(rows)
+    if size >= _sql_settings(spark).defaultSizeInBytes():
+        return shuffle_partitions(spark)
+    return max(min(math.ceil(size / bytes_each), _MOST_TASKS), spark.sparkContext.defaultParallelism)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle deals its rows out to, before Spark merges the small ones."""
     return _sql_settings(spark).numShufflePartitions()
