@@ -1,5 +1,6 @@
 """Streams end up with the result of their SQL however the rows are batched, also after a stop in mid-batch."""
 
+import random
 from importlib.resources import files
 
 import pytest
@@ -108,6 +109,20 @@ def test_a_batch_of_one_order_shuffles_its_own_keys_and_not_the_history(spark, t
     assert_matches_sql(result, data_dir, sql_of(stream))
 
 
+def test_a_large_backlog_is_deduplicated_in_small_tasks_whatever_the_session_says(spark, tmp_path):
+    # Made-up items that do not compress, so that 16,000 orders take 16 MB.
+    noise = random.Random(0)
+    for _ in range(16):
+        add_part(tmp_path, "order_rows", [{"item": noise.randbytes(500).hex()} for _ in range(999)] + [{"id": "again"}])
+    data_dir = write_data_dir(tmp_path)
+    few_tasks = {"spark.sql.shuffle.partitions": "1", "spark.sql.files.minPartitionNum": "1"}
+    with using_settings(spark, few_tasks), counting_rows(spark) as rows:
+        result = queries.stream_dedupe_orders(spark, data_dir)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
+    assert 0 < rows["largest_task"] < 3500
+    assert_matches_sql(result, data_dir, sql_of(queries.stream_dedupe_orders))
+
+
 def test_an_order_waits_across_runs_until_its_customer_comes_or_time_runs_out(spark, tmp_path):
     def outcomes_after(table, *arrivals):
         add_part(tmp_path, table, [{"id": buyer, "received_at": utc(time)} for buyer, time in arrivals])

@@ -36,6 +36,12 @@ def stamp_of(spark: SparkSession, location: str) -> tuple[int, int] | None:
     return status.getModificationTime(), status.getLen()
 
 
+def stored_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of all files within a folder; 0 if it is missing."""
+    file_system, path = _locate(spark, location)
+    return file_system.getContentSummary(path).getLength() if file_system.exists(path) else 0
+
+
 def read_bytes(spark: SparkSession, file: str, start: int, length: int) -> bytes:
     """So many bytes of a file, or fewer if it ends sooner."""
     file_system, path = _locate(spark, file)

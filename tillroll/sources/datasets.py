@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.files import child, literal_path
+from tillroll.files import child, literal_path, stored_bytes
 from tillroll.layout import CUSTOMER_COLUMNS, ORDER_COLUMNS
 
 CUSTOMER_TEXT = ", ".join(f"{name} string" for name in CUSTOMER_COLUMNS)
@@ -37,6 +37,11 @@ def read_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, data_dir, "landing_files")
 
 
+def dataset_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
+    """The size of the parts of one of the `SCHEMAS` that have appeared so far."""
+    return stored_bytes(spark, child(data_dir, f"{name}.parquet"))
+
+
 def stream_dataset(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
     """One of the `SCHEMAS` as a stream that picks up its parts as they appear."""
     # A stream takes a folder or a pattern, not a file. The braces make a pattern that matches either form.

@@ -1,8 +1,10 @@
 """Bringing rows into staging tables as they arrive."""
 
+import math
 from collections.abc import Callable
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructType
@@ -11,6 +13,7 @@ from tillroll.files import literal_path
 from tillroll.layout import CUSTOMERS_FILE, ORDER_COLUMNS, ORDER_FIELDS, ORDER_HEADER, ORDERS_FILES
 from tillroll.operators.rows import cleaned, from_header_names
 from tillroll.plans.upkeep.updates import latest_updates
+from tillroll.session import bytes_per_task, shuffle_partitions, using_settings
 from tillroll.sources.csv_files import read_files, text_schema
 from tillroll.sources.datasets import file_stream_options
 from tillroll.sources.tables import Table
@@ -19,6 +22,8 @@ from tillroll.streaming.runs import StreamRun
 
 _BATCH = "batch_id"
 _LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+# Grouped by all their columns, orders take about a hundred times their stored size in memory.
+_DISTINCT_BYTES_PER_TASK = 3 << 20
 
 
 def ingest_orders(
@@ -53,16 +58,23 @@ def ingest_orders(
     return run.start(reader.load(literal_path(landing_folder)).select("path"), store)
 
 
-def keep_distinct_orders(orders: DataFrame, distinct: Table, run: StreamRun) -> StreamingQuery:
+def keep_distinct_orders(orders: DataFrame, distinct: Table, run: StreamRun, batch_bytes: int = 0) -> StreamingQuery:
     """Append each distinct order row the first time it is seen, however much later its copies come.
 
     `dropDuplicates` would send all copies of a row to one task. An aggregation merges them before the shuffle: it
     keeps the times of the first and the latest batch that held the row, and the row is new while the two are equal.
+
+    Each task holds its distinct rows of a batch, so the state gets enough partitions for `batch_bytes`, the stored size
+    of the largest batch to expect. Spark fixes their number when the checkpoint is made. Files are read in small splits
+    until this returns; from then on, a run with an interval goes by `spark.sql.files.maxPartitionBytes`.
     """
     stamped = cleaned(orders.select(*ORDER_COLUMNS)).withColumn("batch_time", F.current_timestamp())
     seen = stamped.groupBy(*ORDER_COLUMNS).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     first_seen = seen.where("is_new").drop("is_new")
-    return run.start(first_seen, _batch_appender(distinct, first_seen.schema), "update")
+    run = replace(run, settings={**_small_partitions(orders.sparkSession, batch_bytes), **run.settings})
+    # A file source is split by the session that it was made in, and not by the stream's copy of that session.
+    with using_settings(orders.sparkSession, _small_splits(orders.sparkSession)):
+        return run.start(first_seen, _batch_appender(distinct, first_seen.schema), "update")
 
 
 def keep_latest_customers(updates: DataFrame, customers: Table, run: StreamRun) -> StreamingQuery:
@@ -87,6 +99,21 @@ def appended_rows(table: Table) -> DataFrame:
     return table.read().drop(_BATCH)
 
 
+def _small_splits(spark: SparkSession) -> dict[str, str]:
+    """Settings that give a task little to read. Tiny files still share one."""
+    split = min(bytes_per_task(spark), _DISTINCT_BYTES_PER_TASK)
+    return {"spark.sql.files.maxPartitionBytes": str(split), "spark.sql.files.openCostInBytes": str(split // 32)}
+
+
+def _small_partitions(spark: SparkSession, batch_bytes: int) -> dict[str, str]:
+    """Settings that give a partition of the state no more of a large batch than of a small one."""
+    partitions = math.ceil(batch_bytes / _DISTINCT_BYTES_PER_TASK)
+    if partitions <= shuffle_partitions(spark):
+        return {}
+    # Until its next snapshot, each of these partitions would keep a write buffer in its executor's memory.
+    return {"spark.sql.shuffle.partitions": str(partitions), "spark.sql.streaming.stateStore.minDeltasForSnapshot": "1"}
+
+
 def _batch_appender(table: Table, schema: StructType) -> Callable[[DataFrame, int], None]:
     """Create the table if missing, and give a function that stores a batch as a partition. Replays overwrite it."""
     table.create(schema.toNullable().add(_BATCH, LongType()), _BATCH)

@@ -7,7 +7,7 @@ it takes only the parts that were added to the data folder since.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.sources.datasets import read_customers, stream_dataset
+from tillroll.sources.datasets import dataset_bytes, read_customers, stream_dataset
 from tillroll.sources.reports import read_report
 from tillroll.sources.tables import Table, output_table
 from tillroll.streaming import ingest, restated, spells, totals, waiting
@@ -24,7 +24,8 @@ def stream_ready_folders(spark: SparkSession, data_dir: str, namespace: str | No
 def stream_dedupe_orders(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """Each distinct order row once, however often it was delivered."""
     distinct = output_table(spark, "distinct_orders", namespace)
-    ingest.keep_distinct_orders(_orders(spark, data_dir), distinct, _run_for(distinct))
+    backlog = dataset_bytes(spark, data_dir, "order_rows")
+    ingest.keep_distinct_orders(_orders(spark, data_dir), distinct, _run_for(distinct), backlog)
     return ingest.appended_rows(distinct)
 
 

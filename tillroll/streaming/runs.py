@@ -1,7 +1,7 @@
 """Starting a stream and seeing it through."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -24,11 +24,12 @@ class StreamRun:
     """Where a stream keeps its progress, on shared storage, and how long it runs.
 
     By default a run takes whatever has arrived and returns when that is stored. With an interval in `every`, such as
-    '1 minute', it returns at once and goes on until its query is stopped.
+    '1 minute', it returns at once and goes on until its query is stopped. `settings` hold for this stream alone.
     """
 
     checkpoint: str
     every: str | None = None
+    settings: Mapping[str, str] = field(default_factory=dict, hash=False)
 
     def start(self, stream: DataFrame, store: Callable[[DataFrame, int], None], mode: str = "append") -> StreamingQuery:
         """Hand each micro-batch and its number to `store`. After a stop, the last batch may be handed over again."""
@@ -40,7 +41,8 @@ class StreamRun:
         spark = stream.sparkSession
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(store_and_tidy).trigger(**trigger)
-        with using_settings(spark, {} if spark.conf.get(_STATE_STORE, None) else _ON_DISK_STATE):
+        state = {} if spark.conf.get(_STATE_STORE, None) else _ON_DISK_STATE
+        with using_settings(spark, {**state, **self.settings}):
             query = writer.start(checkpointLocation=self.checkpoint)
         if not self.every:
             query.awaitTermination()
