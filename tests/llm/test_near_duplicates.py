@@ -20,6 +20,8 @@ from tests.llm.corpus import (
 from tests.support import assert_rows, counting_rows
 from tillroll.llm.min_max_hash import MinMaxHash
 from tillroll.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from tillroll.scratch import materialize
+from tillroll.session import using_settings
 
 HASHING = MinMaxHash(shingle_words=3, threshold=0.85)
 
@@ -58,6 +60,34 @@ def test_a_large_tight_group_takes_work_in_proportion_to_its_size(spark):
     assert counted["shuffled"] < 3000 * 5 * HASHING.bands
 
 
+def test_a_task_holds_only_a_few_megabytes_of_its_texts_at_a_time(spark):
+    class Watchful(MinMaxHash):
+        def shingle_sets(self, texts):
+            if texts.get_total_buffer_size() > 3 << 20:
+                raise MemoryError(f"A batch of {texts.get_total_buffer_size()} bytes")
+            return super().shingle_sets(texts)
+
+    # Made-up pairs of texts, padded with spaces to 12 MB in all.
+    texts = (f"{prose(number // 2)} {number}".ljust(100_000) for number in range(120))
+    with using_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        groups = near_duplicate_groups(documents(spark, numbered(texts)).coalesce(1), Watchful())
+    assert_rows(groups.select("doc_id", "component_id"), [(number, number - number % 2) for number in range(120)])
+
+
+def test_small_results_of_many_tasks_are_stored_in_few_files(spark, monkeypatch):
+    def counting_files(rows):
+        stored = materialize(rows)
+        files.append(len(stored.inputFiles()))
+        return stored
+
+    files, texts = [], (f"{prose(number // 2)} {number}" for number in range(200))
+    monkeypatch.setattr("tillroll.llm.rows.materialize", counting_files)
+    with using_settings(spark, {"spark.sql.shuffle.partitions": "24"}):
+        groups = near_duplicate_groups(documents(spark, numbered(texts)).coalesce(1), HASHING)
+    assert_rows(groups.select("doc_id", "component_id"), [(number, number - number % 2) for number in range(200)])
+    assert max(files) <= 4
+
+
 def test_one_of_each_group_of_odd_rows_stays(spark):
     rows = with_clashing_columns(documents(spark, [*ODD_DOCUMENTS, (7, edited(LONG_TEXT, 100, 0), "a"), (2, "", None)]))
     kept = drop_near_duplicates(rows)

@@ -1,17 +1,20 @@
 """NumPy and Arrow helpers for the work that tasks do on batches of texts."""
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from tillroll.session import using_settings
+
 # Texts are worked off in pieces of about this size, which bounds a task's memory whatever its batches hold.
 _PIECE_BYTES = 2 << 20
 
@@ -32,6 +35,11 @@ def per_text(function: Callable[[pa.Array], Sequence], fields: str, text: str =
     return in_pieces(valid_text(text))
 
 
+def sending_pieces(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which texts go to Python a piece at a time. Spark holds each batch several times, outside its heap."""
+    return using_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(_PIECE_BYTES)})
+
+
 def valid_text(text: str) -> Column:
     """The text as tasks get it: empty for null, and with U+FFFD for bytes that are not UTF-8."""
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))

@@ -16,9 +16,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import per_text, valid_text
+from tillroll.llm.arrays import per_text, sending_pieces, valid_text
 from tillroll.llm.min_max_hash import MinMaxHash
-from tillroll.llm.rows import document_key, fields_of, look_up, store, unpacked
+from tillroll.llm.rows import document_key, fields_of, look_up, store, store_compact, unpacked
 from tillroll.llm.tiles import block_of, lowest_linked, map_tiles
 from tillroll.operators.components import connected_components
 from tillroll.operators.skew import split_hot, spread_join
@@ -62,15 +62,17 @@ def drop_near_duplicates(documents: DataFrame, hashing: MinMaxHash = MinMaxHash(
 @keeping_only_result
 def _groups(documents: DataFrame, hashing: MinMaxHash, block_texts: int) -> DataFrame:
     """Each row's `key` and `n_shingles`, and the `first` key of its group."""
-    signed = store(documents.select(document_key().alias("key"), fields_of(_signature(hashing))))
+    with sending_pieces(documents.sparkSession):
+        signed = store(documents.select(document_key().alias("key"), fields_of(_signature(hashing))))
     distinct = signed.where(F.col("n_shingles") > 0).groupBy("digest")
     distinct = distinct.agg(F.min("key").alias("key"), F.first("buckets").alias("buckets"))
     nodes = store(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-    members = store(_shared_buckets(nodes))
+    members = store_compact(_shared_buckets(nodes))
     candidates = store(_candidates(documents, nodes, members, block_texts))
-    near_leaders = store(_compared(_seats_by_leader(candidates), candidates, hashing))
-    in_buckets = store(_compared(_seats_by_bucket(members, near_leaders), candidates, hashing))
+    with sending_pieces(documents.sparkSession):
+        near_leaders = store_compact(_compared(_seats_by_leader(candidates), candidates, hashing))
+        in_buckets = store_compact(_compared(_seats_by_bucket(members, near_leaders), candidates, hashing))
     components = connected_components(near_leaders.unionByName(in_buckets).select("node", F.col("part").alias("other")))
 
     grouped = nodes.select("node", "digest", "key").join(components, "node", "left")

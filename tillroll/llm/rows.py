@@ -51,6 +51,11 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def store_compact(rows: DataFrame) -> DataFrame:
+    """`store` a small result of many tasks in as many files as its size calls for, and not in one for each task."""
+    return store(rows.hint("rebalance"))
+
+
 def look_up(documents: DataFrame, key: Column, table: DataFrame) -> DataFrame:
     """Each document as `row`, beside the table's row with the same `key` if there is one. Hot keys are salted."""
     packed = documents.select(key.alias("key"), F.struct("*").alias("row"))
