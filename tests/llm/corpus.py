@@ -68,6 +68,11 @@ def numbered(texts: Iterable[str | None]) -> list[tuple]:
     return [(doc_id, text, "a") for doc_id, text in enumerate(texts)]
 
 
+def bulky_documents() -> list[tuple]:
+    """Sixty unrelated documents with ids from 1,000, which hold 6 MB of random digits that shuffles cannot compress."""
+    return [(doc_id, random.Random(doc_id).randbytes(50_000).hex(), "a") for doc_id in range(1000, 1060)]
+
+
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     """Add columns of the `CLASHING_NAMES`. They are maps, which Spark can neither hash nor compare."""
     return rows.select("*", *(F.create_map(F.lit(name), F.lit(1)).alias(name) for name in CLASHING_NAMES))

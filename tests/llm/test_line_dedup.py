@@ -3,8 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import ODD_DOCUMENTS, documents, with_clashing_columns
-from tests.support import assert_rows, plan_of
+from tests.llm.corpus import ODD_DOCUMENTS, bulky_documents, documents, prose, with_clashing_columns
+from tests.support import assert_rows, counting_rows, plan_of
 from tillroll.llm.line_dedup import drop_boilerplate, line_sketches, merged_sketches, remove_boilerplate
 
 
@@ -45,5 +45,15 @@ def test_odd_rows_stay_unless_they_were_all_boilerplate(spark):
     assert_rows(cleaned.select("doc_id", "text", "source"), ODD_DOCUMENTS + [(9, many_lines, "a")] * 2)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_texts_without_widespread_lines_are_not_shuffled(spark):
+    own = [(site, prose(site), f"site {site}") for site in range(10)]
+    framed = [(doc_id, f"menu\n{text}", site) for doc_id, text, site in own]
+    rows = documents(spark, framed + bulky_documents())
+    with counting_rows(spark) as counted:
+        assert_rows(drop_boilerplate(rows, copy_threshold=0.8), own + bulky_documents())
+    assert 0 < counted["shuffled_bytes"] < 1_500_000
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_boilerplate(documents(spark, [])).isEmpty()

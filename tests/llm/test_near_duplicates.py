@@ -10,6 +10,7 @@ from tests.llm.corpus import (
     LONG_TEXT,
     ODD_DOCUMENTS,
     ascii_words,
+    bulky_documents,
     documents,
     edited,
     lowest_reachable,
@@ -96,5 +97,15 @@ def test_one_of_each_group_of_odd_rows_stays(spark):
     assert_rows(kept.select("doc_id", "text", "source"), expected)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_texts_without_duplicates_are_not_shuffled(spark):
+    staying = [(1, prose(1), "a"), (None, prose(2), "b"), (2, None, None), (2, None, None), *bulky_documents()]
+    copies = [(1, prose(1), "a"), (None, f"{prose(1)} more", "b"), (None, prose(2), "b"), (3, prose(1), None)]
+    rows = documents(spark, staying + copies)
+    with counting_rows(spark) as counted:
+        assert_rows(drop_near_duplicates(rows), staying)
+    assert 0 < counted["shuffled_bytes"] < 1_500_000
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()

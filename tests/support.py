@@ -114,7 +114,8 @@ def largest_partition(rows: DataFrame) -> int:
 def counting_rows(spark: SparkSession) -> Iterator[Counter]:
     """After the block, how many rows its tasks `read` and `shuffled`, by an event log that is kept for its length.
 
-    `largest_task` is the most rows that one task got, from files or from a shuffle.
+    `largest_task` is the most rows that one task got, from files or from a shuffle. `shuffled_bytes` is the size of
+    all shuffle files.
     """
     context, counts, jvm = spark.sparkContext._jsc.sc(), Counter(), spark._jvm
     with TemporaryDirectory() as folder:
@@ -134,6 +135,7 @@ def counting_rows(spark: SparkSession) -> Iterator[Counter]:
         for metrics in filter(None, (json.loads(line).get("Task Metrics") for line in lines)):
             counts["read"] += metrics["Input Metrics"]["Records Read"]
             counts["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            counts["shuffled_bytes"] += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
             taken = metrics["Input Metrics"]["Records Read"] + metrics["Shuffle Read Metrics"]["Total Records Read"]
             counts["largest_task"] = max(counts["largest_task"], taken)
 

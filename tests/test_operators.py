@@ -15,7 +15,7 @@ from tillroll.operators.components import connected_components
 from tillroll.operators.cooccurrence import top_partner_counts
 from tillroll.operators.near_matches import near_matches
 from tillroll.operators.ordered import SLICE, OrderedRows
-from tillroll.operators.prefilter import may_be_among
+from tillroll.operators.prefilter import may_be_among, split_by_keys
 from tillroll.operators.quantiles import place_at, values_at_places, weighted_percentiles
 from tillroll.operators.sampling import sample_copies
 from tillroll.operators.skew import heavy_keys, split_hot, spread_join
@@ -190,3 +190,19 @@ def test_a_prefilter_passes_all_wanted_keys_and_few_others(spark):
     passed = spark.range(100_000).where(may_be_among("id", spark.range(1000)))
     assert passed.where("id < 1000").count() == 1000
     assert passed.count() < 2000
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("keys", [0, 1000, 300_000])
+def test_a_split_by_keys_loses_no_match_and_stays_sharp_as_the_keys_grow(spark, keys):
+    possible, unmatched = split_by_keys(spark.range(keys + 100_000), "id", spark.range(keys))
+    assert possible.where(F.col("id") < keys).count() == keys
+    assert 98_000 < unmatched.count() == keys + 100_000 - possible.count()
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_split_by_more_keys_than_its_filter_is_made_for_loses_no_match(spark, monkeypatch):
+    monkeypatch.setattr("tillroll.operators.prefilter._MOST_WORDS", 32)
+    possible, unmatched = split_by_keys(spark.range(5000), "id", spark.range(1000))
+    assert possible.where("id < 1000").count() == 1000
+    assert_rows(possible.union(unmatched), [(number,) for number in range(5000)])

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.fingerprints import resemblance, sketch
 from tillroll.llm.rows import fields_of, once, store
 from tillroll.operators.components import connected_components
+from tillroll.operators.prefilter import possible_matches
 from tillroll.operators.skew import spread_join
 from tillroll.scratch import keeping_only_result
 
@@ -32,8 +33,10 @@ def copy_groups(texts: DataFrame, threshold: float) -> DataFrame:
     """
     least = min(threshold, _LEAST_SIMILARITY)
     pairs, versions = _candidates(texts, least), texts.select("node", F.struct("text", "rest").alias("copy"))
-    originals = store(versions.toDF("other", "original").join(pairs.select("other").distinct(), "other", "left_semi"))
-    paired = spread_join(spread_join(pairs, versions, "node"), originals, "other", salt_by=["node"])
+    heads = possible_matches(versions.toDF("other", "original"), "other", pairs)
+    originals = store(heads.join(pairs.select("other").distinct(), "other", "left_semi"))
+    followers = spread_join(pairs, possible_matches(versions, "node", pairs), "node")
+    paired = spread_join(followers, originals, "other", salt_by=["node"])
 
     shingles = F.array(sketch("copy.text", scale=1), sketch("original.text", scale=1))
     similarity = once(shingles, lambda both: resemblance(both[0], both[1]))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.copies import copy_groups
 from tillroll.llm.rows import WORD, document_key, look_up, once, store, unpacked
+from tillroll.operators.prefilter import possible_matches
 from tillroll.operators.skew import spread_join
 from tillroll.scratch import keeping_only_result
 
@@ -59,7 +60,8 @@ def merged_sketches(*tables: DataFrame) -> DataFrame:
 
 def _cleaned(documents: DataFrame, site: str, min_sites: int, copy_threshold: float | None = None) -> DataFrame:
     """Each document as `row`, beside its new `text` and its number of `removed_lines`."""
-    matched = look_up(documents, document_key(), _boilerplate_places(documents, site, min_sites, copy_threshold))
+    places = _boilerplate_places(documents, site, min_sites, copy_threshold)
+    matched = look_up(documents, document_key(), places, sparse=True)
     text = F.when(F.isnull("places"), F.col("row.text")).otherwise(_without_lines("row.text", "places"))
     return matched.withColumns({"text": text, "removed_lines": F.coalesce(F.array_size("places"), F.lit(0))})
 
@@ -106,9 +108,10 @@ def _in_different_texts(lines: DataFrame, documents: DataFrame, min_texts: int,
     """The `line_hash` of each of these lines that at least `min_texts` texts have, not counting their copies."""
     held = lines.select("line_hash", "place", F.col("key.text_hash").alias("node"))
     places = store(held.groupBy("node").agg(F.collect_set("place").alias("places")))
-    texts = documents.select(document_key()["text_hash"].alias("node"), "doc_id", "text")
-    holders = spread_join(texts, places, "node", salt_by=["doc_id"]).groupBy("node")
-    distinct = holders.agg(F.count("*").alias("copies"), *(F.first(name).alias(name) for name in ("text", "places")))
+    texts = documents.select(document_key()["text_hash"].alias("node"), "text")
+    # Copies merge within each task before the one shuffle, so the join meets no hot key.
+    holders = possible_matches(texts, "node", places).groupBy("node")
+    distinct = holders.agg(F.count("*").alias("copies"), F.first("text").alias("text")).join(places, "node")
     groups = copy_groups(store(distinct).withColumn("rest", _without_lines("text", "places")), copy_threshold)
     grouped = spread_join(held.drop("place"), groups, "node", "left")
     counted = grouped.groupBy("line_hash").agg(F.count_distinct(F.coalesce("leader", "node")).alias("texts"))

@@ -10,9 +10,10 @@ from contextlib import AbstractContextManager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators.prefilter import split_by_keys
 from tillroll.operators.skew import spread_join
 from tillroll.scratch import materialize
-from tillroll.session import using_settings
+from tillroll.session import fits_broadcast, using_settings
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -56,10 +57,20 @@ def store_compact(rows: DataFrame) -> DataFrame:
     return store(rows.hint("rebalance"))
 
 
-def look_up(documents: DataFrame, key: Column, table: DataFrame) -> DataFrame:
-    """Each document as `row`, beside the table's row with the same `key` if there is one. Hot keys are salted."""
+def look_up(documents: DataFrame, key: Column, table: DataFrame, sparse: bool = False) -> DataFrame:
+    """Each document as `row`, beside the table's row with the same `key` if there is one. Hot keys are salted.
+
+    A `sparse` table is stored and has rows for only some documents. The others then stay out of the join's shuffle.
+    """
+
+    def joined(rows: DataFrame) -> DataFrame:
+        return spread_join(rows, table, "key", "left", salt_by=["row.doc_id"])
+
     packed = documents.select(key.alias("key"), F.struct("*").alias("row"))
-    return spread_join(packed, table, "key", "left", salt_by=["row.doc_id"])
+    if not sparse or fits_broadcast(table):
+        return joined(packed)
+    possible, unmatched = split_by_keys(packed, "key", table)
+    return joined(possible).unionByName(unmatched, allowMissingColumns=True)
 
 
 def unpacked(rows: DataFrame, *names: str) -> DataFrame:

@@ -3,9 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The filter has this many 64-bit words, however many keys there are.
+from tillroll.session import fits_broadcast
+
+# The filter of `may_be_among` has this many 64-bit words, however many keys there are.
 _WORDS = 1 << 12
 
+# That of `split_by_keys` grows with its keys, each of which sets a few bits of one word. About 1% of other keys pass.
+_KEYS_PER_WORD = 5
+_BITS_PER_KEY = 4
+_MOST_WORDS = 1 << 20
+
 
 def may_be_among(key: str, keys: DataFrame) -> Column:
     """True for each row whose key the other table has, and for a share of the rest that grows with that table."""
@@ -15,3 +22,31 @@ def may_be_among(key: str, keys: DataFrame) -> Column:
     # One text makes the constant array without a call into the JVM for each element.
     listed = F.lit(",".join(str(words.get(place, 0)) for place in range(_WORDS)))
     return F.getbit(F.split(listed, ",").cast("array<bigint>")[word], bit) == 1
+
+
+def split_by_keys(rows: DataFrame, key: str, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key a stored table may have, and those whose key it surely lacks. Neither part is shuffled.
+
+    Keys that are too many to broadcast are stood in for by a Bloom filter, so an exact join must follow. The filter
+    stops growing at five million keys. Beyond that more rows go to the first part needlessly, but no match is lost.
+    """
+    keys = keys.select(key)
+    if keys.dtypes != rows.select(key).dtypes:
+        raise TypeError(f"The key {key} must have the same type on both sides, or it would hash differently.")
+    if fits_broadcast(keys):
+        return tuple(rows.join(keys, key, how) for how in ("left_semi", "left_anti"))
+
+    words = min(keys.count() // _KEYS_PER_WORD + 1, _MOST_WORDS)
+    word, bits = F.pmod(F.xxhash64(key), F.lit(words)), F.lit(0)
+    for seed in range(_BITS_PER_KEY):
+        bit = F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(64)).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
+    marks = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_marks"))
+    probed = rows.join(F.broadcast(marks), word == F.col("_word"), "left")
+    passes = F.col("_marks").bitwiseAND(bits).eqNullSafe(bits)
+    return tuple(probed.where(part).drop("_word", "_marks") for part in (passes, ~passes))
+
+
+def possible_matches(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """The first part of `split_by_keys`: all that an inner join with the table needs of the rows."""
+    return split_by_keys(rows, key, keys)[0]
